@@ -61,3 +61,4 @@ CLIMATE_FEATURES = (
 )
 SITE_FEATURES = ("ftemp", "fprecp", "cm", "stat", "restriction_level")
 SCORING_FEATURES = (*CLIMATE_FEATURES, *SITE_FEATURES)
+INTEGER_FEATURES = ("doy", "month", "mday", "wday", "season", "is_holiday", "restriction_level")

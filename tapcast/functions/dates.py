@@ -26,11 +26,11 @@ def parse_date(text: Column | str) -> Column:
     return iso.try_cast("date")
 
 
-def date_from_ordinal(year: Column, day_of_year: Column) -> Column:
-    """The Gregorian date of a year's n-th day; null if the year has no such day."""
-    is_leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
-    exists = year.between(1, 9999) & (day_of_year.between(1, 365) | ((day_of_year == 366) & is_leap))
-    return F.when(exists, F.date_add(F.make_date(year, F.lit(1), F.lit(1)), day_of_year - 1))
+def date_from_ordinal(year: str, day_of_year: str) -> Column:
+    """The Gregorian date of a year's n-th day, from two columns by name; null if there is no such day."""
+    is_leap = f"{year} % 4 = 0 AND ({year} % 100 != 0 OR {year} % 400 = 0)"
+    exists = f"{year} BETWEEN 1 AND 9999 AND {day_of_year} BETWEEN 1 AND if({is_leap}, 366, 365)"
+    return F.expr(f"if({exists}, date_add(make_date({year}, 1, 1), {day_of_year} - 1), NULL)")
 
 
 def season(day: Column | str) -> Column:

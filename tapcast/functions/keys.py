@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+UPLOAD_PREFIX = "uploads/"
 OUTPUT_PREFIX = "TransformedOutputs/"
 
 # Patterns of object keys. Where a key names a scenario it is group 1, and the site key is group 2.
@@ -17,6 +18,11 @@ SCENARIO_RESULT = r"^Simulation/results/([^/]+)_full_results\.csv\z"
 TRAINING_FILE = r"(?s)^TrainingData/(?:.*/)?([^/]*)\.csv\z"
 COEFFICIENT_FILE = r"^data/([^/]+) xpARA\.csv\z"
 
+# Patterns of sheets that have a column per site.
+CLIMATE_SHEET = r"^uploads/.+\.csv\z"
+DEMAND_SHEET = r"^observed/.+\.csv\z"
+FACTOR_SHEET = r"^data/[^/]*cm\.csv\z"
+
 
 def key_matches(pattern: str) -> Column:
     """Whether `object_key` has the form of one of the patterns above."""

@@ -13,6 +13,7 @@ from tapcast.plans import (
     forecasts,
     ingest,
     learners,
+    loading,
     predictions,
     preprocessing,
     profiles,
@@ -24,7 +25,7 @@ from tapcast.plans import (
 from tapcast.streaming import progress, uploads
 
 _MODULES = (
-    *(ingest, cleaning, features, forecasts, exchange, predictions, uploads, progress),
+    *(loading, ingest, cleaning, features, forecasts, exchange, predictions, uploads, progress),
     *(splits, diagnostics, learners, studies, study_reports, preprocessing, tuning, profiles),
 )
 

@@ -6,9 +6,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tapcast.operators.layout import join_lookup, spread
+from tapcast.sources.workspace import stage
 
 ROWS_PER_SHARD = 100_000
 
@@ -30,7 +32,11 @@ def extended(schema: StructType, columns: str) -> StructType:
 
 
 def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str], waves: int = 1) -> PandasCogroupedOps:
-    """Pair the groups of two tables across all cores. Fresh aliases let both derive from the same table."""
+    """Pair the groups of two tables, spread over all cores.
+
+    A cogroup neither coerces key types nor tells apart sides that derive from one table. Casting does both.
+    """
+    right = right.withColumns({key: F.col(key).cast(left.schema[key].dataType) for key in keys})
     left, right = (spread(side, keys, waves).groupBy(*keys) for side in (left, right.toDF(*right.columns)))
     return left.cogroup(right)
 
@@ -41,20 +47,24 @@ def apply_in_shards(
     keys: Sequence[str],
     apply: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
-    rows_per_shard: int = ROWS_PER_SHARD,
+    rows_per_shard: int | None = ROWS_PER_SHARD,
 ) -> DataFrame:
-    """Call `apply(rows, models)` per key, on shards of bounded size. Keys that lack either side are skipped.
+    """Call `apply(rows, models)` per key, and keep the columns of `schema`. Keys that lack a side are skipped.
 
-    A site can have any number of rows to score, so its models are copied to as many shards as that takes.
+    A site can have any number of rows to score, so they are cut into shards that each get a copy of its
+    models. Pass None for rows that the calendar already bounds.
     """
-    keys = list(keys)
-    shards = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards"))
-    shards = shards.join(models.select(*keys), keys, "semi")
-    shard = F.pmod(F.xxhash64(*rows.columns), F.col("_shards"))
-    rows = join_lookup(rows, shards, keys, "inner").withColumn("_shard", shard).drop("_shards")
-    models = models.join(shards, keys).withColumn("_shard", F.expr("explode(sequence(0, _shards - 1))"))
+    keys, arrow_schema = list(keys), to_arrow_schema(schema)
+    if rows_per_shard:
+        shards = stage(rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_shard).alias("_shards")))
+        shard = F.pmod(F.xxhash64(*rows.drop("features").columns), F.col("_shards"))
+        rows = join_lookup(rows, shards, keys, "inner").withColumn("_shard", shard)
+        models = models.join(shards, keys).withColumn("_shard", F.expr("explode(sequence(0, _shards - 1))"))
+        keys = [*keys, "_shard"]
 
     def apply_to_shard(shard_rows: pa.Table, shard_models: pa.Table) -> pa.Table:
-        return apply(shard_rows.drop_columns("_shard"), shard_models.drop_columns(["_shard", "_shards"]))
+        if not len(shard_rows) or not len(shard_models):
+            return arrow_schema.empty_table()
+        return apply(shard_rows, shard_models).select(arrow_schema.names).cast(arrow_schema)
 
-    return cogroup(rows, models, [*keys, "_shard"]).applyInArrow(apply_to_shard, schema)
+    return cogroup(rows, models, keys).applyInArrow(apply_to_shard, schema)

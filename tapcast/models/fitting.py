@@ -87,7 +87,7 @@ def fit_models(
     Each plan row comes back with `unseen`, its predictions for the test rows and the left-out fold, with the
     features' `importance`, and with the stored `model` if `keep_models` is set.
     """
-    keys, lane = list(keys), [*keys, "_lane"]
+    keys, lane, labels = list(keys), [*keys, "_lane"], plan.columns
     schema = extended(
         plan.schema,
         "unseen array<struct<obs_date date, is_test boolean, demand double, prediction double>>, "
@@ -97,13 +97,13 @@ def fit_models(
 
     def run_lane(lane_samples: pa.Table, fits: pa.Table) -> pa.Table:
         results = _run_fits(lane_samples.sort_by("obs_date"), fits.to_pylist(), keep_models, seed)
-        return pa.table([*fits.drop_columns("_lane").columns, *results], schema=arrow_schema)
+        return pa.table([*fits.select(labels).columns, *results], schema=arrow_schema)
 
     sizes = samples.groupBy(*keys).agg(F.count("*").alias("rows")).join(plan.groupBy(*keys).count(), keys)
     wanted = F.ceil(F.col("count") * (F.col("rows") + FIT_OVERHEAD_ROWS) / ROWS_PER_LANE)
     lanes = sizes.select(*keys, F.least(wanted, "count").alias("_lanes"))
-    turn = F.row_number().over(Window.partitionBy(*keys).orderBy("learner", *plan.columns))
-    dealt = plan.join(lanes, keys).select(*plan.columns, (turn % F.col("_lanes")).alias("_lane"))
+    turn = F.row_number().over(Window.partitionBy(*keys).orderBy("learner", *labels))
+    dealt = plan.join(lanes, keys).select(*labels, (turn % F.col("_lanes")).alias("_lane"))
     copies = join_in_place(samples, lanes, keys).withColumn("_lane", F.expr("explode(sequence(0, _lanes - 1))"))
     return cogroup(copies, dealt, lane, TASKS_PER_CORE).applyInArrow(run_lane, schema)
 
@@ -121,14 +121,15 @@ def score(rows: DataFrame, models: DataFrame, keys: Sequence[str] = ("site_id",)
     """
     labels = models.drop("model", *keys).schema
     schema = extended(StructType([*rows.drop("features").schema, *labels]), "prediction double")
-    arrow_schema = to_arrow_schema(schema)
 
     def score_shard(shard: pa.Table, stored: pa.Table) -> pa.Table:
         x = to_matrix(shard["features"])
         predictions = [Model.from_bytes(model).predict(x) for model in stored["model"].to_pylist()]
         model_no, row_no = np.divmod(np.arange(len(stored) * len(shard)), len(shard))
-        labelled = shard.drop_columns("features").take(row_no), stored.select(labels.names).take(model_no)
-        return pa.table([*labelled[0].columns, *labelled[1].columns, np.ravel(predictions)], schema=arrow_schema)
+        scored = shard.drop_columns("features").take(row_no).append_column("prediction", predictions)
+        for name in labels.names:
+            scored = scored.append_column(name, stored[name].take(model_no))
+        return scored
 
     return apply_in_shards(rows, models, keys, score_shard, schema)
 

@@ -2,20 +2,37 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapcast.domain import SCORING_FEATURES
+from tapcast.domain import SCORING_FEATURES, STUDY_LAGS
 from tapcast.models import fitting, linear
+from tapcast.models.ensemble import Ensemble
+from tapcast.models.tuning import TunedModels
 from tapcast.operators.columns import with_sql
-from tapcast.operators.features import SITE_SERIES
+from tapcast.operators.features import SITE_SERIES, lag_columns
+from tapcast.operators.series import Series
 from tapcast.operators.splits import of_large_sites
-from tapcast.sources.workspace import stage
+from tapcast.sources.workspace import exists, stage
 
 RIDGE = "ridge"
 
 
+class SiteModels(Protocol):
+    """What a forecast needs of a set of models."""
+
+    def modelled(self, profiles: DataFrame) -> DataFrame:
+        """The profiles of the sites that have a model."""
+
+    def predict(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The `keys` and a finite `prediction` for scoring rows built on the `modelled` profiles.
+
+        `keys` identify a row and include `site_id` and `date`.
+        """
+
+
 def fit_site_models(training: DataFrame, learner: str = RIDGE) -> DataFrame:
     """One model per site that has enough days with demand, fitted on the 36 scoring features.
 
@@ -24,6 +41,7 @@ def fit_site_models(training: DataFrame, learner: str = RIDGE) -> DataFrame:
     """
     days = of_large_sites(training.dropna(subset="demand"))
     if learner == RIDGE:
+        # Only `cm` can be missing on part of a site's days. Any other gap is a whole column, which 0 makes constant.
         days = with_sql(days, SITE_SERIES.mean_filled("cm")).fillna(0.0)
         return linear.fit_baseline_corrections(days, SCORING_FEATURES)
     samples = stage(fitting.build_samples(days.withColumn("split", F.lit("train")), SCORING_FEATURES))
@@ -32,32 +50,52 @@ def fit_site_models(training: DataFrame, learner: str = RIDGE) -> DataFrame:
     return fits.select("site_id", "learner", F.lit(list(SCORING_FEATURES)).alias("features"), "model")
 
 
+def load_models(spark: SparkSession, path: str) -> SiteModels:
+    """The models at `path`: tuned winners, stacked ensembles or a table from `fit_site_models`."""
+    if exists(spark, f"{path}/winners"):
+        return TunedModels.load(spark, path)
+    if exists(spark, f"{path}/blends"):
+        return _Ensembles(Ensemble.load(spark, path))
+    table = spark.read.parquet(path).dropDuplicates(["site_id"])
+    return _RidgeModels(table) if "coefficients" in table.columns else _LearnerModels(table)
+
+
 @dataclass(frozen=True)
-class SiteModels:
-    """A table that `fit_site_models` made, read back from storage."""
+class _RidgeModels:
+    """The coefficients travel to the days with the site's profile. Predictions keep to the demand seen."""
 
     table: DataFrame
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "SiteModels":
-        """The models saved at `path`."""
-        return cls(spark.read.parquet(path))
+    def modelled(self, profiles: DataFrame) -> DataFrame:
+        return profiles.join(linear.terms(self.table, SCORING_FEATURES), "site_id")
+
+    def predict(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        unbounded = linear.prediction(SCORING_FEATURES, gaps_at_mean=True)
+        return rows.select(*keys, F.least(F.greatest(unbounded, "min_demand"), "max_demand").alias("prediction"))
+
+
+@dataclass(frozen=True)
+class _LearnerModels:
+    table: DataFrame
 
     def modelled(self, profiles: DataFrame) -> DataFrame:
-        """The profiles of the sites that have a model. A linear model travels to the days with its profile."""
-        if self._is_linear:
-            return profiles.join(linear.terms(self.table, SCORING_FEATURES), "site_id")
         return profiles.join(self.table, "site_id", "semi")
 
     def predict(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """`site_id`, the `keys` and a finite `prediction` for scoring rows built on `modelled` profiles."""
-        if self._is_linear:
-            unbounded = linear.prediction(SCORING_FEATURES, gaps_at_mean=True)
-            bounded = F.least(F.greatest(unbounded, "min_demand"), "max_demand")
-            return rows.select("site_id", *keys, bounded.alias("prediction"))
-        vectors = stage(rows.select("site_id", *keys, fitting.feature_vector(rows, SCORING_FEATURES)))
+        vectors = stage(rows.select(*keys, fitting.feature_vector(rows, SCORING_FEATURES)))
         return fitting.score(vectors, self.table.select("site_id", "model"))
 
-    @property
-    def _is_linear(self) -> bool:
-        return "coefficients" in self.table.columns
+
+@dataclass(frozen=True)
+class _Ensembles:
+    """Ensembles may use the further lags of the studies, so these are added to the scoring rows."""
+
+    ensemble: Ensemble
+
+    def modelled(self, profiles: DataFrame) -> DataFrame:
+        return profiles.join(self.ensemble.blends, "site_id", "semi")
+
+    def predict(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        series = Series(tuple(key for key in keys if key != "date"))
+        lags = {name: (source, back) for name, (source, back) in STUDY_LAGS.items() if source != "demand"}
+        return self.ensemble.predict(with_sql(rows, lag_columns(series, lags)), keys)

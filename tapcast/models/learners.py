@@ -6,23 +6,12 @@ from typing import Any, NamedTuple
 
 import numpy as np
 
-from tapcast.models.network import Network, fit_network
-from tapcast.models.trees import Trees, fit_boosting, fit_forest
+from tapcast.models.network import Network, Neural
+from tapcast.models.trees import Boosting, Forest, Trees
 
 # Directions weaker than this share of the strongest count as collinear.
 COLLINEARITY = 1e-10
 
-# Each learner's method and default settings.
-LEARNER_SETTINGS = {
-    "linear": ("linear", {}),
-    "forest": ("forest", {"trees": 100, "max_depth": 10, "min_leaf": 10}),
-    "extra_trees": ("forest", {"trees": 100, "max_depth": 10, "min_leaf": 10, "extra_random": True}),
-    "boosting": ("boosting", {"trees": 100, "max_depth": 3, "rate": 0.1}),
-    "deep_boosting": ("boosting", {"trees": 100, "max_depth": 6, "rate": 0.3, "l2": 1.0}),
-    "symmetric_boosting": ("boosting", {"trees": 100, "max_depth": 6, "rate": 0.1, "l2": 3.0, "symmetric": True}),
-    "neural": ("network", {"hidden": [100], "passes": 500, "rate": 0.01}),
-}
-
 
 class Linear(NamedTuple):
     """A weighted sum of the features."""
@@ -34,6 +23,28 @@ class Linear(NamedTuple):
         return x @ self.coefficients
 
 
+class LeastSquares(NamedTuple):
+    """A linear fit, of least norm where features are collinear, and with a ridge penalty per row if asked."""
+
+    weight_decay: float = 0.0
+
+    def fit(self, x: np.ndarray, y: np.ndarray) -> Linear:
+        """Fit centred features to a centred target."""
+        penalty = np.sqrt(self.weight_decay * len(y)) * np.eye(x.shape[1])
+        return Linear(np.linalg.lstsq(np.vstack([x, penalty]), np.pad(y, (0, x.shape[1])), COLLINEARITY)[0])
+
+
+METHODS = {
+    "linear": LeastSquares(),
+    "forest": Forest(trees=100, max_depth=10, min_leaf=10),
+    "extra_trees": Forest(trees=100, max_depth=10, min_leaf=10, extra_random=True),
+    "boosting": Boosting(trees=100, max_depth=3, rate=0.1),
+    "deep_boosting": Boosting(trees=100, max_depth=6, rate=0.3, l2=1.0),
+    "symmetric_boosting": Boosting(trees=100, max_depth=6, rate=0.1, l2=3.0, symmetric=True),
+    "neural": Neural(hidden=[100], passes=500, rate=0.01),
+}
+
+
 class Inputs(NamedTuple):
     """The features that a model uses, by position, with their training means and deviations."""
 
@@ -88,8 +99,7 @@ def fit_learner(
 
     Also returns each column's share of the error reduction, which only forests measure.
     """
-    method, defaults = LEARNER_SETTINGS[learner]
-    settings = {**defaults, **(settings or {})}
+    method = METHODS[learner]._replace(**settings or {})
     inputs = _usable_inputs(x, np.arange(x.shape[1]) if columns is None else np.array(columns, int))
     importance = np.zeros(x.shape[1])
     if y.min() == y.max() or not len(inputs.columns):
@@ -98,15 +108,13 @@ def fit_learner(
 
     values, scaled = inputs.standardised(x), (y - y.mean()) / y.std()
     compact, limits = values.astype(np.float32, order="C"), (-np.inf, np.inf)
-    if method == "linear":
-        core = _fit_linear(values, scaled, **settings)
-    elif method == "forest":
-        core, gains = fit_forest(compact, scaled, rng, **settings)
+    if isinstance(method, LeastSquares):
+        core = method.fit(values, scaled)
+    elif isinstance(method, Forest):
+        core, gains = method.fit(compact, scaled, rng)
         importance[inputs.columns], limits = gains / (gains.sum() or 1.0), (y.min(), y.max())
-    elif method == "boosting":
-        core = fit_boosting(compact, scaled, rng, **settings)
     else:
-        core = fit_network(compact, scaled, rng, **settings)
+        core = method.fit(compact, scaled, rng)
     return Model(inputs, core, np.array([y.mean(), y.std(), *limits])), importance
 
 
@@ -115,8 +123,3 @@ def _usable_inputs(x: np.ndarray, columns: np.ndarray) -> Inputs:
     centre, scale = np.nanmean(x[:, columns], axis=0), np.nanstd(x[:, columns], axis=0)
     varies = scale > COLLINEARITY * np.abs(centre)
     return Inputs(columns[varies], centre[varies], scale[varies])
-
-
-def _fit_linear(x: np.ndarray, y: np.ndarray, weight_decay: float = 0.0) -> Linear:
-    penalty = np.sqrt(weight_decay * len(y)) * np.eye(x.shape[1])
-    return Linear(np.linalg.lstsq(np.vstack([x, penalty]), np.pad(y, (0, x.shape[1])), COLLINEARITY)[0])

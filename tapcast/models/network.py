@@ -1,13 +1,12 @@
 """The array arithmetic of one fit of a small neural regressor. MLlib has such networks only for classes."""
 
+from collections.abc import Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-HELD_BACK_SHARE = 0.1
-PATIENCE = 10
-TOLERANCE = 1e-4
+from tapcast.models.stopping import EarlyStopping
 
 # Adam's decay rates for the first and second moments (Kingma and Ba, 2015).
 _DECAY_1, _DECAY_2 = 0.9, 0.999
@@ -30,43 +29,52 @@ class Network(NamedTuple):
         return _activations(self.layers(), x.astype(float))[-1][:, 0]
 
 
-def fit_network(x, y, rng, *, hidden, passes, rate, batch_size=200, weight_decay=1e-4, dropout=0.0) -> Network:
-    """Minimise the squared error with Adam, stopping early on a held-back share of the rows."""
-    sizes = np.array([x.shape[1], *hidden, 1])
-    start = [rng.uniform(-1, 1, (a + 1) * b) * np.sqrt(6 / (a + b)) for a, b in pairwise(sizes)]
-    parameters = np.concatenate(start).astype(np.float32)
-    gradient, moment_1, moment_2 = np.zeros((3, len(parameters)), np.float32)
-    layers, slopes = Network(sizes, parameters).layers(), Network(sizes, gradient).layers()
-    y = y.astype(np.float32)[:, None]
-    held_back, rows = np.split(rng.permutation(len(y)), [max(1, int(len(y) * HELD_BACK_SHARE))])
-
-    best, best_error, stalled, steps = parameters.copy(), np.inf, 0, 0
-    for _ in range(passes):
-        rng.shuffle(rows)
-        for batch in np.array_split(rows, 1 + len(rows) // batch_size):
-            *inputs, output = _activations(layers, x.take(batch, axis=0), dropout, rng)
-            error = (output - y[batch]) / max(1, len(batch))
-            for depth in reversed(range(len(layers))):
-                np.dot(inputs[depth].T, error, out=slopes[depth][0])
-                error.sum(axis=0, out=slopes[depth][1])
-                if depth:
-                    error = np.dot(error, layers[depth][0].T / (1 - dropout)) * (inputs[depth] > 0)
-            gradient += weight_decay * parameters
-            moment_1 += (1 - _DECAY_1) * (gradient - moment_1)
-            moment_2 += (1 - _DECAY_2) * (gradient * gradient - moment_2)
-            steps += 1
-            step = rate * (1 - _DECAY_2**steps) ** 0.5 / (1 - _DECAY_1**steps)
-            parameters -= step * moment_1 / (np.sqrt(moment_2) + 1e-8)
-        held_back_error = np.square(_activations(layers, x[held_back])[-1] - y[held_back]).mean()
-        stalled = 0 if held_back_error < best_error - TOLERANCE else stalled + 1
-        if held_back_error < best_error:
-            best, best_error = parameters.copy(), held_back_error
-        if stalled == PATIENCE:
-            break
-    return Network(sizes, best)
-
-
-def _activations(layers, x, dropout=0.0, rng=None) -> list[np.ndarray]:
+class Neural(NamedTuple):
+    """A network with `hidden` layers, trained for at most `passes` over the rows and stopped early."""
+
+    hidden: Sequence[int]
+    passes: int
+    rate: float
+    batch_size: int = 200
+    weight_decay: float = 1e-4
+    dropout: float = 0.0
+
+    def fit(self, x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> Network:
+        """Minimise the squared error with Adam."""
+        sizes = np.array([x.shape[1], *self.hidden, 1])
+        start = [rng.uniform(-1, 1, (a + 1) * b) * np.sqrt(6 / (a + b)) for a, b in pairwise(sizes)]
+        parameters = np.concatenate(start).astype(np.float32)
+        gradient, moment_1, moment_2 = np.zeros((3, len(parameters)), np.float32)
+        layers, slopes = Network(sizes, parameters).layers(), Network(sizes, gradient).layers()
+        y = y.astype(np.float32)[:, None]
+
+        stopping, best, updates = EarlyStopping(len(y), rng), parameters, 0
+        for _ in range(self.passes):
+            rows = rng.permutation(stopping.fitted)
+            for batch in np.array_split(rows, 1 + len(rows) // self.batch_size):
+                *inputs, output = _activations(layers, x.take(batch, axis=0), self.dropout, rng)
+                error = (output - y[batch]) / len(batch)
+                for depth in reversed(range(len(layers))):
+                    np.dot(inputs[depth].T, error, out=slopes[depth][0])
+                    error.sum(axis=0, out=slopes[depth][1])
+                    if depth:
+                        error = np.dot(error, layers[depth][0].T / (1 - self.dropout)) * (inputs[depth] > 0)
+                gradient += self.weight_decay * parameters
+                moment_1 += (1 - _DECAY_1) * (gradient - moment_1)
+                moment_2 += (1 - _DECAY_2) * (gradient * gradient - moment_2)
+                updates += 1
+                step = self.rate * (1 - _DECAY_2**updates) ** 0.5 / (1 - _DECAY_1**updates)
+                parameters -= step * moment_1 / (np.sqrt(moment_2) + 1e-8)
+            if stopping.has_stalled(_activations(layers, x[stopping.held_back])[-1] - y[stopping.held_back]):
+                break
+            if stopping.best_step == stopping.step:
+                best = parameters.copy()
+        return Network(sizes, best)
+
+
+def _activations(
+    layers: list[tuple], x: np.ndarray, dropout: float = 0.0, rng: np.random.Generator | None = None
+) -> list[np.ndarray]:
     activations = [x]
     for weights, biases in layers[:-1]:
         units = np.maximum(activations[-1] @ weights + biases, 0)

@@ -5,13 +5,18 @@ Trees grow level by level on histograms of quantile bins. A row's weight and its
 both, and a child's histogram is exactly its parent's minus its sibling's.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-BINS = 32
+from tapcast.models.stopping import EarlyStopping
+
+# The number of bins follows the Rice rule, twice the cube root of the rows, within these limits.
+MIN_BINS, MAX_BINS = 12, 64
 LEAF = -1
 _WEIGHT_BITS = 32
+_LARGEST_GAIN = float(np.finfo(np.float32).max)
 _ENTRIES_PER_BATCH = 200_000
 
 
@@ -30,7 +35,7 @@ class Trees(NamedTuple):
         return cls(np.arange(n_trees), feature.astype(np.int16), value.astype(np.float32), child)
 
     @classmethod
-    def joined(cls, parts: list["Trees"]) -> "Trees":
+    def joined(cls, parts: Sequence["Trees"]) -> "Trees":
         """All the trees of `parts`."""
         starts = np.cumsum([0] + [len(part.value) for part in parts]).tolist()
         moved = [part._replace(roots=part.roots + at, child=part.child + at) for part, at in zip(parts, starts)]
@@ -56,9 +61,8 @@ class _Bins:
     """The rows as cell numbers, where the cells are the quantile bins of all features laid end to end."""
 
     def __init__(self, x: np.ndarray):
-        ranks = np.arange(1, BINS + 1) * (len(x) - 1) // BINS
-        edges = [np.unique(column) for column in x.T]
-        edges = [np.unique(np.sort(x[:, at])[ranks]) if len(e) > BINS else e for at, e in enumerate(edges)]
+        n_bins = int(np.clip(2 * np.cbrt(len(x)), MIN_BINS, MAX_BINS))
+        edges = [_edges(column, n_bins) for column in np.sort(x.T)]
         sizes = [len(edge) for edge in edges]
         self.starts = np.cumsum([0, *sizes[:-1]])
         self.feature = np.repeat(np.arange(len(edges)), sizes)
@@ -82,6 +86,13 @@ class _Bins:
         return self.cells.take(rows * len(self.starts) + self.feature.take(cut)) > cut
 
 
+def _edges(ordered: np.ndarray, n_bins: int) -> np.ndarray:
+    """The upper edges of a sorted column's bins: its different values if they are few, else its quantiles."""
+    if np.count_nonzero(np.diff(ordered)) >= n_bins:
+        ordered = ordered[np.arange(1, n_bins + 1) * (len(ordered) - 1) // n_bins]
+    return ordered[np.append(np.diff(ordered) > 0, True)]
+
+
 def _tallies(y: np.ndarray, largest_sum: float) -> tuple[np.ndarray, float]:
     """Each row's tally at weight 1, and the factor that turns a tally back into a sum of `y`."""
     unit = float(largest_sum) / 2**28 or 1.0
@@ -107,39 +118,49 @@ def _gains(left: np.ndarray, total: np.ndarray, min_leaf: float, l2: float = 0.0
     return gain
 
 
-def _random_cells(left: np.ndarray, bins: _Bins, min_leaf: int, rng: np.random.Generator) -> np.ndarray:
-    """Per node and feature, one random cut among those that leave enough rows on both sides."""
+def _choose_cuts(
+    left: np.ndarray, bins: _Bins, settings: "Forest", rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's best cut and its gain: among all cuts, or among one random admissible cut per feature."""
+    nodes, total = np.arange(len(left)), left[:, -1:]
+    if not settings.extra_random:
+        gain = _gains(left, total, settings.min_leaf)
+        best = gain.argmax(axis=1)
+        return best, gain[nodes, best]
     weight = _weight(left)
     first, end = (
         np.add.reduceat((weight < limit).view(np.uint8), bins.starts, axis=1, dtype=np.uint8)
-        for limit in (min_leaf, weight[:, -1:] - min_leaf + 1)
+        for limit in (settings.min_leaf, weight[:, -1:] - settings.min_leaf + 1)
     )
-    return bins.starts + (first + rng.random(first.shape) * (end - first)).astype(int)
+    drawn = bins.starts + (first + rng.random(first.shape) * (end - first)).astype(int)
+    gain = _gains(np.take_along_axis(left, drawn, axis=1), total, settings.min_leaf)
+    best = gain.argmax(axis=1)
+    return drawn[nodes, best], gain[nodes, best]
 
 
-def _grow_together(bins, y, weights, max_depth, min_leaf, rng) -> tuple[Trees, np.ndarray]:
-    """Grow one tree per row of `weights`, with random cuts if there is an `rng`. Also sum the features' gains."""
+def _grow_together(
+    bins: _Bins, y: np.ndarray, weights: np.ndarray, settings: "Forest", rng: np.random.Generator
+) -> tuple[Trees, np.ndarray]:
+    """Grow one tree per row of `weights`, all levels in step. Also returns each feature's total gain."""
     row_tally, unit = _tallies(y, (weights @ np.abs(y)).max())
     node, rows = weights.nonzero()
     tally = weights[node, rows] * row_tally.take(rows)
     left = bins.left_tallies(rows, node, tally, len(weights))
     totals, cuts, gains = [left[:, -1]], [], np.zeros(len(bins.starts))
-    growing = np.flatnonzero(_weight(totals[-1]) >= 2 * min_leaf)
+    growing = np.flatnonzero(_weight(totals[-1]) >= 2 * settings.min_leaf)
     while growing.size:
-        drawn = _random_cells(left, bins, min_leaf, rng) if rng else None
-        gain = _gains(np.take_along_axis(left, drawn, axis=1) if rng else left, left[:, -1:], min_leaf)
-        best = gain.argmax(axis=1)
-        chosen = np.flatnonzero(gain[np.arange(len(best)), best])
-        parents, cell = growing[chosen], drawn[chosen, best[chosen]] if rng else best[chosen]
-        gains += np.bincount(bins.feature[cell], gain[chosen, best[chosen]], len(gains))
+        cell, gain = _choose_cuts(left, bins, settings, rng)
+        chosen = np.flatnonzero(gain)
+        parents, cell = growing[chosen], cell[chosen]
+        gains += np.bincount(bins.feature[cell], gain[chosen], len(gains))
 
         cut, pair = np.full((2, len(totals[-1])), LEAF)
         cut[parents], pair[parents] = cell, np.arange(len(parents))
         cuts.append(cut)
         totals.append(np.column_stack([left[chosen, cell], totals[-1][parents] - left[chosen, cell]]).ravel())
         sizes = _weight(totals[-1])
-        growing = np.flatnonzero(sizes >= 2 * min_leaf)
-        if len(cuts) == max_depth or not growing.size:
+        growing = np.flatnonzero(sizes >= 2 * settings.min_leaf)
+        if len(cuts) == settings.max_depth or not growing.size:
             break
 
         moving = np.flatnonzero((cut != LEAF).take(node))
@@ -160,67 +181,100 @@ def _grow_together(bins, y, weights, max_depth, min_leaf, rng) -> tuple[Trees, n
     return Trees.from_levels(len(weights), feature, value), gains * unit**2
 
 
-def fit_forest(x, y, rng, *, trees, max_depth, min_leaf, extra_random=False) -> tuple[Trees, np.ndarray]:
-    """Average trees on bootstrap samples or, if `extra_random`, on all rows with random cuts.
+class Forest(NamedTuple):
+    """The mean of trees on bootstrap samples or, if `extra_random`, on all rows with random cuts."""
 
-    Also returns what each feature's splits took off the squared error.
-    """
+    trees: int
+    max_depth: int
+    min_leaf: int
+    extra_random: bool = False
+
+    def fit(self, x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> tuple[Trees, np.ndarray]:
+        """Fit the trees. Also returns what each feature's splits took off the squared error."""
 
-    def sample() -> np.ndarray:
-        drawn = np.arange(len(y)) if extra_random else rng.integers(len(y), size=len(y))
-        return np.bincount(drawn, minlength=len(y))
+        def sample() -> np.ndarray:
+            drawn = np.arange(len(y)) if self.extra_random else rng.integers(len(y), size=len(y))
+            return np.bincount(drawn, minlength=len(y))
 
-    bins, parts, gains = _Bins(x), [], 0.0
-    for batch in np.array_split(range(trees), min(trees, 1 + trees * x.size // _ENTRIES_PER_BATCH)):
-        weights = np.stack([sample() for _ in batch])
-        part, gain = _grow_together(bins, y / trees, weights, max_depth, min_leaf, rng if extra_random else None)
-        parts.append(part)
-        gains += gain
-    return Trees.joined(parts), gains
+        bins, n_batches = _Bins(x), min(self.trees, 1 + self.trees * x.size // _ENTRIES_PER_BATCH)
+        batches = (np.stack([sample() for _ in batch]) for batch in np.array_split(range(self.trees), n_batches))
+        parts, gains = zip(*[_grow_together(bins, y / self.trees, weights, self, rng) for weights in batches])
+        return Trees.joined(parts), sum(gains)
 
 
-def fit_boosting(
-    x, y, rng, *, trees, max_depth, rate, min_leaf=1, l1=0.0, l2=0.0, min_gain=0.0, row_share=1.0,
-    feature_share=1.0, symmetric=False,
-) -> Trees:
-    """Add up trees that each fit the remaining error. A `symmetric` tree has one rule per level.
+def _grow_complete(
+    bins: _Bins, tally: np.ndarray, settings: "Boosting", min_gain: float, is_open: np.ndarray | None
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """Grow one tree with every level full. Returns each level's cuts and each row's leaf.
 
-    All trees are complete: a node with nothing to gain cuts after the last cell, which sends every row left.
+    A node with nothing to gain cuts after the last cell, which sends all its rows left.
     """
-    bins, rows, residual = _Bins(x), np.arange(len(y)), y.copy()
-    no_cut, n_features = len(bins.edge) - 1, x.shape[1]
-    cuts, leaves = [[] for _ in range(max_depth)], []
-    for _ in range(trees):
-        tally, unit = _tallies(residual, np.abs(residual).sum())
-        if row_share < 1:
-            tally *= rng.random(len(y)) < row_share
-        if feature_share < 1:
-            is_open = (rng.permutation(n_features) < feature_share * n_features).take(bins.feature)
-        node = np.zeros(len(y), int)
-        left = bins.left_tallies(rows, node, tally, 1)
-        for depth in range(max_depth):
-            gain = _gains(left, left[:, -1:], min_leaf, l2)
-            if feature_share < 1:
-                gain *= is_open
-            if symmetric:
-                gain = gain.sum(axis=0, keepdims=True)
-            is_worthwhile = gain.max(axis=1) * np.float64(unit**2) > min_gain
-            cut = np.where(is_worthwhile, gain.argmax(axis=1), no_cut).repeat(len(left) // len(gain))
-            cuts[depth].append(cut)
-            goes_right = bins.goes_right(rows, cut.take(node))
-            if depth + 1 < max_depth:
-                side = int(2 * np.count_nonzero(goes_right) < len(y))
-                (few,) = (goes_right if side else ~goes_right).nonzero()
-                smaller = bins.left_tallies(few, node.take(few), tally.take(few), len(left))
-                above, left = left, np.empty((2 * len(left), no_cut + 1), np.int64)
-                left[side::2], left[1 - side :: 2] = smaller, above - smaller
-            node += node + goes_right
-        total = np.zeros(2**max_depth, np.int64)
-        np.add.at(total, node, tally)
-        error = np.copysign(np.maximum(np.abs(total) * unit - l1, 0.0), total)
-        leaves.append(rate * error / np.maximum(_weight(total) + l2, 1.0))
-        residual -= leaves[-1].take(node)
-
-    cut, leaf = np.concatenate([np.ravel(level) for level in cuts]), np.ravel(leaves)
-    feature = np.append(bins.feature[cut], np.full(len(leaf), LEAF))
-    return Trees.from_levels(trees, feature, np.append(np.where(cut == no_cut, np.inf, bins.edge[cut]), leaf))
+    rows, node, cuts = np.arange(len(tally)), np.zeros(len(tally), int), []
+    left = bins.left_tallies(rows, node, tally, 1)
+    while len(cuts) < settings.max_depth:
+        gain = _gains(left, left[:, -1:], settings.min_leaf, settings.l2)
+        if is_open is not None:
+            gain *= is_open
+        if settings.symmetric:
+            gain = gain.sum(axis=0, keepdims=True)
+        gain[:, -1] = min_gain
+        cuts.append(gain.argmax(axis=1).repeat(len(left) // len(gain)))
+        goes_right = bins.goes_right(rows, cuts[-1].take(node))
+        if len(cuts) < settings.max_depth:
+            side = int(2 * np.count_nonzero(goes_right) < len(rows))
+            (few,) = (goes_right if side else ~goes_right).nonzero()
+            smaller = bins.left_tallies(few, node.take(few), tally.take(few), len(left))
+            above, left = left, smaller.repeat(2, axis=0)
+            np.subtract(above, smaller, out=left[1 - side :: 2])
+        node += node + goes_right
+    return cuts, node
+
+
+class Boosting(NamedTuple):
+    """Trees that each fit the error that the ones before have left.
+
+    A `symmetric` tree has one rule per level. Each tree sees a random `row_share` and `feature_share`. With
+    `stop_early`, a share of the rows is held back and `trees` is only an upper limit.
+    """
+
+    trees: int
+    max_depth: int
+    rate: float
+    min_leaf: float = 1
+    min_gain: float = 1e-9
+    l1: float = 0.0
+    l2: float = 0.0
+    row_share: float = 1.0
+    feature_share: float = 1.0
+    symmetric: bool = False
+    stop_early: bool = False
+
+    def fit(self, x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> Trees:
+        """Fit the trees to a centred target."""
+        bins, residual, all_cuts, leaves = _Bins(x), y.copy(), [], []
+        stopping = EarlyStopping(len(y), rng) if self.stop_early else None
+        for _ in range(self.trees):
+            tally, unit = _tallies(residual, np.abs(residual).sum())
+            is_open = None
+            if stopping:
+                tally[stopping.held_back] = 0
+            if self.row_share < 1:
+                tally *= rng.random(len(y)) < self.row_share
+            if self.feature_share < 1:
+                is_open = (rng.permutation(x.shape[1]) < self.feature_share * x.shape[1]).take(bins.feature)
+            min_gain = min(self.min_gain / unit**2, _LARGEST_GAIN)
+            cuts, leaf = _grow_complete(bins, tally, self, min_gain, is_open)
+            total = np.zeros(2**self.max_depth, np.int64)
+            np.add.at(total, leaf, tally)
+            error = np.copysign(np.maximum(np.abs(total) * unit - self.l1, 0.0), total)
+            all_cuts.append(cuts)
+            leaves.append(self.rate * error / np.maximum(_weight(total) + self.l2, 1.0))
+            residual -= leaves[-1].take(leaf)
+            if stopping and stopping.has_stalled(residual.take(stopping.held_back)):
+                break
+
+        kept = stopping.best_step if stopping else len(leaves)
+        cut, values = np.concatenate([np.ravel(level) for level in zip(*all_cuts[:kept])]), np.ravel(leaves[:kept])
+        thresholds = np.append(bins.edge[:-1], np.inf)[cut]
+        feature = np.append(bins.feature[cut], np.full(len(values), LEAF))
+        return Trees.from_levels(kept, feature, np.append(thresholds, values))

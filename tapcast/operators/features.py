@@ -1,11 +1,12 @@
 """The model features: 31 that an area's sites share, 5 per site and 14 further lags for studies."""
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapcast.domain import CLIMATE_LAGS, MEASURES, RAIN_SUMS, RAW_UNIT_FACTORS, STAT_COLUMNS, STUDY_LAGS
+from tapcast.domain import CLIMATE_LAGS, MEASURES, RAIN_SUMS, RAW_UNIT_FACTORS, STAT_COLUMNS
 from tapcast.functions.dates import calendar_fields, cycle
 from tapcast.functions.weather import rain_response, temperature_response
 from tapcast.operators.columns import with_sql
@@ -52,16 +53,22 @@ def recent_rain(series: Series) -> str:
     return f"coalesce({series.trailing_mean('kerburnrain', RAIN_RESPONSE_ROWS)}, 0)"
 
 
-def with_climate_features(days: DataFrame, series: Series, holidays: DataFrame) -> DataFrame:
+def lag_columns(series: Series, lags: Mapping[str, tuple[str, int]]) -> dict[str, str]:
+    """SQL for lag features, from name: (source column, rows back)."""
+    return {name: series.padded_lag(source, back) for name, (source, back) in lags.items()}
+
+
+def with_climate_features(
+    days: DataFrame, series: Series, holidays: DataFrame, lags: Mapping[str, tuple[str, int]] = CLIMATE_LAGS
+) -> DataFrame:
     """Add the 31 shared features and `rain_mean3` to days in model units.
 
     Rain sums are taken before gaps are filled with series means, and everything else afterwards. A series
-    that lacks a whole measure cannot be filled and gives no rows.
+    that lacks a whole measure cannot be filled and gives no rows. Further `lags` cost no further pass.
     """
     sums = {name: series.prior_sum("aquifer", span) for name, span in RAIN_SUMS.items()}
     filled = with_sql(days, sums | series.mean_filled(*MEASURES)).dropna(subset=MEASURES)
-    lags = {name: series.padded_lag(source, back) for name, (source, back) in CLIMATE_LAGS.items()}
-    windowed = series.mean_filled(*RAIN_SUMS) | lags | {"rain_mean3": recent_rain(series)}
+    windowed = series.mean_filled(*RAIN_SUMS) | lag_columns(series, lags) | {"rain_mean3": recent_rain(series)}
     derived = with_sql(with_wetness(filled, series, "aquifer"), windowed)
     derived = derived.withColumns(calendar_fields(series.order) | {"ancyc": cycle(F.col("day_of_year"))})
     flags = holidays.select(F.col("holiday_date").alias(series.order), F.lit(1).alias("is_holiday"))
@@ -90,9 +97,3 @@ def with_site_response(rows: DataFrame) -> DataFrame:
 def with_own_baseline(rows: DataFrame) -> DataFrame:
     """Keep, as `stat`, the one of an area's baseline columns that belongs to the row's `slot`."""
     return rows.withColumn("stat", own_cell(STAT_COLUMNS))
-
-
-def with_study_lags(rows: DataFrame, series: Series) -> DataFrame:
-    """Add the further lags, filled forward and then backward. Lags of absent columns are skipped."""
-    lags = {name: series.lag(source, back) for name, (source, back) in STUDY_LAGS.items() if source in rows.columns}
-    return with_sql(with_sql(rows, lags), series.carried(*lags))

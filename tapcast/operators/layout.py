@@ -13,8 +13,8 @@ _OFFSET_SPAN = 4096
 def spread(rows: DataFrame, keys: Sequence[str], waves: int = 1) -> DataFrame:
     """Partition by `keys` into at least `waves` tasks per core.
 
-    This is for steps that cost far more than their bytes suggest, such as fitting models or opening
-    files, and which adaptive execution would merge into too few tasks.
+    This is for steps that cost far more than their bytes suggest, such as wide windows, fitting models
+    or opening files, and which adaptive execution would merge into too few tasks.
     """
     return rows.repartition(_task_count(rows, waves), *keys)
 
@@ -38,11 +38,11 @@ def join_lookup(
     """Join a narrow lookup table on keys that may be hot. `how` is inner, left, semi or anti.
 
     The lookup is counted, and broadcast if it is small. Otherwise each key's rows are dealt over `SALTS`
-    parts by a hash of their content, which a retried task repeats exactly.
+    parts by a hash of their content and partition, which also parts copies and which a retried task repeats.
     """
     if lookup.count() <= broadcast_rows:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
@@ -68,5 +68,6 @@ def with_offsets(parts: DataFrame, keys: Sequence[str], order: Sequence[str], si
 
 def _task_count(rows: DataFrame, waves: int = 1) -> int:
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    configured = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, waves * spark.sparkContext.defaultParallelism)

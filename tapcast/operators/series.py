@@ -56,8 +56,16 @@ class Series:
         return f"lag({source}, {back}) {self.over()}"
 
     def padded_lag(self, source: str, back: int) -> str:
-        """The `lag` of a gap-free column, led by its first value; null in a series too short to have it."""
-        return f"coalesce({self.lag(source, back)}, if({self.length} > {back}, first({source}) {self.whole}, NULL))"
+        """The `lag` of a column with no gaps after its first value, which also fills the rows before.
+
+        It is null throughout if the series ends before that value could appear.
+        """
+        padding = f"if(count({source}) {self.whole} > {back}, first({source}, true) {self.whole}, NULL)"
+        return f"coalesce({self.lag(source, back)}, {padding})"
+
+    def latest(self, source: str) -> str:
+        """The row's value, else the nearest earlier one."""
+        return f"last({source}, true) {self.so_far}"
 
     def prior_sum(self, source: str, span: int) -> str:
         """The sum of the previous `span - 1` values; null unless those and the current one are all present."""
@@ -73,7 +81,7 @@ class Series:
 
     def carried(self, *names: str) -> dict[str, str]:
         """The columns with nulls replaced by the nearest earlier value, else by the nearest later one."""
-        return {name: f"coalesce(last({name}, true) {self.so_far}, first({name}, true) {self.whole})" for name in names}
+        return {name: f"coalesce({self.latest(name)}, first({name}, true) {self.whole})" for name in names}
 
 
 def with_decayed_sums(rows: DataFrame, series: Series, sums: Mapping[str, tuple[float, str]]) -> DataFrame:

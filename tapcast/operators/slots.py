@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapcast.domain import PERIODS, SITE_COLUMNS, SLOTS
+from tapcast.functions.keys import site_label
 
 
 def own_cell(columns: Sequence[str]) -> Column:
@@ -13,6 +14,19 @@ def own_cell(columns: Sequence[str]) -> Column:
     return F.expr(f"CASE slot {' '.join(f'WHEN {slot} THEN {name}' for slot, name in zip(SLOTS, columns))} END")
 
 
+def slot_places(labels: DataFrame, sites: DataFrame, place: str) -> DataFrame:
+    """Per file: its `area_id`, and as `places` the `place` of each of the ten slots' `site_label`.
+
+    A file belongs to the area that has the most of its labels. Files that name no site give no row.
+    """
+    register = sites.select("area_id", "slot", site_label("site_name").alias("site_label"))
+    places = ", ".join(f"min({place}) FILTER (WHERE slot = {slot})" for slot in SLOTS)
+    areas = labels.join(register, "site_label").groupBy("object_key", "area_id")
+    areas = areas.agg(F.count("*").alias("n_labels"), F.expr(f"array({places}) AS places"))
+    best = areas.groupBy("object_key").agg(F.expr("min(struct(-n_labels, area_id, places)) AS best"))
+    return best.select("object_key", "best.area_id", "best.places")
+
+
 def unpivot_sites(wide: DataFrame, sites: DataFrame, name: str) -> DataFrame:
     """One row, with `site_id` and the value as `name`, for each filled cell of a registered site."""
     paired = wide.join(sites.select("area_id", "slot", "site_id"), "area_id")

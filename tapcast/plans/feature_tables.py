@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapcast.domain import SCORING_FEATURES, SITE_COLUMNS, STAT_COLUMNS, STUDY_LAGS, TRAINING_END
+from tapcast.domain import CLIMATE_LAGS, SCORING_FEATURES, SITE_COLUMNS, STAT_COLUMNS, STUDY_LAGS, TRAINING_END
 from tapcast.operators import features
 from tapcast.operators.columns import with_sql
 from tapcast.operators.features import REPLICATE_SERIES, SITE_SERIES, UPLOAD_SERIES
-from tapcast.operators.layout import join_in_place
+from tapcast.operators.layout import join_in_place, spread
 from tapcast.operators.scenarios import for_each_site, in_bundles
 from tapcast.operators.series import Series
 from tapcast.operators.slots import own_cell
@@ -49,12 +49,12 @@ def upload_table(
 
     The date filter comes after the windows, because means and wetness depend on the whole history.
     """
-    days = area_features(records.upload_days(climate_days), UPLOAD_SERIES, tables)
+    days = area_features(spread(records.upload_days(climate_days), ["upload_id"]), UPLOAD_SERIES, tables)
     is_new = F.col("date") > after
     metered = records.demand_sheets(tables["observed_demand"]).where(is_new)
     days = days.where(is_new).join(metered, ["area_id", "date"], "left")
     sites = climate_days.select("upload_id", "area_id").distinct().join(profiles, "area_id")
-    rows = site_features(join_in_place(days.drop("area_id"), sites, ["upload_id"]))
+    rows = site_features(join_in_place(spread(days.drop("area_id"), ["upload_id"]), sites, ["upload_id"]))
     cell = own_cell(SITE_COLUMNS)
     return rows.withColumns({"demand": F.coalesce(cell, F.lit(0.0)), "is_observed": cell.isNotNull()})
 
@@ -71,9 +71,10 @@ def scenario_table(scenario_days: DataFrame, tables: Tables, profiles: DataFrame
 
 def training_table(tables: Tables) -> DataFrame:
     """Each registered site's days with the scoring features, the further lags and the target."""
-    days = records.site_days(tables["training_days"]).withColumn("day_of_year", F.dayofyear("obs_date"))
-    days = with_sql(days.fillna({"restriction_level": 0}), SITE_SERIES.mean_filled("stat"))
-    days = features.with_climate_features(days, SITE_SERIES, tables["holidays"])
-    days = features.with_study_lags(days, SITE_SERIES)
+    days = spread(records.site_days(tables["training_days"]), ["site_id"]).fillna({"restriction_level": 0})
+    # Lags of demand repeat its latest known value, while the target itself keeps its gaps.
+    inputs = {"day_of_year": "dayofyear(obs_date)", "target": "demand", "demand": SITE_SERIES.latest("demand")}
+    days = with_sql(days, inputs | SITE_SERIES.mean_filled("stat"))
+    days = features.with_climate_features(days, SITE_SERIES, tables["holidays"], CLIMATE_LAGS | STUDY_LAGS)
     rows = features.with_site_response(join_in_place(days, site_profiles(tables), ["site_id"]))
-    return rows.selectExpr("site_id", "obs_date", *SCORING_FEATURES, *STUDY_LAGS, "demand")
+    return rows.selectExpr("site_id", "obs_date", *SCORING_FEATURES, *STUDY_LAGS, "target AS demand")

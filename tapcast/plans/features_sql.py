@@ -23,7 +23,8 @@ def wetness(days: str, keys: str, rain: str) -> str:
     SELECT *, {weighted("near_api", "0.8::DOUBLE", 16)} AS api,
         5 * (1 - exp(-0.2)) * ({weighted("near_storage", "exp(-0.2)", 16)}) AS storage
     FROM (
-        SELECT *, {weighted("inflow", "0.8::DOUBLE", 1)} AS near_api, {weighted("inflow", "exp(-0.2)", 1)} AS near_storage
+        SELECT *, {weighted("inflow", "0.8::DOUBLE", 1)} AS near_api,
+            {weighted("inflow", "exp(-0.2)", 1)} AS near_storage
         FROM (SELECT *, CASE WHEN row_number() OVER w = 1 THEN 0 ELSE {rain} END AS inflow FROM {days} {window})
         {window})
     {window}"""

@@ -1,17 +1,21 @@
 """Loading delivered files and hand-kept sheets into typed tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapcast.domain import MEASURES
+from tapcast.domain import MEASURES, TRAINING_END
 from tapcast.functions.dates import parse_date, period_name
 from tapcast.functions.keys import site_key, site_label
 from tapcast.operators.features import rescale_units
-from tapcast.operators.layout import spread
-from tapcast.sources import records, scenario_files, site_files
+from tapcast.operators.layout import join_in_place, spread
+from tapcast.operators.uploads import check_uploads, newest_uploads
+from tapcast.sources import records, site_files
+from tapcast.sources.scenario_files import ScenarioFiles
 from tapcast.sources.sinks import write_table
 from tapcast.sources.tables import Tables
-from tapcast.sources.workspace import output_folder
+from tapcast.sources.workspace import output_folder, stage
 
 
 def climate_ingest(
@@ -33,6 +37,13 @@ def climate_ingest(
     return write_table(spread(days, ["upload_id"]), f"{folder}/climate", ["upload_id"])
 
 
+def upload_checks(spark: SparkSession, data_dir: str, after: date = TRAINING_END) -> DataFrame:
+    """Say of every upload whether it can be scored or why not, and whether it is its area's current one."""
+    checks = stage(check_uploads(Tables(spark, data_dir)["climate_days"], after))
+    current = newest_uploads(checks).select("upload_id", F.lit(True).alias("is_current"))
+    return checks.join(current, "upload_id", "left").fillna({"is_current": False}).drop("uploaded_at")
+
+
 def scenario_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the store's scenario files into one row per file, replicate, date and site label.
 
@@ -40,10 +51,9 @@ def scenario_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
     aside in `unusable_lines`.
     """
     folder = output_folder(spark, output_dir)
-    lines = scenario_files.scenario_lines(Tables(spark, data_dir)["bucket_objects"])
-    lines = scenario_files.with_line_keys(lines)
-    write_table(scenario_files.unusable_lines(lines), f"{folder}/unusable_lines", ["scenario"])
-    rows = scenario_files.file_days(lines).select("*", F.inline("baselines"))
+    files = ScenarioFiles.in_store(Tables(spark, data_dir)["bucket_objects"])
+    write_table(files.unusable_lines(), f"{folder}/unusable_lines", ["scenario"])
+    rows = join_in_place(files.days(), files.labels(), ["object_key"]).withColumn("stat", F.expr("stats[stat_no]"))
     columns = ("object_key", "scenario", "replicate", "date", "site_label", "day_of_year", *MEASURES, "stat")
     return write_table(rows.select(*columns), f"{folder}/scenario_rows", ["scenario"])
 

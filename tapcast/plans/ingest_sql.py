@@ -19,6 +19,19 @@ SELECT upload_id, area_id, line_no, date, day_of_year, aquifer / 5 AS aquifer, p
         ELSE 'post_training' END AS period_name
 FROM upload_days"""
 
+UPLOAD_CHECKS = f"""
+WITH {shared.UPLOAD_DAYS},
+checks AS (
+    SELECT upload_id, area_id, uploaded_at, count(date) AS n_days,
+        concat_ws(', ', {shared.each("if(count(@) = 0, '@', NULL)", MEASURE_NAMES)}) AS lacking,
+        CASE WHEN n_days = 0 THEN 'no line has a usable date' WHEN lacking <> '' THEN 'no values for ' || lacking
+            WHEN max(date) < DATE '2024-09-01' THEN 'no day after 2024-08-31' END AS problem
+    FROM (SELECT DISTINCT upload_id, area_id, uploaded_at FROM climate_days)
+    LEFT JOIN upload_days USING (upload_id, area_id, uploaded_at) GROUP BY 1, 2, 3)
+SELECT upload_id, area_id, n_days, problem, problem IS NULL
+    AND row_number() OVER (PARTITION BY area_id, problem ORDER BY uploaded_at DESC, upload_id DESC) = 1 AS is_current
+FROM checks"""
+
 SCENARIO_FILE_INGEST = rf"""
 WITH files AS (
     SELECT object_key, lines, [trim(split_part(line, ',', 1), ' ') FOR line IN lines[7:50]] AS header

@@ -20,8 +20,10 @@ def impute_with_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     days = _with_fit_flag(site_days(Tables(spark, data_dir)["training_days"]))
     medians = preprocessing.fit_medians(days.where("is_fit"), NUMERIC_COLUMNS)
     return preprocessing.impute(with_fitted(days, medians), NUMERIC_COLUMNS).selectExpr(
-        *(*DAY_KEYS, "is_fit", *NUMERIC_COLUMNS),
-        *[f"{name}_missing" for name in NUMERIC_COLUMNS],
+        *DAY_KEYS,
+        "is_fit",
+        *[f"imputed[{at}] AS {name}" for at, name in enumerate(NUMERIC_COLUMNS)],
+        *[f"missing[{at}] AS {name}_missing" for at, name in enumerate(NUMERIC_COLUMNS)],
         "coalesce(string(restriction_level), 'unknown') AS restriction_category",
     )
 

@@ -12,7 +12,7 @@ from tapcast.functions.stats import distinct_estimate
 from tapcast.functions.text import nan_to_null
 from tapcast.operators import file_profile, site_profile
 from tapcast.operators.layout import spread
-from tapcast.sources.records import site_days
+from tapcast.sources.records import site_days, without_copies
 from tapcast.sources.sinks import write_csv_report, write_table
 from tapcast.sources.site_files import cell_counts, file_lines, training_files
 from tapcast.sources.tables import Tables
@@ -36,7 +36,7 @@ def column_roles(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     roles = stage(file_profile.roles(cell_counts(_files(spark, data_dir))))
     problems = file_profile.problem_types(roles, target=key_part(TRAINING_FILE))
-    write_csv_report(problems, f"{output_folder(spark, output_dir)}/problem_types")
+    write_csv_report(problems, f"{output_folder(spark, output_dir)}/problem_types", ["object_key"])
     return roles
 
 
@@ -100,7 +100,7 @@ def scenario_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A scenario has no size bound, so percentiles and distinct counts come from mergeable sketches.
     """
-    days = Tables(spark, data_dir)["scenario_days"].dropDuplicates(["scenario", "replicate", "year_no", "day_of_year"])
+    days = without_copies(Tables(spark, data_dir)["scenario_days"], ["scenario", "replicate", "year_no", "day_of_year"])
     days = days.withColumns({name: nan_to_null(name) for name in MEASURES})
     profiles = [
         F.expr(
@@ -139,7 +139,8 @@ def data_exploration_report(spark: SparkSession, data_dir: str, output_dir: str
         _section("anomalies", oddest, ["obs_date"]),
         _section("sample", site_profile.sample(days, SAMPLE_ROWS), ["obs_date"]),
     )
-    return write_table(reduce(DataFrame.union, sections), f"{output_folder(spark, output_dir)}/exploration", ["section"])
+    report = reduce(DataFrame.union, sections)
+    return write_table(report, f"{output_folder(spark, output_dir)}/exploration", ["section"])
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,4 +77,5 @@ def judged(cells: str) -> str:
 
 def long_form(table: str, columns) -> str:
     """One row per row of `table` and `column_name`, with its `value`."""
-    return each(f"SELECT site_id, obs_date, '@' AS column_name, @::DOUBLE AS value FROM {table}", columns, " UNION ALL ")
+    one_column = f"SELECT site_id, obs_date, '@' AS column_name, @::DOUBLE AS value FROM {table}"
+    return each(one_column, columns, " UNION ALL ")

@@ -1,17 +1,15 @@
 """The Spark session of the command line."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # One feature table needs more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def get_session(app_name: str = "tapcast") -> SparkSession:
-    """Start or reuse a session. Settings given to `spark-submit` take precedence over `DEFAULTS`."""
-    conf = SparkConf()
-    for name, value in DEFAULTS.items():
-        conf.setIfMissing(name, value)
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    """The active session, or a new one. The master, memory and partitions are left to `spark-submit`."""
+    return SparkSession.getActiveSession() or SparkSession.builder.appName(app_name).config(map=DEFAULTS).getOrCreate()

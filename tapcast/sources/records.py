@@ -25,6 +25,12 @@ def dated(lines: DataFrame) -> DataFrame:
     return with_present(lines, "date", parse_date("date_text")).drop("date_text")
 
 
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, where rows of equal keys are copies. `max` needs half the state of `dropDuplicates`."""
+    values = [F.expr(f"max({name}) AS {name}") for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*values)
+
+
 def last_lines(lines: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key, the line with the highest `line_no`. It wins whole: its nulls hide earlier values."""
     return lines.groupBy(*keys).agg(
@@ -34,19 +40,19 @@ def last_lines(lines: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
 
 def upload_days(climate_days: DataFrame) -> DataFrame:
     """One row per upload and date, in raw units."""
-    keys = ["upload_id", "area_id", "uploaded_at", "date"]
+    keys = ["upload_id", "area_id", "date"]
     return _without_nan(last_lines(dated(climate_days), keys, ["day_of_year", *_READINGS]))
 
 
 def replicate_days(scenario_days: DataFrame) -> DataFrame:
     """One row per scenario, replicate and real date, in raw units."""
-    days = with_present(scenario_days, "date", date_from_ordinal(F.col("year_no"), F.col("day_of_year")))
-    return _without_nan(days.drop("year_no").dropDuplicates(["scenario", "replicate", "date"]))
+    days = with_present(scenario_days, "date", date_from_ordinal("year_no", "day_of_year"))
+    return _without_nan(without_copies(days.drop("year_no"), ["scenario", "replicate", "date"]))
 
 
 def site_days(training_days: DataFrame) -> DataFrame:
     """One row per site and training day."""
-    return training_days.dropDuplicates(["site_id", "obs_date"])
+    return without_copies(training_days, ["site_id", "obs_date"])
 
 
 def demand_sheets(observed_demand: DataFrame) -> DataFrame:
@@ -79,7 +85,8 @@ def site_profiles(sites: DataFrame, month_factors: DataFrame) -> DataFrame:
 
 def study_rows(study_results: DataFrame, study: str) -> DataFrame:
     """The saved figures of one kind of study."""
-    return study_results.where(F.col("study") == study).dropDuplicates(["site_id", "learner", "entry_name"])
+    figures = study_results.where(F.col("study") == study).drop("study")
+    return without_copies(figures, ["site_id", "learner", "entry_name"])
 
 
 def consolidated_scenarios(bucket_objects: DataFrame) -> DataFrame:

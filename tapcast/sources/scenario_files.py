@@ -1,12 +1,16 @@
 """Climate scenario files, which name their columns in a preamble."""
 
-from pyspark.sql import Column, DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapcast.functions.dates import date_from_ordinal
 from tapcast.functions.keys import SCENARIO_FILE, key_matches, key_part
 from tapcast.functions.text import finite_number, index_of, lines, whole_number
 from tapcast.operators.columns import with_computed
+from tapcast.operators.layout import join_lookup, spread
+from tapcast.sources.workspace import stage
 
 # The file format: metadata lines, one line per named column, then data lines. A data line holds the
 # replicate, the day of the year and the year, followed by the named columns.
@@ -27,73 +31,97 @@ MEASURE_NAMES = {
 BASELINE_PREFIX = "PCD_"
 
 
-def scenario_lines(bucket_objects: DataFrame) -> DataFrame:
-    """The data lines of all scenario files in the store, each with the layout of its file."""
-    files = bucket_objects.where(key_matches(SCENARIO_FILE)).repartition("object_key")
-    files = files.select("object_key", lines("body_text").alias("lines"))
-    files = with_layout(files, F.slice("lines", METADATA_LINES + 1, NAMED_COLUMNS))
-    numbered = files.select("*", F.posexplode("lines").alias("line_no", "line")).drop("lines")
-    return numbered.withColumn("line_no", F.col("line_no") + 1).where(F.col("line_no") > PREAMBLE_LINES)
-
-
-def with_layout(files: DataFrame, name_lines: Column) -> DataFrame:
-    """Work out, once per file, its `scenario` and where its measures and its sites' baselines stand."""
+class ScenarioFiles(NamedTuple):
+    """Scenario `files`, each with its `scenario` and `site_labels`, and their `data_lines`."""
+
+    files: DataFrame
+    data_lines: DataFrame
+
+    @classmethod
+    def in_store(cls, bucket_objects: DataFrame) -> "ScenarioFiles":
+        """The files whose text is in the object table. Each is one row, so its lines can stay in one task."""
+        files = spread(bucket_objects.where(key_matches(SCENARIO_FILE)), ["object_key"])
+        files = files.select("object_key", lines("body_text").alias("lines"))
+        files = _with_layout(files, F.slice("lines", METADATA_LINES + 1, NAMED_COLUMNS))
+        numbered = files.select("*", F.posexplode("lines").alias("line_no", "line")).drop("lines")
+        numbered = numbered.withColumn("line_no", F.col("line_no") + 1)
+        return cls(files.drop("lines"), _with_keys(numbered.where(F.col("line_no") > PREAMBLE_LINES)))
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str) -> "ScenarioFiles":
+        """The CSV files of a folder. They may be of any size, as they are read in splits.
+
+        Lines are ordered by their split and their place in it, which avoids counting the earlier splits.
+        The preamble stays among the data lines, where its shape makes it unusable.
+        """
+        text = spark.read.text(folder, pathGlobFilter="*.csv").selectExpr(
+            "'scenarios/' || url_decode(replace(_metadata.file_name, '+', '%2B')) AS object_key",
+            "struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS place) AS line_no",
+            "value AS line",
+        )
+        number = F.row_number().over(Window.partitionBy("object_key").orderBy("line_no"))
+        opening = text.where("line_no.split = 0").withColumn("number", number)
+        name_lines = opening.where(F.col("number").between(METADATA_LINES + 1, PREAMBLE_LINES))
+        preambles = name_lines.groupBy("object_key").agg(F.collect_list(F.struct("number", "line")).alias("found"))
+        files = stage(_with_layout(preambles, F.sort_array("found")["line"]).drop("found"))
+        return cls(files, _with_keys(join_lookup(text, files, ["object_key"], "inner")))
+
+    def labels(self) -> DataFrame:
+        """One row per file and `site_label`, with the label's place, `stat_no`, in the `stats` of `days`."""
+        return self.files.select("object_key", F.posexplode("site_labels").alias("stat_no", "site_label"))
+
+    def unusable_lines(self) -> DataFrame:
+        """The non-blank data lines that have a `problem`."""
+        unusable = self.data_lines.where("problem IS NOT NULL AND trim(line) != ''")
+        return unusable.select("object_key", "scenario", "line_no", "line", "problem")
+
+    def days(self) -> DataFrame:
+        """The last usable line per file, replicate and date, with raw measures and the sites' `stats`."""
+
+        def value(at: Column) -> Column:
+            return F.when(at >= 0, finite_number(F.get("fields", at + KEY_FIELDS)))
+
+        typed = self.data_lines.where("problem IS NULL").select(
+            *("object_key", "scenario", "replicate", "date", "day_of_year", "line_no"),
+            F.transform("measure_places", value).alias("measures"),
+            F.transform("stat_places", value).alias("stats"),
+        )
+        latest_first = Window.partitionBy("object_key", "replicate", "date").orderBy(F.desc("line_no"))
+        winners = typed.withColumn("rank", F.row_number().over(latest_first)).where("rank = 1")
+        measures = [f"measures[{at}] AS {name}" for at, name in enumerate(MEASURE_NAMES)]
+        return winners.selectExpr("* EXCEPT (line_no, measures, rank)", *measures)
+
+
+def _with_layout(files: DataFrame, name_lines: Column) -> DataFrame:
+    """Work out, once per file, where its measures and its sites' baselines stand."""
 
     def label(name: Column) -> Column:
         rest = F.substr(name, F.lit(len(BASELINE_PREFIX) + 1))
         return F.when(name.startswith(BASELINE_PREFIX), F.translate(rest, "_", " "))
 
-    def place(site_label: Column) -> Column:
-        return F.struct(site_label.alias("site_label"), index_of("labels", site_label).alias("at"))
-
     return (
         files.withColumn("scenario", key_part(SCENARIO_FILE))
         .withColumn("names", F.transform(name_lines, lambda line: F.trim(F.substring_index(line, ",", 1))))
         .withColumn("labels", F.transform("names", label))
-        .withColumn("baseline_places", F.transform(F.array_distinct(F.array_compact("labels")), place))
+        .withColumn("site_labels", F.array_distinct(F.array_compact("labels")))
+        .withColumn("stat_places", F.transform("site_labels", lambda name: index_of("labels", name)))
         .withColumn("measure_places", F.array(*[index_of("names", name) for name in MEASURE_NAMES.values()]))
         .drop("names", "labels")
     )
 
 
-def with_line_keys(data_lines: DataFrame) -> DataFrame:
+def _with_keys(data_lines: DataFrame) -> DataFrame:
     """Split the lines and add `replicate`, `day_of_year`, `date` and the `problem` of an unusable line."""
-    fields = F.col("fields")
     keyed = with_computed(data_lines, "fields", F.split("line", ",")).withColumns(
         {
-            "replicate": whole_number(F.get(fields, 0), "bigint"),
-            "day_of_year": whole_number(F.get(fields, 1)),
-            "year_no": whole_number(F.get(fields, 2)),
+            "replicate": whole_number(F.get("fields", 0), "bigint"),
+            "day_of_year": whole_number(F.get("fields", 1)),
+            "year_no": whole_number(F.get("fields", 2)),
         }
     )
     problem = (
-        F.when(F.size(fields) != KEY_FIELDS + NAMED_COLUMNS, "wrong number of fields")
-        .when(F.col("replicate").isNull(), "no replicate")
-        .when(F.col("date").isNull(), "impossible date")
-    )
-    dated = with_computed(keyed, "date", date_from_ordinal(keyed.year_no, keyed.day_of_year))
-    return dated.withColumn("problem", problem)
-
-
-def unusable_lines(keyed_lines: DataFrame) -> DataFrame:
-    """The non-blank lines that have a problem."""
-    unusable = keyed_lines.where(F.col("problem").isNotNull() & (F.trim("line") != ""))
-    return unusable.select("object_key", "scenario", "line_no", "line", "problem")
-
-
-def file_days(keyed_lines: DataFrame) -> DataFrame:
-    """The last usable line per file, replicate and date, with raw measures and the sites' `baselines`."""
-
-    def value(at: Column) -> Column:
-        return F.when(at >= 0, finite_number(F.get("fields", at + KEY_FIELDS)))
-
-    def baseline(place: Column) -> Column:
-        return F.struct(place["site_label"].alias("site_label"), value(place["at"]).alias("stat"))
-
-    typed = keyed_lines.where(F.col("problem").isNull()).select(
-        *("object_key", "scenario", "replicate", "date", "day_of_year", "line_no"),
-        *[value(F.col("measure_places")[number]).alias(name) for number, name in enumerate(MEASURE_NAMES)],
-        F.transform("baseline_places", baseline).alias("baselines"),
+        F.when(F.size("fields") != KEY_FIELDS + NAMED_COLUMNS, "wrong number of fields")
+        .when(F.isnull("replicate"), "no replicate")
+        .when(F.isnull("date"), "impossible date")
     )
-    latest_first = Window.partitionBy("object_key", "replicate", "date").orderBy(F.desc("line_no"))
-    return typed.withColumn("_rank", F.row_number().over(latest_first)).where("_rank = 1").drop("_rank", "line_no")
+    return with_computed(keyed, "date", date_from_ordinal("year_no", "day_of_year")).withColumn("problem", problem)

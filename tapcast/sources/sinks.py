@@ -1,6 +1,7 @@
 """Writing results as datasets: one folder per key, which a rerun replaces while leaving the others."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,14 @@ from tapcast.functions.keys import folder_name
 from tapcast.operators.layout import spread
 from tapcast.sources.workspace import exists
 
+# Parquet allocates a page-sized buffer for every page, and closes a page of doubles at about this size anyway.
+PAGE_BYTES = 128 * 1024
+
 
 def write_table(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
     """Write Parquet datasets straight from the partitions of `rows`, and return the stored table."""
     named, folders = _with_folder_names(rows, by)
-    _replacing(named, folders).parquet(path)
+    _replacing(named, folders).option("parquet.page.size", PAGE_BYTES).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
@@ -50,9 +54,9 @@ def write_csv(
     _replacing(ordered, folders).csv(path, header=header, dateFormat=date_format, escape='"')
 
 
-def write_csv_report(rows: DataFrame, path: str) -> None:
-    """Write a report as headed CSV, in place of its previous edition."""
-    rows.write.csv(path, mode="overwrite", header=True, escape='"')
+def write_csv_report(rows: DataFrame, path: str, order: Sequence[str]) -> None:
+    """Write a sorted report as headed CSV into a folder for today, keeping the editions of earlier days."""
+    write_csv(rows.repartitionByRange(*order).withColumn("run_date", F.lit(date.today())), path, ["run_date"], order)
 
 
 def _replacing(rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:

@@ -11,6 +11,7 @@ from tapcast.functions.dates import parse_date
 from tapcast.functions.keys import COEFFICIENT_FILE, TRAINING_FILE, key_matches, key_part
 from tapcast.functions.text import cells, filled_lines, finite_number, index_of
 from tapcast.operators.columns import with_computed, with_present
+from tapcast.operators.layout import spread
 from tapcast.sources.records import last_lines
 
 # The header names of training files.
@@ -36,7 +37,7 @@ def headed_files(objects: DataFrame) -> DataFrame:
     The files are partitioned by key while they are still compact, so per-file aggregates of their cells
     need no further shuffle.
     """
-    files = with_computed(objects.repartition("object_key"), "lines", filled_lines("body_text"))
+    files = with_computed(spread(objects, ["object_key"]), "lines", filled_lines("body_text"))
     return (
         files.where(F.size("lines") > 0)
         .withColumns({"header": cells(F.get("lines", 0)), "lines": F.slice("lines", 2, F.size("lines"))})

@@ -2,10 +2,12 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tapcast.domain import MEASURES, SITE_COLUMNS, STAT_COLUMNS
-from tapcast.sources.workspace import exists
+from tapcast.sources.workspace import exists, qualified
 
 
 def _doubles(names: Iterable[str]) -> str:
@@ -33,13 +35,13 @@ SCHEMAS = {
     "feature_groups": "feature string, step_no int, feature_group string",
 }
 
-# A CSV header must agree with the declared schema, so that moved columns fail instead of being misread.
-_FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": True, "enforceSchema": False, "escape": '"'}}
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class Tables:
     """The tables in a data folder, each a file or folder named `<table>.parquet` or `<table>.csv`.
 
+    `bucket_objects` may also be the object store itself: a plain folder of that name, holding the files.
     A keyword names another place for one table: `Tables(spark, folder, climate_days="new/lines.csv")`.
     """
 
@@ -49,22 +51,37 @@ class Tables:
         self._locations = {name: str(path).rstrip("/") for name, path in locations.items() if path}
 
     def __getitem__(self, name: str) -> DataFrame:
-        path, form = self._locate(name)
-        return self.spark.read.load(path, form, SCHEMAS[name], **_FORMAT_OPTIONS[form])
+        return self._load(self.spark.read, name, self._locate(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Follow a table as files are added to it."""
-        path, form = self._locate(name)
-        reader = self.spark.readStream.options(**_FORMAT_OPTIONS[form])
+        """Follow a table as files are added to it, however old they are."""
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
-        parent, slash, leaf = path.rpartition("/")
-        return reader.load(f"{parent}{slash}{{{leaf}}}", form, SCHEMAS[name])
-
-    def _locate(self, name: str) -> tuple[str, str]:
-        path = self._locations.get(name)
-        if path is None:
-            stem = f"{self._data_dir}/{name}"
-            path = f"{stem}.csv" if exists(self.spark, f"{stem}.csv") else f"{stem}.parquet"
-        return path, "csv" if path.endswith(".csv") else "parquet"
+        parent, slash, leaf = self._locate(name).rpartition("/")
+        return self._load(reader, name, f"{parent}{slash}{{{leaf}}}")
+
+    def _locate(self, name: str) -> str:
+        if name not in self._locations:
+            places = [f"{self._data_dir}/{name}{ending}" for ending in (".parquet", ".csv", "")]
+            found = next((place for place in places if exists(self.spark, place)), None)
+            if found is None:
+                raise FileNotFoundError(f"There is no table {name} in {self._data_dir}.")
+            self._locations[name] = found
+        return self._locations[name]
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, name: str, pattern: str) -> DataFrame:
+        location = self._locate(name)
+        if location.endswith(".csv"):
+            # The header must agree with the schema, so that moved columns fail instead of being misread.
+            return reader.load(pattern, "csv", SCHEMAS[name], header=True, enforceSchema=False, escape='"')
+        if location.endswith(".parquet") or name != "bucket_objects":
+            return reader.load(pattern, "parquet", SCHEMAS[name])
+        # As the key derives from file metadata alone, a filter on it spares the other files from being read.
+        url = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+        return reader.load(pattern, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True).select(
+            F.substr(url, F.lit(len(qualified(self.spark, location)) + 2)).alias("object_key"),
+            F.col("modificationTime").alias("modified_at"),
+            F.col("content").cast("string").alias("body_text"),
+        )

@@ -8,7 +8,7 @@ WITH files AS (
         regexp_extract(object_key, '^TransformedOutputs/Simulation/([^/]+)/[^/]+/[^/]+[.]csv[.]out$', 1),
         regexp_extract(object_key, '^Simulation/results/([^/]+)_full_results[.]csv$', 1)]) AS scenario,
         ('TransformedOutputs/' || object_key) IN (SELECT object_key FROM bucket_objects) AS has_output
-    FROM bucket_objects)
+    FROM (SELECT DISTINCT object_key FROM bucket_objects))
 SELECT scenario, count(*) FILTER (WHERE kind = 'input') AS n_inputs,
     count(*) FILTER (WHERE kind = 'input' AND has_output) AS n_scored,
     count(*) FILTER (WHERE kind = 'chunk') AS n_chunks,

@@ -3,6 +3,9 @@
 Gaps are filled with means over a whole upload, so its rows cannot be finished line by line. Each micro-batch
 instead stores its lines, judges the uploads that it touched, and rebuilds the areas whose winning upload
 changed or grew. Every write replaces the folder of its batch or area, so a replayed batch changes nothing.
+
+The `source` of either job is `climate_days`, for files of typed lines, or `bucket_objects`, for sheets as they
+are delivered to the store. Without `poll_seconds`, a job handles what has arrived since its last run and ends.
 """
 
 from collections.abc import Callable
@@ -11,68 +14,71 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapcast.domain import INTEGER_FEATURES, SCORING_FEATURES, SITE_COLUMNS
+from tapcast.functions.keys import CLIMATE_SHEET, UPLOAD_PREFIX, key_matches
 from tapcast.models.forecasting import RIDGE
 from tapcast.operators.layout import join_lookup
 from tapcast.operators.slots import pivot_sites
 from tapcast.operators.uploads import UPLOAD_KEYS, check_uploads, newest_uploads
 from tapcast.plans.feature_tables import UPLOAD_COLUMNS, site_profiles, upload_table
 from tapcast.plans.forecasts import saved_models, upload_predictions
+from tapcast.sources.sheets import climate_lines
 from tapcast.sources.sinks import read_table, write_table
-from tapcast.sources.tables import SCHEMAS, Tables
+from tapcast.sources.tables import Tables
 from tapcast.sources.workspace import output_folder, stage
 from tapcast.streaming.running import run_batches
 
-UPLOAD_PREFIX = "uploads/"
-
-_CHECK_COLUMNS = "upload_id bigint, area_id bigint, uploaded_at timestamp, problem string, batch_id bigint"
+_CHECK_SCHEMA = "upload_id bigint, area_id bigint, uploaded_at timestamp, problem string, batch_id bigint"
+_FORECAST_SCHEMA = "area_id bigint, upload_id bigint, date date, " + ", ".join(f"{c} double" for c in SITE_COLUMNS)
+_FEATURE_SCHEMA = (
+    "area_id bigint, upload_id bigint, site_id bigint, date date, "
+    + ", ".join(f"{name} {'int' if name in INTEGER_FEATURES else 'double'}" for name in SCORING_FEATURES)
+    + ", demand double, is_observed boolean"
+)
 
 
 def upload_feature_stream(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    climate_path: str | None = None,
+    source: str = "climate_days",
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Rebuild an area's scoring rows whenever a newer usable climate file arrives for it.
-
-    Without `poll_seconds`, the job handles what has arrived since its last run and returns the current rows.
-    """
-    tables = Tables(spark, data_dir, climate_days=climate_path)
+    """Rebuild an area's scoring rows whenever a newer usable climate file arrives for it."""
+    tables = Tables(spark, data_dir)
 
     def scoring_rows(lines: DataFrame) -> DataFrame:
-        return upload_table(lines, tables, site_profiles(tables)).select("area_id", *UPLOAD_COLUMNS)
+        return upload_table(lines, tables, site_profiles(tables)).selectExpr("area_id", *UPLOAD_COLUMNS)
 
     areas = AreaPublisher(tables, f"{output_folder(spark, output_dir)}/upload_features", scoring_rows)
-    return areas.follow(files_per_batch, poll_seconds)
+    areas.follow(source, files_per_batch, poll_seconds)
+    return areas.current(_FEATURE_SCHEMA)
 
 
 def upload_forecast_stream(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    climate_path: str | None = None,
+    source: str = "climate_days",
     models_dir: str | None = None,
     learner: str = RIDGE,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Replace an area's forecast, with a column per site, whenever a newer usable climate file arrives.
-
-    Without `poll_seconds`, the job handles what has arrived since its last run and returns the forecasts.
-    """
-    folder = output_folder(spark, output_dir)
-    tables = Tables(spark, data_dir, climate_days=climate_path)
-    models = saved_models(tables, models_dir or f"{folder}/{learner}_models", learner)
+    """Replace an area's forecast, with a column per site, whenever a newer usable climate file arrives."""
+    folder, tables = output_folder(spark, output_dir), Tables(spark, data_dir)
+    models = saved_models(tables, folder, models_dir, learner)
 
     def forecast(lines: DataFrame) -> DataFrame:
         return pivot_sites(upload_predictions(lines, tables, models), ["area_id", "upload_id", "date"])
 
-    return AreaPublisher(tables, f"{folder}/upload_forecasts", forecast).follow(files_per_batch, poll_seconds)
+    areas = AreaPublisher(tables, f"{folder}/upload_forecasts", forecast)
+    areas.follow(source, files_per_batch, poll_seconds)
+    return areas.current(_FORECAST_SCHEMA)
 
 
-@dataclass
+@dataclass(frozen=True)
 class AreaPublisher:
     """Publishes, per area, what `build` makes of the lines of its newest usable upload.
 
@@ -83,48 +89,49 @@ class AreaPublisher:
     tables: Tables
     folder: str
     build: Callable[[DataFrame], DataFrame]
-    _published: DataFrame | None = None
-
-    def follow(self, files_per_batch: int | None, poll_seconds: int | None) -> DataFrame:
-        """Process arriving files, and return the current rows once the stream has stopped."""
-        lines = self.tables.stream("climate_days", files_per_batch)
-        uploads = lines.where(F.col("file_key").startswith(UPLOAD_PREFIX))
-        run_batches(uploads.writeStream, self._process, self.folder, poll_seconds)
-        return self.current()
 
-    def current(self) -> DataFrame:
+    def follow(self, source: str, files_per_batch: int | None = None, poll_seconds: int | None = None) -> None:
+        """Process the files that arrive under the upload prefix."""
+        if source == "climate_days":
+            is_upload, process = F.col("file_key").startswith(UPLOAD_PREFIX), self._process_lines
+        elif source == "bucket_objects":
+            is_upload, process = key_matches(CLIMATE_SHEET), self._process_sheets
+        else:
+            raise ValueError(f"Unknown source {source!r}; use 'climate_days' or 'bucket_objects'.")
+        uploads = self.tables.stream(source, files_per_batch).where(is_upload)
+        run_batches(uploads.writeStream, process, self.folder, poll_seconds)
+
+    def current(self, schema: str) -> DataFrame:
         """The published rows. Late corrections can spoil an area's only upload, which then no longer shows."""
-        published = self._published
-        if published is None:
-            published = read_table(self.tables.spark, f"{self.folder}/published", self.build(self._lines()).schema)
+        published = read_table(self.tables.spark, f"{self.folder}/published", schema)
         return published.join(_winners(self._checks()), ["area_id", "upload_id"], "semi")
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
+    def _process_sheets(self, objects: DataFrame, batch_id: int) -> None:
+        self._process_lines(climate_lines(objects, self.tables["sites"]), batch_id)
+
+    def _process_lines(self, batch: DataFrame, batch_id: int) -> None:
         this_batch = F.lit(batch_id).cast("bigint")
-        write_table(batch.withColumn("batch_id", this_batch), f"{self.folder}/lines", ["batch_id"])
+        lines = write_table(batch.withColumn("batch_id", this_batch), f"{self.folder}/lines", ["batch_id"])
         earlier = self._checks().where(F.col("batch_id") < batch_id)
-        arrived = self._lines().where(F.col("batch_id") == batch_id).select("upload_id", "batch_id").distinct()
-        deliveries = arrived.union(earlier.select("upload_id", "batch_id"))
+        arrived = lines.where(F.col("batch_id") == batch_id).select("upload_id", "batch_id").distinct()
+        deliveries = arrived.union(earlier.join(arrived, "upload_id", "semi").select("upload_id", "batch_id"))
 
-        verdicts = check_uploads(self._lines_of(arrived, deliveries)).withColumn("batch_id", this_batch)
-        write_table(verdicts, f"{self.folder}/checks", ["batch_id"])
+        verdicts = check_uploads(_delivered(lines, deliveries)).withColumn("batch_id", this_batch)
+        checks = write_table(verdicts, f"{self.folder}/checks", ["batch_id"])
         unchanged = _winners(earlier).join(arrived, "upload_id", "anti")
-        outdated = _winners(self._checks()).join(unchanged, "upload_id", "anti")
-        rows = self.build(self._lines_of(outdated, self._checks()))
-        self._published = write_table(rows, f"{self.folder}/published", ["area_id"])
+        outdated = _winners(checks).join(unchanged, "upload_id", "anti")
+        rows = self.build(_delivered(lines, checks.join(outdated, "upload_id", "semi")))
+        write_table(rows, f"{self.folder}/published", ["area_id"])
 
-    def _lines_of(self, uploads: DataFrame, deliveries: DataFrame) -> DataFrame:
-        """All lines of some uploads, read from no earlier batch than the first that delivered any."""
-        wanted = stage(deliveries.join(uploads, "upload_id", "semi").select("upload_id", "batch_id"))
-        (first_batch,) = wanted.agg(F.min("batch_id")).first()
-        lines = self._lines().where(F.col("batch_id") >= F.lit(first_batch))
-        return join_lookup(lines, wanted, ["upload_id"], "semi")
+    def _checks(self) -> DataFrame:
+        return read_table(self.tables.spark, f"{self.folder}/checks", _CHECK_SCHEMA)
 
-    def _lines(self) -> DataFrame:
-        return read_table(self.tables.spark, f"{self.folder}/lines", f"{SCHEMAS['climate_days']}, batch_id bigint")
 
-    def _checks(self) -> DataFrame:
-        return read_table(self.tables.spark, f"{self.folder}/checks", _CHECK_COLUMNS)
+def _delivered(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The lines of some uploads, given the batches that delivered them. Older batches are not read."""
+    deliveries = stage(deliveries.select("upload_id", "batch_id"))
+    (first_batch,) = deliveries.agg(F.min("batch_id")).first()
+    return join_lookup(lines.where(F.col("batch_id") >= F.lit(first_batch)), deliveries, ["upload_id"], "semi")
 
 
 def _winners(checks: DataFrame) -> DataFrame:
