@@ -1,26 +1,64 @@
-"""Comparing results regardless of row order and floating-point noise."""
+"""Reading results, and comparing them regardless of row order and floating-point noise."""
+
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from tapcast.sources.tables import SCHEMAS
 
 
 def run_sql(data_dir: str, sql: str, **frames: pd.DataFrame) -> pa.Table:
-    """Run DuckDB SQL over the tables of a data folder and further named frames."""
+    """Run DuckDB SQL over the tables of a data folder and further named frames.
+
+    The tables pass through Arrow, because DuckDB overlooks NaN in a Parquet column that holds nothing else.
+    """
     with duckdb.connect() as database:
         for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+            database.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
         for name, frame in frames.items():
             database.register(name, frame)
         return pa.table(database.sql(sql))
 
 
-def to_pandas(result: DataFrame | pa.Table) -> pd.DataFrame:
-    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pandas()
+def for_jobs(*names: str):
+    """Repeat a test, which takes `name` and `run`, for several jobs."""
+    return pytest.mark.parametrize("name", [pytest.param(name, marks=pytest.mark.job(name)) for name in names])
+
+
+def to_pandas(result: DataFrame) -> pd.DataFrame:
+    return result.toArrow().to_pandas()
+
+
+def written(folder: Path) -> pd.DataFrame:
+    """A written Parquet table, read without Spark."""
+    with duckdb.connect() as database:
+        return pa.table(database.sql(f"FROM read_parquet('{folder}/**/*.parquet')")).to_pandas()
+
+
+def only_csv(folder: Path, **options) -> pd.DataFrame:
+    """The one CSV file of a folder."""
+    (path,) = folder.glob("*.csv")
+    return pd.read_csv(path, float_precision="round_trip", **options)
+
+
+def error_ratio(rows: pd.DataFrame, site_means: pd.Series) -> float:
+    """The absolute error of `prediction`, as a share of that of predicting each site's mean."""
+    assert np.isfinite(rows.prediction).all()
+    return (rows.demand - rows.prediction).abs().sum() / (rows.demand - rows.site_id.map(site_means)).abs().sum()
+
+
+def split_by_time(days: pd.DataFrame, share: float) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The earlier and the later days with demand, of the sites that have at least 100."""
+    days = days.dropna(subset="demand").sort_values(["site_id", "obs_date"])
+    size = days.groupby("site_id").demand.transform("size")
+    early = days.groupby("site_id").cumcount() < np.floor(share * size)
+    return days[(size >= 100) & early], days[(size >= 100) & ~early]
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:

@@ -1,10 +1,28 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from tapcast.jobs import all_jobs
 from tests import samples
+from tests.compare import run_sql
+
+
+class Run(NamedTuple):
+    """What a job returned, and the folder that it wrote to."""
+
+    table: pa.Table
+    folder: Path
+
+    @property
+    def rows(self) -> pd.DataFrame:
+        return self.table.to_pandas()
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +34,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # On small tables, time goes into building and compiling plans. These settings cut that cost.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .getOrCreate()
@@ -26,16 +45,44 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def small_data(data_root) -> str:
-    return str(data_root / "sf0.001")
+def small_data() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def awkward_data(small_data, tmp_path_factory) -> str:
     """The small data set with many odd rows and files added."""
     return samples.write_tables(tmp_path_factory.mktemp("awkward"), base=small_data, **samples.awkward_rows())
+
+
+@pytest.fixture(scope="session")
+def site_days(awkward_data) -> pd.DataFrame:
+    """The distinct training days of the awkward data, in order."""
+    return run_sql(awkward_data, "SELECT DISTINCT * FROM training_days ORDER BY site_id, obs_date").to_pandas()
+
+
+@pytest.fixture(scope="session")
+def run_of(request, spark, awkward_data, tmp_path_factory):
+    """Each job's one run on the awkward data. The jobs of all selected tests start at once, to share the cores."""
+
+    def execute(name: str, folder: Path) -> Run:
+        job = all_jobs()[name]
+        options = {"output_dir": str(folder)} if "output_dir" in inspect.signature(job).parameters else {}
+        return Run(job(spark, awkward_data, **options).toArrow(), folder)
+
+    def start(name: str):
+        if name not in started:
+            started[name] = pool.submit(execute, name, tmp_path_factory.mktemp(name))
+        return started[name]
+
+    started, pool = {}, ThreadPoolExecutor(4)
+    for item in request.session.items:
+        for mark in item.iter_markers("job"):
+            start(*mark.args)
+    yield lambda name: start(name).result()
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(request, run_of) -> Run:
+    return run_of(*request.node.get_closest_marker("job").args)

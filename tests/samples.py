@@ -27,10 +27,12 @@ def table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema([(column, _TYPES[kind]) for column, kind in columns]))
 
 
-def write_tables(folder: Path, base: str | None = None, **rows: list[dict]) -> str:
-    """A data folder with the given rows, after those of the data folder `base`."""
+def write_tables(folder: Path, base: str | None = None, **rows: list[dict] | None) -> str:
+    """A data folder with the given rows, after those of the data folder `base`. `None` leaves a table out."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
+        if rows.get(name, []) is None:
+            continue
         added = table(name, rows.get(name, []))
         before = [pq.read_table(f"{base}/{name}.parquet").cast(added.schema)] if base else []
         pq.write_table(pa.concat_tables([*before, added]), folder / f"{name}.parquet")
@@ -66,7 +68,7 @@ def replicate(scenario: str, area_id: int, number: int, n_days: int, **changes)
     """The lines of a scenario replicate that starts late in 2023."""
     head = {"scenario": scenario, "area_id": area_id, "replicate": number}
     days = [{"year_no": 2023 + (360 + at) // 365, "day_of_year": (360 + at) % 365 + 1} for at in range(n_days)]
-    return [head | day | weather(abs(number) + at) | {"stat_1": 210.0 + at % 50} | changes for at, day in enumerate(days)]
+    return [head | day | weather(abs(number) + at) | {"stat_1": 210.0 + at} | changes for at, day in enumerate(days)]
 
 
 def history(site_id: int, n_days: int, **changes) -> list[dict]:
@@ -161,6 +163,7 @@ def _awkward_uploads() -> list[dict]:
 
 def _awkward_scenarios() -> list[dict]:
     usual = replicate("Final_odd", 900, 1, 9)
+    odd_names = ("Final_odd ", "Final_é/a=b%20", "", "007", "Final_" * 60)
     return [
         *usual,
         *usual[:2],
@@ -171,7 +174,7 @@ def _awkward_scenarios() -> list[dict]:
         *replicate("Final_odd", 900, 8, 4, pe=NAN),
         *replicate("Final_odd", 900, 9, 4, aquifer=None),
         *replicate("Final_no_sites", 901, 1, 3),
-        *[line for name in ("Final_odd ", "Final_é/a=b%20", "", "007", "Final_" * 60) for line in replicate(name, 902, 1, 3)],
+        *[line for name in odd_names for line in replicate(name, 902, 1, 3)],
     ]
 
 
