@@ -62,3 +62,6 @@ CLIMATE_FEATURES = (
 SITE_FEATURES = ("ftemp", "fprecp", "cm", "stat", "restriction_level")
 SCORING_FEATURES = (*CLIMATE_FEATURES, *SITE_FEATURES)
 INTEGER_FEATURES = ("doy", "month", "mday", "wday", "season", "is_holiday", "restriction_level")
+
+# In a training table, any other feature is either present on all of a site's days or on none.
+PARTLY_MISSING_FEATURES = ("cm",)

@@ -12,7 +12,7 @@ SCORING_INPUT = r"^Simulation/([^/]+)/([^/]+)/[^/]+\.csv\z"
 SCORING_OUTPUT = r"^TransformedOutputs/Simulation/([^/]+)/([^/]+)/[^/]+\.csv\z"
 CHUNK_OUTPUT = r"^TransformedOutputs/Simulation/([^/]+)/([^/]+)/[^/]+\.csv\.out\z"
 NUMBERED_CHUNK_OUTPUT = r"^TransformedOutputs/Simulation/([^/]+)/([^/]+)/[^/]+_(\d+)\.csv\.out\z"
-SCENARIO_RESULT = r"^Simulation/results/([^/]+)_full_results\.csv\z"
+SCENARIO_RESULT = r"(?s)^Simulation/results/(.*)_full_results\.csv\z"
 
 # Patterns of per-site files. Group 1 is the site's label and the site's name.
 TRAINING_FILE = r"(?s)^TrainingData/(?:.*/)?([^/]*)\.csv\z"

@@ -46,10 +46,9 @@ def feature_vector(rows: DataFrame, features: Sequence[str]) -> Column:
     return F.expr(f"cast(array({values}) AS array<double>) AS features")
 
 
-def build_samples(days: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Samples from days that have a `split`. Gaps are filled forward, then backward, within each side."""
-    present = [name for name in features if name in days.columns]
-    filled = with_sql(days, Series(("site_id", "split"), "obs_date").carried(*present))
+def build_samples(days: DataFrame, features: Sequence[str], with_gaps: Sequence[str]) -> DataFrame:
+    """Samples from days that have a `split`. Features `with_gaps` are filled forward, then backward, per side."""
+    filled = with_sql(days, Series(("site_id", "split"), "obs_date").carried(*with_gaps))
     return filled.select("site_id", "obs_date", "demand", "split", feature_vector(days, features))
 
 

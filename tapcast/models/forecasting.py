@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapcast.domain import SCORING_FEATURES, STUDY_LAGS
+from tapcast.domain import PARTLY_MISSING_FEATURES, SCORING_FEATURES, STUDY_LAGS
 from tapcast.models import fitting, linear
 from tapcast.models.ensemble import Ensemble
 from tapcast.models.tuning import TunedModels
@@ -41,10 +41,11 @@ def fit_site_models(training: DataFrame, learner: str = RIDGE) -> DataFrame:
     """
     days = of_large_sites(training.dropna(subset="demand"))
     if learner == RIDGE:
-        # Only `cm` can be missing on part of a site's days. Any other gap is a whole column, which 0 makes constant.
-        days = with_sql(days, SITE_SERIES.mean_filled("cm")).fillna(0.0)
+        # A wholly missing feature becomes the constant 0, which gets no weight.
+        days = with_sql(days, SITE_SERIES.mean_filled(*PARTLY_MISSING_FEATURES)).fillna(0.0)
         return linear.fit_baseline_corrections(days, SCORING_FEATURES)
-    samples = stage(fitting.build_samples(days.withColumn("split", F.lit("train")), SCORING_FEATURES))
+    days = days.withColumn("split", F.lit("train"))
+    samples = stage(fitting.build_samples(days, SCORING_FEATURES, PARTLY_MISSING_FEATURES))
     plan = fitting.for_each_learner(samples.select("site_id").distinct(), [learner])
     fits = fitting.fit_models(samples, plan, keep_models=True)
     return fits.select("site_id", "learner", F.lit(list(SCORING_FEATURES)).alias("features"), "model")

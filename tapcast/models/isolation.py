@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tapcast.domain import SEED
 from tapcast.models.trees import LEAF, Trees
-from tapcast.operators.layout import spread
 
 
 def anomaly_scores(
@@ -25,7 +24,7 @@ def anomaly_scores(
         relative = forest.predict(x) / (trees * _expected_path(size))
         return site.select(["site_id", "obs_date"]).append_column("path", [relative])
 
-    sites = spread(days.select("site_id", "obs_date", *columns), ["site_id"]).groupBy("site_id")
+    sites = days.select("site_id", "obs_date", *columns).groupBy("site_id")
     paths = sites.applyInArrow(path_lengths, "site_id bigint, obs_date date, path double")
     return paths.select("site_id", "obs_date", (0.5 - F.pow(2.0, -F.col("path"))).alias("score"))
 

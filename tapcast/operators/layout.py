@@ -10,7 +10,7 @@ SALTS = 64
 _OFFSET_SPAN = 4096
 
 
-def spread(rows: DataFrame, keys: Sequence[str], waves: int = 1) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[Column | str], waves: int = 1) -> DataFrame:
     """Partition by `keys` into at least `waves` tasks per core.
 
     This is for steps that cost far more than their bytes suggest, such as wide windows, fitting models

@@ -9,6 +9,7 @@ from tapcast.domain import NUMERIC_COLUMNS, PREDICTORS, SEED
 from tapcast.functions.stats import percentage, varies
 from tapcast.models.isolation import anomaly_scores
 from tapcast.operators.correlation import pair_correlations
+from tapcast.operators.layout import spread
 from tapcast.operators.outliers import judged_cells
 from tapcast.operators.ranking import with_site_rank
 from tapcast.operators.splits import of_large_sites, shuffled
@@ -129,7 +130,7 @@ def feature_power(days: DataFrame, seed: int = SEED) -> DataFrame:
 def anomalies(days: DataFrame, seed: int = SEED) -> DataFrame:
     """Every gap-free day's isolation `score` within its site, and its rank from the most anomalous."""
     columns = ("demand", *NUMERIC_COLUMNS)
-    scores = anomaly_scores(of_large_sites(days.dropna(subset=columns)), columns, seed=seed)
+    scores = anomaly_scores(of_large_sites(spread(days, ["site_id"]).dropna(subset=columns)), columns, seed=seed)
     ranked = with_site_rank(scores.withColumn("is_anomaly", F.col("score") < 0), "anomaly_rank", "score", "obs_date")
     return ranked.withColumn("anomaly_rank", F.col("anomaly_rank").cast("bigint"))
 

@@ -29,7 +29,7 @@ def scenario_table_load(
     scenario, such as `a.csv` and `a.v2.csv`, the one whose name sorts last is loaded.
     """
     tables = Tables(spark, data_dir)
-    found = ScenarioFiles.in_folder(spark, files_dir) if files_dir else ScenarioFiles.in_store(tables["bucket_objects"])
+    found = ScenarioFiles.find(tables, files_dir)
     editions = found.files.groupBy("scenario").agg(F.max("object_key").alias("object_key"))
     places = stage(slot_places(found.labels(), tables["sites"], "stat_no").join(editions, "object_key", "semi"))
     days = in_bundles(join_lookup(found.days(), places, ["object_key"], "inner")).selectExpr(

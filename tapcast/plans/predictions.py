@@ -28,7 +28,7 @@ def forecast_consolidation(
     tables = Tables(spark, data_dir)
     wide = stage(stitch_periods(records.dated(tables["stored_predictions"]), tables["sites"]))
     folder = f"{output_folder(spark, output_dir)}/full_results/run_date={run_date or date.today()}"
-    publish_area_results(wide, folder)
+    publish_area_results(wide, tables["sites"], folder)
     return wide
 
 

@@ -10,6 +10,7 @@ from tapcast.functions.keys import SCENARIO_FILE, key_matches, key_part
 from tapcast.functions.text import finite_number, index_of, lines, whole_number
 from tapcast.operators.columns import with_computed
 from tapcast.operators.layout import join_lookup, spread
+from tapcast.sources.tables import Tables
 from tapcast.sources.workspace import stage
 
 # The file format: metadata lines, one line per named column, then data lines. A data line holds the
@@ -37,6 +38,11 @@ class ScenarioFiles(NamedTuple):
     files: DataFrame
     data_lines: DataFrame
 
+    @classmethod
+    def find(cls, tables: Tables, folder: str | None) -> "ScenarioFiles":
+        """The files in `folder` if one is named, else those in the object table."""
+        return cls.in_folder(tables.spark, folder) if folder else cls.in_store(tables["bucket_objects"])
+
     @classmethod
     def in_store(cls, bucket_objects: DataFrame) -> "ScenarioFiles":
         """The files whose text is in the object table. Each is one row, so its lines can stay in one task."""

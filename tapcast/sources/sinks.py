@@ -24,7 +24,8 @@ def write_table(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
 
 def write_by_site(rows: DataFrame, path: str) -> DataFrame:
     """Write one Parquet file per site, and return the stored table."""
-    return write_table(spread(rows, ["site_id"]), path, ["site_id"])
+    # Spark would drop a shuffle by the plain key after a window by site, and write all files in one task.
+    return write_table(spread(rows, [F.xxhash64("site_id")]), path, ["site_id"])
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -41,17 +42,16 @@ def write_csv(
     by: Sequence[str],
     order: Sequence[str],
     columns: Sequence[str] | None = None,
-    header: bool = True,
-    date_format: str = "yyyy-MM-dd",
+    **options: str | bool,
 ) -> None:
-    """Write CSV datasets of `columns`, by default all but `by`, with every file sorted by `order`.
+    """Write headed CSV datasets of `columns`, by default all but `by`, with every file sorted by `order`.
 
-    A dataset gets one file for each partition of `rows` that holds some of it.
+    A dataset gets one file for each partition of `rows` that holds some of it. `options` go to the writer.
     """
     columns = columns or [name for name in rows.columns if name not in by]
     named, folders = _with_folder_names(rows, by)
     ordered = named.sortWithinPartitions(*folders, *order).selectExpr(*folders, *columns)
-    _replacing(ordered, folders).csv(path, header=header, dateFormat=date_format, escape='"')
+    _replacing(ordered, folders).options(header=True, escape='"').options(**options).csv(path)
 
 
 def write_csv_report(rows: DataFrame, path: str, order: Sequence[str]) -> None:

@@ -51,7 +51,8 @@ def _running_counts(objects: DataFrame) -> DataFrame:
         F.when(keys.key_matches(pattern), F.struct(keys.key_part(pattern).alias("scenario"), F.lit(kind).alias("kind")))
         for kind, pattern in FILE_KINDS.items()
     ]
-    files = objects.select("object_key", F.inline(F.array_compact(F.array(*found)))).dropDuplicates(["object_key"])
+    files = objects.select("object_key", F.inline(F.array_compact(F.array(*found))))
+    files = files.where("scenario != '' AND NOT contains(scenario, '/')").dropDuplicates(["object_key"])
     by_kind = "struct(kind, string(NULL) AS pair)"
     by_pair = f"struct('pair' AS kind, regexp_replace(object_key, '^{keys.OUTPUT_PREFIX}', '') AS pair)"
     counters = f"inline(if(kind IN ('input', 'output'), array({by_kind}, {by_pair}), array({by_kind})))"

@@ -233,4 +233,5 @@ def _awkward_scoring_objects() -> list[dict]:
         stored_object("Simulation/Final_odd/CôteMillUpper/Côte Mill Upper.csv"),
         stored_object("Simulation/Final_odd/MillUpper/deeper/Mill Upper.csv"),
         stored_object("Simulation/results/007_full_results.csv"),
+        stored_object("Simulation/results/Final_é/a=b%20_full_results.csv"),
     ]

@@ -56,7 +56,8 @@ def test_stored_predictions_lead_the_forecast(run, run_of):
     found = run.rows.query("period_name != 'post_training'").set_index(keys).prediction.sort_index()
     pd.testing.assert_series_equal(found, expected)
     result = only_csv(run.folder / "full_forecasts/area_id=900")
-    assert list(result) == ["date", *SITE_COLUMNS] and result.date.is_monotonic_increasing
+    assert list(result) == ["Date", "Mill (Upper)", "Mill Upper", "Côte Mill Upper"]
+    assert result.Date.is_monotonic_increasing and set(result["Mill (Upper)"]) == {200.1}
 
 
 @pytest.mark.job("demand_forecast")
@@ -78,9 +79,9 @@ def test_final_scenarios_without_a_result_are_scored(run, run_of, sites, site_me
 
 @pytest.mark.job("scenario_forecast")
 def test_a_restart_leaves_finished_scenarios_alone(run, spark, awkward_data):
-    files = sorted(run.folder.glob("results/*/*.csv"))
+    files = sorted(run.folder.glob("results/*/*/*.csv"))
     assert scenario_forecast(spark, awkward_data, str(run.folder)).isEmpty()
-    assert files and files == sorted(run.folder.glob("results/*/*.csv"))
+    assert files and files == sorted(run.folder.glob("results/*/*/*.csv"))
 
 
 @pytest.mark.job("upload_forecast_stream")

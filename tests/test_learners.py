@@ -72,7 +72,7 @@ def test_bagging_shares_even_folds_and_reports_each_learner(run, site_days):
 
 def test_no_model_sees_the_demand_of_its_fold_or_of_the_test_rows(spark):
     days = with_split(spark.createDataFrame(samples.table("training_days", samples.history(1, 120))), "time")
-    honest = fitting.with_folds(fitting.build_samples(days, PREDICTORS))
+    honest = fitting.with_folds(fitting.build_samples(days, PREDICTORS, with_gaps=()))
     spoiled = honest.withColumns({"site_id": F.lit(2), "demand": F.expr("if(fold > 0, demand, -999)")})
     both = stage(honest.union(spoiled))
     fits = bag(both, both.select("site_id").distinct(), LEARNERS)

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tapcast.domain import SCORING_FEATURES, SITE_COLUMNS
+from tapcast.domain import SCORING_FEATURES
 from tapcast.plans import features_sql
 from tapcast.plans.exchange import scenario_result_consolidation, scoring_chunk_export
 from tapcast.plans.predictions import forecast_consolidation
@@ -80,12 +80,13 @@ def test_merged_predictions_follow_the_chunk_numbers(run):
 
 
 @pytest.mark.job("scenario_result_consolidation")
-def test_only_results_of_several_replicates_name_them(run):
-    assert list(only_csv(run.folder / "results/scenario_folder=Final_odd ")) == ["date", *SITE_COLUMNS]
-    several = pd.concat(map(pd.read_csv, sorted(run.folder.glob("results/scenario_folder=Final_odd/*.csv"))))
-    assert list(several) == ["replicate", "date", *SITE_COLUMNS]
-    assert len(several) == (run.rows.scenario == "Final_odd").sum()
-    assert several.set_index(["replicate", "date"]).index.is_monotonic_increasing
+def test_results_name_their_sites_and_only_several_replicates(run):
+    assert list(only_csv(run.folder / "results/scenario_folder=Final_odd /part=0")) == ["Date", "Ford"]
+    sheet = only_csv(run.folder / "results/scenario_folder=Final_odd/part=0")
+    assert list(sheet) == ["replicate", "Date", "Mill (Upper)", "Mill Upper", "Côte Mill Upper"]
+    rows = run.rows.query("scenario == 'Final_odd' and 0 < replicate < 99").sort_values(["replicate", "date"])
+    expected = rows.astype({"date": str})[["replicate", "date", "site_1", "site_2", "site_10"]]
+    pd.testing.assert_frame_equal(sheet, expected.set_axis(sheet.columns, axis=1).reset_index(drop=True))
 
 
 @pytest.mark.job("scenario_result_consolidation")
@@ -95,12 +96,14 @@ def test_consolidation_reports_mismatches_and_skips_what_it_has_written(run, spa
     assert scenario_result_consolidation(spark, awkward_data, str(run.folder)).isEmpty()
 
 
-def test_consolidated_forecasts_are_filed_by_run_date(spark, awkward_data, tmp_path):
-    for day in (1, 2, 2):
-        forecast_consolidation(spark, awkward_data, str(tmp_path), date(2025, 7, day))
-    first, second = (only_csv(tmp_path / f"full_results/run_date=2025-07-0{day}/area_id=900") for day in (1, 2))
-    assert first.equals(second)
-    assert first[["date", "site_1"]].values.tolist() == [["2024-09-02", 245], ["2024-09-03", 255]]
+def test_consolidated_forecasts_are_filed_by_run_date(spark, tmp_path):
+    sites = [samples.site(1, 5, 2, 'Mill, "Upper"'), samples.site(2, 5, 7, "Ford")]
+    for day, prediction in ((1, 10.0), (2, 20.0), (2, 30.0)):
+        stored = [{"site_id": 1, "period_name": "training", "date_text": "1/2/2020", "prediction": prediction}]
+        data_dir = samples.write_tables(tmp_path / str(prediction), sites=sites, stored_predictions=stored)
+        forecast_consolidation(spark, data_dir, str(tmp_path), date(2025, 7, day))
+    sheets = [path.read_text() for path in sorted(tmp_path.glob("full_results/run_date=*/area_id=5/*.csv"))]
+    assert sheets == [f'Date,"Mill, ""Upper""",Ford\n2020-02-01,{prediction},\n' for prediction in (10.0, 30.0)]
 
 
 @pytest.mark.job("study_summary")
