@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tapcast.operators.layout import join_lookup, spread
 from tapcast.sources.workspace import stage
 
-ROWS_PER_SHARD = 100_000
+ROWS_PER_SHARD = 50_000
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 500_000
-SALTS = 64
+from tapcast.sources.workspace import stage
+
+BROADCAST_ROWS = 200_000
+_SALTS_PER_TASK = 4
 _OFFSET_SPAN = 4096
 
 
@@ -37,14 +39,18 @@ def join_lookup(
 ) -> DataFrame:
     """Join a narrow lookup table on keys that may be hot. `how` is inner, left, semi or anti.
 
-    The lookup is counted, and broadcast if it is small. Otherwise each key's rows are dealt over `SALTS`
-    parts by a hash of their content and partition, which also parts copies and which a retried task repeats.
+    The lookup is counted, and broadcast if it is small. Otherwise each hot key's rows are dealt over as many
+    salts as they need, and only those keys' lookup rows are copied. The salt hashes a row's content and
+    partition, which parts even exact copies and which a retried task repeats.
     """
+    keys = list(keys)
     if lookup.count() <= broadcast_rows:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(lookup), keys, how)
+    hot, n_salts = F.broadcast(_hot_keys(rows, keys)), F.coalesce("_salts", F.lit(1))
+    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), n_salts)
+    salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_salts")
+    copies = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
 def with_offsets(parts: DataFrame, keys: Sequence[str], order: Sequence[str], size: str) -> DataFrame:
@@ -66,6 +72,14 @@ def with_offsets(parts: DataFrame, keys: Sequence[str], order: Sequence[str], si
     return placed.withColumn("offset", F.col("offset") + earlier(size, span, order)).drop("_span")
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more rows than one salt should take. There can be only a few of them per task."""
+    counts = stage(rows.groupBy(*keys).count())
+    (total,) = counts.agg(F.sum("count")).first()
+    per_salt = 1 + (total or 0) // (_SALTS_PER_TASK * _task_count(rows))
+    return counts.where(F.col("count") > per_salt).select(*keys, F.ceil(F.col("count") / per_salt).alias("_salts"))
+
+
 def _task_count(rows: DataFrame, waves: int = 1) -> int:
     spark = rows.sparkSession
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -9,7 +9,7 @@ from tapcast.domain import MEASURES, TRAINING_END
 from tapcast.functions.dates import parse_date, period_name
 from tapcast.functions.keys import site_key, site_label
 from tapcast.operators.features import rescale_units
-from tapcast.operators.layout import join_in_place, spread
+from tapcast.operators.layout import spread
 from tapcast.operators.uploads import check_uploads, newest_uploads
 from tapcast.sources import records, site_files
 from tapcast.sources.scenario_files import ScenarioFiles
@@ -53,7 +53,7 @@ def scenario_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = output_folder(spark, output_dir)
     files = ScenarioFiles.in_store(Tables(spark, data_dir)["bucket_objects"])
     write_table(files.unusable_lines(), f"{folder}/unusable_lines", ["scenario"])
-    rows = join_in_place(files.days(), files.labels(), ["object_key"]).withColumn("stat", F.expr("stats[stat_no]"))
+    rows = files.per_label(files.days(), files.labels())
     columns = ("object_key", "scenario", "replicate", "date", "site_label", "day_of_year", *MEASURES, "stat")
     return write_table(rows.select(*columns), f"{folder}/scenario_rows", ["scenario"])
 

@@ -83,12 +83,6 @@ def site_profiles(sites: DataFrame, month_factors: DataFrame) -> DataFrame:
     return sites.join(factors, "site_id", "left")
 
 
-def study_rows(study_results: DataFrame, study: str) -> DataFrame:
-    """The saved figures of one kind of study."""
-    figures = study_results.where(F.col("study") == study).drop("study")
-    return without_copies(figures, ["site_id", "learner", "entry_name"])
-
-
 def consolidated_scenarios(bucket_objects: DataFrame) -> DataFrame:
     """The scenarios whose result is in the object store."""
     results = bucket_objects.where(key_matches(SCENARIO_RESULT))

@@ -9,7 +9,7 @@ from tapcast.functions.dates import date_from_ordinal
 from tapcast.functions.keys import SCENARIO_FILE, key_matches, key_part
 from tapcast.functions.text import finite_number, index_of, lines, whole_number
 from tapcast.operators.columns import with_computed
-from tapcast.operators.layout import join_lookup, spread
+from tapcast.operators.layout import join_in_place, join_lookup, spread
 from tapcast.sources.tables import Tables
 from tapcast.sources.workspace import stage
 
@@ -37,6 +37,7 @@ class ScenarioFiles(NamedTuple):
 
     files: DataFrame
     data_lines: DataFrame
+    in_splits: bool = False
 
     @classmethod
     def find(cls, tables: Tables, folder: str | None) -> "ScenarioFiles":
@@ -70,12 +71,23 @@ class ScenarioFiles(NamedTuple):
         name_lines = opening.where(F.col("number").between(METADATA_LINES + 1, PREAMBLE_LINES))
         preambles = name_lines.groupBy("object_key").agg(F.collect_list(F.struct("number", "line")).alias("found"))
         files = stage(_with_layout(preambles, F.sort_array("found")["line"]).drop("found"))
-        return cls(files, _with_keys(join_lookup(text, files, ["object_key"], "inner")))
+        return cls(files, _with_keys(join_lookup(text, files, ["object_key"], "inner")), in_splits=True)
 
     def labels(self) -> DataFrame:
         """One row per file and `site_label`, with the label's place, `stat_no`, in the `stats` of `days`."""
         return self.files.select("object_key", F.posexplode("site_labels").alias("stat_no", "site_label"))
 
+    def per_label(self, days: DataFrame, labels: DataFrame) -> DataFrame:
+        """Pair `days` with rows that extend `labels`, and pick each label's `stat`.
+
+        The days of a file that came as one row are all in one task, and stay there. A larger file is a hot key.
+        """
+        if self.in_splits:
+            rows = join_lookup(days, stage(labels), ["object_key"], "inner")
+        else:
+            rows = join_in_place(days, labels, ["object_key"])
+        return rows.withColumn("stat", F.expr("stats[stat_no]"))
+
     def unusable_lines(self) -> DataFrame:
         """The non-blank data lines that have a `problem`."""
         unusable = self.data_lines.where("problem IS NOT NULL AND trim(line) != ''")

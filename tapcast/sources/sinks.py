@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructType
 
 from tapcast.functions.keys import folder_name
 from tapcast.operators.layout import spread
-from tapcast.sources.workspace import exists
+from tapcast.sources.workspace import exists, no_rows
 
 # Parquet allocates a page-sized buffer for every page, and closes a page of doubles at about this size anyway.
 PAGE_BYTES = 128 * 1024
@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     """What `write_table` has stored at `path`; no rows if it has stored nothing yet."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not exists(spark, path):
-        return spark.createDataFrame([], schema).limit(0)
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 

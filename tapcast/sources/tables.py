@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tapcast.domain import MEASURES, SITE_COLUMNS, STAT_COLUMNS
-from tapcast.sources.workspace import exists, qualified
+from tapcast.sources.workspace import exists, no_rows, qualified
 
 
 def _doubles(names: Iterable[str]) -> str:
@@ -35,6 +35,9 @@ SCHEMAS = {
     "feature_groups": "feature string, step_no int, feature_group string",
 }
 
+# What earlier models left behind. A new installation has neither table, and reads them as empty.
+OPTIONAL_TABLES = ("stored_predictions", "study_results")
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -51,7 +54,12 @@ class Tables:
         self._locations = {name: str(path).rstrip("/") for name, path in locations.items() if path}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._load(self.spark.read, name, self._locate(name))
+        try:
+            return self._load(self.spark.read, name, self._locate(name))
+        except FileNotFoundError:
+            if name not in OPTIONAL_TABLES:
+                raise
+            return no_rows(self.spark, SCHEMAS[name])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a table as files are added to it, however old they are."""

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -42,6 +43,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at a local path or a URL."""
     file_system, path = _locate(spark, location)

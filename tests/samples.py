@@ -102,7 +102,11 @@ def awkward_rows() -> dict[str, list[dict]]:
             site(9003, 900, 10, "Côte Mill Upper", x2=None),
             site(9004, 902, 1, "Ford"),
         ],
-        "month_factors": [{"site_id": 9001, "month_no": 9, "cm": 1.1}, {"site_id": 9001, "month_no": 12}],
+        "month_factors": [
+            {"site_id": 9001, "month_no": 9, "cm": 1.1},
+            {"site_id": 9001, "month_no": 12},
+            {"site_id": 9002, "month_no": 11, "cm": 0.9},
+        ],
         "climate_days": _awkward_uploads(),
         "scenario_days": _awkward_scenarios(),
         "training_days": _awkward_histories(),

@@ -41,11 +41,10 @@ def test_a_salted_lookup_equals_a_plain_join(no_broadcast, how):
     assert_same_rows(join_lookup(rows, lookup, ["key"], how, broadcast_rows=2), rows.join(lookup, "key", how))
 
 
-def test_a_large_lookup_spreads_even_a_key_of_exact_copies(no_broadcast, plan_of):
+def test_a_large_lookup_spreads_even_a_key_of_exact_copies(no_broadcast):
     rows = no_broadcast.range(0, 4000, numPartitions=40).selectExpr("id div 9999 AS key")
     joined = join_lookup(rows, no_broadcast.range(3).toDF("key"), ["key"], "inner", broadcast_rows=2)
-    assert "Broadcast" not in plan_of(joined)
-    assert largest_share(joined) < 0.4
+    assert 1 / 8 <= largest_share(joined) < 0.4, "the rows are shuffled, and evenly"
 
 
 def test_one_scenario_is_spread_over_many_tasks(no_broadcast):
