@@ -28,8 +28,9 @@ from tapcast.models.arrays import apply_in_shards, cogroup, extended, to_matrix
 from tapcast.models.learners import Model, fit_learner
 from tapcast.operators import splits
 from tapcast.operators.columns import with_sql
-from tapcast.operators.layout import join_in_place
+from tapcast.operators.layout import join_in_place, spread
 from tapcast.operators.series import Series
+from tapcast.sources.workspace import stage
 
 # A lane takes fits until they add up to about this many sample rows.
 ROWS_PER_LANE = 20_000
@@ -98,12 +99,8 @@ def fit_models(
         results = _run_fits(lane_samples.sort_by("obs_date"), fits.to_pylist(), keep_models, seed)
         return pa.table([*fits.select(labels).columns, *results], schema=arrow_schema)
 
-    sizes = samples.groupBy(*keys).agg(F.count("*").alias("rows")).join(plan.groupBy(*keys).count(), keys)
-    wanted = F.ceil(F.col("count") * (F.col("rows") + FIT_OVERHEAD_ROWS) / ROWS_PER_LANE)
-    lanes = sizes.select(*keys, F.least(wanted, "count").alias("_lanes"))
-    turn = F.row_number().over(Window.partitionBy(*keys).orderBy("learner", *labels))
-    dealt = plan.join(lanes, keys).select(*labels, (turn % F.col("_lanes")).alias("_lane"))
-    copies = join_in_place(samples, lanes, keys).withColumn("_lane", F.expr("explode(sequence(0, _lanes - 1))"))
+    dealt = stage(_deal_into_lanes(plan, samples, keys))
+    copies = join_in_place(spread(samples, keys), dealt.select(*lane).distinct(), keys)
     return cogroup(copies, dealt, lane, TASKS_PER_CORE).applyInArrow(run_lane, schema)
 
 
@@ -133,6 +130,15 @@ def score(rows: DataFrame, models: DataFrame, keys: Sequence[str] = ("site_id",)
     return apply_in_shards(rows, models, keys, score_shard, schema)
 
 
+def _deal_into_lanes(plan: DataFrame, samples: DataFrame, keys: list[str]) -> DataFrame:
+    """Add `_lane`. Dealing in turn by learner gives every lane its share of the cheap and the costly fits."""
+    order = Window.partitionBy(*keys).orderBy("learner", *plan.columns)
+    n_fits = F.count("*").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    n_lanes = F.ceil(n_fits * (F.col("_rows") + FIT_OVERHEAD_ROWS) / ROWS_PER_LANE)
+    sized = plan.join(samples.groupBy(*keys).agg(F.count("*").alias("_rows")), keys)
+    return sized.select(*plan.columns, (F.row_number().over(order) % n_lanes).alias("_lane"))
+
+
 def _run_fits(samples: pa.Table, fits: list[dict], keep_models: bool, seed: int) -> list:
     x, y = to_matrix(samples["features"]), samples["demand"].to_numpy()
     is_test = samples["split"].to_numpy() == "test"
