@@ -1,5 +1,7 @@
 """Lines, cells and numbers of delivered text files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,12 @@ def cells(line: Column) -> Column:
     return F.transform(F.split(line, ","), lambda cell: F.trim(cell))
 
 
+def joined_cells(values: Sequence[str]) -> Column:
+    """Columns that need no quoting as the comma-separated cells of a line; a null is an empty cell."""
+    texts = ", ".join(f"coalesce(string({value}), '')" for value in values)
+    return F.expr(f"concat_ws(',', {texts})")
+
+
 def index_of(names: Column | str, name: Column | str) -> Column:
     """Where `name` first stands in an array, from 0; -1 if absent, for which `F.get` gives null."""
     return (F.array_position(names, name) - 1).cast("int")

@@ -54,6 +54,12 @@ def write_csv(
     _replacing(ordered, folders).options(header=True, escape='"').options(**options).csv(path)
 
 
+def write_csv_lines(rows: DataFrame, path: str, by: Sequence[str], order: Sequence[str]) -> None:
+    """Like `write_csv`, for lines that are already put together in the column `text` and hold no tab."""
+    # With a separator that it does not contain, the writer takes a line for one cell and leaves it as it is.
+    write_csv(rows, path, by, order, ["text"], header=False, sep="\t", escapeQuotes=False)
+
+
 def write_csv_report(rows: DataFrame, path: str, order: Sequence[str]) -> None:
     """Write a sorted report as headed CSV into a folder for today, keeping the editions of earlier days."""
     write_csv(rows.repartitionByRange(*order).withColumn("run_date", F.lit(date.today())), path, ["run_date"], order)

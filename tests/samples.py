@@ -124,6 +124,7 @@ def awkward_rows() -> dict[str, list[dict]]:
             {"site_id": 9001, "period_name": "training", "date_text": "03/09/2024", "prediction": 255.0},
             {"site_id": 9001, "period_name": "post_training", "date_text": "2024-09-02"},
             {"site_id": 9001, "period_name": "Training", "date_text": "2024-09-05", "prediction": 1.0},
+            {"site_id": 9002, "period_name": "historical", "date_text": "10/10/1582", "prediction": 1e-7},
             {"site_id": 9999, "period_name": "training", "date_text": "2024-09-02", "prediction": 1.0},
         ],
         "study_results": [
@@ -154,6 +155,8 @@ def _awkward_uploads() -> list[dict]:
         *usual[:3],
         usual[7] | {"line_no": 50, "aquifer": NAN, "tmax": None, "stat_1": NAN, "day_of_year": None},
         usual[0] | {"line_no": 51, "date_text": "02/01/1890"},
+        usual[0] | {"line_no": 52, "date_text": "1/2/0202"},
+        usual[0] | {"line_no": 53, "date_text": "9999-12-31"},
         *[usual[0] | {"line_no": 60 + at, "date_text": text} for at, text in enumerate(junk)],
         *upload(90000, 900, 9),
         *upload(90002, 900, 9, hour=5, sun=NAN),

@@ -57,7 +57,7 @@ def test_stored_predictions_lead_the_forecast(run, run_of):
     pd.testing.assert_series_equal(found, expected)
     result = only_csv(run.folder / "full_forecasts/area_id=900")
     assert list(result) == ["Date", "Mill (Upper)", "Mill Upper", "Côte Mill Upper"]
-    assert result.Date.is_monotonic_increasing and set(result["Mill (Upper)"]) == {200.1}
+    assert result.Date.is_monotonic_increasing and set(result["Mill (Upper)"].dropna()) == {200.1}
 
 
 @pytest.mark.job("demand_forecast")
