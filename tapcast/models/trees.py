@@ -104,7 +104,11 @@ def _weight(tally: np.ndarray) -> np.ndarray:
 
 
 def _gains(left: np.ndarray, total: np.ndarray, min_leaf: float, l2: float = 0.0) -> np.ndarray:
-    """The fall in squared error from each candidate cut; 0 if the cut leaves a side too small."""
+    """The fall in squared error from each candidate cut; 0 if the cut leaves a side too small.
+
+    For a left side of weight w and sum s in a node of weight W and mean m, that is
+    `(s - w * m)**2 / (w * (W - w) / W + l2)`. It is worked out in place, as this is the innermost step.
+    """
     weight, all_weight = _weight(left).astype(np.float32), np.maximum(_weight(total), 1, dtype=np.float32)
     gain = left.astype(np.float32)
     gain -= weight * (total.astype(np.float32) / all_weight)
@@ -154,6 +158,7 @@ def _grow_together(
         parents, cell = growing[chosen], cell[chosen]
         gains += np.bincount(bins.feature[cell], gain[chosen], len(gains))
 
+        # The n-th split of a level has the n-th pair of nodes in the next.
         cut, pair = np.full((2, len(totals[-1])), LEAF)
         cut[parents], pair[parents] = cell, np.arange(len(parents))
         cuts.append(cut)
@@ -163,6 +168,7 @@ def _grow_together(
         if len(cuts) == settings.max_depth or not growing.size:
             break
 
+        # Move the rows down a level. Only each pair's smaller child is tallied; the other gets the rest.
         moving = np.flatnonzero((cut != LEAF).take(node))
         rows, tally, pair = rows.take(moving), tally.take(moving), pair.take(node.take(moving))
         goes_right = bins.goes_right(rows, cell.take(pair))

@@ -9,7 +9,7 @@ from tapcast.sources.workspace import stage
 
 BROADCAST_ROWS = 200_000
 _SALTS_PER_TASK = 4
-_OFFSET_SPAN = 4096
+_OFFSET_SPAN = 64
 
 
 def spread(rows: DataFrame, keys: Sequence[Column | str], waves: int = 1) -> DataFrame:

@@ -76,6 +76,19 @@ def coefficient_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refitted_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site register with the coefficients of the delivered files, ready to replace the table `sites`.
+
+    The coefficients of a site are fitted together, so a site whose file is incomplete keeps all its old ones.
+    """
+    tables, headers = Tables(spark, data_dir), site_files.COEFFICIENT_HEADERS
+    sites, complete = tables["sites"], site_files.coefficient_files(tables["bucket_objects"]).dropna()
+    updated = sites.join(complete, "site_name", "left").withColumns(
+        {column: F.coalesce(delivered, column) for delivered, column in headers.items()}
+    )
+    return updated.select(*sites.columns, F.col("c1").isNotNull().alias("is_refitted"))
+
+
 def observed_demand_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the wide demand sheets into one row per site and day, with corrections applied."""
     tables = Tables(spark, data_dir)

@@ -80,6 +80,11 @@ SELECT *, c1 + c2 + c3 + c4 + cp1 + cp2 IS NOT NULL AS is_complete FROM (
         regexp_replace(site_name, '[() ]', '', 'g') AS site_key, {_by_header(COEFFICIENT_HEADERS)}
     FROM files)"""
 
+REFITTED_SITES = f"""
+SELECT site_id, area_id, slot, site_name, {shared.each("if(is_complete, c@, x@) AS x@", range(1, 5))}, x5, x6,
+    if(is_complete, cp1, x7) AS x7, if(is_complete, cp2, x8) AS x8, coalesce(is_complete, false) AS is_refitted
+FROM sites LEFT JOIN ({COEFFICIENT_FILE_INGEST}) USING (site_name)"""
+
 OBSERVED_DEMAND_UNPIVOT = f"""
 WITH {shared.SHEETS}
 SELECT site_id, area_id, date, line_no, {shared.OWN_DEMAND} AS demand

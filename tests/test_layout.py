@@ -2,8 +2,10 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapcast.jobs import all_jobs
+from tapcast.models.arrays import apply_in_shards
 from tapcast.operators.layout import join_lookup, with_offsets
 from tapcast.operators.scenarios import in_bundles
 from tapcast.plans import feature_tables
@@ -51,8 +53,22 @@ def test_one_scenario_is_spread_over_many_tasks(no_broadcast):
     assert largest_share(in_bundles(no_broadcast.range(4000).selectExpr("'only' AS scenario", "id AS replicate"))) < 0.2
 
 
+def test_a_site_with_many_rows_to_score_is_cut_into_shards(spark):
+    rows = spark.range(1000).selectExpr("least(id % 50, 2) AS site_id", "id", "array(1D) AS features")
+    models = spark.range(1, 4).selectExpr("int(id) AS site_id", "10 * id AS factor")
+
+    def apply(shard, stored):
+        sizes = [[len(shard)] * len(shard)]
+        return shard.append_column("shard_rows", sizes).append_column("factor", stored["factor"].take([0] * len(shard)))
+
+    schema = StructType.fromDDL("id bigint, site_id bigint, factor bigint, shard_rows bigint")
+    found = to_pandas(apply_in_shards(rows, models, ["site_id"], apply, schema, rows_per_shard=100))
+    assert len(found) == found.id.nunique() == 980 and (found.factor == 10 * found.site_id).all()
+    assert found.shard_rows.max() < 150
+
+
 def test_offsets_run_across_spans(spark):
-    parts = spark.range(-30, 30).selectExpr("pmod(id, 2) AS key", "id * 700 AS number", "pmod(id, 5) AS size")
+    parts = spark.range(-30, 30).selectExpr("pmod(id, 2) AS key", "id * 7 AS number", "pmod(id, 5) AS size")
     found = to_pandas(with_offsets(parts, ["key"], ["number"], "size")).sort_values("number")
     assert (found.offset == found.groupby("key")["size"].cumsum() - found["size"]).all()
 

@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tapcast.domain import LEARNERS, NUMERIC_COLUMNS, PREDICTORS
@@ -38,9 +39,12 @@ def test_linear_model_is_least_squares(run, site_days):
 
 def test_collinear_features_share_their_weight_however_the_rows_are_partitioned(spark):
     days = spark.range(0, 40, numPartitions=7).selectExpr("1L AS site_id", "id AS a", "2 * id AS b", "0.1D AS c")
-    model = linear.fit_least_squares(days.withColumn("demand", 5.0 * F.col("a") + 3), ["a", "b", "c"]).first()
+    models = stage(linear.fit_least_squares(days.withColumn("demand", 5.0 * F.col("a") + 3), ["a", "b", "c"]))
+    model = models.first()
     assert model.coefficients == pytest.approx([1, 2, 0])
     assert (model.n_rows, model.r2) == (40, pytest.approx(1))
+    with pytest.raises(SparkRuntimeException, match="other features"):
+        linear.terms(models, ["b", "a", "c"]).collect()
 
 
 @pytest.mark.job("pca_projection")

@@ -1,6 +1,8 @@
 """Streams end with the batch result, however their input is cut, ordered, repeated and interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -27,7 +29,8 @@ class Inbox:
     def deliver(self, *files: list[dict]) -> None:
         for rows in files:
             self.rows += rows
-            pq.write_table(samples.table(self.name, rows), f"{self.data_dir}/{self.name}.parquet/{len(self.rows)}")
+            pq.write_table(samples.table(self.name, rows), self.folder / "arriving")
+            (self.folder / "arriving").rename(f"{self.data_dir}/{self.name}.parquet/{len(self.rows)}")
 
     def expected(self, sql: str):
         return run_sql(samples.write_tables(self.folder / "whole", **self.others, **{self.name: self.rows}), sql)
@@ -78,3 +81,20 @@ def test_scoring_progress_counts_every_file_once(spark, tmp_path, awkward_data):
         inbox.deliver(*files)
         found = scoring_progress_stream(spark, inbox.data_dir, str(tmp_path / "out"), files_per_batch=1)
         assert_same_rows(found, inbox.expected(SCORING_PROGRESS_STREAM))
+
+
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
+    inbox, session = Inbox(tmp_path, "bucket_objects"), spark.newSession()
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(scoring_progress_stream, session, inbox.data_dir, str(tmp_path / "out"), poll_seconds=1)
+        while not session.streams.active and not job.done():
+            time.sleep(0.1)
+        (stream,) = session.streams.active
+        try:
+            for key in ("Simulation/a/Mill/Mill.csv", "TransformedOutputs/Simulation/a/Mill/Mill.csv"):
+                inbox.deliver([samples.stored_object(key)])
+                while stream.isActive and sum(step.numInputRows for step in stream.recentProgress) < len(inbox.rows):
+                    stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert [tuple(row) for row in job.result().collect()] == [("a", 1, 1, 0, "ready")]
