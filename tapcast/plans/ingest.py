@@ -13,7 +13,7 @@ from tapcast.operators.layout import spread
 from tapcast.operators.uploads import check_uploads, newest_uploads
 from tapcast.sources import records, site_files
 from tapcast.sources.scenario_files import ScenarioFiles
-from tapcast.sources.sinks import write_table
+from tapcast.sources.sinks import write_datasets, write_table
 from tapcast.sources.tables import Tables
 from tapcast.sources.workspace import output_folder, stage
 
@@ -29,7 +29,7 @@ def climate_ingest(
     folder = output_folder(spark, output_dir)
     lines = Tables(spark, data_dir, climate_days=climate_path)["climate_days"]
     undated = lines.where(parse_date("date_text").isNull()).dropDuplicates(["upload_id", "line_no"])
-    write_table(spread(undated, ["upload_id"]), f"{folder}/undated_lines", ["upload_id"])
+    write_datasets(spread(undated, ["upload_id"]), f"{folder}/undated_lines", ["upload_id"])
     days = rescale_units(records.upload_days(lines)).select(
         *("upload_id", "area_id", "line_no", "date", "day_of_year", *MEASURES),
         period_name(F.col("date")).alias("period_name"),
@@ -52,7 +52,7 @@ def scenario_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     folder = output_folder(spark, output_dir)
     files = ScenarioFiles.in_store(Tables(spark, data_dir)["bucket_objects"])
-    write_table(files.unusable_lines(), f"{folder}/unusable_lines", ["scenario"])
+    write_datasets(files.unusable_lines(), f"{folder}/unusable_lines", ["scenario"])
     rows = files.per_label(files.days(), files.labels())
     columns = ("object_key", "scenario", "replicate", "date", "site_label", "day_of_year", *MEASURES, "stat")
     return write_table(rows.select(*columns), f"{folder}/scenario_rows", ["scenario"])

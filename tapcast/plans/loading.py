@@ -14,7 +14,7 @@ from tapcast.operators.scenarios import in_bundles
 from tapcast.operators.slots import slot_places
 from tapcast.sources import sheets
 from tapcast.sources.scenario_files import ScenarioFiles
-from tapcast.sources.sinks import write_by_site, write_table
+from tapcast.sources.sinks import write_site_table, write_table
 from tapcast.sources.site_files import training_file_days, training_files
 from tapcast.sources.tables import Tables
 from tapcast.sources.workspace import output_folder, stage
@@ -50,7 +50,7 @@ def training_table_load(spark: SparkSession, data_dir: str, output_dir: str | No
     values = f"struct({', '.join(NUMERIC_COLUMNS)}, try_cast(restriction_level AS int) AS restriction_level, demand)"
     winner = F.expr(f"min_by({values}, struct(size(split(object_key, '/')), object_key)) AS day")
     days = rows.groupBy("site_id", F.col("date").alias("obs_date")).agg(winner).select("site_id", "obs_date", "day.*")
-    return write_by_site(days, f"{output_folder(spark, output_dir)}/training_days.parquet")
+    return write_site_table(days, f"{output_folder(spark, output_dir)}/training_days.parquet")
 
 
 def climate_sheet_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,4 +71,4 @@ def factor_sheet_load(spark: SparkSession, data_dir: str, output_dir: str | None
     """Load each area's newest `data/*cm.csv`, with a month and a column per site, into `month_factors`."""
     tables = Tables(spark, data_dir)
     factors = sheets.factor_rows(tables["bucket_objects"].where(key_matches(FACTOR_SHEET)), tables["sites"])
-    return write_by_site(factors, f"{output_folder(spark, output_dir)}/month_factors.parquet")
+    return write_site_table(factors, f"{output_folder(spark, output_dir)}/month_factors.parquet")

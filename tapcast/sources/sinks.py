@@ -15,17 +15,28 @@ from tapcast.sources.workspace import exists, no_rows
 PAGE_BYTES = 128 * 1024
 
 
-def write_table(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
-    """Write Parquet datasets straight from the partitions of `rows`, and return the stored table."""
+def write_datasets(rows: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Write Parquet datasets straight from the partitions of `rows`."""
     named, folders = _with_folder_names(rows, by)
     _replacing(named, folders).option("parquet.page.size", PAGE_BYTES).parquet(path)
-    return read_table(rows.sparkSession, path, rows.schema)
 
 
-def write_by_site(rows: DataFrame, path: str) -> DataFrame:
-    """Write one Parquet file per site, and return the stored table."""
+def write_site_datasets(rows: DataFrame, path: str) -> None:
+    """Write one Parquet file per site."""
     # Spark would drop a shuffle by the plain key after a window by site, and write all files in one task.
-    return write_table(spread(rows, [F.xxhash64("site_id")]), path, ["site_id"])
+    write_datasets(spread(rows, [F.xxhash64("site_id")]), path, ["site_id"])
+
+
+def write_table(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
+    """`write_datasets`, then return all that is stored at `path`, so that `rows` is computed only once."""
+    write_datasets(rows, path, by)
+    return read_table(rows.sparkSession, path, rows.schema)
+
+
+def write_site_table(rows: DataFrame, path: str) -> DataFrame:
+    """`write_site_datasets`, then return all that is stored at `path`."""
+    write_site_datasets(rows, path)
+    return read_table(rows.sparkSession, path, rows.schema)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -57,7 +57,7 @@ class Tables:
         try:
             return self._load(self.spark.read, name, self._locate(name))
         except FileNotFoundError:
-            if name not in OPTIONAL_TABLES:
+            if name not in OPTIONAL_TABLES or not exists(self.spark, self._data_dir):
                 raise
             return no_rows(self.spark, SCHEMAS[name])
 

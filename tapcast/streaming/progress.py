@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapcast.functions import keys
 from tapcast.operators.layout import spread
-from tapcast.sources.sinks import read_table, write_table
+from tapcast.sources.sinks import read_table, write_datasets, write_table
 from tapcast.sources.tables import Tables
 from tapcast.sources.workspace import output_folder
 from tapcast.streaming.running import run_batches
@@ -38,7 +38,7 @@ def scoring_progress_stream(
         changes = _changes(updates).withColumn("batch_id", F.lit(batch_id))
         log = write_table(changes, f"{folder}/changes", ["batch_id"])
         touched = _status(log).where(F.col("last_batch") == batch_id).drop("last_batch")
-        write_table(spread(touched, ["scenario"]), f"{folder}/status", ["scenario"])
+        write_datasets(spread(touched, ["scenario"]), f"{folder}/status", ["scenario"])
 
     counts = _running_counts(Tables(spark, data_dir).stream("bucket_objects", files_per_batch))
     run_batches(counts.writeStream.outputMode("update"), record, folder, poll_seconds)

@@ -23,7 +23,7 @@ from tapcast.operators.uploads import UPLOAD_KEYS, check_uploads, newest_uploads
 from tapcast.plans.feature_tables import UPLOAD_COLUMNS, site_profiles, upload_table
 from tapcast.plans.forecasts import saved_models, upload_predictions
 from tapcast.sources.sheets import climate_lines
-from tapcast.sources.sinks import read_table, write_table
+from tapcast.sources.sinks import read_table, write_datasets, write_table
 from tapcast.sources.tables import Tables
 from tapcast.sources.workspace import output_folder, stage
 from tapcast.streaming.running import run_batches
@@ -121,7 +121,7 @@ class AreaPublisher:
         unchanged = _winners(earlier).join(arrived, "upload_id", "anti")
         outdated = _winners(checks).join(unchanged, "upload_id", "anti")
         rows = self.build(_delivered(lines, checks.join(outdated, "upload_id", "semi")))
-        write_table(rows, f"{self.folder}/published", ["area_id"])
+        write_datasets(rows, f"{self.folder}/published", ["area_id"])
 
     def _checks(self) -> DataFrame:
         return read_table(self.tables.spark, f"{self.folder}/checks", _CHECK_SCHEMA)
