@@ -9,8 +9,12 @@ import numpy as np
 from tapcast.models.network import Network, Neural
 from tapcast.models.trees import Boosting, Forest, Trees
 
-# Directions weaker than this share of the strongest count as collinear.
-COLLINEARITY = 1e-10
+# Standardised directions weaker than this share of the strongest count as collinear. Rain sums equal sums of
+# rain lags on all but a few filled rows, and a slope fitted to one such row would explode on the next.
+COLLINEARITY = 1e-3
+
+# A feature that deviates by less than this share of its mean is a constant with floating-point noise.
+_NOISE = 1e-10
 
 
 class Linear(NamedTuple):
@@ -121,5 +125,5 @@ def fit_learner(
 def _usable_inputs(x: np.ndarray, columns: np.ndarray) -> Inputs:
     columns = columns[~np.isnan(x[:, columns]).all(axis=0)]
     centre, scale = np.nanmean(x[:, columns], axis=0), np.nanstd(x[:, columns], axis=0)
-    varies = scale > COLLINEARITY * np.abs(centre)
+    varies = scale > _NOISE * np.abs(centre)
     return Inputs(columns[varies], centre[varies], scale[varies])

@@ -61,6 +61,15 @@ def test_with_nothing_to_learn_the_mean_is_predicted(learner):
         assert not importance.any()
 
 
+def test_features_that_differ_on_one_row_only_do_not_make_a_linear_fit_explode():
+    x, y = planted(600)
+    x[:, 2] = x[:, 0]
+    x[0, 2] += 1e-3
+    model, _ = fit_learner("linear", x, y, np.random.default_rng(42))
+    x[:, 2] += 1
+    assert np.abs(model.predict(x) - y).max() < 20
+
+
 def test_importance_follows_the_signal():
     _, importance = fit_learner("forest", *planted(600), np.random.default_rng(42))
     assert importance[0] > importance[1] > 10 * importance[2] > 0 == importance[3] == importance[4]
