@@ -2,8 +2,8 @@
 
 A study is a table, its *plan*, with one row per fit: a site, a learner and perhaps a feature subset, a fold to
 leave out and settings. The plan is dealt into lanes of about equal work, and each lane meets a copy of its
-site's *samples* in a cogroup. A site has at most one sample per day, so a lane is bounded, and a long history
-or a large study gets more lanes instead of longer ones.
+site's *samples* in a cogroup. A site has at most one sample per day, so a lane is bounded. Long histories get
+more lanes, and the more sites there are to fill the cores, the fewer lanes and copies each one needs.
 
 MLlib would run several cluster-wide jobs per tree for each of these fits, one fit after the other.
 
@@ -28,17 +28,17 @@ from tapcast.models.arrays import apply_in_shards, cogroup, extended, to_matrix
 from tapcast.models.learners import Model, fit_learner
 from tapcast.operators import splits
 from tapcast.operators.columns import with_sql
-from tapcast.operators.layout import join_in_place, spread
+from tapcast.operators.layout import join_in_place, spread, task_count
 from tapcast.operators.series import Series
 from tapcast.sources.workspace import stage
 
-# A lane takes fits until they add up to about this many sample rows.
-ROWS_PER_LANE = 20_000
-
-# What a fit costs before its first row, counted in rows.
+# Work is counted in sample rows, and a fit costs this many before its first one.
 FIT_OVERHEAD_ROWS = 500
 
+# Enough tasks and lanes to even out their costs. A lane's work stays within these limits.
 TASKS_PER_CORE = 6
+LANES_PER_TASK = 16
+LANE_WORK = (5_000, 500_000)
 
 
 def feature_vector(rows: DataFrame, features: Sequence[str]) -> Column:
@@ -132,11 +132,14 @@ def score(rows: DataFrame, models: DataFrame, keys: Sequence[str] = ("site_id",)
 
 def _deal_into_lanes(plan: DataFrame, samples: DataFrame, keys: list[str]) -> DataFrame:
     """Add `_lane`. Dealing in turn by learner gives every lane its share of the cheap and the costly fits."""
+    sized = plan.join(samples.groupBy(*keys).agg((F.count("*") + FIT_OVERHEAD_ROWS).alias("_work")), keys)
+    fair_share = F.sum("_work") / (task_count(plan.sparkSession, TASKS_PER_CORE) * LANES_PER_TASK)
+    least, most = map(F.lit, LANE_WORK)
+    sized = sized.withColumn("_lane_work", sized.agg(F.least(F.greatest(fair_share, least), most)).scalar())
     order = Window.partitionBy(*keys).orderBy("learner", *plan.columns)
-    n_fits = F.count("*").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    n_lanes = F.ceil(n_fits * (F.col("_rows") + FIT_OVERHEAD_ROWS) / ROWS_PER_LANE)
-    sized = plan.join(samples.groupBy(*keys).agg(F.count("*").alias("_rows")), keys)
-    return sized.select(*plan.columns, (F.row_number().over(order) % n_lanes).alias("_lane"))
+    site_work = F.sum("_work").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    lane = F.row_number().over(order) % F.ceil(site_work / F.col("_lane_work"))
+    return sized.select(*plan.columns, lane.alias("_lane"))
 
 
 def _run_fits(samples: pa.Table, fits: list[dict], keep_models: bool, seed: int) -> list:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapcast.sources.workspace import stage
@@ -12,18 +12,25 @@ _SALTS_PER_TASK = 4
 _OFFSET_SPAN = 64
 
 
+def task_count(spark: SparkSession, waves: int = 1) -> int:
+    """The configured number of shuffle partitions, or `waves` per core if that is more."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    configured = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, waves * spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, keys: Sequence[Column | str], waves: int = 1) -> DataFrame:
     """Partition by `keys` into at least `waves` tasks per core.
 
     This is for steps that cost far more than their bytes suggest, such as wide windows, fitting models
     or opening files, and which adaptive execution would merge into too few tasks.
     """
-    return rows.repartition(_task_count(rows, waves), *keys)
+    return rows.repartition(task_count(rows.sparkSession, waves), *keys)
 
 
 def spread_in_order(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Like `spread`, but by ranges, so that files written from the partitions sort in the order of `keys`."""
-    return rows.repartitionByRange(_task_count(rows), *keys)
+    return rows.repartitionByRange(task_count(rows.sparkSession), *keys)
 
 
 def join_in_place(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -76,12 +83,5 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more rows than one salt should take. There can be only a few of them per task."""
     counts = stage(rows.groupBy(*keys).count())
     (total,) = counts.agg(F.sum("count")).first()
-    per_salt = 1 + (total or 0) // (_SALTS_PER_TASK * _task_count(rows))
+    per_salt = 1 + (total or 0) // (_SALTS_PER_TASK * task_count(rows.sparkSession))
     return counts.where(F.col("count") > per_salt).select(*keys, F.ceil(F.col("count") / per_salt).alias("_salts"))
-
-
-def _task_count(rows: DataFrame, waves: int = 1) -> int:
-    spark = rows.sparkSession
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    configured = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, waves * spark.sparkContext.defaultParallelism)
