@@ -12,6 +12,7 @@ from tapcast.operators.layout import join_lookup
 
 IDF_BAND = (2.0, 8.0)
 _BROADCAST_TERMS = 2_000_000
+_NESTING = 16
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
@@ -26,13 +27,13 @@ def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) ->
 
 
 def fingerprints(
-    docs: DataFrame, lexicon: DataFrame, chains: int = 4, halvings: int = 8, min_terms: int = 5, seed: int = 42
+    docs: DataFrame, lexicon: DataFrame, lexicons: int = 48, thinning: float = 0.85, min_terms: int = 5, seed: int = 42
 ) -> DataFrame:
     """doc_id, content (a hash of the text) and `signatures`, for each distinct pair of id and text.
 
     A signature hashes the sorted distinct terms that the text has in one lexicon, and is null if there are none.
-    The first lexicon is the whole one. Each of the `chains` halves it at random, `halvings` times over, so that
-    documents of any length have some lexicons small enough to miss an edit.
+    The first lexicon is the whole one. The further `lexicons` are random subsets, each `thinning` times the size
+    of the one before, so that documents of any length have some that are small enough to miss an edit.
 
     With fewer than `min_terms` terms the first signature hashes the whole text instead, so that short texts do
     not all match. A null text is empty, a null id is an id, and other columns are ignored.
@@ -46,16 +47,17 @@ def fingerprints(
     in_band = F.when(F.col("listed") & F.col("place").isNotNull(), F.col("term"))
     subsets = rows.groupBy("doc_id", "content").agg(F.sort_array(F.collect_set(in_band)).alias("terms"))
 
-    names, parents = [], ["terms"] * chains
-    for level in range(halvings):
-        halves = {
-            f"half_{level}_{chain}": F.expr(f"filter({parent}, term -> hash({seed}, {level}, {chain}, term) < 0)")
-            for chain, parent in enumerate(parents)
-        }
-        subsets, parents = subsets.withColumns(halves), list(halves)
-        names += parents
+    # A small lexicon is drawn from a much larger one, which saves time and leaves the two nearly independent.
+    names = ["terms", *(f"subset_{number}" for number in range(1, lexicons + 1))]
+    for first in range(1, lexicons + 1, _NESTING):
+        drawn = {}
+        for number in range(first, min(first + _NESTING, lexicons + 1)):
+            parent = max(number - _NESTING, 0)
+            bound = int(thinning ** (number - parent) * 2**32) - 2**31
+            drawn[names[number]] = F.expr(f"filter({names[parent]}, term -> hash({seed + number}, term) < {bound})")
+        subsets = subsets.withColumns(drawn)
     whole = F.when(F.size("terms") >= min_terms, F.xxhash64("terms")).otherwise(F.col("content"))
-    parts = [F.when(F.size(name) > 0, F.xxhash64(name)) for name in names]
+    parts = [F.when(F.size(name) > 0, F.xxhash64(name)) for name in names[1:]]
     return subsets.select("doc_id", "content", F.array(whole, *parts).alias("signatures"))
 
 

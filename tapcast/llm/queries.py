@@ -1,9 +1,9 @@
 """The corpus operators as jobs over the tables of a data folder, with their production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapcast.llm import mixing, packing, quality, simhash, suffix_dedup
+from tapcast.llm import licenses, mixing, packing, pii, quality, simhash, suffix_dedup
 from tapcast.llm.corpus import read_table
 from tapcast.llm.tokens import Tokenizer
 
@@ -40,3 +40,27 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the fixed rules and trees fitted on `labels` keep it."""
     docs = read_table(spark, data_dir, "documents")
     return quality.score_quality(docs, quality.fit_quality_model(docs, read_table(spark, data_dir, "labels")))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences in each document, with their places and their differences from the standard wording."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the counts and a digest of its certain personal data, and all spans as `kind:start:end`."""
+
+    def listed(spans: str) -> Column:
+        return F.expr(f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("certain", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_table(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, pii.fit_span_model(docs))
+    return found.withColumn("certain", F.filter("spans", lambda span: span["certain"])).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed("certain"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )

@@ -85,5 +85,6 @@ def test_without_labels_only_the_fixed_rules_decide(spark):
 
 def test_the_job_counts_exactly_and_does_not_shuffle_texts(spark, small_data, documents):
     verdicts = queries.quality_verdicts(spark, small_data)
-    assert {row[:7] for row in verdicts.collect()} == {(row.doc_id, *statistics(row.text)) for row in documents.collect()}
+    expected = {(row.doc_id, *statistics(row.text)) for row in documents.collect()}
+    assert {row[:7] for row in verdicts.collect()} == expected
     assert "Exchange" not in verdicts._jdf.queryExecution().executedPlan().toString()

@@ -97,5 +97,5 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_job_digests_what_brute_force_keeps(spark, small_data, documents):
     expected = brute_force(documents.select("doc_id", "text").collect(), 400)
     assert sorted(map(tuple, queries.repeated_passage_removal(spark, small_data).collect())) == sorted(
-        (doc_id, size, size - len(kept), runs, hashlib.sha256(kept).hexdigest()) for doc_id, size, runs, kept in expected
+        (key, size, size - len(kept), runs, hashlib.sha256(kept).hexdigest()) for key, size, runs, kept in expected
     )
