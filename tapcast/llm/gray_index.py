@@ -57,7 +57,7 @@ def upper_levels(fingerprints: DataFrame, max_distance: int, shard_size: int) ->
     for shift in _SHIFTS:
         ranked = ranked.withColumn("rank", F.col("rank").bitwiseXOR(F.shiftrightunsigned("rank", shift)))
     unplaced = stage(ranked.withColumn("rank", F.lpad(F.hex("rank"), 16, "0")))
-    pairs = fingerprints.sparkSession.range(1).select(F.lit("").alias("left"), F.lit("").alias("right"))
+    pairs = stage(fingerprints.sparkSession.sql("SELECT '' AS left, '' AS right"))
     placed, finished = [], []
     for depth in count(1):
         members = unplaced.select("fingerprint", "rank", F.substring("rank", 1, depth).alias("node"))

@@ -38,7 +38,7 @@ class Tokenizer:
         self.end_of_text = 1 + max(map(int, self._ranks.split()[1::2]))
 
     def count(self, text: Column) -> Column:
-        """The length of `encode(text)`. Each distinct word is encoded once, which is several times faster."""
+        """The length of `encode(text)`. Remembering the lengths of words halves the time."""
 
         @F.arrow_udf("long")
         def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
