@@ -1,5 +1,7 @@
 """Aggregates that stay defined on constant or empty groups."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,12 @@ def distinct_estimate(value: Column) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
 
 
+def fingerprint(columns: Sequence[str]) -> Column:
+    """A hash of a group's distinct rows, in any order. It also sees which cells are null, unlike a plain hash."""
+    cells = ", ".join(f"isnull({name}), {name}" for name in columns)
+    return F.expr(f"bit_xor(xxhash64({cells}))")
+
+
 def error_metrics(actual: str, predicted: str = "prediction") -> list[Column]:
     """The aggregates `mse`, `rmse`, `mae` and `r2`. R2 may be negative, and is null for constant actuals."""
     error = F.col(actual) - F.col(predicted)

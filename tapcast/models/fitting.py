@@ -5,11 +5,14 @@ leave out and settings. The plan is dealt into lanes of about equal work, and ea
 site's *samples* in a cogroup. A site has at most one sample per day, so a lane is bounded. Long histories get
 more lanes, and the more sites there are to fill the cores, the fewer lanes and copies each one needs.
 
+A forest is planned as several *groves* of trees, which grow in different lanes. Spark then averages their
+predictions and adds up their error reductions. Their nodes are stored as array columns.
+
 MLlib would run several cluster-wide jobs per tree for each of these fits, one fit after the other.
 
 Samples have the columns `obs_date`, `demand`, `split`, `features` and, for cross-validation, `fold`. A plan
-has `learner` and optionally `columns` (positions in `features`), `fold` and `settings` (JSON). Its other
-columns are labels that pass through.
+has `learner` and optionally `columns` (positions in `features`), `fold`, `fold_round` (above 0, the folds are
+dealt anew) and `settings` (JSON). Its other columns are labels that pass through.
 """
 
 import json
@@ -20,12 +23,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tapcast.domain import FOLDS, SEED
+from tapcast.functions.stats import fingerprint
 from tapcast.models.arrays import apply_in_shards, cogroup, extended, to_matrix
-from tapcast.models.learners import Model, fit_learner
+from tapcast.models.learners import FORESTS, MODEL_TYPE, Model, Options, fit_learner
 from tapcast.operators import splits
 from tapcast.operators.columns import with_sql
 from tapcast.operators.layout import join_in_place, spread, task_count
@@ -40,6 +44,8 @@ TASKS_PER_CORE = 6
 LANES_PER_TASK = 16
 LANE_WORK = (5_000, 500_000)
 
+TREES_PER_GROVE = 25
+
 
 def feature_vector(rows: DataFrame, features: Sequence[str]) -> Column:
     """The column `features`. A feature that `rows` lacks is null throughout, and the learners skip it."""
@@ -80,28 +86,28 @@ def fit_models(
     plan: DataFrame,
     keys: Sequence[str] = ("site_id",),
     keep_models: bool = False,
-    seed: int = SEED,
+    options: Options = Options(),
 ) -> DataFrame:
     """Run the planned fits on the training samples of their `keys`.
 
-    Each plan row comes back with `unseen`, its predictions for the test rows and the left-out fold, with the
-    features' `importance`, and with the stored `model` if `keep_models` is set.
+    Each plan row comes back with `unseen`, its predictions for the test rows and the left-out fold, with each
+    feature's share of a forest's error reduction as `importance`, and with its `model` if `keep_models` is set.
     """
-    keys, lane, labels = list(keys), [*keys, "_lane"], plan.columns
+    keys, lane, parts = list(keys), [*keys, "_lane"], _in_groves(plan, options.forest_trees)
+    labels = parts.columns
     schema = extended(
-        plan.schema,
-        "unseen array<struct<obs_date date, is_test boolean, demand double, prediction double>>, "
-        "importance array<double>, model binary",
-    )
+        parts.schema,
+        "unseen array<struct<obs_date date, is_test boolean, demand double, prediction double>>, gains array<double>",
+    ).add("fitted", from_arrow_type(MODEL_TYPE))
     arrow_schema = to_arrow_schema(schema)
 
     def run_lane(lane_samples: pa.Table, fits: pa.Table) -> pa.Table:
-        results = _run_fits(lane_samples.sort_by("obs_date"), fits.to_pylist(), keep_models, seed)
+        results = _run_fits(lane_samples.sort_by("obs_date"), fits.to_pylist(), keep_models, options)
         return pa.table([*fits.select(labels).columns, *results], schema=arrow_schema)
 
-    dealt = stage(_deal_into_lanes(plan, samples, keys))
+    dealt = stage(_deal_into_lanes(parts, samples, keys))
     copies = join_in_place(spread(samples, keys), dealt.select(*lane).distinct(), keys)
-    return cogroup(copies, dealt, lane, TASKS_PER_CORE).applyInArrow(run_lane, schema)
+    return _join_groves(cogroup(copies, dealt, lane, TASKS_PER_CORE).applyInArrow(run_lane, schema), plan.columns)
 
 
 def unseen_predictions(fits: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -110,6 +116,11 @@ def unseen_predictions(fits: DataFrame, labels: Sequence[str]) -> DataFrame:
     return rows.withColumn("split", splits.side(~F.col("is_test"))).drop("is_test")
 
 
+def model_versions(fits: DataFrame) -> DataFrame:
+    """Each site's `model_version`, a hash of its stored models."""
+    return fits.groupBy("site_id").agg(fingerprint(["model"]).alias("model_version"))
+
+
 def score(rows: DataFrame, models: DataFrame, keys: Sequence[str] = ("site_id",)) -> DataFrame:
     """Predict each row with every stored model of its `keys`. Rows without a model are skipped.
 
@@ -120,7 +131,7 @@ def score(rows: DataFrame, models: DataFrame, keys: Sequence[str] = ("site_id",)
 
     def score_shard(shard: pa.Table, stored: pa.Table) -> pa.Table:
         x = to_matrix(shard["features"])
-        predictions = [Model.from_bytes(model).predict(x) for model in stored["model"].to_pylist()]
+        predictions = [_predict(parts, x) for parts in stored["model"]]
         model_no, row_no = np.divmod(np.arange(len(stored) * len(shard)), len(shard))
         scored = shard.drop_columns("features").take(row_no).append_column("prediction", predictions)
         for name in labels.names:
@@ -130,6 +141,32 @@ def score(rows: DataFrame, models: DataFrame, keys: Sequence[str] = ("site_id",)
     return apply_in_shards(rows, models, keys, score_shard, schema)
 
 
+def _in_groves(plan: DataFrame, trees: int) -> DataFrame:
+    """Repeat each forest for every `grove`, with its `share` of the trees. Any other fit is one whole grove."""
+    shares = [min(TREES_PER_GROVE, trees - first) / trees for first in range(0, trees, TREES_PER_GROVE)]
+    own = F.when(F.col("learner").isin(*FORESTS), F.lit(shares)).otherwise(F.lit([1.0]))
+    return plan.select("*", F.posexplode(own).alias("grove", "share"))
+
+
+def _join_groves(groves: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """One row per fit. The mean is taken around the first grove's prediction, so equal ones stay exactly equal."""
+    gathered = F.expr("sort_array(collect_list(struct(grove, share, unseen, gains, fitted))) AS groves")
+    mean = "aggregate(groves, day.prediction, (sum, g) -> sum + g.share * (g.unseen[at].prediction - day.prediction))"
+    totals = groves.groupBy(*labels).agg(gathered).selectExpr(
+        *labels,
+        f"transform(groves[0].unseen, (day, at) -> struct(day.obs_date, day.is_test, day.demand, {mean} prediction))",
+        "transform(groves[0].gains, (gain, at) -> aggregate(groves, 0D, (sum, g) -> sum + g.gains[at]))",
+        "if(groves[0].fitted IS NULL, NULL, transform(groves, g -> struct(g.share, g.fitted)))",
+    )
+    shares = "transform(importance, gain -> if(gain = 0, 0, gain / aggregate(importance, 0D, (sum, g) -> sum + g)))"
+    return totals.toDF(*labels, "unseen", "importance", "model").withColumn("importance", F.expr(shares))
+
+
+def _predict(groves: pa.ListScalar, x: np.ndarray) -> np.ndarray:
+    predictions = np.array([Model.from_row(grove["fitted"]).predict(x) for grove in groves])
+    return predictions[0] + np.array([grove["share"].as_py() for grove in groves]) @ (predictions - predictions[0])
+
+
 def _deal_into_lanes(plan: DataFrame, samples: DataFrame, keys: list[str]) -> DataFrame:
     """Add `_lane`. Dealing in turn by learner gives every lane its share of the cheap and the costly fits."""
     sized = plan.join(samples.groupBy(*keys).agg((F.count("*") + FIT_OVERHEAD_ROWS).alias("_work")), keys)
@@ -142,16 +179,22 @@ def _deal_into_lanes(plan: DataFrame, samples: DataFrame, keys: list[str]) -> Da
     return sized.select(*plan.columns, lane.alias("_lane"))
 
 
-def _run_fits(samples: pa.Table, fits: list[dict], keep_models: bool, seed: int) -> list:
+def _run_fits(samples: pa.Table, fits: list[dict], keep_models: bool, options: Options) -> list:
     x, y = to_matrix(samples["features"]), samples["demand"].to_numpy()
     is_test = samples["split"].to_numpy() == "test"
     unseen, importances, models = [], [], []
     for fit in fits:
-        fold = fit.get("fold")
-        hidden = is_test if fold is None else is_test | (samples["fold"].to_numpy() == fold)
-        rng = np.random.default_rng([seed, 0 if fold is None else fold + 1])
-        settings = json.loads(fit.get("settings") or "{}")
-        model, importance = fit_learner(fit["learner"], x[~hidden], y[~hidden], rng, fit.get("columns"), settings)
+        learner, fold, hidden = fit["learner"], fit.get("fold"), is_test.copy()
+        if fold is not None:
+            folds = samples["fold"].to_numpy()[~is_test]
+            if fold_round := fit.get("fold_round"):
+                folds = np.random.default_rng([options.seed, fold_round]).permutation(folds)
+            hidden[~is_test] = folds == fold
+        rng = np.random.default_rng([options.seed, 0 if fold is None else fold + 1, fit["grove"]])
+        settings = options.settings(learner) | json.loads(fit.get("settings") or "{}")
+        if learner in FORESTS:
+            settings["trees"] = round(fit["share"] * options.forest_trees)
+        model, importance = fit_learner(learner, x[~hidden], y[~hidden], rng, fit.get("columns"), settings)
         fields = {
             "obs_date": samples["obs_date"].filter(hidden).combine_chunks(),
             "is_test": is_test[hidden],
@@ -160,5 +203,5 @@ def _run_fits(samples: pa.Table, fits: list[dict], keep_models: bool, seed: int)
         }
         unseen.append(pa.ListArray.from_arrays([0, hidden.sum()], pa.record_batch(fields).to_struct_array()))
         importances.append(importance)
-        models.append(model.to_bytes() if keep_models else None)
-    return [pa.concat_arrays(unseen), importances, models]
+        models.append(model.to_row() if keep_models else pa.nulls(1, MODEL_TYPE))
+    return [pa.concat_arrays(unseen), importances, pa.concat_arrays(models)]

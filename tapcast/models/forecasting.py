@@ -24,7 +24,7 @@ class SiteModels(Protocol):
     """What a forecast needs of a set of models."""
 
     def modelled(self, profiles: DataFrame) -> DataFrame:
-        """The profiles of the sites that have a model."""
+        """The profiles of the sites that have a model, with a `model_version` that changes when the model does."""
 
     def predict(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The `keys` and a finite `prediction` for scoring rows built on the `modelled` profiles.
@@ -51,28 +51,35 @@ def fit_site_models(training: DataFrame, learner: str = RIDGE) -> DataFrame:
     return fits.select("site_id", "learner", F.lit(list(SCORING_FEATURES)).alias("features"), "model")
 
 
-def load_models(spark: SparkSession, path: str) -> SiteModels:
-    """The models at `path`: tuned winners, stacked ensembles or a table from `fit_site_models`."""
+def load_models(spark: SparkSession, path: str, clamp: bool = False) -> SiteModels:
+    """The models at `path`: tuned winners, stacked ensembles or a table from `fit_site_models`.
+
+    With `clamp`, ridge models keep their predictions within the demand that they were trained on.
+    """
     if exists(spark, f"{path}/winners"):
         return TunedModels.load(spark, path)
     if exists(spark, f"{path}/blends"):
         return _Ensembles(Ensemble.load(spark, path))
     table = spark.read.parquet(path).dropDuplicates(["site_id"])
-    return _RidgeModels(table) if "coefficients" in table.columns else _LearnerModels(table)
+    return _RidgeModels(table, clamp) if "coefficients" in table.columns else _LearnerModels(table)
 
 
 @dataclass(frozen=True)
 class _RidgeModels:
-    """The coefficients travel to the days with the site's profile. Predictions keep to the demand seen."""
+    """The coefficients travel to the days with the site's profile."""
 
     table: DataFrame
+    clamp: bool
 
     def modelled(self, profiles: DataFrame) -> DataFrame:
-        return profiles.join(linear.terms(self.table, SCORING_FEATURES), "site_id")
+        terms = linear.terms(self.table, SCORING_FEATURES)
+        return profiles.join(terms.selectExpr("*", f"xxhash64(*, {self.clamp}) AS model_version"), "site_id")
 
     def predict(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        unbounded = linear.prediction(SCORING_FEATURES, gaps_at_mean=True)
-        return rows.select(*keys, F.least(F.greatest(unbounded, "min_demand"), "max_demand").alias("prediction"))
+        prediction = linear.prediction(SCORING_FEATURES, gaps_at_mean=True)
+        if self.clamp:
+            prediction = F.least(F.greatest(prediction, "min_demand"), "max_demand")
+        return rows.select(*keys, prediction.alias("prediction"))
 
 
 @dataclass(frozen=True)
@@ -80,7 +87,7 @@ class _LearnerModels:
     table: DataFrame
 
     def modelled(self, profiles: DataFrame) -> DataFrame:
-        return profiles.join(self.table, "site_id", "semi")
+        return profiles.join(fitting.model_versions(self.table), "site_id")
 
     def predict(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         vectors = stage(rows.select(*keys, fitting.feature_vector(rows, SCORING_FEATURES)))
@@ -94,7 +101,7 @@ class _Ensembles:
     ensemble: Ensemble
 
     def modelled(self, profiles: DataFrame) -> DataFrame:
-        return profiles.join(self.ensemble.blends, "site_id", "semi")
+        return profiles.join(fitting.model_versions(self.ensemble.stack), "site_id")
 
     def predict(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         series = Series(tuple(key for key in keys if key != "date"))

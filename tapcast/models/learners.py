@@ -1,11 +1,12 @@
-"""The seven kinds of learner, and a fitted model as plain arrays that can be stored in a table."""
+"""The seven kinds of learner, and a fitted model as plain arrays that are columns of a table."""
 
-import io
 from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
+from tapcast.domain import SEED
 from tapcast.models.network import Network, Neural
 from tapcast.models.trees import Boosting, Forest, Trees
 
@@ -31,22 +32,47 @@ class LeastSquares(NamedTuple):
     """A linear fit, of least norm where features are collinear, and with a ridge penalty per row if asked."""
 
     weight_decay: float = 0.0
+    collinearity: float = COLLINEARITY
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> Linear:
         """Fit centred features to a centred target."""
         penalty = np.sqrt(self.weight_decay * len(y)) * np.eye(x.shape[1])
-        return Linear(np.linalg.lstsq(np.vstack([x, penalty]), np.pad(y, (0, x.shape[1])), COLLINEARITY)[0])
+        return Linear(np.linalg.lstsq(np.vstack([x, penalty]), np.pad(y, (0, x.shape[1])), self.collinearity)[0])
 
 
 METHODS = {
     "linear": LeastSquares(),
-    "forest": Forest(trees=100, max_depth=10, min_leaf=10),
-    "extra_trees": Forest(trees=100, max_depth=10, min_leaf=10, extra_random=True),
+    "forest": Forest(),
+    "extra_trees": Forest(extra_random=True),
     "boosting": Boosting(trees=100, max_depth=3, rate=0.1),
     "deep_boosting": Boosting(trees=100, max_depth=6, rate=0.3, l2=1.0),
-    "symmetric_boosting": Boosting(trees=100, max_depth=6, rate=0.1, l2=3.0, symmetric=True),
+    "symmetric_boosting": Boosting(trees=100, max_depth=6, rate=0.1, l2=3.0, row_share=0.8),
     "neural": Neural(hidden=[100], passes=500, rate=0.01),
 }
+FORESTS = tuple(name for name, method in METHODS.items() if isinstance(method, Forest))
+
+# A stored model: its inputs and target, then the arrays of a `Linear`, of `Trees` or of a `Network`.
+MODEL_ARRAYS = {
+    **{"columns": "int32", "centre": "float64", "scale": "float64", "target": "float64"},
+    **{"coefficients": "float64", "feature": "int16", "value": "float32", "sizes": "int32", "parameters": "float32"},
+}
+MODEL_TYPE = pa.struct({name: pa.list_(pa.type_for_alias(kind)) for name, kind in MODEL_ARRAYS.items()})
+
+
+class Options(NamedTuple):
+    """What a job can set for all its fits. By default forests grow until their leaves are pure."""
+
+    seed: int = SEED
+    max_depth: int | None = None
+    min_leaf: int = 1
+    collinearity: float = COLLINEARITY
+    forest_trees: int = 100
+
+    def settings(self, learner: str) -> dict[str, Any]:
+        """The settings that these options give one kind of learner."""
+        if learner in FORESTS:
+            return {"max_depth": self.max_depth, "min_leaf": self.min_leaf}
+        return {"collinearity": self.collinearity} if learner == "linear" else {}
 
 
 class Inputs(NamedTuple):
@@ -75,18 +101,16 @@ class Model(NamedTuple):
         values = values if isinstance(self.core, Linear) else values.astype(np.float32, order="C")
         return np.clip(centre + scale * self.core.predict(values), low, high)
 
-    def to_bytes(self) -> bytes:
-        """The arrays in NumPy's archive format. Loading them executes no code."""
-        buffer = io.BytesIO()
-        kind = type(self.core).__name__
-        np.savez(buffer, kind=kind, target=self.target, **self.inputs._asdict(), **self.core._asdict())
-        return buffer.getvalue()
+    def to_row(self) -> pa.StructArray:
+        """The model as one row of `MODEL_TYPE`."""
+        arrays = {"target": self.target, **self.inputs._asdict(), **self.core._asdict()}
+        return pa.array([{name: values.astype(MODEL_ARRAYS[name]) for name, values in arrays.items()}], MODEL_TYPE)
 
     @classmethod
-    def from_bytes(cls, stored: bytes) -> "Model":
-        """The model that `to_bytes` stored."""
-        arrays = np.load(io.BytesIO(stored), allow_pickle=False)
-        kind = {kind.__name__: kind for kind in (Linear, Trees, Network)}[str(arrays["kind"])]
+    def from_row(cls, row: pa.StructScalar) -> "Model":
+        """The model that `to_row` stored."""
+        arrays = {name: row[name].values.to_numpy() for name in MODEL_ARRAYS if row[name].is_valid}
+        kind = next(kind for kind in (Linear, Trees, Network) if kind._fields[0] in arrays)
         inputs, core = (part(*(arrays[field] for field in part._fields)) for part in (Inputs, kind))
         return cls(inputs, core, arrays["target"])
 
@@ -101,7 +125,7 @@ def fit_learner(
 ) -> tuple[Model, np.ndarray]:
     """Fit on the given `columns` of `x`, skipping those that are constant or wholly missing.
 
-    Also returns each column's share of the error reduction, which only forests measure.
+    Also returns what each column took off the squared error, which only forests measure.
     """
     method = METHODS[learner]._replace(**settings or {})
     inputs = _usable_inputs(x, np.arange(x.shape[1]) if columns is None else np.array(columns, int))
@@ -116,7 +140,7 @@ def fit_learner(
         core = method.fit(values, scaled)
     elif isinstance(method, Forest):
         core, gains = method.fit(compact, scaled, rng)
-        importance[inputs.columns], limits = gains / (gains.sum() or 1.0), (y.min(), y.max())
+        importance[inputs.columns], limits = gains, (y.min(), y.max())
     else:
         core = method.fit(compact, scaled, rng)
     return Model(inputs, core, np.array([y.mean(), y.std(), *limits])), importance

@@ -1,247 +1,153 @@
-"""The array arithmetic of one tree fit. `fitting` decides which fits there are and spreads them over Spark.
-
-Trees grow level by level on histograms of quantile bins. A row's weight and its quantised target share one
-64-bit tally (Shi et al., 2022, "Quantized training of gradient boosting decision trees"), so one pass sums
-both, and a child's histogram is exactly its parent's minus its sibling's.
-"""
+"""Regression trees with exact splits: the one grower that the forests and the boosted learners share."""
 
 from collections.abc import Sequence
+from itertools import count, zip_longest
 from typing import NamedTuple
 
 import numpy as np
 
-from tapcast.models.stopping import EarlyStopping
-
-# The number of bins follows the Rice rule, twice the cube root of the rows, within these limits.
-MIN_BINS, MAX_BINS = 12, 64
 LEAF = -1
-_WEIGHT_BITS = 32
-_LARGEST_GAIN = float(np.finfo(np.float32).max)
-_ENTRIES_PER_BATCH = 200_000
+_CELLS_PER_PASS = 100_000
 
 
 class Trees(NamedTuple):
-    """Trees as flat node arrays. `value` is a split's threshold or a leaf's term of the prediction."""
+    """Nodes listed level by level, with the two children of each split side by side.
+
+    `value` is a split's threshold, or a leaf's term of the prediction.
+    """
 
-    roots: np.ndarray
     feature: np.ndarray
     value: np.ndarray
-    child: np.ndarray
 
     @classmethod
-    def from_levels(cls, n_trees: int, feature: np.ndarray, value: np.ndarray) -> "Trees":
-        """Link nodes that are listed level by level, with the two children of a split side by side."""
-        child = n_trees + 2 * (np.cumsum(feature != LEAF, dtype=np.int32) - 1)
-        return cls(np.arange(n_trees), feature.astype(np.int16), value.astype(np.float32), child)
-
-    @classmethod
-    def joined(cls, parts: Sequence["Trees"]) -> "Trees":
-        """All the trees of `parts`."""
-        starts = np.cumsum([0] + [len(part.value) for part in parts]).tolist()
-        moved = [part._replace(roots=part.roots + at, child=part.child + at) for part, at in zip(parts, starts)]
-        return cls(*map(np.concatenate, zip(*moved)))
+    def joined(cls, *grown: Sequence["Trees"]) -> "Trees":
+        """One list of nodes from the levels that several calls of `grow` returned."""
+        levels = [level for depth in zip_longest(*grown) for level in depth if level]
+        return cls(*map(np.concatenate, zip(*levels)))
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """The sum, for each row, of the leaves that it reaches."""
-        is_leaf = self.feature == LEAF
-        feature = np.where(is_leaf, 0, self.feature).astype(int)
-        threshold = np.where(is_leaf, np.inf, self.value)
-        child = np.where(is_leaf, np.arange(len(is_leaf)), self.child)
-        totals = []
-        for batch in np.array_split(x, 1 + len(x) * len(self.roots) // _ENTRIES_PER_BATCH):
-            node = np.tile(self.roots, (len(batch), 1))
-            row_start = np.arange(len(batch))[:, None] * x.shape[1]
-            while not is_leaf.take(node).all():
-                node = child.take(node) + (batch.take(feature.take(node) + row_start) > threshold.take(node))
-            totals.append(self.value.take(node).sum(axis=1, dtype=float))
-        return np.concatenate(totals)
-
-
-class _Bins:
-    """The rows as cell numbers, where the cells are the quantile bins of all features laid end to end."""
-
-    def __init__(self, x: np.ndarray):
-        n_bins = int(np.clip(2 * np.cbrt(len(x)), MIN_BINS, MAX_BINS))
-        edges = [_edges(column, n_bins) for column in np.sort(x.T)]
-        sizes = [len(edge) for edge in edges]
-        self.starts = np.cumsum([0, *sizes[:-1]])
-        self.feature = np.repeat(np.arange(len(edges)), sizes)
-        self.edge = np.concatenate(edges)
-        self.cells = self.starts + np.column_stack([e.searchsorted(column) for e, column in zip(edges, x.T)])
-
-    def left_tallies(self, rows: np.ndarray, node: np.ndarray, tally: np.ndarray, n_nodes: int) -> np.ndarray:
-        """Per node and cell, the tally of the rows that a cut after that cell would send left."""
-        places = self.cells.take(rows, axis=0)
-        if n_nodes > 1:
-            places += (node * len(self.edge))[:, None]
-        tallies, totals = np.zeros((n_nodes, len(self.edge)), np.int64), np.zeros(n_nodes, np.int64)
-        np.add.at(tallies.ravel(), places.ravel(), tally.repeat(len(self.starts)))
-        np.add.at(totals, node, tally)
-        # Every feature's bins add up to the node's total, so this restarts the running sum at each feature.
-        tallies[:, self.starts[1:]] -= totals[:, None]
-        return tallies.cumsum(axis=1, out=tallies)
-
-    def goes_right(self, rows: np.ndarray, cut: np.ndarray) -> np.ndarray:
-        """Whether each row lies beyond its `cut`."""
-        return self.cells.take(rows * len(self.starts) + self.feature.take(cut)) > cut
-
-
-def _edges(ordered: np.ndarray, n_bins: int) -> np.ndarray:
-    """The upper edges of a sorted column's bins: its different values if they are few, else its quantiles."""
-    if np.count_nonzero(np.diff(ordered)) >= n_bins:
-        ordered = ordered[np.arange(1, n_bins + 1) * (len(ordered) - 1) // n_bins]
-    return ordered[np.append(np.diff(ordered) > 0, True)]
-
-
-def _tallies(y: np.ndarray, largest_sum: float) -> tuple[np.ndarray, float]:
-    """Each row's tally at weight 1, and the factor that turns a tally back into a sum of `y`."""
-    unit = float(largest_sum) / 2**28 or 1.0
-    return (np.rint(y / unit).astype(np.int64) << _WEIGHT_BITS) + 1, unit / 2**_WEIGHT_BITS
-
-
-def _weight(tally: np.ndarray) -> np.ndarray:
-    return tally.astype(np.int32)
-
+        splits = self.feature != LEAF
+        n_trees = len(splits) - 2 * np.count_nonzero(splits)
+        child = np.where(splits, n_trees - 2 + 2 * splits.cumsum(), np.arange(len(splits)))
+        feature, threshold = self.feature.astype(int), np.where(splits, self.value, np.inf)
+        totals, step = np.zeros(len(x)), 1 + _CELLS_PER_PASS // n_trees
+        for first in range(0, len(x), step):
+            row_start = np.arange(first, min(first + step, len(x)))[:, None] * x.shape[1]
+            node = np.arange(n_trees)[None, :]
+            while splits.take(node).any():
+                node = child.take(node) + (x.take(feature.take(node) + row_start) > threshold.take(node))
+            totals[first : first + step] = self.value.take(node).sum(axis=1, dtype=float)
+        return totals
+
+
+class Sample(NamedTuple):
+    """For each feature, the `values` in ascending order and the `rows` that they come from."""
+
+    rows: np.ndarray
+    values: np.ndarray
 
-def _gains(left: np.ndarray, total: np.ndarray, min_leaf: float, l2: float = 0.0) -> np.ndarray:
-    """The fall in squared error from each candidate cut; 0 if the cut leaves a side too small.
-
-    For a left side of weight w and sum s in a node of weight W and mean m, that is
-    `(s - w * m)**2 / (w * (W - w) / W + l2)`. It is worked out in place, as this is the innermost step.
+    @classmethod
+    def of(cls, x: np.ndarray) -> "Sample":
+        """All rows. This is the only sort of a fit."""
+        columns = np.ascontiguousarray(x.T)
+        return cls(columns.argsort(kind="stable"), np.sort(columns))
+
+    def drawn(self, counts: np.ndarray) -> "Sample":
+        """Each row as many times as `counts` says."""
+        places = np.arange(self.rows.size).repeat(counts.take(self.rows).ravel()).reshape(len(self.rows), -1)
+        return Sample(self.rows.take(places), self.values.take(places))
+
+
+def grow(
+    samples: Sequence[Sample],
+    y: np.ndarray,
+    rate: float,
+    max_depth: int | None,
+    min_leaf: float,
+    min_gain: float = 1e-18,
+    l1: float = 0.0,
+    l2: float = 0.0,
+    cut_rng: np.random.Generator | None = None,
+) -> tuple[list[Trees], np.ndarray]:
+    """Grow a tree on each sample. Returns their levels, and what each feature took off the squared error.
+
+    A leaf predicts `rate` times its mean, shrunk by the penalties `l1` and `l2`.
+    A node may be cut between any two different values or, given `cut_rng`, at one random threshold per feature.
+    Every feature lists the rows node by node in its own order, so one running sum weighs all cuts of a level.
     """
-    weight, all_weight = _weight(left).astype(np.float32), np.maximum(_weight(total), 1, dtype=np.float32)
-    gain = left.astype(np.float32)
-    gain -= weight * (total.astype(np.float32) / all_weight)
-    gain *= gain
-    other_weight = all_weight - weight
-    gain *= np.minimum(weight, other_weight) >= min_leaf
-    other_weight /= all_weight
-    weight *= other_weight
-    weight += l2 + 1e-9
-    gain /= weight
-    return gain
-
-
-def _choose_cuts(
-    left: np.ndarray, bins: _Bins, settings: "Forest", rng: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's best cut and its gain: among all cuts, or among one random admissible cut per feature."""
-    nodes, total = np.arange(len(left)), left[:, -1:]
-    if not settings.extra_random:
-        gain = _gains(left, total, settings.min_leaf)
-        best = gain.argmax(axis=1)
-        return best, gain[nodes, best]
-    weight = _weight(left)
-    first, end = (
-        np.add.reduceat((weight < limit).view(np.uint8), bins.starts, axis=1, dtype=np.uint8)
-        for limit in (settings.min_leaf, weight[:, -1:] - settings.min_leaf + 1)
-    )
-    drawn = bins.starts + (first + rng.random(first.shape) * (end - first)).astype(int)
-    gain = _gains(np.take_along_axis(left, drawn, axis=1), total, settings.min_leaf)
-    best = gain.argmax(axis=1)
-    return drawn[nodes, best], gain[nodes, best]
-
-
-def _grow_together(
-    bins: _Bins, y: np.ndarray, weights: np.ndarray, settings: "Forest", rng: np.random.Generator
-) -> tuple[Trees, np.ndarray]:
-    """Grow one tree per row of `weights`, all levels in step. Also returns each feature's total gain."""
-    row_tally, unit = _tallies(y, (weights @ np.abs(y)).max())
-    node, rows = weights.nonzero()
-    tally = weights[node, rows] * row_tally.take(rows)
-    left = bins.left_tallies(rows, node, tally, len(weights))
-    totals, cuts, gains = [left[:, -1]], [], np.zeros(len(bins.starts))
-    growing = np.flatnonzero(_weight(totals[-1]) >= 2 * settings.min_leaf)
-    while growing.size:
-        cell, gain = _choose_cuts(left, bins, settings, rng)
-        chosen = np.flatnonzero(gain)
-        parents, cell = growing[chosen], cell[chosen]
-        gains += np.bincount(bins.feature[cell], gain[chosen], len(gains))
+    rows = np.hstack([sample.rows + number * len(y) for number, sample in enumerate(samples)])
+    values, target = np.hstack([sample.values for sample in samples]), np.tile(y, len(samples))
+    sizes, numbers = np.array([sample.rows.shape[1] for sample in samples]), np.arange(len(samples))
+    centred, sides = np.empty(len(target)), np.empty(len(target), np.int8)
+    levels, gains = [], np.zeros(len(rows))
+    for depth in count():
+        ends, node, place = sizes.cumsum(), np.arange(len(sizes)).repeat(sizes), np.arange(rows.shape[1])
+        starts, own = ends - sizes, target.take(rows[0])
+        sums = np.add.reduceat(own, starts)
+        level = Trees(np.full(len(sizes), LEAF, np.int16), np.empty(len(sizes), np.float32))
+        level.value[numbers] = rate * (sums - np.minimum(np.maximum(sums, -l1), l1)) / (sizes + l2)
+        levels.append(level)
+        if depth == max_depth:
+            break
 
-        # The n-th split of a level has the n-th pair of nodes in the next.
-        cut, pair = np.full((2, len(totals[-1])), LEAF)
-        cut[parents], pair[parents] = cell, np.arange(len(parents))
-        cuts.append(cut)
-        totals.append(np.column_stack([left[chosen, cell], totals[-1][parents] - left[chosen, cell]]).ravel())
-        sizes = _weight(totals[-1])
-        growing = np.flatnonzero(sizes >= 2 * settings.min_leaf)
-        if len(cuts) == settings.max_depth or not growing.size:
+        centred[rows[0]] = own - (sums / sizes).take(node)
+        excess = centred.take(rows).cumsum(axis=1)
+        np.abs(excess, out=excess)
+        classes = values
+        if cut_rng:
+            low, high = values.take(starts, axis=1), values.take(ends - 1, axis=1)
+            classes = values > (low + cut_rng.random(low.shape, np.float32) * (high - low)).take(node, axis=1)
+        excess.ravel()[:-1] *= classes.ravel()[1:] != classes.ravel()[:-1]
+        left, right = place + 1 - starts.take(node), ends.take(node) - place - 1
+        gain = excess.max(axis=0) ** 2 * (np.minimum(left, right) >= max(min_leaf, 1))
+        gain /= np.maximum(left * right / (left + right), 0.5) + l2
+        best = np.maximum.reduceat(gain, starts)
+        cut = np.maximum.reduceat(place * (gain == best.take(node)), starts)
+        feature, splits = excess.take(cut, axis=1).argmax(axis=0), best > min_gain
+        if not splits.any():
             break
 
-        # Move the rows down a level. Only each pair's smaller child is tallied; the other gets the rest.
-        moving = np.flatnonzero((cut != LEAF).take(node))
-        rows, tally, pair = rows.take(moving), tally.take(moving), pair.take(node.take(moving))
-        goes_right = bins.goes_right(rows, cell.take(pair))
-        node = 2 * pair + goes_right
-        right_is_smaller = sizes[1::2] < sizes[::2]
-        few = np.flatnonzero(goes_right == right_is_smaller.take(pair))
-        smaller = bins.left_tallies(rows.take(few), pair.take(few), tally.take(few), len(parents))
-        pairs = growing // 2
-        larger = np.flatnonzero(growing % 2 != right_is_smaller[pairs])
-        above, left = left.take(chosen[pairs[larger]], axis=0), smaller.take(pairs, axis=0)
-        left[larger] = np.subtract(above, left.take(larger, axis=0), out=above)
+        parents, cell = numbers[splits], (feature * len(place) + cut)[splits]
+        below, above = values.take(cell), values.take(cell + 1)
+        middle = (below + above) / 2
+        level.feature[parents], level.value[parents] = feature[splits], np.where(middle < above, middle, below)
+        gains += np.bincount(feature, best * splits, len(gains))
 
-    cut, total = np.concatenate([*cuts, np.full(len(totals[-1]), LEAF)]), np.concatenate(totals)
-    feature = np.where(cut == LEAF, LEAF, bins.feature[cut])
-    value = np.where(cut == LEAF, total * unit / _weight(total), bins.edge[cut])
-    return Trees.from_levels(len(weights), feature, value), gains * unit**2
+        # All left children move to the front and all right ones behind them, which keeps every node sorted.
+        sides[rows.take(feature.take(node) * len(place) + place)] = splits.take(node) * (1 + (place > cut.take(node)))
+        side = sides.take(rows[:1] if depth + 1 == max_depth else rows)
+        moved = np.hstack([np.flatnonzero(side == which).reshape(len(side), -1) for which in (1, 2)])
+        rows, values = rows.take(moved), values.take(moved)
+        pairs = 2 * (level.feature != LEAF).cumsum().take(parents)
+        sizes = np.concatenate([(cut + 1 - starts)[splits], (ends - cut - 1)[splits]])
+        numbers = np.concatenate([pairs - 2, pairs - 1])
+    return levels, gains
 
 
 class Forest(NamedTuple):
     """The mean of trees on bootstrap samples or, if `extra_random`, on all rows with random cuts."""
 
-    trees: int
-    max_depth: int
-    min_leaf: int
+    trees: int = 100
+    max_depth: int | None = None
+    min_leaf: int = 1
     extra_random: bool = False
 
     def fit(self, x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> tuple[Trees, np.ndarray]:
         """Fit the trees. Also returns what each feature's splits took off the squared error."""
-
-        def sample() -> np.ndarray:
-            drawn = np.arange(len(y)) if self.extra_random else rng.integers(len(y), size=len(y))
-            return np.bincount(drawn, minlength=len(y))
-
-        bins, n_batches = _Bins(x), min(self.trees, 1 + self.trees * x.size // _ENTRIES_PER_BATCH)
-        batches = (np.stack([sample() for _ in batch]) for batch in np.array_split(range(self.trees), n_batches))
-        parts, gains = zip(*[_grow_together(bins, y / self.trees, weights, self, rng) for weights in batches])
-        return Trees.joined(parts), sum(gains)
-
-
-def _grow_complete(
-    bins: _Bins, tally: np.ndarray, settings: "Boosting", min_gain: float, is_open: np.ndarray | None
-) -> tuple[list[np.ndarray], np.ndarray]:
-    """Grow one tree with every level full. Returns each level's cuts and each row's leaf.
-
-    A node with nothing to gain cuts after the last cell, which sends all its rows left.
-    """
-    rows, node, cuts = np.arange(len(tally)), np.zeros(len(tally), int), []
-    left = bins.left_tallies(rows, node, tally, 1)
-    while len(cuts) < settings.max_depth:
-        gain = _gains(left, left[:, -1:], settings.min_leaf, settings.l2)
-        if is_open is not None:
-            gain *= is_open
-        if settings.symmetric:
-            gain = gain.sum(axis=0, keepdims=True)
-        gain[:, -1] = min_gain
-        cuts.append(gain.argmax(axis=1).repeat(len(left) // len(gain)))
-        goes_right = bins.goes_right(rows, cuts[-1].take(node))
-        if len(cuts) < settings.max_depth:
-            side = int(2 * np.count_nonzero(goes_right) < len(rows))
-            (few,) = (goes_right if side else ~goes_right).nonzero()
-            smaller = bins.left_tallies(few, node.take(few), tally.take(few), len(left))
-            above, left = left, smaller.repeat(2, axis=0)
-            np.subtract(above, smaller, out=left[1 - side :: 2])
-        node += node + goes_right
-    return cuts, node
+        whole, grown, gains = Sample.of(x), [], 0
+        together, cut_rng = 1 + _CELLS_PER_PASS // x.size, rng if self.extra_random else None
+        for first in range(0, self.trees, together):
+            draws = rng.integers(len(y), size=(min(together, self.trees - first), len(y)))
+            samples = [whole if self.extra_random else whole.drawn(np.bincount(draw, None, len(y))) for draw in draws]
+            levels, gained = grow(samples, y, 1 / self.trees, self.max_depth, self.min_leaf, cut_rng=cut_rng)
+            grown.append(levels)
+            gains += gained
+        return Trees.joined(*grown), gains
 
 
 class Boosting(NamedTuple):
-    """Trees that each fit the error that the ones before have left.
-
-    A `symmetric` tree has one rule per level. Each tree sees a random `row_share` and `feature_share`. With
-    `stop_early`, a share of the rows is held back and `trees` is only an upper limit.
-    """
+    """Trees that each fit the error that the ones before have left, on a random `row_share` and `feature_share`."""
 
     trees: int
     max_depth: int
@@ -252,35 +158,17 @@ class Boosting(NamedTuple):
     l2: float = 0.0
     row_share: float = 1.0
     feature_share: float = 1.0
-    symmetric: bool = False
-    stop_early: bool = False
 
     def fit(self, x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> Trees:
         """Fit the trees to a centred target."""
-        bins, residual, all_cuts, leaves = _Bins(x), y.copy(), [], []
-        stopping = EarlyStopping(len(y), rng) if self.stop_early else None
+        whole, residual, grown = Sample.of(x), y.copy(), []
         for _ in range(self.trees):
-            tally, unit = _tallies(residual, np.abs(residual).sum())
-            is_open = None
-            if stopping:
-                tally[stopping.held_back] = 0
+            used = np.flatnonzero(rng.permutation(x.shape[1]) < self.feature_share * x.shape[1])
+            sample = Sample(whole.rows[used], whole.values[used])
             if self.row_share < 1:
-                tally *= rng.random(len(y)) < self.row_share
-            if self.feature_share < 1:
-                is_open = (rng.permutation(x.shape[1]) < self.feature_share * x.shape[1]).take(bins.feature)
-            min_gain = min(self.min_gain / unit**2, _LARGEST_GAIN)
-            cuts, leaf = _grow_complete(bins, tally, self, min_gain, is_open)
-            total = np.zeros(2**self.max_depth, np.int64)
-            np.add.at(total, leaf, tally)
-            error = np.copysign(np.maximum(np.abs(total) * unit - self.l1, 0.0), total)
-            all_cuts.append(cuts)
-            leaves.append(self.rate * error / np.maximum(_weight(total) + self.l2, 1.0))
-            residual -= leaves[-1].take(leaf)
-            if stopping and stopping.has_stalled(residual.take(stopping.held_back)):
-                break
-
-        kept = stopping.best_step if stopping else len(leaves)
-        cut, values = np.concatenate([np.ravel(level) for level in zip(*all_cuts[:kept])]), np.ravel(leaves[:kept])
-        thresholds = np.append(bins.edge[:-1], np.inf)[cut]
-        feature = np.append(bins.feature[cut], np.full(len(values), LEAF))
-        return Trees.from_levels(kept, feature, np.append(thresholds, values))
+                sample = sample.drawn(rng.permutation(len(y)) < self.row_share * len(y))
+            levels, _ = grow([sample], residual, self.rate, self.max_depth, self.min_leaf, self.min_gain, self.l1, self.l2)
+            names = np.append(used, LEAF).astype(np.int16)
+            grown.append([level._replace(feature=names[level.feature]) for level in levels])
+            residual -= Trees.joined(grown[-1]).predict(x)
+        return Trees.joined(*grown)

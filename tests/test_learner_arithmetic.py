@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tapcast.domain import LEARNERS
 from tapcast.models.learners import Model, fit_learner
-from tapcast.models.trees import LEAF, MIN_BINS, Boosting, Forest
+from tapcast.models.trees import Boosting, Forest
 
 
 def planted(n_rows: int, seed: int = 0):
@@ -31,9 +31,9 @@ def greedy_tree(x, y, depth, min_leaf):
 
 @settings(max_examples=40, deadline=None, derandomize=True, database=None)
 @given(st.integers(0, 10**6), st.integers(2, 150), st.integers(1, 4), st.integers(1, 6))
-def test_histogram_trees_find_the_best_cuts(seed, n_rows, depth, min_leaf):
+def test_trees_find_the_best_cuts(seed, n_rows, depth, min_leaf):
     rng = np.random.default_rng(seed)
-    x, y = rng.integers(0, [2, 5, MIN_BINS], (n_rows, 3)).astype(np.float32), rng.normal(size=n_rows)
+    x, y = rng.integers(0, [2, 5, 200], (n_rows, 3)).astype(np.float32), rng.normal(size=n_rows)
     boosted = Boosting(trees=1, max_depth=depth, rate=1.0, min_leaf=min_leaf).fit(x, y, rng)
     np.testing.assert_allclose(boosted.predict(x), greedy_tree(x, y, depth, min_leaf), atol=1e-5)
 
@@ -47,7 +47,7 @@ def test_every_learner_finds_a_planted_signal_repeatably_and_survives_storage(le
     (x, y), (new_x, new_y) = planted(600), planted(300, seed=1)
     model, again = (fit_learner(learner, x, y, np.random.default_rng(42))[0] for _ in range(2))
     assert np.abs(model.predict(new_x) - new_y).mean() < 0.3 * np.abs(new_y - y.mean()).mean()
-    np.testing.assert_array_equal(Model.from_bytes(again.to_bytes()).predict(new_x), model.predict(new_x))
+    np.testing.assert_array_equal(Model.from_row(again.to_row()[0]).predict(new_x), model.predict(new_x))
     assert np.isfinite(model.predict(np.full((2, 5), np.nan))).all()
     assert model.predict(new_x[:0]).shape == (0,)
 
@@ -73,13 +73,24 @@ def test_features_that_differ_on_one_row_only_do_not_make_a_linear_fit_explode()
 def test_importance_follows_the_signal():
     _, importance = fit_learner("forest", *planted(600), np.random.default_rng(42))
     assert importance[0] > importance[1] > 10 * importance[2] > 0 == importance[3] == importance[4]
-    assert importance.sum() == pytest.approx(1)
+    # Fully grown trees explain all the variance of their samples, which is 1 for each row.
+    assert importance.sum() == pytest.approx(100 * 600, rel=0.05)
 
 
-def test_a_symmetric_tree_has_one_rule_per_level():
-    model, _ = fit_learner("symmetric_boosting", *planted(300), np.random.default_rng(42), settings={"trees": 1})
-    trees, level = model.core, model.core.roots
-    while trees.feature[level[0]] != LEAF:
-        assert len({*zip(trees.feature[level], trees.value[level])}) == 1
-        level = np.concatenate([trees.child[level], trees.child[level] + 1])
-    assert len(level) == 2**6
+@pytest.mark.parametrize("learner", sorted(set(LEARNERS) - {"linear", "neural"}))
+def test_trees_recover_a_peak_on_the_hottest_two_percent_of_days(learner):
+    x = np.random.default_rng(0).normal(size=(1000, 3))
+    y = np.where(x[:, 0] > np.quantile(x[:, 0], 0.98), 300.0, 200.0)
+    predictions = fit_learner(learner, x, y, np.random.default_rng(42))[0].predict(x)
+    assert predictions[y == 300].mean() > 295 and predictions[y == 200].mean() < 200.5
+
+
+def test_forests_grow_fully_unless_they_are_limited():
+    x, y = planted(300)
+
+    def fitted(**settings) -> np.ndarray:
+        return fit_learner("extra_trees", x, y, np.random.default_rng(42), settings=settings)[0].predict(x)
+
+    np.testing.assert_allclose(fitted(), y, atol=1e-4)
+    assert len(set(fitted(trees=1, max_depth=2))) <= 4
+    assert np.unique(fitted(trees=1, min_leaf=20), return_counts=True)[1].min() >= 20

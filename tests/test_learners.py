@@ -8,6 +8,7 @@ from tapcast.domain import LEARNERS, NUMERIC_COLUMNS, PREDICTORS
 from tapcast.models import fitting, linear
 from tapcast.models.blending import greedy_weights
 from tapcast.models.ensemble import bag
+from tapcast.models.learners import Options, fit_learner
 from tapcast.operators.splits import with_split
 from tapcast.sources.workspace import stage
 from tests import samples
@@ -85,6 +86,23 @@ def test_no_model_sees_the_demand_of_its_fold_or_of_the_test_rows(spark):
     assert (found[1] == found[2]).groupby("fold").all().tolist() == [True, False, False, False, False]
 
 
+def test_a_forest_is_the_weighted_mean_of_its_groves(spark):
+    days = with_split(spark.createDataFrame(samples.table("training_days", samples.history(1, 120))), "time")
+    rows = stage(fitting.build_samples(days, PREDICTORS, with_gaps=()))
+    plan = fitting.for_each_learner(rows.select("site_id").distinct(), ["forest"])
+    fit = fitting.fit_models(rows, plan, keep_models=True, options=Options(7, max_depth=3, forest_trees=60)).first()
+
+    test, train = (side for _, side in to_pandas(rows).sort_values("obs_date").groupby("split"))
+    predictions = gains = 0
+    for grove, trees in enumerate([25, 25, 10]):
+        rng, settings = np.random.default_rng([7, 0, grove]), {"trees": trees, "max_depth": 3}
+        model, gained = fit_learner("forest", np.stack(train.features), train.demand.values, rng, settings=settings)
+        predictions, gains = predictions + trees / 60 * model.predict(np.stack(test.features)), gains + gained
+        assert fit.model[grove].fitted.feature == model.core.feature.tolist()
+    np.testing.assert_allclose([day.prediction for day in fit.unseen], predictions)
+    np.testing.assert_allclose(fit.importance, gains / gains.sum())
+
+
 def test_a_blend_takes_members_only_while_they_help(spark):
     errors = {1: np.eye(3), 2: np.ones((3, 3)), 3: np.array([[9.0, 2, -1]] * 3)}
     rows = pd.concat(pd.DataFrame(e, columns=[*"abc"]).assign(site_id=site, demand=0.0) for site, e in errors.items())

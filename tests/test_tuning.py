@@ -1,12 +1,17 @@
+import inspect
 import json
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tapcast.domain import SCORING_FEATURES
+from tapcast.domain import NUMERIC_COLUMNS, SCORING_FEATURES
 from tapcast.models import tuning
-from tapcast.models.chains import CHAINS, PROJECTED_CHAINS
+from tapcast.models.chains import CHAINS, PROJECTED_CHAINS, with_ranks
+from tapcast.operators import preprocessing
+from tapcast.plans.tuning import automl_training, hyperparameter_search
+from tapcast.sources.workspace import stage
+from tests import samples
 from tests.compare import error_ratio, only_csv, split_by_time, to_pandas, written
 
 DAY = ["site_id", "obs_date"]
@@ -28,6 +33,24 @@ def test_trials_are_repeatable_and_stay_within_their_ranges():
         tuning.draw_trials(251)
 
 
+def test_the_default_search_is_the_full_one():
+    budgets = [inspect.signature(job).parameters["trials"].default for job in (hyperparameter_search, automl_training)]
+    assert budgets == [250, 100] and tuning.NETWORK_FOLD_ROUNDS == 3
+    assert [tuning.SEARCH_SPACES[learner]["rate"].low for learner in ("deep_boosting", "neural")] == [1e-3, 1e-6]
+
+
+def test_the_ranked_chain_agrees_with_exact_quantile_ranks(spark):
+    history = samples.history(1, 200)
+    history[7]["pe"] = history[190]["tmax"] = 900.0
+    days = spark.createDataFrame(samples.table("training_days", history)).selectExpr("*", "obs_date < '2020-03-01' fit")
+    fitted = stage(preprocessing.fit_knots(days.where("fit"), NUMERIC_COLUMNS))
+    imputed = preprocessing.impute(preprocessing.with_fitted(days, fitted.drop("knots")), NUMERIC_COLUMNS)
+    found = to_pandas(with_ranks(imputed, fitted)).sort_values(DAY)
+    expected = to_pandas(preprocessing.rank_extremes(days, NUMERIC_COLUMNS, "fit")).sort_values(DAY)
+    assert {"pe", "tmax"} & set(expected.ranked_columns[0]) == {"pe"}
+    np.testing.assert_array_equal(np.stack(found.ranked), expected[list(NUMERIC_COLUMNS)])
+
+
 @pytest.mark.job("candidate_preprocessing")
 def test_chains_are_fitted_on_the_training_rows_alone(run, sides):
     assert run.table.num_rows == len(CHAINS) * sum(map(len, sides))
@@ -40,7 +63,7 @@ def test_chains_are_fitted_on_the_training_rows_alone(run, sides):
             np.testing.assert_allclose(x.T @ x / len(x), np.eye(x.shape[1]), atol=1e-8)
 
 
-@pytest.mark.job("hyperparameter_search")
+@pytest.mark.job("quick_search")
 def test_the_validation_error_is_that_of_five_folds(run):
     for _, trials in run.rows.sort_values("trial_rank").groupby("site_id"):
         assert trials.validation_mse.is_monotonic_increasing and trials.learner.nunique() == 3
@@ -56,7 +79,7 @@ def test_the_validation_error_is_that_of_five_folds(run):
     assert trial.validation_mse == pytest.approx(np.square(errors).mean())
 
 
-@pytest.mark.job("automl_training")
+@pytest.mark.job("quick_automl")
 def test_each_winner_predicts_the_held_out_days(run, sides):
     (train, test), rows = sides, run.rows.sort_values(DAY)
     assert rows[[*DAY, "demand"]].values.tolist() == test[[*DAY, "demand"]].values.tolist()
@@ -67,13 +90,13 @@ def test_each_winner_predicts_the_held_out_days(run, sides):
     np.testing.assert_allclose(metrics.mse, np.square(rows.demand - rows.prediction).groupby(rows.site_id).mean())
 
 
-@pytest.mark.job("automl_training")
+@pytest.mark.job("quick_automl")
 def test_only_the_training_export_has_a_header_and_the_target(run):
     assert list(only_csv(run.folder / "train_rows/site_id=9002")) == ["demand", *SCORING_FEATURES]
     assert only_csv(run.folder / "held_out_rows/site_id=9002", header=None).shape == (26, len(SCORING_FEATURES))
 
 
-@pytest.mark.job("automl_training")
+@pytest.mark.job("quick_automl")
 def test_reloaded_winners_repeat_their_predictions(run, sides, spark):
     rows = spark.createDataFrame(pa.Table.from_pandas(sides[1]))
     found = to_pandas(tuning.TunedModels.load(spark, f"{run.folder}/tuned").predict(rows, DAY))
