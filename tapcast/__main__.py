@@ -41,6 +41,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _option(parameter: inspect.Parameter) -> dict:
     kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
+    if kind is bool:
+        return {"action": argparse.BooleanOptionalAction, "default": parameter.default}
     return {
         "type": date.fromisoformat if kind is date else kind,
         "nargs": "+" if typing.get_origin(parameter.annotation) is Sequence else None,

@@ -14,14 +14,20 @@ CHUNK_OUTPUT = r"^TransformedOutputs/Simulation/([^/]+)/([^/]+)/[^/]+\.csv\.out\
 NUMBERED_CHUNK_OUTPUT = r"^TransformedOutputs/Simulation/([^/]+)/([^/]+)/[^/]+_(\d+)\.csv\.out\z"
 SCENARIO_RESULT = r"(?s)^Simulation/results/(.*)_full_results\.csv\z"
 
+# A scorer's answers for the current uploads are filed as if they were a scenario of this name.
+UPLOAD_CHUNK_OUTPUT = r"^TransformedOutputs/(InferenceData)/([^/]+)/[^/]+_(\d+)\.csv\.out\z"
+
+# Group 1 numbers the edition of a scenario file, if its name has a number.
+SCENARIO_EDITION = r"\.v(\d+)\.csv\z"
+
 # Patterns of per-site files. Group 1 is the site's label and the site's name.
 TRAINING_FILE = r"(?s)^TrainingData/(?:.*/)?([^/]*)\.csv\z"
 COEFFICIENT_FILE = r"^data/([^/]+) xpARA\.csv\z"
 
 # Patterns of sheets that have a column per site.
-CLIMATE_SHEET = r"^uploads/.+\.csv\z"
-DEMAND_SHEET = r"^observed/.+\.csv\z"
-FACTOR_SHEET = r"^data/[^/]*cm\.csv\z"
+CLIMATE_SHEET = r"(?s)^uploads/.*\.csv\z"
+DEMAND_SHEET = r"(?s)^observed/.*\.csv\z"
+FACTOR_SHEET = r"(?s)^data/(?:.*/)?cm\.csv\z"
 
 
 def key_matches(pattern: str) -> Column:

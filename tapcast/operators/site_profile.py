@@ -1,20 +1,22 @@
 """Profiles of each site's training days."""
 
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapcast.domain import NUMERIC_COLUMNS, PREDICTORS, SEED
-from tapcast.functions.stats import percentage, varies
+from tapcast.functions.stats import correlation, percentage, varies
 from tapcast.models.isolation import anomaly_scores
 from tapcast.operators.correlation import pair_correlations
 from tapcast.operators.layout import spread
-from tapcast.operators.outliers import judged_cells
+from tapcast.operators.outliers import is_outlier, judged_cells, with_robust_spread
 from tapcast.operators.ranking import with_site_rank
 from tapcast.operators.splits import of_large_sites, shuffled
 
 HISTOGRAM_BINS = 20
+MEASURED_FEATURES = {"doy": "dayofyear(obs_date)", "wday": "weekday(obs_date)"} | {name: name for name in PREDICTORS}
 
 # A bin's mean demand is pulled towards the site's mean as if the bin held this many average days more.
 _PRIOR_DAYS = 2
@@ -87,13 +89,43 @@ def correlations(days: DataFrame) -> DataFrame:
     return pair_correlations(days, ["site_id"], pairs).drop("n_rows", "n_gaps_a")
 
 
-def feature_power(days: DataFrame, seed: int = SEED) -> DataFrame:
-    """How well each feature alone predicts demand: a validation R2 clipped at 0, and its rank.
+def distributions(days: DataFrame, features: Sequence[str]) -> DataFrame:
+    """For days with demand, each site's and feature's centre, range, outliers and correlation with demand."""
+    values = F.expr(f"cast(array({', '.join(features)}) AS array<double>)")
+    cells = days.select("site_id", "demand", F.posexplode(values).alias("at", "value"))
+    judged = with_robust_spread(cells, ["value"], within=["site_id", "at"]).selectExpr(
+        "*", "value_median AS median", f"{is_outlier('value')} AS is_outlier", "nvl2(value, demand, NULL) AS paired"
+    )
+    profiles = judged.groupBy("site_id", "at").agg(
+        F.count("value").alias("n_values"),
+        *_centre_and_range(),
+        _outlier_share(),
+        correlation("value", "paired").alias("correlation"),
+    )
+    return profiles.withColumn("at", F.lit(list(features))[F.col("at")]).withColumnRenamed("at", "feature")
+
+
+def leading_correlations(days: DataFrame, features: Sequence[str], leaders: DataFrame) -> DataFrame:
+    """The correlations among the few `features` that `leaders` (site_id, feature) lists for each site."""
+    pairs = "flatten(transform(names, (a, at) -> transform(slice(names, at + 2, size(names)), b -> struct(a, b))))"
+    own = leaders.groupBy("site_id").agg(F.sort_array(F.collect_list("feature")).alias("names"))
+    cells = ", ".join(f"'{name}', double({name})" for name in features)
+    rows = days.selectExpr("site_id", f"map({cells}) AS cells").join(own, "site_id")
+    paired = rows.selectExpr("site_id", "cells", f"inline({pairs}) AS (feature_a, feature_b)").selectExpr(
+        *("site_id", "feature_a", "feature_b"),
+        "nvl2(cells[feature_b], cells[feature_a], NULL) AS x",
+        "nvl2(cells[feature_a], cells[feature_b], NULL) AS y",
+    )
+    figures = F.count("x").alias("n_pairs"), correlation("x", "y").alias("correlation")
+    return paired.groupBy("site_id", "feature_a", "feature_b").agg(*figures)
+
+
+def feature_power(days: DataFrame, features: Mapping[str, str] = MEASURED_FEATURES, seed: int = SEED) -> DataFrame:
+    """How well each feature, given as SQL, predicts demand: a validation R2 clipped at 0, and its rank.
 
     The model is the mean demand within bins of the feature, as wide as Scott's rule makes them. Of every five
     days in order of demand, a random one is held out, which stratifies the split.
     """
-    features = {"doy": "dayofyear(obs_date)", "wday": "weekday(obs_date)"} | {name: name for name in PREDICTORS}
     days = with_site_rank(of_large_sites(days.dropna(subset="demand")), "place", "demand", "obs_date")
     is_fit = f"(place - 1) % 5 != pmod(xxhash64({seed}, site_id, (place - 1) div 5), 5)"
 

@@ -14,17 +14,23 @@ def own_cell(columns: Sequence[str]) -> Column:
     return F.expr(f"CASE slot {' '.join(f'WHEN {slot} THEN {name}' for slot, name in zip(SLOTS, columns))} END")
 
 
-def slot_places(labels: DataFrame, sites: DataFrame, place: str) -> DataFrame:
-    """Per file: its `area_id`, and as `places` the `place` of each of the ten slots' `site_label`.
+def slot_places(labels: DataFrame, sites: DataFrame, place: str, file: str = "object_key") -> DataFrame:
+    """Per file: its `area_id`, and as `places` the first `place` of each of the ten slots' `site_label`.
 
-    A file belongs to the area that has the most of its labels. Files that name no site give no row.
+    A file belongs to the area of which it names the most sites, the lowest on a tie. Files that name no site give
+    no row. `unplaced_labels` tells what is left over.
     """
-    register = sites.select("area_id", "slot", site_label("site_name").alias("site_label"))
     places = ", ".join(f"min({place}) FILTER (WHERE slot = {slot})" for slot in SLOTS)
-    areas = labels.join(register, "site_label").groupBy("object_key", "area_id")
-    areas = areas.agg(F.count("*").alias("n_labels"), F.expr(f"array({places}) AS places"))
-    best = areas.groupBy("object_key").agg(F.expr("min(struct(-n_labels, area_id, places)) AS best"))
-    return best.select("object_key", "best.area_id", "best.places")
+    areas = labels.join(_register(sites), "site_label").groupBy(file, "area_id").agg(F.expr(f"array({places}) places"))
+    best = areas.groupBy(file).agg(F.expr("min(struct(-size(array_compact(places)), area_id, places)) AS best"))
+    return best.select(file, "best.area_id", "best.places")
+
+
+def unplaced_labels(labels: DataFrame, sites: DataFrame, place: str) -> DataFrame:
+    """Of `labels` that carry their file's `places`, those that fill no slot, with the `reason`."""
+    known = _register(sites).select("site_label", F.lit(True).alias("is_site")).distinct()
+    left_over = labels.where(f"NOT coalesce(array_contains(places, {place}), false)").join(known, "site_label", "left")
+    return left_over.withColumn("reason", F.expr("if(is_site, 'site of another area', 'no such site')"))
 
 
 def unpivot_sites(wide: DataFrame, sites: DataFrame, name: str) -> DataFrame:
@@ -48,3 +54,7 @@ def stitch_periods(predictions: DataFrame, sites: DataFrame) -> DataFrame:
     latest = F.coalesce(*[F.max(F.when(period == name, F.col("prediction"))) for name in reversed(PERIODS)])
     daily = predictions.where(period.isin(*PERIODS)).groupBy("site_id", "date").agg(latest.alias("prediction"))
     return pivot_sites(daily.join(sites, "site_id"), ["area_id", "date"])
+
+
+def _register(sites: DataFrame) -> DataFrame:
+    return sites.select("area_id", "slot", site_label("site_name").alias("site_label"))

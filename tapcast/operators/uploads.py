@@ -5,28 +5,40 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapcast.domain import MEASURES, TRAINING_END
+from tapcast.domain import MEASURES, STAT_COLUMNS, TRAINING_END
 from tapcast.functions.dates import parse_date
-from tapcast.functions.text import nan_to_null
+from tapcast.functions.stats import fingerprint
+from tapcast.operators.columns import with_computed
+from tapcast.sources.records import last_lines, without_nan
 
 UPLOAD_KEYS = ("upload_id", "area_id", "uploaded_at")
 
 
-def check_uploads(climate_days: DataFrame, after: date = TRAINING_END) -> DataFrame:
-    """One row per upload with the `problem` that keeps it from being scored, or null if there is none."""
-    present = [F.max_by(nan_to_null(name).isNotNull(), "line_no").alias(name) for name in MEASURES]
-    days = climate_days.groupBy(*UPLOAD_KEYS, parse_date("date_text").alias("date")).agg(*present)
+def latest_lines(climate_days: DataFrame) -> DataFrame:
+    """The winning line of each upload and `date`. One row with a null date stands for all its undated lines."""
+    lines = with_computed(climate_days, "date", parse_date("date_text"))
+    return without_nan(last_lines(lines, [*UPLOAD_KEYS, "date"], ["day_of_year", *MEASURES, *STAT_COLUMNS]))
+
+
+def check_uploads(days: DataFrame, after: date = TRAINING_END) -> DataFrame:
+    """From `latest_lines`, each upload with the `problem` that keeps it from being scored, or null if there is none.
+
+    `fingerprint` changes whenever one of its days does.
+    """
     is_dated = F.col("date").isNotNull()
-    lacking = F.concat_ws(", ", *[F.when(~F.bool_or(is_dated & F.col(name)), name) for name in MEASURES])
+    lacking = F.concat_ws(", ", *[F.when(~F.bool_or(is_dated & F.isnotnull(name)), name) for name in MEASURES])
     problem = (
         F.when(F.count("date") == 0, "no line has a usable date")
         .when(lacking != "", F.concat(F.lit("no values for "), lacking))
         .when(F.max("date") <= after, f"no day after {after}")
     )
-    return days.groupBy(*UPLOAD_KEYS).agg(F.count("date").alias("n_days"), problem.alias("problem"))
+    return days.groupBy(*UPLOAD_KEYS).agg(
+        F.count("date").alias("n_days"), problem.alias("problem"), fingerprint(days.columns).alias("fingerprint")
+    )
 
 
 def newest_uploads(checks: DataFrame) -> DataFrame:
-    """Per area, the `upload_id` of the newest upload without a problem."""
-    newest = F.max(F.struct("uploaded_at", "upload_id"))["upload_id"]
-    return checks.where(F.col("problem").isNull()).groupBy("area_id").agg(newest.alias("upload_id"))
+    """Per area, the `upload_id` and `fingerprint` of the newest upload without a problem."""
+    newest = F.max(F.struct("uploaded_at", "upload_id", "fingerprint")).alias("newest")
+    areas = checks.where(F.col("problem").isNull()).groupBy("area_id").agg(newest)
+    return areas.select("area_id", "newest.upload_id", "newest.fingerprint")

@@ -2,7 +2,9 @@
 
 from tapcast.domain import SLOTS
 from tapcast.plans import shared_sql as shared
-from tapcast.plans.features_sql import SCENARIO_FEATURES
+from tapcast.plans.features_sql import INFERENCE_FEATURE_PREP, SCENARIO_FEATURES
+from tapcast.plans.ingest_sql import UPLOAD_CHECKS
+from tapcast.plans.predictions_sql import FORECAST_CONSOLIDATION
 from tapcast.plans.shared_sql import each, number
 
 _HAS_RESULT = "('Simulation/results/' || scenario || '_full_results.csv') IN (SELECT object_key FROM bucket_objects)"
@@ -51,6 +53,25 @@ SELECT scenario, area_id, replicate, date, {each("max(prediction) FILTER (WHERE
 FROM numbered JOIN scored USING (scenario, area_id) LEFT JOIN merged USING (scenario, site_key, position)
 WHERE NOT ({_HAS_RESULT}) GROUP BY 1, 2, 3, 4"""
 
+UPLOAD_SCORING_EXCHANGE = f"""
+WITH answers AS (
+    SELECT replace(object_key, '/InferenceData/', '/Simulation/InferenceData/') AS object_key, body_text
+    FROM delivered_files WHERE starts_with(object_key, 'TransformedOutputs/InferenceData/')),
+{_MERGED.replace("bucket_objects", "answers")},
+inputs AS (
+    SELECT area_id, upload_id, site_id, date, translate(site_name, '() ', '') AS site_key,
+        row_number() OVER (PARTITION BY site_id ORDER BY date) - 1 AS position
+    FROM ({INFERENCE_FEATURE_PREP}) JOIN ({UPLOAD_CHECKS}) USING (upload_id) JOIN sites USING (area_id, site_id)
+    WHERE is_current AND site_key IN (SELECT site_key FROM merged)),
+history AS (
+    SELECT site_id, period_name, date_text, prediction, restriction_level FROM stored_predictions
+    WHERE period_name <> 'post_training' AND site_id IN (SELECT site_id FROM inputs) UNION ALL
+    SELECT site_id, 'post_training', date::VARCHAR, prediction, NULL
+    FROM inputs LEFT JOIN merged USING (site_key, position))
+SELECT area_id, upload_id, date, {each("site_@", SLOTS)}
+FROM ({FORECAST_CONSOLIDATION.replace("stored_predictions", "history")})
+JOIN (SELECT DISTINCT area_id, upload_id FROM inputs) USING (area_id)"""
+
 PENDING_SCORING_WORK = """
 SELECT split_part(object_key, '/', 3) AS site_key, count(*) AS n_inputs, count(*) FILTER (WHERE done) AS n_done,
     count(*) FILTER (WHERE NOT done) AS n_pending,

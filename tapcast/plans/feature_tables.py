@@ -42,19 +42,24 @@ def site_features(paired: DataFrame) -> DataFrame:
     return features.with_site_response(features.with_own_baseline(paired))
 
 
-def upload_table(
-    climate_days: DataFrame, tables: Tables, profiles: DataFrame, after: date = TRAINING_END
-) -> DataFrame:
-    """Scoring rows per upload, site in `profiles` and day later than `after`, with any metered demand.
+def upload_rows(days: DataFrame, tables: Tables, sites: DataFrame, after: date = TRAINING_END) -> DataFrame:
+    """Scoring rows from `latest_lines`, for each day later than `after` and each pair of upload and site profile.
 
     The date filter comes after the windows, because means and wetness depend on the whole history.
     """
-    days = area_features(spread(records.upload_days(climate_days), ["upload_id"]), UPLOAD_SERIES, tables)
-    is_new = F.col("date") > after
-    metered = records.demand_sheets(tables["observed_demand"]).where(is_new)
-    days = days.where(is_new).join(metered, ["area_id", "date"], "left")
-    sites = climate_days.select("upload_id", "area_id").distinct().join(profiles, "area_id")
-    rows = site_features(join_in_place(spread(days.drop("area_id"), ["upload_id"]), sites, ["upload_id"]))
+    days = spread(days.dropna(subset="date").drop("area_id", "uploaded_at"), ["upload_id"])
+    days = area_features(days, UPLOAD_SERIES, tables).where(F.col("date") > after)
+    return site_features(join_in_place(days, sites, ["upload_id"]))
+
+
+def upload_table(days: DataFrame, tables: Tables, after: date = TRAINING_END) -> DataFrame:
+    """The `upload_rows` of staged `latest_lines` for all sites of their areas, with any metered demand.
+
+    Demand is joined while the days are still narrow, so the finished rows are not shuffled.
+    """
+    metered = records.demand_sheets(tables["observed_demand"]).where(F.col("date") > after).drop("line_no")
+    sites = days.select("upload_id", "area_id").distinct().join(site_profiles(tables), "area_id")
+    rows = upload_rows(days.join(metered, ["area_id", "date"], "left"), tables, sites, after)
     cell = own_cell(SITE_COLUMNS)
     return rows.withColumns({"demand": F.coalesce(cell, F.lit(0.0)), "is_observed": cell.isNotNull()})
 

@@ -10,10 +10,10 @@ from tapcast.functions.dates import parse_date, period_name
 from tapcast.functions.keys import site_key, site_label
 from tapcast.operators.features import rescale_units
 from tapcast.operators.layout import spread
-from tapcast.operators.uploads import check_uploads, newest_uploads
+from tapcast.operators.uploads import check_uploads, latest_lines, newest_uploads
 from tapcast.sources import records, site_files
 from tapcast.sources.scenario_files import ScenarioFiles
-from tapcast.sources.sinks import write_datasets, write_table
+from tapcast.sources.sinks import replace_datasets, replace_table
 from tapcast.sources.tables import Tables
 from tapcast.sources.workspace import output_folder, stage
 
@@ -29,39 +29,42 @@ def climate_ingest(
     folder = output_folder(spark, output_dir)
     lines = Tables(spark, data_dir, climate_days=climate_path)["climate_days"]
     undated = lines.where(parse_date("date_text").isNull()).dropDuplicates(["upload_id", "line_no"])
-    write_datasets(spread(undated, ["upload_id"]), f"{folder}/undated_lines", ["upload_id"])
+    replace_datasets(spread(undated, ["upload_id"]), f"{folder}/undated_lines", ["upload_id"], lines)
     days = rescale_units(records.upload_days(lines)).select(
         *("upload_id", "area_id", "line_no", "date", "day_of_year", *MEASURES),
         period_name(F.col("date")).alias("period_name"),
     )
-    return write_table(spread(days, ["upload_id"]), f"{folder}/climate", ["upload_id"])
+    return replace_table(spread(days, ["upload_id"]), f"{folder}/climate", ["upload_id"], lines)
 
 
 def upload_checks(spark: SparkSession, data_dir: str, after: date = TRAINING_END) -> DataFrame:
     """Say of every upload whether it can be scored or why not, and whether it is its area's current one."""
-    checks = stage(check_uploads(Tables(spark, data_dir)["climate_days"], after))
+    checks = stage(check_uploads(latest_lines(Tables(spark, data_dir)["climate_days"]), after))
     current = newest_uploads(checks).select("upload_id", F.lit(True).alias("is_current"))
-    return checks.join(current, "upload_id", "left").fillna({"is_current": False}).drop("uploaded_at")
+    return checks.join(current, "upload_id", "left").fillna({"is_current": False}).drop("uploaded_at", "fingerprint")
 
 
-def scenario_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse the store's scenario files into one row per file, replicate, date and site label.
+def scenario_file_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
+    """Parse scenario files into one row per file, replicate, date and site label.
 
     Every file is read by its own preamble. Lines with a wrong field count or an impossible date are set
-    aside in `unusable_lines`.
+    aside in `unusable_lines`. The files are the store's, or those in `files_dir`, which may be of any size.
     """
     folder = output_folder(spark, output_dir)
-    files = ScenarioFiles.in_store(Tables(spark, data_dir)["bucket_objects"])
-    write_datasets(files.unusable_lines(), f"{folder}/unusable_lines", ["scenario"])
+    files = ScenarioFiles.find(Tables(spark, data_dir), files_dir).staged()
+    replace_datasets(files.unusable_lines(), f"{folder}/unusable_lines", ["scenario"], files.files)
     rows = files.per_label(files.days(), files.labels())
     columns = ("object_key", "scenario", "replicate", "date", "site_label", "day_of_year", *MEASURES, "stat")
-    return write_table(rows.select(*columns), f"{folder}/scenario_rows", ["scenario"])
+    return replace_table(rows.select(*columns), f"{folder}/scenario_rows", ["scenario"], files.files)
 
 
 def training_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read all per-site training files into one typed table; the last line for a date wins."""
-    days = site_files.training_file_days(site_files.training_files(Tables(spark, data_dir)["bucket_objects"]))
-    return write_table(days, f"{output_folder(spark, output_dir)}/training_rows", ["site_label"])
+    files = site_files.training_files(Tables(spark, data_dir)["bucket_objects"])
+    path = f"{output_folder(spark, output_dir)}/training_rows"
+    return replace_table(site_files.training_file_days(files), path, ["site_label"], files)
 
 
 def coefficient_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

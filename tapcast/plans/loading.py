@@ -1,20 +1,20 @@
 """Filling the input tables from files in the layouts in which they are delivered.
 
 With the data folder as `output_dir`, each job adds to the table that the other jobs read. Loading an upload,
-area, site or scenario again replaces it.
+area, site or scenario again replaces it whole. What a job leaves out is listed with its reason under `set_aside`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapcast.domain import MEASURES, NUMERIC_COLUMNS, STAT_COLUMNS
-from tapcast.functions.keys import CLIMATE_SHEET, DEMAND_SHEET, FACTOR_SHEET, key_matches, site_label
-from tapcast.operators.layout import join_lookup
+from tapcast.functions.keys import SCENARIO_EDITION, key_part, site_label
+from tapcast.operators.layout import join_lookup, spread
 from tapcast.operators.scenarios import in_bundles
-from tapcast.operators.slots import slot_places
+from tapcast.operators.slots import slot_places, unplaced_labels
 from tapcast.sources import sheets
 from tapcast.sources.scenario_files import ScenarioFiles
-from tapcast.sources.sinks import write_site_table, write_table
+from tapcast.sources.sinks import replace_datasets, replace_table
 from tapcast.sources.site_files import training_file_days, training_files
 from tapcast.sources.tables import Tables
 from tapcast.sources.workspace import output_folder, stage
@@ -25,18 +25,31 @@ def scenario_table_load(
 ) -> DataFrame:
     """Load scenario files into `scenario_days`, moving each site's baseline to the column of its slot.
 
-    The files are the store's, or those in `files_dir`, which may be of any size. Of several editions of a
-    scenario, such as `a.csv` and `a.v2.csv`, the one whose name sorts last is loaded.
+    The files are those of the store and of `scenario_lines`, or else those in `files_dir`. Of a scenario's editions
+    that have a registered site and a usable line, the highest is loaded: `a.v10.csv` before `a.v2.csv` before any
+    without a number, and then the name that sorts last. Other files, labels and lines are set aside.
     """
-    tables = Tables(spark, data_dir)
-    found = ScenarioFiles.find(tables, files_dir)
-    editions = found.files.groupBy("scenario").agg(F.max("object_key").alias("object_key"))
-    places = stage(slot_places(found.labels(), tables["sites"], "stat_no").join(editions, "object_key", "semi"))
+    folder, tables = output_folder(spark, output_dir), Tables(spark, data_dir)
+    found = (ScenarioFiles.in_folder(spark, files_dir) if files_dir else ScenarioFiles.in_tables(tables)).staged()
+    files = stage(_judge_editions(found, tables["sites"]))
+    chosen = files.where("reason IS NULL")
+    places = chosen.select("object_key", "area_id", "places")
+
+    labels = unplaced_labels(found.labels().join(chosen, "object_key"), tables["sites"], "stat_no")
+    lines = join_lookup(found.unusable_lines().distinct(), places, ["object_key"], "semi")
+    set_aside = (
+        files.where("reason IS NOT NULL")
+        .selectExpr("scenario", "object_key", "'file' AS part", "reason")
+        .union(labels.selectExpr("scenario", "object_key", "'baseline: ' || site_label", "reason"))
+        .union(lines.selectExpr("scenario", "object_key", "concat('line ', string(line_no), ': ', line)", "problem"))
+    )
+    replace_datasets(set_aside, f"{folder}/set_aside/scenario_files", ["scenario"], files)
+
     days = in_bundles(join_lookup(found.days(), places, ["object_key"], "inner")).selectExpr(
         *("scenario", "area_id", "replicate", "day_of_year", "year(date) AS year_no", *MEASURES),
         *[f"stats[places[{at}]] AS {name}" for at, name in enumerate(STAT_COLUMNS)],
     )
-    return write_table(days, f"{output_folder(spark, output_dir)}/scenario_days.parquet", ["scenario"])
+    return replace_table(days, f"{folder}/scenario_days.parquet", ["scenario"], chosen)
 
 
 def training_table_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,25 +63,54 @@ def training_table_load(spark: SparkSession, data_dir: str, output_dir: str | No
     values = f"struct({', '.join(NUMERIC_COLUMNS)}, try_cast(restriction_level AS int) AS restriction_level, demand)"
     winner = F.expr(f"min_by({values}, struct(size(split(object_key, '/')), object_key)) AS day")
     days = rows.groupBy("site_id", F.col("date").alias("obs_date")).agg(winner).select("site_id", "obs_date", "day.*")
-    return write_site_table(days, f"{output_folder(spark, output_dir)}/training_days.parquet")
+    path = f"{output_folder(spark, output_dir)}/training_days.parquet"
+    return replace_table(spread(days, ["site_id"]), path, ["site_id"], rows)
 
 
 def climate_sheet_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the store's `uploads/*.csv`, whose baseline columns are named after the sites, into `climate_days`."""
-    tables = Tables(spark, data_dir)
-    lines = sheets.climate_lines(tables["bucket_objects"].where(key_matches(CLIMATE_SHEET)), tables["sites"])
-    return write_table(lines, f"{output_folder(spark, output_dir)}/climate_days.parquet", ["upload_id"])
+    """Load the delivered `uploads/*.csv`, whose baseline columns are named after the sites, into `climate_days`.
+
+    Every data line is kept, with its repeats and bad dates, as the jobs that read the table resolve those.
+    """
+    folder = output_folder(spark, output_dir)
+    found = _read_sheets(Tables(spark, data_dir), sheets.CLIMATE, f"{folder}/set_aside/climate_sheets")
+    uploads = found.files.withColumnRenamed("file_id", "upload_id")
+    return replace_table(sheets.climate_lines(found), f"{folder}/climate_days.parquet", ["upload_id"], uploads)
 
 
 def demand_sheet_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load each area's newest `observed/*.csv`, with a date and a column per site, into `observed_demand`."""
-    tables = Tables(spark, data_dir)
-    lines = sheets.demand_lines(tables["bucket_objects"].where(key_matches(DEMAND_SHEET)), tables["sites"])
-    return write_table(lines, f"{output_folder(spark, output_dir)}/observed_demand.parquet", ["area_id"])
+    """Load each area's newest usable `observed/*.csv`, with a date and a column per site, into `observed_demand`."""
+    folder = output_folder(spark, output_dir)
+    found = _read_sheets(Tables(spark, data_dir), sheets.DEMAND, f"{folder}/set_aside/demand_sheets")
+    return replace_table(sheets.demand_lines(found), f"{folder}/observed_demand.parquet", ["area_id"], found.accepted)
 
 
 def factor_sheet_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load each area's newest `data/*cm.csv`, with a month and a column per site, into `month_factors`."""
-    tables = Tables(spark, data_dir)
-    factors = sheets.factor_rows(tables["bucket_objects"].where(key_matches(FACTOR_SHEET)), tables["sites"])
-    return write_site_table(factors, f"{output_folder(spark, output_dir)}/month_factors.parquet")
+    """Load each area's newest usable `cm.csv`, with a month and a column per site, into `month_factors`.
+
+    The sheet replaces the factors of all the area's sites, also of those for which it has no column.
+    """
+    folder, tables = output_folder(spark, output_dir), Tables(spark, data_dir)
+    found = _read_sheets(tables, sheets.FACTORS, f"{folder}/set_aside/factor_sheets")
+    factors = spread(sheets.factor_rows(found, tables["sites"]), ["site_id"])
+    sites = tables["sites"].join(found.accepted, "area_id", "semi")
+    return replace_table(factors, f"{folder}/month_factors.parquet", ["site_id"], sites)
+
+
+def _read_sheets(tables: Tables, kind: sheets.SheetKind, report_path: str) -> sheets.Sheets:
+    found = sheets.Sheets(tables["delivered_files"], tables["sites"], kind)
+    replace_datasets(spread(found.set_aside(), ["file_id"]), report_path, ["file_id"], found.files)
+    return found
+
+
+def _judge_editions(found: ScenarioFiles, sites: DataFrame) -> DataFrame:
+    """Each file with its `area_id` and `places`, and the `reason` why it is not loaded, if it is not."""
+    with_days = found.data_lines.where("problem IS NULL").select("object_key", F.lit(True).alias("has_days")).distinct()
+    files = found.files.select("object_key", "scenario").join(with_days, "object_key", "left")
+    files = files.join(slot_places(found.labels(), sites, "stat_no"), "object_key", "left")
+    flaw = F.when(F.isnull("has_days"), "no usable line").when(F.isnull("area_id"), "no baseline of a registered site")
+    edition = F.struct(key_part(SCENARIO_EDITION).try_cast("decimal(38)").alias("number"), "object_key")
+    ranked = files.withColumn("edition", F.when(flaw.isNull(), edition))
+    latest = F.expr("max(edition) OVER (PARTITION BY scenario)")["object_key"]
+    superseded = F.when(latest != F.col("object_key"), F.concat(F.lit("superseded by "), latest))
+    return ranked.select("object_key", "scenario", "area_id", "places", F.coalesce(flaw, superseded).alias("reason"))

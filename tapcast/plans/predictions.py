@@ -83,5 +83,5 @@ def _beside_observed(tables: Tables, keys: Sequence[str], how: str = "inner") ->
     predictions = records.highest_predictions(tables["stored_predictions"], keys)
     demand = records.site_demand(tables["observed_demand"], tables["sites"])
     observed = demand.select("site_id", "date", F.col("demand").alias("observed"))
-    rows = predictions.join(observed.hint("shuffle_hash"), ["site_id", "date"], how)
+    rows = predictions.join(observed, ["site_id", "date"], how)
     return rows.withColumn("residual", F.col("observed") - F.col("prediction"))

@@ -6,14 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapcast.domain import MEASURES
+from tapcast.domain import MEASURES, SCORING_FEATURES
 from tapcast.functions.keys import TRAINING_FILE, key_part
 from tapcast.functions.stats import distinct_estimate
 from tapcast.functions.text import nan_to_null
 from tapcast.operators import file_profile, site_profile
 from tapcast.operators.layout import spread
+from tapcast.operators.splits import of_large_sites
+from tapcast.plans.feature_tables import training_table
 from tapcast.sources.records import site_days, without_copies
-from tapcast.sources.sinks import write_csv_report, write_table
+from tapcast.sources.sinks import replace_datasets, replace_table, write_csv_report, write_table
 from tapcast.sources.site_files import cell_counts, file_lines, training_files
 from tapcast.sources.tables import Tables
 from tapcast.sources.workspace import output_folder, stage
@@ -90,6 +92,24 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_profile.correlations(_days(spark, data_dir))
 
 
+def derived_feature_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, leaders: int = 10
+) -> DataFrame:
+    """Profile the 36 features that each site's models use: their distribution and their power to predict demand.
+
+    The correlations among each site's most powerful `leaders` are written too, to show which are redundant.
+    """
+    folder, tables = output_folder(spark, output_dir), Tables(spark, data_dir)
+    days = training_table(tables).selectExpr("site_id", "obs_date", *SCORING_FEATURES, "demand")
+    days = spread(stage(of_large_sites(days.dropna(subset="demand"))), ["site_id"])
+    powers = site_profile.feature_power(days, {name: name for name in SCORING_FEATURES})
+    profile = site_profile.distributions(days, SCORING_FEATURES).join(powers, ["site_id", "feature"])
+    profile = replace_table(spread(profile, ["site_id"]), f"{folder}/feature_profile", ["site_id"], tables["sites"])
+    redundancy = site_profile.leading_correlations(days, SCORING_FEATURES, profile.where(f"power_rank <= {leaders:d}"))
+    replace_datasets(redundancy, f"{folder}/leading_feature_correlations", ["site_id"], tables["sites"])
+    return profile
+
+
 def anomalous_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every training day by how easily an isolation forest separates it from its site's other days."""
     return site_profile.anomalies(_days(spark, data_dir))

@@ -41,13 +41,13 @@ def last_lines(lines: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
 def upload_days(climate_days: DataFrame) -> DataFrame:
     """One row per upload and date, in raw units."""
     keys = ["upload_id", "area_id", "date"]
-    return _without_nan(last_lines(dated(climate_days), keys, ["day_of_year", *_READINGS]))
+    return without_nan(last_lines(dated(climate_days), keys, ["day_of_year", *_READINGS]))
 
 
 def replicate_days(scenario_days: DataFrame) -> DataFrame:
     """One row per scenario, replicate and real date, in raw units."""
     days = with_present(scenario_days, "date", date_from_ordinal("year_no", "day_of_year"))
-    return _without_nan(without_copies(days.drop("year_no"), ["scenario", "replicate", "date"]))
+    return without_nan(without_copies(days.drop("year_no"), ["scenario", "replicate", "date"]))
 
 
 def site_days(training_days: DataFrame) -> DataFrame:
@@ -89,5 +89,6 @@ def consolidated_scenarios(bucket_objects: DataFrame) -> DataFrame:
     return results.select(key_part(SCENARIO_RESULT).alias("scenario"))
 
 
-def _without_nan(days: DataFrame) -> DataFrame:
+def without_nan(days: DataFrame) -> DataFrame:
+    """The days with null in place of NaN readings."""
     return days.withColumns({name: nan_to_null(name) for name in days.columns if name in _READINGS})

@@ -73,6 +73,25 @@ class ScenarioFiles(NamedTuple):
         files = stage(_with_layout(preambles, F.sort_array("found")["line"]).drop("found"))
         return cls(files, _with_keys(join_lookup(text, files, ["object_key"], "inner")), in_splits=True)
 
+    @classmethod
+    def in_tables(cls, tables: Tables) -> "ScenarioFiles":
+        """The files of the object table together with those of `scenario_lines`, which may be of any size."""
+        bodies = tables["bucket_objects"].where(key_matches(SCENARIO_FILE))
+        numbered = bodies.select("object_key", F.posexplode_outer(lines("body_text")).alias("at", "line"))
+        text = numbered.selectExpr("object_key", "at + 1L AS line_no", "line")
+        text = text.union(tables["scenario_lines"].where(key_matches(SCENARIO_FILE)))
+        opening = text.where(F.coalesce("line_no", F.lit(0)) <= PREAMBLE_LINES).distinct()
+        names = F.collect_list(F.when(F.col("line_no") > METADATA_LINES, F.struct("line_no", "line")))
+        preambles = opening.groupBy("object_key").agg(names.alias("found"))
+        files = stage(_with_layout(preambles, F.sort_array("found")["line"]).drop("found"))
+        data = join_lookup(text.where(F.col("line_no") > PREAMBLE_LINES), files, ["object_key"], "inner")
+        return cls(files, _with_keys(data), in_splits=True)
+
+    def staged(self) -> "ScenarioFiles":
+        """The same files, split and judged once, for a job that reads their lines several times."""
+        judged = stage(self.data_lines.drop("fields", "site_labels"))
+        return ScenarioFiles(stage(self.files), with_computed(judged, "fields", F.split("line", ",")), in_splits=True)
+
     def labels(self) -> DataFrame:
         """One row per file and `site_label`, with the label's place, `stat_no`, in the `stats` of `days`."""
         return self.files.select("object_key", F.posexplode("site_labels").alias("stat_no", "site_label"))

@@ -1,70 +1,145 @@
 """Headed CSV sheets that have a column for each site of an area, named after the site."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapcast.domain import MEASURES, SITE_COLUMNS, STAT_COLUMNS
-from tapcast.functions.keys import site_label
-from tapcast.functions.text import finite_number, index_of, whole_number
-from tapcast.operators.layout import join_in_place
-from tapcast.operators.slots import slot_places, unpivot_sites
+from tapcast.functions.keys import CLIMATE_SHEET, DEMAND_SHEET, FACTOR_SHEET, key_matches, site_label
+from tapcast.functions.text import cells, finite_number, index_of, lines
+from tapcast.operators.columns import with_computed
+from tapcast.operators.layout import spread
+from tapcast.operators.slots import own_cell, slot_places, unplaced_labels
 from tapcast.sources.records import last_lines
-from tapcast.sources.site_files import DATE_HEADER, MEASURE_HEADERS, headed_files
-
-DAY_OF_YEAR_HEADER = "Day of Year"
-MONTH_HEADER = "month"
-
-
-def climate_lines(objects: DataFrame, sites: DataFrame) -> DataFrame:
-    """Daily climate sheets as rows of `climate_days`. Each edition of a file is an upload of its own."""
-    headers = {"date_text": DATE_HEADER, "day_of_year": DAY_OF_YEAR_HEADER, **MEASURE_HEADERS}
-    return _lines(_area_sheets(objects, sites), headers, STAT_COLUMNS).select(
-        F.shiftrightunsigned(F.xxhash64("object_key", "modified_at"), 1).alias("upload_id"),
-        "line_no",
-        "area_id",
+from tapcast.sources.site_files import DATE_HEADER, MEASURE_HEADERS
+from tapcast.sources.tables import with_file_id
+from tapcast.sources.workspace import stage
+
+
+class SheetKind(NamedTuple):
+    """Where sheets of one kind are filed, and the `headers` of their other columns by the name that each gets.
+
+    The first of these is required, and `is_usable` judges a line by its cell there. With `newest_only`, a sheet
+    supersedes the earlier ones of its area.
+    """
+
+    keys: str
+    headers: Mapping[str, str]
+    newest_only: bool = True
+    is_usable: Callable[[Column], Column] = lambda cell: F.lit(True)
+
+
+CLIMATE = SheetKind(CLIMATE_SHEET, {"date_text": DATE_HEADER, "day_of_year": "Day of Year", **MEASURE_HEADERS}, False)
+DEMAND = SheetKind(DEMAND_SHEET, {"date_text": DATE_HEADER})
+FACTORS = SheetKind(FACTOR_SHEET, {"month_no": "month"}, is_usable=lambda cell: cell.rlike(r"^(?:0?[1-9]|1[0-2])\z"))
+
+
+class Sheets:
+    """The sheets of one kind among some objects.
+
+    Blank lines are skipped but counted in `line_no`, and the first other line is the header. Cells are trimmed,
+    and of two columns with one name the left counts. A site's column bears its name, with or without parentheses.
+    """
+
+    def __init__(self, objects: DataFrame, sites: DataFrame, kind: SheetKind):
+        self._sites, self._kind = sites, kind
+        self._required = next(iter(kind.headers.values()))
+        self._texts = stage(self._split(spread(with_file_id(objects.where(key_matches(kind.keys))), ["file_id"])))
+        self.files = stage(self._judge(self._texts.drop("lines")))
+        self.accepted = self.files.where("reason IS NULL")
+
+    def rows(self, site_columns: Sequence[str]) -> DataFrame:
+        """The accepted sheets' usable lines: other cells as text, null if empty, and each slot's as a number."""
+        usable = self._lines().where("is_usable").withColumn("fields", F.split("line", ","))
+        texts = {name: F.nullif(F.trim(F.get("fields", F.col(name))), F.lit("")) for name in self._kind.headers}
+        numbers = {name: finite_number(F.get("fields", F.col("places")[at])) for at, name in enumerate(site_columns)}
+        return usable.withColumns(texts | numbers)
+
+    def set_aside(self) -> DataFrame:
+        """Every `part` that `rows` leaves out, be it a file, a column or a line, with its `reason`."""
+        columns, place = _labels(self.accepted), F.col("place")
+        is_first = index_of(F.transform("header", site_label), F.col("site_label")) == place
+        is_read = F.col("name").isin(*self._kind.headers.values()) & (index_of("header", F.col("name")) == place)
+        unused = unplaced_labels(columns.where(~is_read), self._sites, "place")
+        parts = (
+            (self.files.where("reason IS NOT NULL"), F.lit("file"), F.col("reason")),
+            (
+                unused,
+                F.format_string("column %d: %s", F.col("place") + 1, "name"),
+                F.when(is_first, F.col("reason")).otherwise("repeats an earlier column"),
+            ),
+            (
+                self._lines().where("NOT is_usable"),
+                F.format_string("line %d: %s", "line_no", "line"),
+                F.lit(f"no valid {self._required}"),
+            ),
+        )
+        reports = (rows.select("file_id", "object_key", part, reason) for rows, part, reason in parts)
+        return reduce(DataFrame.union, reports).toDF("file_id", "object_key", "part", "reason")
+
+    def _split(self, objects: DataFrame) -> DataFrame:
+        def judge(line: Column) -> Column:
+            cell = F.trim(F.get(F.split(line["line"], ","), F.col("required_place")))
+            return line.withField("is_usable", F.coalesce(self._kind.is_usable(cell), F.lit(False)))
+
+        numbered = F.transform(lines("body_text"), lambda line, at: F.struct(at + 1, line))
+        filled = F.filter(numbered.cast("array<struct<line_no long, line string>>"), lambda row: F.trim(row.line) != "")
+        files = with_computed(objects, "lines", filled).withColumn("header", cells(F.get("lines", 0)["line"]))
+        files = with_computed(files, "required_place", index_of("header", self._required))
+        files = files.withColumn("lines", F.transform(F.slice("lines", 2, F.array_size("lines")), judge))
+        return files.drop("body_text").withColumn("has_data", F.array_contains("lines.is_usable", True))
+
+    def _judge(self, files: DataFrame) -> DataFrame:
+        reason = (
+            F.when(F.isnull("header"), "no header")
+            .when(F.col("required_place") < 0, f"no {self._required} column")
+            .when(F.isnull("area_id"), "no column of a registered site")
+            .when(~F.col("has_data"), "no usable line")
+        )
+        places = slot_places(_labels(files), self._sites, "place", "file_id")
+        files = files.join(places, "file_id", "left").withColumn("reason", reason)
+        if not self._kind.newest_only:
+            return files
+        latest = F.max(F.struct("modified_at", "file_id", "object_key")).alias("latest")
+        files = files.join(files.where("reason IS NULL").groupBy("area_id").agg(latest), "area_id", "left")
+        superseded = "if(file_id != latest.file_id, 'superseded by ' || latest.object_key, NULL)"
+        return files.withColumn("reason", F.expr(f"coalesce(reason, {superseded})")).drop("latest")
+
+    def _lines(self) -> DataFrame:
+        places = {name: index_of("header", header) for name, header in self._kind.headers.items()}
+        sheets = self._texts.select("file_id", "lines").join(self.accepted.withColumns(places), "file_id")
+        return sheets.select("*", F.inline("lines")).drop("lines")
+
+
+def climate_lines(sheets: Sheets) -> DataFrame:
+    """`CLIMATE` sheets as rows of `climate_days`. Each edition of a file is an upload of its own."""
+    return sheets.rows(STAT_COLUMNS).select(
+        F.col("file_id").alias("upload_id"),
+        *("line_no", "area_id"),
         F.col("object_key").alias("file_key"),
         F.col("modified_at").alias("uploaded_at"),
         "date_text",
-        whole_number(F.col("day_of_year")).alias("day_of_year"),
+        F.regexp_substr("day_of_year", F.lit(r"^\d{1,3}\z")).cast("int").alias("day_of_year"),
         *[finite_number(F.col(name)).alias(name) for name in MEASURES],
         *STAT_COLUMNS,
     )
 
 
-def demand_lines(objects: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each area's newest sheet of metered demand as rows of `observed_demand`."""
-    lines = _lines(_newest(_area_sheets(objects, sites)), {"date_text": DATE_HEADER}, SITE_COLUMNS)
-    return lines.select("area_id", "line_no", "date_text", *SITE_COLUMNS)
-
+def demand_lines(sheets: Sheets) -> DataFrame:
+    """`DEMAND` sheets as rows of `observed_demand`."""
+    return sheets.rows(SITE_COLUMNS).select("area_id", "line_no", "date_text", *SITE_COLUMNS)
 
-def factor_rows(objects: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each area's newest sheet of seasonal factors as rows of `month_factors`."""
-    lines = _lines(_newest(_area_sheets(objects, sites)), {"month_no": MONTH_HEADER}, SITE_COLUMNS)
-    lines = lines.withColumn("month_no", whole_number(F.col("month_no"))).where("month_no BETWEEN 1 AND 12")
-    months = last_lines(lines, ["area_id", "month_no"], SITE_COLUMNS)
-    return unpivot_sites(months, sites, "cm").select("site_id", "month_no", "cm")
 
+def factor_rows(sheets: Sheets, sites: DataFrame) -> DataFrame:
+    """`FACTORS` sheets as rows of `month_factors`: the last line of each month, for the sites that have a column."""
+    usable = sheets.rows(SITE_COLUMNS).withColumn("month_no", F.col("month_no").try_cast("int"))
+    months = last_lines(usable, ["area_id", "places", "month_no"], SITE_COLUMNS)
+    listed = months.join(sites, "area_id").where("places[slot - 1] IS NOT NULL")
+    return listed.select("site_id", "month_no", own_cell(SITE_COLUMNS).alias("cm"))
 
-def _area_sheets(objects: DataFrame, sites: DataFrame) -> DataFrame:
-    files = headed_files(objects.withColumn("body_text", F.translate("body_text", '"', "")))
-    labels = files.select("object_key", F.posexplode("header").alias("place", "name"))
-    places = slot_places(labels.withColumn("site_label", site_label("name")), sites, "place")
-    return join_in_place(files, places, ["object_key"])
 
-
-def _newest(sheets: DataFrame) -> DataFrame:
-    newest = F.max(F.struct("modified_at", "object_key"))["object_key"].alias("object_key")
-    return join_in_place(sheets, sheets.groupBy("area_id").agg(newest), ["object_key"], "semi")
-
-
-def _lines(sheets: DataFrame, headers: Mapping[str, str], site_columns: Sequence[str]) -> DataFrame:
-    """One row per data line, with the cells under `headers` as text and the sites' cells as numbers."""
-    sheets = sheets.withColumns({name: index_of("header", header) for name, header in headers.items()})
-    lines = sheets.select("*", F.posexplode("lines").alias("at", "line")).withColumn("fields", F.split("line", ","))
-    return lines.withColumns(
-        {name: F.get("fields", F.col(name)) for name in headers}
-        | {name: finite_number(F.get("fields", F.col("places")[at])) for at, name in enumerate(site_columns)}
-        | {"line_no": F.col("at").cast("bigint") + 1}
-    )
+def _labels(files: DataFrame) -> DataFrame:
+    return files.select("*", F.posexplode("header").alias("place", "name")).withColumn("site_label", site_label("name"))

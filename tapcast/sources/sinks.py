@@ -1,7 +1,8 @@
 """Writing results as datasets: one folder per key, which a rerun replaces while leaving the others."""
 
-from collections.abc import Sequence
-from datetime import date
+import uuid
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.types import StringType, StructType
 
 from tapcast.functions.keys import folder_name
 from tapcast.operators.layout import spread
-from tapcast.sources.workspace import exists, no_rows
+from tapcast.sources.workspace import exists, move, no_rows
 
 # Parquet allocates a page-sized buffer for every page, and closes a page of doubles at about this size anyway.
 PAGE_BYTES = 128 * 1024
@@ -18,7 +19,7 @@ PAGE_BYTES = 128 * 1024
 def write_datasets(rows: DataFrame, path: str, by: Sequence[str]) -> None:
     """Write Parquet datasets straight from the partitions of `rows`."""
     named, folders = _with_folder_names(rows, by)
-    _replacing(named, folders).option("parquet.page.size", PAGE_BYTES).parquet(path)
+    _replacing(named, path, folders).option("parquet.page.size", PAGE_BYTES).parquet(path)
 
 
 def write_site_datasets(rows: DataFrame, path: str) -> None:
@@ -39,12 +40,54 @@ def write_site_table(rows: DataFrame, path: str) -> DataFrame:
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def replace_keys(path: str, processed: DataFrame, write: Callable[[str], None]) -> list[str]:
+    """Let `write` fill a new folder, and make its datasets those of `path` for every key of `processed`.
+
+    `processed` has one column, the outermost that `write` partitions by. Each key is replaced whole by one rename,
+    however many folders lie beneath it, and a key that got no rows is left without any. Nothing is deleted: earlier
+    editions move to `_replaced` beside `path`. Returns the folders that hold this run's rows.
+    """
+    spark = processed.sparkSession
+    if not exists(spark, path):
+        write(path)
+        return [path]
+    parent, _, name = path.rpartition("/")
+    edition = f"{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    incoming, filled = f"{parent}/_incoming/{edition}", []
+    folders = _key_folders(processed)
+    write(incoming)
+    for folder in folders:
+        if exists(spark, f"{path}/{folder}"):
+            move(spark, f"{path}/{folder}", f"{parent}/_replaced/{edition}/{folder}")
+        if exists(spark, f"{incoming}/{folder}"):
+            move(spark, f"{incoming}/{folder}", f"{path}/{folder}")
+            filled.append(f"{path}/{folder}")
+    return filled
+
+
+def replace_datasets(rows: DataFrame, path: str, by: Sequence[str], processed: DataFrame) -> list[str]:
+    """`write_datasets` through `replace_keys`, for all values of the first of `by` that occur in `processed`."""
+    return replace_keys(path, processed.select(by[0]), lambda folder: write_datasets(rows, folder, by))
+
+
+def replace_table(rows: DataFrame, path: str, by: Sequence[str], processed: DataFrame) -> DataFrame:
+    """`replace_datasets`, then return this run's stored rows. The rest of the table is not even listed."""
+    return _read_folders(rows.sparkSession, path, rows.schema, replace_datasets(rows, path, by, processed))
+
+
+def read_keys(path: str, schema: StructType | str, wanted: DataFrame) -> DataFrame:
+    """The stored rows of the keys in `wanted`, whose columns are the outermost that the table is partitioned by.
+
+    Only those keys' folders are listed, so the cost does not grow with the table.
+    """
+    spark = wanted.sparkSession
+    folders = [f"{path}/{folder}" for folder in _key_folders(wanted)] if exists(spark, path) else []
+    return _read_folders(spark, path, schema, [folder for folder in folders if exists(spark, folder)])
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """What `write_table` has stored at `path`; no rows if it has stored nothing yet."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    if not exists(spark, path):
-        return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+    return _read_folders(spark, path, schema, [path] if exists(spark, path) else [])
 
 
 def write_csv(
@@ -53,7 +96,7 @@ def write_csv(
     by: Sequence[str],
     order: Sequence[str],
     columns: Sequence[str] | None = None,
-    **options: str | bool,
+    **options: str | int,
 ) -> None:
     """Write headed CSV datasets of `columns`, by default all but `by`, with every file sorted by `order`.
 
@@ -62,13 +105,13 @@ def write_csv(
     columns = columns or [name for name in rows.columns if name not in by]
     named, folders = _with_folder_names(rows, by)
     ordered = named.sortWithinPartitions(*folders, *order).selectExpr(*folders, *columns)
-    _replacing(ordered, folders).options(header=True, escape='"').options(**options).csv(path)
+    _replacing(ordered, path, folders).options(header=True, escape='"').options(**options).csv(path)
 
 
-def write_csv_lines(rows: DataFrame, path: str, by: Sequence[str], order: Sequence[str]) -> None:
+def write_csv_lines(rows: DataFrame, path: str, by: Sequence[str], order: Sequence[str], **options: int) -> None:
     """Like `write_csv`, for lines that are already put together in the column `text` and hold no tab."""
     # With a separator that it does not contain, the writer takes a line for one cell and leaves it as it is.
-    write_csv(rows, path, by, order, ["text"], header=False, sep="\t", escapeQuotes=False)
+    write_csv(rows, path, by, order, ["text"], header=False, sep="\t", escapeQuotes=False, **options)
 
 
 def write_csv_report(rows: DataFrame, path: str, order: Sequence[str]) -> None:
@@ -76,8 +119,25 @@ def write_csv_report(rows: DataFrame, path: str, order: Sequence[str]) -> None:
     write_csv(rows.repartitionByRange(*order).withColumn("run_date", F.lit(date.today())), path, ["run_date"], order)
 
 
-def _replacing(rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders)
+def _replacing(rows: DataFrame, path: str, folders: Sequence[str]) -> DataFrameWriter:
+    """A new table has nothing to replace, which spares it the renaming of every single folder."""
+    writer = rows.write.partitionBy(*folders)
+    if exists(rows.sparkSession, path):
+        return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return writer
+
+
+def _read_folders(spark: SparkSession, path: str, schema: StructType | str, folders: Sequence[str]) -> DataFrame:
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if not folders:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).selectExpr(*schema.names)
+
+
+def _key_folders(keys: DataFrame) -> list[str]:
+    """The relative folder of each distinct key: as many names as a listing of those folders would hold."""
+    named, folders = _with_folder_names(keys.distinct(), keys.columns)
+    return ["/".join(map("{}={}".format, folders, key)) for key in named.select(*folders).collect()]
 
 
 def _with_folder_names(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:

@@ -30,13 +30,16 @@ SCHEMAS = {
     "study_results": "site_id bigint, study string, learner string, entry_name string, "
     "rmse double, mae double, r2 double, score double",
     "bucket_objects": "object_key string, modified_at timestamp, body_text string",
+    "delivered_files": "file_id bigint, object_key string, modified_at timestamp, body_text string",
+    "scenario_lines": "object_key string, line_no bigint, line_text string",
     "restrictions": "date_text string, restriction_level int",
     "holidays": "holiday_date date, holiday_name string",
     "feature_groups": "feature string, step_no int, feature_group string",
 }
 
-# What earlier models left behind. A new installation has neither table, and reads them as empty.
-OPTIONAL_TABLES = ("stored_predictions", "study_results")
+# What earlier models left behind, and scenario files kept line by line. An absent one reads as empty.
+OPTIONAL_TABLES = ("stored_predictions", "study_results", "scenario_lines")
+OBJECT_STORES = ("bucket_objects", "delivered_files")
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -44,7 +47,7 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 class Tables:
     """The tables in a data folder, each a file or folder named `<table>.parquet` or `<table>.csv`.
 
-    `bucket_objects` may also be the object store itself: a plain folder of that name, holding the files.
+    Either of `OBJECT_STORES` may also be the store itself: a plain folder of that name, holding the files.
     A keyword names another place for one table: `Tables(spark, folder, climate_days="new/lines.csv")`.
     """
 
@@ -84,12 +87,20 @@ class Tables:
         if location.endswith(".csv"):
             # The header must agree with the schema, so that moved columns fail instead of being misread.
             return reader.load(pattern, "csv", SCHEMAS[name], header=True, enforceSchema=False, escape='"')
-        if location.endswith(".parquet") or name != "bucket_objects":
+        if location.endswith(".parquet") or name not in OBJECT_STORES:
             return reader.load(pattern, "parquet", SCHEMAS[name])
         # As the key derives from file metadata alone, a filter on it spares the other files from being read.
         url = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
-        return reader.load(pattern, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True).select(
+        files = reader.load(pattern, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True).select(
             F.substr(url, F.lit(len(qualified(self.spark, location)) + 2)).alias("object_key"),
             F.col("modificationTime").alias("modified_at"),
             F.col("content").cast("string").alias("body_text"),
         )
+        return with_file_id(files) if name == "delivered_files" else files
+
+
+def with_file_id(objects: DataFrame) -> DataFrame:
+    """Give each edition of a file an id, unless the store has its own."""
+    if "file_id" in objects.columns:
+        return objects
+    return objects.select(F.shiftrightunsigned(F.xxhash64("object_key", "modified_at"), 1).alias("file_id"), "*")

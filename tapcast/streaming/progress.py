@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tapcast.functions import keys
 from tapcast.operators.layout import spread
-from tapcast.sources.sinks import read_table, write_datasets, write_table
+from tapcast.sources.sinks import read_keys, read_table, write_datasets
 from tapcast.sources.tables import Tables
-from tapcast.sources.workspace import output_folder
+from tapcast.sources.workspace import output_folder, stage
 from tapcast.streaming.running import run_batches
 
 FILE_KINDS = {
@@ -17,6 +17,7 @@ FILE_KINDS = {
     "result": keys.SCENARIO_RESULT,
 }
 
+_FILE_COLUMNS = "scenario string, kind string, object_key string"
 _STATUS_COLUMNS = "scenario string, n_inputs bigint, n_scored bigint, n_chunks bigint, state string"
 
 
@@ -29,53 +30,43 @@ def scoring_progress_stream(
 ) -> DataFrame:
     """Keep a table of each scenario's scoring state: `waiting`, `scoring`, `ready` or `consolidated`.
 
-    Files may land in any order and be announced twice. Without `poll_seconds`, the job handles what has
-    arrived since its last run and returns the table.
+    Files may land in any order and be announced twice. The stream itself keeps no state: a batch merges its files
+    into the stored lists of the scenarios that it touches, and counts only those again. Without `poll_seconds`,
+    the job handles what has arrived since its last run and returns the table.
     """
     folder = f"{output_folder(spark, output_dir)}/scoring_progress"
 
-    def record(updates: DataFrame, batch_id: int) -> None:
-        changes = _changes(updates).withColumn("batch_id", F.lit(batch_id))
-        log = write_table(changes, f"{folder}/changes", ["batch_id"])
-        touched = _status(log).where(F.col("last_batch") == batch_id).drop("last_batch")
-        write_datasets(spread(touched, ["scenario"]), f"{folder}/status", ["scenario"])
+    def record(batch: DataFrame, _: int) -> None:
+        arrived = stage(batch)
+        known = read_keys(f"{folder}/files", _FILE_COLUMNS, arrived.select("scenario"))
+        files = stage(known.unionByName(arrived).distinct())
+        write_datasets(files.hint("rebalance", "scenario"), f"{folder}/files", ["scenario"])
+        write_datasets(spread(_status(files), ["scenario"]), f"{folder}/status", ["scenario"])
 
-    counts = _running_counts(Tables(spark, data_dir).stream("bucket_objects", files_per_batch))
-    run_batches(counts.writeStream.outputMode("update"), record, folder, poll_seconds)
+    objects = Tables(spark, data_dir).stream("bucket_objects", files_per_batch)
+    run_batches(_scenario_files(objects).writeStream, record, folder, poll_seconds)
     return read_table(spark, f"{folder}/status", _STATUS_COLUMNS)
 
 
-def _running_counts(objects: DataFrame) -> DataFrame:
-    """Count each scenario's files by `kind`, and those of every `pair` of an input and its output."""
+def _scenario_files(objects: DataFrame) -> DataFrame:
+    """The keys that belong to a `scenario`, with their `kind`."""
     found = [
         F.when(keys.key_matches(pattern), F.struct(keys.key_part(pattern).alias("scenario"), F.lit(kind).alias("kind")))
         for kind, pattern in FILE_KINDS.items()
     ]
     files = objects.select("object_key", F.inline(F.array_compact(F.array(*found))))
-    files = files.where("scenario != '' AND NOT contains(scenario, '/')").dropDuplicates(["object_key"])
-    by_kind = "struct(kind, string(NULL) AS pair)"
-    by_pair = f"struct('pair' AS kind, regexp_replace(object_key, '^{keys.OUTPUT_PREFIX}', '') AS pair)"
-    counters = f"inline(if(kind IN ('input', 'output'), array({by_kind}, {by_pair}), array({by_kind})))"
-    return files.selectExpr("scenario", counters).groupBy("scenario", "kind", "pair").count()
+    return files.where("scenario != '' AND NOT contains(scenario, '/')")
 
 
-def _changes(updates: DataFrame) -> DataFrame:
-    """Per scenario, the totals that a batch raised and the pairs that it completed. A pair completes once."""
-    return updates.groupBy("scenario").agg(
-        *[F.expr(f"max(if(kind = '{kind}', count, 0)) AS n_{kind}s") for kind in ("input", "chunk", "result")],
-        F.expr("count_if(kind = 'pair' AND count = 2) AS n_completed"),
-    )
-
-
-def _status(changes: DataFrame) -> DataFrame:
-    totals = changes.groupBy("scenario").agg(
-        *[F.max(name).alias(name) for name in ("n_inputs", "n_chunks", "n_results")],
-        F.sum("n_completed").alias("n_scored"),
-        F.max("batch_id").alias("last_batch"),
+def _status(files: DataFrame) -> DataFrame:
+    counts = [F.count_if(F.col("kind") == kind).alias(f"{kind}s") for kind in FILE_KINDS]
+    pairs = files.groupBy("scenario", F.regexp_replace("object_key", f"^{keys.OUTPUT_PREFIX}", "")).agg(*counts)
+    totals = pairs.groupBy("scenario").agg(
+        *[F.sum(f"{kind}s").alias(f"n_{kind}s") for kind in FILE_KINDS], F.expr("sum(inputs * outputs) AS n_scored")
     )
     state = """CASE
         WHEN n_results > 0 THEN 'consolidated'
         WHEN n_inputs > 0 AND n_scored = n_inputs THEN 'ready'
         WHEN n_scored > 0 OR n_chunks > 0 THEN 'scoring'
         ELSE 'waiting' END AS state"""
-    return totals.selectExpr("scenario", "n_inputs", "n_scored", "n_chunks", state, "last_batch")
+    return totals.selectExpr("scenario", "n_inputs", "n_scored", "n_chunks", state)

@@ -5,14 +5,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tapcast.sources.workspace import scratch_scope
+
 
 def run_batches(
     writer: DataStreamWriter, process: Callable[[DataFrame, int], None], folder: str, poll_seconds: int | None
 ) -> None:
     """Hand each micro-batch to `process`, resuming from the checkpoint in `folder`.
 
-    With `poll_seconds` the stream runs until it is stopped. Otherwise it ends when it has caught up.
+    With `poll_seconds` the stream runs until it is stopped. Otherwise it ends when it has caught up. The scratch
+    tables of a batch go when it ends.
     """
+
+    def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            process(batch, batch_id)
+
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    writer = writer.foreachBatch(process).option("checkpointLocation", f"{folder}/checkpoint")
+    writer = writer.foreachBatch(process_and_tidy).option("checkpointLocation", f"{folder}/checkpoint")
     writer.trigger(**trigger).start().awaitTermination()

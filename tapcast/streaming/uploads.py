@@ -2,10 +2,11 @@
 
 Gaps are filled with means over a whole upload, so its rows cannot be finished line by line. Each micro-batch
 instead stores its lines, judges the uploads that it touched, and rebuilds the areas whose winning upload
-changed or grew. Every write replaces the folder of its batch or area, so a replayed batch changes nothing.
+changed or grew. It opens only the folders of those uploads and areas, so its cost does not grow with the history.
+Every write replaces the folder of its batch or area, so a replayed batch changes nothing.
 
-The `source` of either job is `climate_days`, for files of typed lines, or `bucket_objects`, for sheets as they
-are delivered to the store. Without `poll_seconds`, a job handles what has arrived since its last run and ends.
+The `source` of either job is `climate_days`, for files of typed lines, or one of the object stores, for sheets as
+they are delivered. Without `poll_seconds`, a job handles what has arrived since its last run and ends.
 """
 
 from collections.abc import Callable
@@ -17,18 +18,18 @@ from pyspark.sql import functions as F
 from tapcast.domain import INTEGER_FEATURES, SCORING_FEATURES, SITE_COLUMNS
 from tapcast.functions.keys import CLIMATE_SHEET, UPLOAD_PREFIX, key_matches
 from tapcast.models.forecasting import RIDGE
-from tapcast.operators.layout import join_lookup
+from tapcast.operators.layout import spread
 from tapcast.operators.slots import pivot_sites
-from tapcast.operators.uploads import UPLOAD_KEYS, check_uploads, newest_uploads
-from tapcast.plans.feature_tables import UPLOAD_COLUMNS, site_profiles, upload_table
+from tapcast.operators.uploads import check_uploads, latest_lines, newest_uploads
+from tapcast.plans.feature_tables import UPLOAD_COLUMNS, upload_table
 from tapcast.plans.forecasts import saved_models, upload_predictions
-from tapcast.sources.sheets import climate_lines
-from tapcast.sources.sinks import read_table, write_datasets, write_table
-from tapcast.sources.tables import Tables
+from tapcast.sources.sheets import CLIMATE, Sheets, climate_lines
+from tapcast.sources.sinks import read_keys, read_table, write_datasets
+from tapcast.sources.tables import OBJECT_STORES, SCHEMAS, Tables
 from tapcast.sources.workspace import output_folder, stage
 from tapcast.streaming.running import run_batches
 
-_CHECK_SCHEMA = "upload_id bigint, area_id bigint, uploaded_at timestamp, problem string, batch_id bigint"
+_CHECK_SCHEMA = "upload_id long, area_id long, uploaded_at timestamp, n_days long, problem string, fingerprint long"
 _FORECAST_SCHEMA = "area_id bigint, upload_id bigint, date date, " + ", ".join(f"{c} double" for c in SITE_COLUMNS)
 _FEATURE_SCHEMA = (
     "area_id bigint, upload_id bigint, site_id bigint, date date, "
@@ -48,8 +49,8 @@ def upload_feature_stream(
     """Rebuild an area's scoring rows whenever a newer usable climate file arrives for it."""
     tables = Tables(spark, data_dir)
 
-    def scoring_rows(lines: DataFrame) -> DataFrame:
-        return upload_table(lines, tables, site_profiles(tables)).selectExpr("area_id", *UPLOAD_COLUMNS)
+    def scoring_rows(days: DataFrame) -> DataFrame:
+        return upload_table(days, tables).selectExpr("area_id", *UPLOAD_COLUMNS)
 
     areas = AreaPublisher(tables, f"{output_folder(spark, output_dir)}/upload_features", scoring_rows)
     areas.follow(source, files_per_batch, poll_seconds)
@@ -63,15 +64,16 @@ def upload_forecast_stream(
     source: str = "climate_days",
     models_dir: str | None = None,
     learner: str = RIDGE,
+    clamp: bool = False,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Replace an area's forecast, with a column per site, whenever a newer usable climate file arrives."""
     folder, tables = output_folder(spark, output_dir), Tables(spark, data_dir)
-    models = saved_models(tables, folder, models_dir, learner)
+    models = saved_models(tables, folder, models_dir, learner, clamp)
 
-    def forecast(lines: DataFrame) -> DataFrame:
-        return pivot_sites(upload_predictions(lines, tables, models), ["area_id", "upload_id", "date"])
+    def forecast(days: DataFrame) -> DataFrame:
+        return pivot_sites(upload_predictions(days, tables, models), ["area_id", "upload_id", "date"])
 
     areas = AreaPublisher(tables, f"{folder}/upload_forecasts", forecast)
     areas.follow(source, files_per_batch, poll_seconds)
@@ -80,10 +82,10 @@ def upload_forecast_stream(
 
 @dataclass(frozen=True)
 class AreaPublisher:
-    """Publishes, per area, what `build` makes of the lines of its newest usable upload.
+    """Publishes, per area, what `build` makes of the `latest_lines` of its newest usable upload.
 
-    Under `folder`, `published` holds the rows by area and `lines` all that has arrived. `checks` records the
-    verdict on every upload after each batch that touched it, which reports the failed ones and why.
+    Under `folder`, `published` holds the rows by area and `lines` all that has arrived, by upload. `checks` has
+    one file per area with the current verdict on each of its uploads, which reports the failed ones and why.
     """
 
     tables: Tables
@@ -94,45 +96,31 @@ class AreaPublisher:
         """Process the files that arrive under the upload prefix."""
         if source == "climate_days":
             is_upload, process = F.col("file_key").startswith(UPLOAD_PREFIX), self._process_lines
-        elif source == "bucket_objects":
+        elif source in OBJECT_STORES:
             is_upload, process = key_matches(CLIMATE_SHEET), self._process_sheets
         else:
-            raise ValueError(f"Unknown source {source!r}; use 'climate_days' or 'bucket_objects'.")
+            raise ValueError(f"Unknown source {source!r}; use 'climate_days' or one of {OBJECT_STORES}.")
         uploads = self.tables.stream(source, files_per_batch).where(is_upload)
         run_batches(uploads.writeStream, process, self.folder, poll_seconds)
 
     def current(self, schema: str) -> DataFrame:
         """The published rows. Late corrections can spoil an area's only upload, which then no longer shows."""
         published = read_table(self.tables.spark, f"{self.folder}/published", schema)
-        return published.join(_winners(self._checks()), ["area_id", "upload_id"], "semi")
+        checks = read_table(self.tables.spark, f"{self.folder}/checks", _CHECK_SCHEMA)
+        return published.join(newest_uploads(checks), ["area_id", "upload_id"], "semi")
 
     def _process_sheets(self, objects: DataFrame, batch_id: int) -> None:
-        self._process_lines(climate_lines(objects, self.tables["sites"]), batch_id)
+        self._process_lines(climate_lines(Sheets(objects, self.tables["sites"], CLIMATE)), batch_id)
 
     def _process_lines(self, batch: DataFrame, batch_id: int) -> None:
-        this_batch = F.lit(batch_id).cast("bigint")
-        lines = write_table(batch.withColumn("batch_id", this_batch), f"{self.folder}/lines", ["batch_id"])
-        earlier = self._checks().where(F.col("batch_id") < batch_id)
-        arrived = lines.where(F.col("batch_id") == batch_id).select("upload_id", "batch_id").distinct()
-        deliveries = arrived.union(earlier.join(arrived, "upload_id", "semi").select("upload_id", "batch_id"))
-
-        verdicts = check_uploads(_delivered(lines, deliveries)).withColumn("batch_id", this_batch)
-        checks = write_table(verdicts, f"{self.folder}/checks", ["batch_id"])
-        unchanged = _winners(earlier).join(arrived, "upload_id", "anti")
-        outdated = _winners(checks).join(unchanged, "upload_id", "anti")
-        rows = self.build(_delivered(lines, checks.join(outdated, "upload_id", "semi")))
-        write_datasets(rows, f"{self.folder}/published", ["area_id"])
-
-    def _checks(self) -> DataFrame:
-        return read_table(self.tables.spark, f"{self.folder}/checks", _CHECK_SCHEMA)
-
-
-def _delivered(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The lines of some uploads, given the batches that delivered them. Older batches are not read."""
-    deliveries = stage(deliveries.select("upload_id", "batch_id"))
-    (first_batch,) = deliveries.agg(F.min("batch_id")).first()
-    return join_lookup(lines.where(F.col("batch_id") >= F.lit(first_batch)), deliveries, ["upload_id"], "semi")
-
-
-def _winners(checks: DataFrame) -> DataFrame:
-    return newest_uploads(checks.groupBy(*UPLOAD_KEYS).agg(F.max_by("problem", "batch_id").alias("problem")))
+        write_datasets(batch.withColumn("batch_id", F.lit(batch_id)), f"{self.folder}/lines", ["upload_id", "batch_id"])
+        verdicts = stage(check_uploads(self._days_of(batch)))
+        earlier = read_keys(f"{self.folder}/checks", _CHECK_SCHEMA, verdicts.select("area_id"))
+        checks = stage(earlier.join(verdicts, "upload_id", "anti").unionByName(verdicts))
+        outdated = newest_uploads(checks).subtract(newest_uploads(earlier))
+        write_datasets(self.build(stage(self._days_of(outdated))), f"{self.folder}/published", ["area_id"])
+        # The verdicts come last, so that a batch which broke off finds the same areas outdated again.
+        write_datasets(spread(checks, ["area_id"]), f"{self.folder}/checks", ["area_id"])
+
+    def _days_of(self, uploads: DataFrame) -> DataFrame:
+        return latest_lines(read_keys(f"{self.folder}/lines", SCHEMAS["climate_days"], uploads.select("upload_id")))

@@ -77,6 +77,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def _kind(data_type: pa.DataType) -> str:
     if pa.types.is_list(data_type) or pa.types.is_large_list(data_type):
         return f"list of {_kind(data_type.value_type)}"
+    if pa.types.is_timestamp(data_type):
+        return f"timestamp {'with' if data_type.tz else 'without'} time zone"
     return str(data_type).removeprefix("large_")
 
 

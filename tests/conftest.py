@@ -46,6 +46,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the data folder sf0.001.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 

@@ -86,6 +86,10 @@ def stored_object(key: str, body: str | None = None) -> dict:
     return {"object_key": key, "modified_at": datetime(2025, 1, 1, tzinfo=UTC), "body_text": body}
 
 
+def delivered(file_id: int, key: str, body: str | None, hour: int = 0) -> dict:
+    return stored_object(key, body) | {"file_id": file_id, "modified_at": datetime(2025, 1, 1, hour, tzinfo=UTC)}
+
+
 def scenario_file(names: list[str], lines: list[list], line_end: str = "\n") -> str:
     """The text of a scenario file. Names and lines are padded to the format's width."""
     named = [f"  {name}  ,{at}" for at, name in enumerate((names + ["Spare"] * 44)[:44])]
@@ -111,6 +115,7 @@ def awkward_rows() -> dict[str, list[dict]]:
         "scenario_days": _awkward_scenarios(),
         "training_days": _awkward_histories(),
         "bucket_objects": _awkward_files() + _awkward_scoring_objects(),
+        "delivered_files": _awkward_deliveries(),
         "observed_demand": [
             {"area_id": 900, "line_no": 1, "date_text": "2/9/2024", "site_1": 250.0, "site_2": 1.0, "site_5": 7.0},
             {"area_id": 900, "line_no": 2, "date_text": "2024-09-02", "site_1": 260.0},
@@ -224,6 +229,25 @@ def _awkward_files() -> list[dict]:
     ]
 
 
+def _awkward_deliveries() -> list[dict]:
+    sheet = "\r\n Ford ,Date,Mill Upper,Tmax,Tmax,Day of Year,month\r\n \n1, 2/9/2024 ,2,3,4,0245,03,5\n,,nan,,,7,3\n9"
+    answers = "TransformedOutputs/InferenceData"
+    return [
+        delivered(9000, "uploads/a/b.csv", sheet),
+        delivered(9001, "observed/b.csv", sheet),
+        delivered(9002, "Uploads/c.csv", sheet),
+        delivered(9003, "data/a/b/cm.csv", sheet),
+        delivered(9004, "data/newcm.csv", "month,Mill Upper\n1,5", hour=1),
+        delivered(9005, "observed/tied.csv", "Date,Côte Mill Upper\nnever,1e3"),
+        delivered(9006, "observed/header.csv", "Date,Mill Upper\n", hour=2),
+        delivered(9007, "observed/listed.csv", None, hour=3),
+        delivered(9008, "uploads/undated.csv", "date,Ford\n1/1/2025,1"),
+        *[delivered(9010 + n, f"{answers}/MillUpper/Mill Upper_{n}.csv.out", f"{n}\r\nNA\n") for n in (2, 10)],
+        delivered(9030, f"{answers}/CôteMillUpper/Côte Mill Upper_0.csv.out", " \n"),
+        delivered(9031, f"{answers}/Ford/Ford_0.csv.out", "1\n2\n3"),
+    ]
+
+
 def _awkward_scoring_objects() -> list[dict]:
     outputs = "TransformedOutputs/Simulation"
     return [

@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 
 from tapcast.domain import MEASURES, PREDICTORS, SCORING_FEATURES, SITE_COLUMNS
+from tapcast.operators.uploads import latest_lines
 from tapcast.plans import shared_sql
 from tapcast.plans.forecasts import demand_forecast, saved_models, scenario_forecast, upload_predictions
 from tapcast.sources.tables import Tables
@@ -30,7 +31,7 @@ def assert_scored_by(models_folder, found: pd.DataFrame, features: pd.DataFrame,
     rows = features.merge(written(models_folder)).sort_values(keys)
     assert all(tuple(order) == SCORING_FEATURES for order in rows.features)
     terms = (rows[list(SCORING_FEATURES)].to_numpy(float) - np.stack(rows.centres)) * np.stack(rows.coefficients)
-    expected = (rows.mean_demand + np.nansum(terms, axis=1)).clip(rows.min_demand, rows.max_demand)
+    expected = rows.mean_demand + np.nansum(terms, axis=1)
     found = found.sort_values(keys)
     assert found[keys].values.tolist() == rows[keys].values.tolist()
     np.testing.assert_allclose(found.prediction, expected, 1e-10)
@@ -75,13 +76,16 @@ def test_final_scenarios_without_a_result_are_scored(run, run_of, sites, site_me
     assert_scored_by(run.folder / "ridge_models", found, features, ["scenario", "replicate", "site_id", "date"])
     assert run.rows[list(SITE_COLUMNS)].notna().any(axis=1).all()
     np.testing.assert_allclose(found.groupby("site_id").prediction.mean(), site_means, rtol=0.25)
+    varying = found.merge(features).groupby("site_id").filter(lambda rows: rows[["prediction", "stat"]].std().min() > 1)
+    correlations = [rows.prediction.corr(rows.stat) for _, rows in varying.dropna(subset="stat").groupby("site_id")]
+    assert len(correlations) > 1 and min(correlations) > 0
 
 
 @pytest.mark.job("scenario_forecast")
 def test_a_restart_leaves_finished_scenarios_alone(run, spark, awkward_data):
-    files = sorted(run.folder.glob("results/*/*/*.csv"))
+    files = sorted(run.folder.glob("results/*/*.csv"))
     assert scenario_forecast(spark, awkward_data, str(run.folder)).isEmpty()
-    assert files and files == sorted(run.folder.glob("results/*/*/*.csv"))
+    assert files and files == sorted(run.folder.glob("results/*/*.csv"))
 
 
 @pytest.mark.job("upload_forecast_stream")
@@ -110,12 +114,12 @@ def test_scenario_days_are_scored_by_least_squares(run, awkward_data, site_days)
 
 
 @pytest.mark.parametrize(
-    ("job", "saved"), [(None, None), ("automl_training", "tuned"), ("stacked_ensemble", "ensemble")]
+    ("job", "saved"), [(None, None), ("quick_automl", "tuned"), ("stacked_ensemble", "ensemble")]
 )
 def test_other_kinds_of_model_can_forecast_too(job, saved, spark, run_of, awkward_data, site_means, tmp_path):
     tables = Tables(spark, awkward_data)
     models = saved_models(tables, str(tmp_path), job and str(run_of(job).folder / saved), "boosting")
-    found = to_pandas(upload_predictions(tables["climate_days"], tables, models))
+    found = to_pandas(upload_predictions(latest_lines(tables["climate_days"]), tables, models))
     features = run_of("inference_feature_prep").rows
     assert len(found) == features.site_id.isin(found.site_id).sum()
     assert error_ratio(found.merge(features[features.is_observed]), site_means) < 0.8

@@ -23,11 +23,11 @@ CLIMATE_SHEET = """Date,Mill (Côte),Day of Year,Tmax,Aquifer,PE,Sun,WVRain,Kerb
 """
 
 
-def store(folder: Path, files: dict[str, str]) -> str:
+def store(folder: Path, files: dict[str, str], name: str = "bucket_objects") -> str:
     """A data folder whose object store is a real folder of files."""
-    data_dir = samples.write_tables(folder, sites=SITES, bucket_objects=None)
+    data_dir = samples.write_tables(folder, sites=SITES, **{name: None})
     for key, text in files.items():
-        path = folder / "bucket_objects" / key
+        path = folder / name / key
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(text, encoding="utf-8")
     return data_dir
@@ -43,10 +43,10 @@ def test_sheets_put_each_site_into_its_slot(spark, tmp_path):
     sheets = {
         "uploads/daily.csv": CLIMATE_SHEET,
         "uploads/unknown.csv": "Date,Elsewhere\n1/1/2025,3",
-        "observed/mill.csv": 'Mill Côte,Date\n250,1/9/2024\n#VALUE!,"2/9/2024"\n',
+        "observed/mill.csv": "Mill Côte,Date,Ford,Notes,Date\n250,1/9/2024\n#VALUE!, 2/9/2024\n",
         "data/cm.csv": "month,Ford\n1,1.2\n13,9\n1,1.1\n2,\n",
     }
-    data_dir, output_dir = store(tmp_path / "data", sheets), str(tmp_path / "loaded")
+    data_dir, output_dir = store(tmp_path / "data", sheets, "delivered_files"), str(tmp_path / "loaded")
     for job in (loading.climate_sheet_load, loading.demand_sheet_load, loading.factor_sheet_load):
         job(spark, data_dir, output_dir)
 
@@ -54,9 +54,44 @@ def test_sheets_put_each_site_into_its_slot(spark, tmp_path):
         return sorted(map(tuple, Tables(spark, output_dir)[name].select(*columns).collect()))
 
     climate = loaded("climate_days", "line_no", "area_id", "tmax", "stat_1", "stat_2", "stat_3")
-    assert climate == [(1, 5, 12, 200, None, 210), (2, 5, 13, 201, None, None)]
+    assert climate == [(2, 5, 12, 200, None, 210), (3, 5, 13, 201, None, None)]
     assert loaded("observed_demand", "area_id", "date_text", "site_3") == [(5, "1/9/2024", 250), (5, "2/9/2024", None)]
-    assert loaded("month_factors", "site_id", "month_no", "cm") == [(3, 1, 1.1)]
+    assert loaded("month_factors", "site_id", "month_no", "cm") == [(3, 1, 1.1), (3, 2, None)]
+    assert sorted(written(tmp_path / "loaded/set_aside")[["object_key", "part", "reason"]].values.tolist()) == [
+        ["data/cm.csv", "line 3: 13,9", "no valid month"],
+        ["observed/mill.csv", "column 3: Ford", "site of another area"],
+        ["observed/mill.csv", "column 4: Notes", "no such site"],
+        ["observed/mill.csv", "column 5: Date", "repeats an earlier column"],
+        ["uploads/unknown.csv", "file", "no column of a registered site"],
+    ]
+
+
+def test_the_highest_usable_edition_is_loaded_and_all_else_is_reported(spark, tmp_path):
+    def edition(tmax: int, *labels: str) -> str:
+        return samples.scenario_file(["Max temp", *labels], [[1, 5, 2030, tmax, 200, 210], [1, 400, 2030]])
+
+    tenth = edition(10, "PCD_Mill_Côte", "PCD_Mill", "PCD_Ford", "PCD_Nowhere").splitlines()
+    lines = [{"object_key": "scenarios/a.v10.csv", "line_no": at, "line_text": text} for at, text in enumerate(tenth, 1)]
+    bodies = {
+        "a.csv": edition(1, "PCD_Mill"),
+        "a.v2.csv": edition(2, "PCD_Mill"),
+        "a.v11.csv": samples.scenario_file(["PCD_Mill"], []),
+        "b.csv": edition(1, "PCD_Nowhere"),
+    }
+    objects = [samples.stored_object(f"scenarios/{name}", body) for name, body in bodies.items()]
+    data_dir = samples.write_tables(tmp_path / "data", sites=SITES, bucket_objects=objects, scenario_lines=lines * 2)
+    days = loading.scenario_table_load(spark, data_dir, str(tmp_path))
+    assert [tuple(row) for row in days.select("scenario", "tmax", "stat_1", "stat_3").collect()] == [("a", 10, 210, 200)]
+    report = written(tmp_path / "set_aside").sort_values(["object_key", "part"])
+    assert list(zip(report.object_key, report.part.str[:17], report.reason)) == [
+        ("scenarios/a.csv", "file", "superseded by scenarios/a.v10.csv"),
+        ("scenarios/a.v10.csv", "baseline: Ford", "site of another area"),
+        ("scenarios/a.v10.csv", "baseline: Nowhere", "no such site"),
+        ("scenarios/a.v10.csv", "line 52: 1,400,20", "impossible date"),
+        ("scenarios/a.v11.csv", "file", "no usable line"),
+        ("scenarios/a.v2.csv", "file", "superseded by scenarios/a.v10.csv"),
+        ("scenarios/b.csv", "file", "no baseline of a registered site"),
+    ]
 
 
 def test_a_sheet_dropped_into_the_store_is_picked_up_by_the_stream(spark, tmp_path):

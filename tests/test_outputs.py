@@ -7,11 +7,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tapcast.domain import SCORING_FEATURES
+from tapcast.domain import SCORING_FEATURES, SITE_COLUMNS
 from tapcast.plans import features_sql
 from tapcast.plans.exchange import scenario_result_consolidation, scoring_chunk_export
 from tapcast.plans.predictions import forecast_consolidation
 from tapcast.sources import workspace
+from tapcast.sources.results import ScenarioResults
 from tapcast.sources.sinks import write_table
 from tests import samples
 from tests.compare import only_csv, run_sql, written
@@ -81,10 +82,10 @@ def test_merged_predictions_follow_the_chunk_numbers(run):
 
 @pytest.mark.job("scenario_result_consolidation")
 def test_results_name_their_sites_and_only_several_replicates(run):
-    assert list(only_csv(run.folder / "results/scenario_folder=Final_odd /part=0")) == ["Date", "Ford"]
-    sheet = only_csv(run.folder / "results/scenario_folder=Final_odd/part=0")
+    assert list(only_csv(run.folder / "results/scenario_folder=Final_odd ")) == ["Date", "Ford"]
+    sheet = only_csv(run.folder / "results/scenario_folder=Final_odd")
     assert list(sheet) == ["replicate", "Date", "Mill (Upper)", "Mill Upper", "Côte Mill Upper"]
-    rows = run.rows.query("scenario == 'Final_odd' and 0 < replicate < 99").sort_values(["replicate", "date"])
+    rows = run.rows.query("scenario == 'Final_odd'").sort_values(["replicate", "date"])
     expected = rows.astype({"date": str})[["replicate", "date", "site_1", "site_2", "site_10"]]
     pd.testing.assert_frame_equal(sheet, expected.set_axis(sheet.columns, axis=1).reset_index(drop=True))
 
@@ -96,6 +97,16 @@ def test_consolidation_reports_mismatches_and_skips_what_it_has_written(run, spa
     assert scenario_result_consolidation(spark, awkward_data, str(run.folder)).isEmpty()
 
 
+def test_a_large_result_is_one_folder_of_headed_files_in_row_order(spark, tmp_path):
+    day = "date_add(DATE '2030-01-01', int(id % 3)) AS date"
+    cells = [f"double(id) AS {name}" for name in SITE_COLUMNS]
+    wide = spark.range(100).selectExpr("'a' AS scenario", "1L AS area_id", "50 + id div 3 AS replicate", day, *cells)
+    sites = spark.createDataFrame(samples.table("sites", [samples.site(7, 1, 1)]))
+    ScenarioResults(spark, str(tmp_path), rows_per_file=7).publish(wide.repartition(5), sites)
+    files = [pd.read_csv(path) for path in sorted(tmp_path.glob("results/scenario_folder=a/*.csv"))]
+    assert list(map(len, files)) == [7] * 14 + [2] and list(pd.concat(files).Mill) == list(range(100))
+
+
 def test_consolidated_forecasts_are_filed_by_run_date(spark, tmp_path):
     sites = [samples.site(1, 5, 2, 'Mill, "Upper"'), samples.site(2, 5, 7, "Ford")]
     for day, prediction in ((1, 10.0), (2, 20.0), (2, 30.0)):

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tapcast.domain import NUMERIC_COLUMNS, PREDICTORS
-from tests.compare import assert_same_rows, only_csv, run_sql
+from tests.compare import assert_same_rows, only_csv, run_sql, written
 
 
 def assert_close_count(estimate: int, true_count: int) -> None:
@@ -89,3 +89,27 @@ def test_the_report_repeats_the_single_profiles(run, run_of):
         ("feature_power", "prediction_power", "power"),
     ):
         np.testing.assert_allclose(np.sort(report[section, metric]), np.sort(run_of(job).rows[metric]), atol=1e-9)
+
+
+@pytest.mark.job("derived_feature_profile")
+def test_the_derived_features_are_profiled_like_the_measured_ones(run, run_of):
+    labelled = run_of("training_features").rows.dropna(subset="demand")
+    days = labelled.groupby("site_id").filter(lambda rows: len(rows) >= 100)
+    redundancy = written(run.folder / "leading_feature_correlations")
+    assert run.table.num_rows == 36 * days.site_id.nunique() and len(redundancy) == 45 * days.site_id.nunique()
+    for site_id, profile in run.rows.sort_values(["power", "feature"], ascending=[False, True]).groupby("site_id"):
+        own = days[days.site_id == site_id]
+        x = own[profile.feature].astype(float)
+        reach = 5 * x.clip(x.quantile(0.05), x.quantile(0.95), axis=1).std(ddof=0)
+        outliers = 100 * ((x - x.median()).abs() > reach).sum() / x.count()
+        expected = np.column_stack([x.count(), x.mean(), x.median(), x.min(), x.max(), outliers])
+        np.testing.assert_allclose(profile.loc[:, "n_values":"outlier_pct"], expected, atol=1e-9)
+        assert list(profile.power_rank) == list(range(1, 37)) and not profile.power[x.nunique().values < 2].any()
+
+        matrix = x.assign(demand=own.demand).apply(lambda column: column.where([column.nunique() > 1] * len(x))).corr()
+        np.testing.assert_allclose(profile.correlation, matrix.demand[profile.feature], atol=1e-9)
+        pairs = redundancy[redundancy.site_id == site_id]
+        assert {*pairs.feature_a, *pairs.feature_b} == set(profile.feature[:10])
+        np.testing.assert_allclose(pairs.correlation, np.diag(matrix.loc[pairs.feature_a, pairs.feature_b]), atol=1e-9)
+    means = run.rows.assign(explained=run.rows.correlation.fillna(0) ** 2).groupby("feature").mean()
+    assert (means.power >= means.explained / 2 - 0.05).all()

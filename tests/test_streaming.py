@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tapcast.sources import sinks, workspace
 from tapcast.sources.tables import Tables
 from tapcast.streaming.progress import scoring_progress_stream
 from tapcast.streaming.progress_sql import SCORING_PROGRESS_STREAM
@@ -83,6 +84,30 @@ def test_scoring_progress_counts_every_file_once(spark, tmp_path, awkward_data):
         assert_same_rows(found, inbox.expected(SCORING_PROGRESS_STREAM))
 
 
+@pytest.mark.parametrize("table", ["climate_days", "bucket_objects"])
+def test_twenty_batches_each_read_as_little_and_leave_no_scratch(spark, tmp_path, monkeypatch, table):
+    session, inbox, files_read = spark.newSession(), Inbox(tmp_path, table), []
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path / "scratch"))
+    read = sinks._read_folders
+
+    def read_and_count(*arguments):
+        files_read.append(len((rows := read(*arguments)).inputFiles()))
+        assert len(list(tmp_path.glob("scratch/*"))) <= 3
+        return rows
+
+    monkeypatch.setattr(sinks, "_read_folders", read_and_count)
+    if table == "climate_days":
+        inbox.deliver(*[samples.upload(number, number % 2, 6, hour=number) for number in range(20)])
+        AreaPublisher(Tables(session, inbox.data_dir), str(tmp_path / "out"), lambda days: days).follow(table, 1)
+        assert set(written(tmp_path / "out/published").upload_id) == {18, 19}
+    else:
+        inbox.deliver(*[[samples.stored_object(f"Simulation/s{number % 2}/{number}/a.csv")] for number in range(20)])
+        status = scoring_progress_stream(session, inbox.data_dir, str(tmp_path / "out"), files_per_batch=1)
+        assert [row.n_inputs for row in status.collect()] == [10, 10] and files_read.pop() == 2
+    assert len(files_read) >= 20 and max(files_read) == 1 and not list(tmp_path.glob("scratch/*"))
+
+
 def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
     inbox, session = Inbox(tmp_path, "bucket_objects"), spark.newSession()
     with ThreadPoolExecutor() as pool:
