@@ -87,6 +87,13 @@ _MAIL = {
     "known": rf"(?i)\b{_any_of(gazetteers.MAIL_DOMAINS)}$",
     "harmless": rf"(?i)^{_any_of(gazetteers.ROLE_MAILBOXES)}[^\w.]",
 }
+_GROUPED_CARD = r"\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})"
+_CARD = {
+    "cues": "amex card carte karte kreditkarte mastercard tarjeta visa",
+    "valid": _is_card,
+    "layout": f"^{_GROUPED_CARD}$",
+    "known": f"^{_any_of(gazetteers.CARD_PREFIXES)}",
+}
 _PHONE_CUES = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
 _NAME_WORD = r"\p{Lu}\p{Ll}++"
 
@@ -110,17 +117,7 @@ FINDERS = (
         valid=_is_ip,
         harmless=r"^(?:0|10|127|192\.168|255)\.",
     ),
-    Finder(
-        "card",
-        "digit",
-        r"[0-9](?:[ -]?[0-9]){13,}+",
-        "amex card carte karte kreditkarte mastercard tarjeta visa",
-        certain=True,
-        valid=_is_card,
-        layout=r"^\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})$",
-        known=f"^{_any_of(gazetteers.CARD_PREFIXES)}",
-        harmless=r"^(?:\d[ -]?){20}",
-    ),
+    Finder("card", "digit", r"[0-9](?:[ -]?[0-9]){13,}+", certain=True, harmless=r"^(?:\d[ -]?){20}", **_CARD),
     Finder(
         "phone",
         "digit",
@@ -145,6 +142,8 @@ FINDERS = (
         layout=r"[\[(]dot[\])]",
         **_MAIL,
     ),
+    # A card number that stands beside another number, with which the certain finder reads it as one.
+    Finder("card", "digit", rf"\b(?:\d{{14,19}}|{_GROUPED_CARD})\b", **_CARD),
     Finder("ssn", "digit", r"\b\d{3}-\d\d-\d{4}\b", "security ssn taxpayer", valid=_is_ssn),
     Finder(
         "iban",
@@ -171,7 +170,7 @@ FINDERS = (
     Finder(
         "name",
         "any",
-        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?= \p{{Lu}})(?<!\b{_any_of(gazetteers.TITLES)})"
+        rf"(\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++)(?= \p{{Lu}})(?! \1(?!\p{{L}}))(?<!\b{_any_of(gazetteers.TITLES)})"
         rf"(?: \p{{Lu}}\.)?(?: {_NAME_WORD}(?!\p{{L}})){{1,2}}",
         f"{gazetteers.TITLES} name named nom nombre patient regards signed sincerely",
         known=rf"(?iu)(?:^| ){_any_of(gazetteers.GIVEN_NAMES)} ",

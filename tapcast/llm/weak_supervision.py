@@ -15,6 +15,10 @@ _RELIABILITY_RANGE = (0.55, 0.99)
 _PRIOR_VOTES = 50
 _PENALTY = 2.0
 
+# Labelers that look at the same span are not independent, so their agreement overstates how reliable they are.
+# The priors therefore keep this weight, as a share of the votes, however large the corpus is.
+_PRIOR_SHARE = 0.25
+
 
 class WeakModel(NamedTuple):
     """How often each labeler is right, and a logistic classifier's weight for each vote and each trait slot."""
@@ -41,11 +45,13 @@ def fit_weak_model(
     """
     counted = stage(cases.groupBy("votes", "slots").agg(F.count("*").alias("cases")))
     ballots = stage(counted.groupBy("votes").agg(F.sum("cases").alias("cases")).coalesce(1))
-    reliabilities = estimate_reliabilities(ballots, priors, em_steps)
+    reliabilities = estimate_reliabilities(ballots, priors, em_steps, _PRIOR_SHARE)
     return WeakModel(reliabilities, _train_classifier(counted, reliabilities, classifier_steps))
 
 
-def estimate_reliabilities(ballots: DataFrame, priors: Sequence[float], steps: int) -> list[float]:
+def estimate_reliabilities(
+    ballots: DataFrame, priors: Sequence[float], steps: int, prior_share: float = 0.0
+) -> list[float]:
     """Expectation-maximisation (Dawid and Skene, 1979) over `votes` and the number of `cases` that got them.
 
     Each step infers every case's label from the reliabilities, and then each reliability from the labels.
@@ -57,7 +63,8 @@ def estimate_reliabilities(ballots: DataFrame, priors: Sequence[float], steps: i
         tallies = cast.groupBy("labeler").agg(F.sum(F.col("cases") * is_right), F.sum("cases")).collect()
         earlier = list(reliabilities)
         for labeler, right, total in tallies:
-            share = (right + _PRIOR_VOTES * priors[labeler]) / (total + _PRIOR_VOTES)
+            assumed = _PRIOR_VOTES + prior_share * total
+            share = (right + assumed * priors[labeler]) / (total + assumed)
             reliabilities[labeler] = round(min(max(share, lowest), highest), 6)
         if math.dist(earlier, reliabilities) < 1e-3:
             break

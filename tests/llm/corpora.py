@@ -41,7 +41,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (902, " \t\n\x0b\r "),
         (903, "one"),
         (904, "Zwei WÖRTER"),
-        (905, "😀   nul\x00   " * 60),
+        (905, "😀 \u00a0 nul\x00 \u2028 " * 60),
         (906, prose(906, 30_000)),
         (907, prose(907)),
         (907, prose(907)),

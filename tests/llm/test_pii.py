@@ -16,7 +16,8 @@ from tests.llm.corpora import odd_rows, prose, table
 # Each text, and what masking makes of it.
 MASKED = {
     "😀 Mail kim.7@mail.example.com, or call +1 (202) 555-0143.": "😀 Mail <EMAIL>, or call <PHONE>.",
-    "﻿from 127.0.0.1﻿ with 4111 1111 1111 1111": "﻿from <IP>﻿ with <CARD>",
+    "\ufefffrom 127.0.0.1\ufeff with 4111 1111 1111 1111": "\ufefffrom <IP>\ufeff with <CARD>",
+    "4111111111111111 56.35.1.2 and +1 (202) 555-0143 63.51.224.77": "<CARD> <IP> and +1 <PHONE> <IP>",
     "root@10.1.2.3 is one mask": "<EMAIL> is one mask",
     "Phone: 202-555-0188 or kim [at] example [dot] org": "Phone: <PHONE> or <EMAIL>",
     "Her SSN is 123-45-6789, IBAN DE89 3704 0044 0532 0130 00.": "Her SSN is <SSN>, IBAN <IBAN>.",
