@@ -41,7 +41,7 @@ def test_several_lengths_cost_less_than_any_single_one():
 
 def test_counting_by_words_equals_encoding_whole_texts(spark, tokenizer):
     rng = random.Random(0)
-    alphabet = [" ", " ", " ", "\n", "\t", "\x0b", "\x85", "\xa0", "\u2028", "\x1c", "a", "the", "'s", "'", "1", "é", "."]
+    alphabet = [*"   \n\t\x0b\x85\xa0\u2028\x1c", "a", "the", "'s", "'", "1", "é", "."]
     rows = odd_rows() + [(key, "".join(rng.choices(alphabet, k=rng.randint(0, 9)))) for key in range(3000)]
     counted = table(spark, rows).select(tokenizer.count(F.col("text")), F.size(tokenizer.encode(F.col("text"))))
     assert all(count == size for count, size in counted.collect())
