@@ -10,9 +10,10 @@ from tapcast.domain import SEED
 from tapcast.models.network import Network, Neural
 from tapcast.models.trees import Boosting, Forest, Trees
 
-# Standardised directions weaker than this share of the strongest count as collinear. Rain sums equal sums of
-# rain lags on all but a few filled rows, and a slope fitted to one such row would explode on the next.
-COLLINEARITY = 1e-3
+# Standardised directions weaker than this share of the strongest count as collinear. This default gives plain
+# least squares. Rain sums equal sums of rain lags on all but a few filled rows, and a slope fitted to one such
+# row can explode on the next; a job's `collinearity` of about 1e-3 prevents that.
+COLLINEARITY = 1e-10
 
 # A feature that deviates by less than this share of its mean is a constant with floating-point noise.
 _NOISE = 1e-10

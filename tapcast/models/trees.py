@@ -162,12 +162,13 @@ class Boosting(NamedTuple):
     def fit(self, x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> Trees:
         """Fit the trees to a centred target."""
         whole, residual, grown = Sample.of(x), y.copy(), []
+        limits = self.max_depth, self.min_leaf, self.min_gain, self.l1, self.l2
         for _ in range(self.trees):
             used = np.flatnonzero(rng.permutation(x.shape[1]) < self.feature_share * x.shape[1])
             sample = Sample(whole.rows[used], whole.values[used])
             if self.row_share < 1:
                 sample = sample.drawn(rng.permutation(len(y)) < self.row_share * len(y))
-            levels, _ = grow([sample], residual, self.rate, self.max_depth, self.min_leaf, self.min_gain, self.l1, self.l2)
+            levels, _ = grow([sample], residual, self.rate, *limits)
             names = np.append(used, LEAF).astype(np.int16)
             grown.append([level._replace(feature=names[level.feature]) for level in levels])
             residual -= Trees.joined(grown[-1]).predict(x)

@@ -61,13 +61,15 @@ def test_with_nothing_to_learn_the_mean_is_predicted(learner):
         assert not importance.any()
 
 
-def test_features_that_differ_on_one_row_only_do_not_make_a_linear_fit_explode():
+def test_the_linear_learner_is_least_squares_and_a_tolerance_keeps_near_copies_from_exploding():
     x, y = planted(600)
     x[:, 2] = x[:, 0]
     x[0, 2] += 1e-3
-    model, _ = fit_learner("linear", x, y, np.random.default_rng(42))
+    plain, guarded = (fit_learner("linear", x, y, None, settings=given)[0] for given in ({}, {"collinearity": 1e-3}))
+    design = np.column_stack([x[:, :3], np.ones(600)])
+    np.testing.assert_allclose(plain.predict(x), design @ np.linalg.lstsq(design, y)[0])
     x[:, 2] += 1
-    assert np.abs(model.predict(x) - y).max() < 20
+    assert np.abs(guarded.predict(x) - y).max() < 20 < np.abs(plain.predict(x) - y).max()
 
 
 def test_importance_follows_the_signal():

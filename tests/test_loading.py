@@ -71,7 +71,7 @@ def test_the_highest_usable_edition_is_loaded_and_all_else_is_reported(spark, tm
         return samples.scenario_file(["Max temp", *labels], [[1, 5, 2030, tmax, 200, 210], [1, 400, 2030]])
 
     tenth = edition(10, "PCD_Mill_Côte", "PCD_Mill", "PCD_Ford", "PCD_Nowhere").splitlines()
-    lines = [{"object_key": "scenarios/a.v10.csv", "line_no": at, "line_text": text} for at, text in enumerate(tenth, 1)]
+    lines = [{"object_key": "scenarios/a.v10.csv", "line_no": n, "line_text": text} for n, text in enumerate(tenth, 1)]
     bodies = {
         "a.csv": edition(1, "PCD_Mill"),
         "a.v2.csv": edition(2, "PCD_Mill"),
@@ -81,7 +81,7 @@ def test_the_highest_usable_edition_is_loaded_and_all_else_is_reported(spark, tm
     objects = [samples.stored_object(f"scenarios/{name}", body) for name, body in bodies.items()]
     data_dir = samples.write_tables(tmp_path / "data", sites=SITES, bucket_objects=objects, scenario_lines=lines * 2)
     days = loading.scenario_table_load(spark, data_dir, str(tmp_path))
-    assert [tuple(row) for row in days.select("scenario", "tmax", "stat_1", "stat_3").collect()] == [("a", 10, 210, 200)]
+    assert days.select("scenario", "tmax", "stat_1", "stat_3").collect() == [("a", 10, 210, 200)]
     report = written(tmp_path / "set_aside").sort_values(["object_key", "part"])
     assert list(zip(report.object_key, report.part.str[:17], report.reason)) == [
         ("scenarios/a.csv", "file", "superseded by scenarios/a.v10.csv"),

@@ -40,7 +40,8 @@ def test_a_newly_rejected_upload_loses_its_tables_and_a_repaired_one_its_rejecti
 
 
 def test_a_scenario_that_shrank_and_lost_a_site_is_replaced_whole(rerun, tmp_path):
-    rerun(features.scenario_features, scenario_days=samples.replicate("é/a", 1, 1, 9) + samples.replicate("b", 1, 1, 2))
+    first = samples.replicate("é/a", 1, 1, 9) + samples.replicate("b", 1, 1, 2)
+    rerun(features.scenario_features, scenario_days=first)
     rows = rerun(features.scenario_features, scenario_days=samples.replicate("é/a", 1, 1, 5), sites=SITES[:1])
     assert rows.num_rows == 5
     sizes = written(tmp_path / "out/scenario_features").groupby(["scenario", "site_id"]).size()
