@@ -46,7 +46,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, shard_bytes: int = SH
     starts = F.concat(F.array(F.lit(0)), spans["end"])
     ends = F.concat(spans["start"], F.array(F.length("data")))
     gaps = F.zip_with(starts, ends, lambda start, end: F.substring("data", start + 1, end - start).cast("string"))
-    cut = texts.join(found, "doc", "left").select(
+    # The spans grow with the corpus, and their compressed files understate them, so they must not be broadcast.
+    cut = texts.join(found.hint("merge"), "doc", "left").select(
         "doc.doc_id",
         F.length("data").cast("long").alias("n_bytes"),
         spans.alias("spans"),
@@ -86,12 +87,14 @@ def _shared_pieces(texts: DataFrame, keyed: DataFrame, length: int, shard_bytes:
     shards = 1 + (shared.agg(F.sum("bytes")).first()[0] or 0) // shard_bytes
     shard = F.pmod(F.pmod(F.xxhash64("key"), shards) + F.pmod(F.xxhash64("doc", "origin", "start"), "salts"), shards)
     run = F.struct("start", "windows", "key", shard.alias("shard"), (F.col("salts") > 1).alias("split"))
-    wanted = stage(runs.join(shared, "key").groupBy("doc", "origin").agg(F.collect_set(run).alias("runs")))
+    # As one struct the two columns stay one key, even where `origin` is a constant.
+    place = F.struct("doc", "origin").alias("place")
+    wanted = stage(runs.join(shared, "key").groupBy(place).agg(F.collect_set(run).alias("runs")))
 
     # Two copies of a repeated row show all that any number of them would.
-    distinct = texts.groupBy("doc", "origin").agg(F.first("data").alias("data"), F.count("*").alias("copies"))
+    distinct = texts.groupBy(place).agg(F.first("data").alias("data"), F.count("*").alias("copies"))
     runs = F.when(F.col("copies") > 1, F.concat("runs", "runs")).otherwise(F.col("runs"))
-    placed = distinct.join(wanted, ["doc", "origin"]).select("doc", "origin", "data", F.inline(runs))
+    placed = distinct.join(wanted.hint("merge"), "place").select("place.*", "data", F.inline(runs))
     return placed.select(
         *("shard", "key", "split", "doc"),
         (F.col("origin") + F.col("start")).alias("origin"),
