@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tapcast.sources.workspace import scratch_folder
 
+DOC_KEY = "struct<doc_id: bigint, content: bigint>"
 SLICE_BYTES = 2 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -29,8 +30,8 @@ def doc_key(*more: str) -> Column:
 
     It tells apart rows whose ids are null or repeated, and as a struct it joins to itself in spite of nulls.
     """
-    content = F.xxhash64(whole_text(), *more)
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content.alias("content")).alias("doc")
+    # The cast makes the fields nullable, as they are in a staged table. A join that had to cast would shuffle again.
+    return F.struct("doc_id", F.xxhash64(whole_text(), *more)).cast(DOC_KEY).alias("doc")
 
 
 def number_copies(rows: DataFrame) -> DataFrame:
