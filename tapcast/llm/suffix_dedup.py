@@ -25,6 +25,7 @@ from tapcast.operators.layout import spread
 SHARD_BYTES = 1 << 20
 _KEY_BASE = 0x9E3779B97F4A7C15
 _KEY_STEP = 1 << 15
+_LONGEST_RUN = 1 << 16
 _RUNS = "array<struct<start: int, windows: int, key: bigint, periodic: boolean>>"
 _SORTED = (
     "doc struct<doc_id: bigint, content: bigint>, origin int, "
@@ -205,8 +206,10 @@ def _presort(data: np.ndarray, starts: np.ndarray, keys: np.ndarray, length: int
 
 
 def _run_firsts(offsets: np.ndarray, starts: np.ndarray, *keys: np.ndarray) -> np.ndarray:
-    """Where in `starts` the runs begin: after a gap, at a new key and in a new text."""
-    of_texts = np.searchsorted(starts, offsets)
+    """Where in `starts` the runs begin: after a gap, at a new key, in a new text, and before one grows too long."""
+    long_texts = np.flatnonzero(np.diff(offsets) > _LONGEST_RUN)
+    cuts = [np.arange(offsets[text], offsets[text + 1], _LONGEST_RUN) for text in long_texts]
+    of_texts = np.searchsorted(starts, np.concatenate([offsets, *cuts]))
     return np.union1d(run_starts(starts - np.arange(len(starts)), *keys), of_texts[of_texts < len(starts)])
 
 

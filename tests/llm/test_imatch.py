@@ -75,3 +75,7 @@ def test_no_python_runs(documents):
     assert not re.search("Python|Arrow|Pandas", prints._jdf.queryExecution().executedPlan().toString())
     (text,) = prints.select(imatch.as_text(F.col("signatures"))).first()
     assert re.fullmatch("[0-9a-f]{16}(:([0-9a-f]{16})?){48}", text)
+
+
+def test_an_empty_table_gives_no_rows(spark):
+    assert imatch.fingerprints(table(spark, []), imatch.build_lexicon(table(spark, []))).isEmpty()

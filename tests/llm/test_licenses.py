@@ -68,3 +68,7 @@ def test_the_job_finds_the_notices_that_a_plain_search_finds(spark, small_data,
     texts = documents.select("doc_id", "text").collect()
     expected = {key: sorted(name for notice, name in NOTICES.items() if notice in text) for key, text in texts}
     assert dict(queries.license_findings(spark, small_data).select("doc_id", "licenses").collect()) == expected
+
+
+def test_an_empty_table_gives_no_rows(spark):
+    assert scan_licenses(table(spark, [])).isEmpty()

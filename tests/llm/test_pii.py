@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tapcast.llm import pii, queries
 from tapcast.llm.weak_supervision import estimate_reliabilities, fit_weak_model
-from tests.llm.corpora import odd_rows, prose, table
+from tests.llm.corpora import odd_rows, table
 
 # Each text, and what masking makes of it.
 MASKED = {

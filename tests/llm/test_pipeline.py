@@ -1,12 +1,8 @@
 """The documents in these tests are made up, and so are their addresses."""
 
-from datetime import datetime
-
-import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tapcast.llm import fixity, imatch, licenses, quotations, warc
 from tapcast.llm.corpus import stage
 from tests.llm.corpora import odd_rows, prose, table
 
@@ -46,19 +42,3 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, to
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
-
-
-@pytest.fixture
-def nothing(spark):
-    return table(spark, [], f"{SCHEMA}, conv_id long, turn long, role string, page_id long, url string, html string")
-
-
-def test_the_text_operators_outside_the_pipeline_take_empty_tables(nothing):
-    assert licenses.scan_licenses(nothing).isEmpty()
-    assert imatch.fingerprints(nothing, imatch.build_lexicon(nothing)).isEmpty()
-    assert quotations.format_conversations(quotations.link_quotations(nothing)).isEmpty()
-
-
-def test_an_empty_archive_has_an_empty_audit(spark, nothing, tmp_path):
-    assert warc.write_warc(nothing, str(tmp_path), datetime(2025, 1, 1)).isEmpty()
-    assert fixity.audit_folders(spark, str(tmp_path), str(tmp_path / "absent")).isEmpty()

@@ -77,3 +77,7 @@ def test_odd_rows_each_have_one_place(spark):
         *[(4, 0, 0), (4, 1, 1)],
     ]
     assert found[1].text == found[5].text == "" and found[2].text == prose(0, 30_000) and not found[5].quoted_turns
+
+
+def test_an_empty_table_gives_no_conversations(spark):
+    assert format_conversations(link_quotations(table(spark, [], SCHEMA))).isEmpty()

@@ -90,6 +90,11 @@ def test_keys_too_large_for_a_shard_lose_nothing(spark, length, shard_bytes):
     assert removed(spark, rows, length, shard_bytes=shard_bytes) == Counter(brute_force(rows, length))
 
 
+def test_a_periodic_text_larger_than_a_shard_is_sorted_in_parts(spark):
+    rows = [(1, "<" + "ab" * 1_500_000 + ">"), (2, "(" + "z" * 2_000_000 + ")")]
+    assert removed(spark, rows, 400) == Counter([(1, 3_000_002, 1, b"<>"), (2, 2_000_002, 1, b"()")])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert not removed(spark, [], 400)
 
