@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tapcast.sources.workspace import stage
 
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 128 << 20
 _SALTS_PER_TASK = 4
 _OFFSET_SPAN = 64
 
@@ -46,12 +47,14 @@ def join_lookup(
 ) -> DataFrame:
     """Join a narrow lookup table on keys that may be hot. `how` is inner, left, semi or anti.
 
-    The lookup is counted, and broadcast if it is small. Otherwise each hot key's rows are dealt over as many
-    salts as they need, and only those keys' lookup rows are copied. The salt hashes a row's content and
-    partition, which parts even exact copies and which a retried task repeats.
+    The lookup, which should be stored or staged, is measured in rows and bytes, and broadcast if it is small.
+    Otherwise each hot key's rows are dealt over as many salts as they need, and only those keys' lookup rows are
+    copied. The salt hashes a row's content and partition, which parts even exact copies and which a retried task
+    repeats.
     """
     keys = list(keys)
-    if lookup.count() <= broadcast_rows:
+    n_rows, n_bytes = lookup.selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))").first()
+    if n_rows <= broadcast_rows and (n_bytes or 0) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), keys, how)
     hot, n_salts = F.broadcast(_hot_keys(rows, keys)), F.coalesce("_salts", F.lit(1))
     salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), n_salts)
