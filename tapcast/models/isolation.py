@@ -52,4 +52,4 @@ def _grow(x: np.ndarray, trees: int, size: int, rng: np.random.Generator) -> Tre
         node = 2 * (splits.cumsum() - 1)[node] + (points[np.arange(len(node)), feature[node]] > threshold[node])
         order = node.argsort(kind="stable")
         points, node = points[order], node[order]
-    return Trees.from_levels(trees, np.concatenate(features), np.concatenate(values))
+    return Trees(np.concatenate(features), np.concatenate(values).astype(np.float32))
