@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapcast.llm.corpus import doc_key, stage, text_slices, whole_text
+from tapcast.llm.corpus import DOC_KEY, doc_key, stage, text_slices, whole_text
 from tapcast.llm.suffix_sort import run_starts, sort_suffixes
 from tapcast.operators.layout import spread
 
@@ -27,10 +27,7 @@ _KEY_BASE = 0x9E3779B97F4A7C15
 _KEY_STEP = 1 << 15
 _LONGEST_RUN = 1 << 16
 _RUNS = "array<struct<start: int, windows: int, key: bigint, periodic: boolean>>"
-_SORTED = (
-    "doc struct<doc_id: bigint, content: bigint>, origin int, "
-    f"repeats array<struct<start: int, windows: int>>, data binary, runs {_RUNS}"
-)
+_SORTED = f"doc {DOC_KEY}, origin int, repeats array<struct<start: int, windows: int>>, data binary, runs {_RUNS}"
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 400, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -88,8 +85,8 @@ def _shared_pieces(texts: DataFrame, keyed: DataFrame, length: int, shard_bytes:
     shards = 1 + (shared.agg(F.sum("bytes")).first()[0] or 0) // shard_bytes
     shard = F.pmod(F.pmod(F.xxhash64("key"), shards) + F.pmod(F.xxhash64("doc", "origin", "start"), "salts"), shards)
     run = F.struct("start", "windows", "key", shard.alias("shard"), (F.col("salts") > 1).alias("split"))
-    # As one struct the two columns stay one key, even where `origin` is a constant.
-    place = F.struct("doc", "origin").alias("place")
+    # One key of one type, even where `origin` is a constant, lets the aggregate and the join share a shuffle.
+    place = F.struct("doc", "origin").cast(f"struct<doc: {DOC_KEY}, origin: int>").alias("place")
     wanted = stage(runs.join(shared, "key").groupBy(place).agg(F.collect_set(run).alias("runs")))
 
     # Two copies of a repeated row show all that any number of them would.
