@@ -7,13 +7,13 @@ from itertools import groupby
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapcast.llm.corpus import stage, text_slices, whole_text
 from tapcast.llm.ordering import consecutive
-from tapcast.operators.layout import with_offsets
 
+BLOCK_BITS = 10
 PART_MESSAGES = 256
 TURN_FORMAT = "<|%s|>\n%s<|end|>"
 
@@ -23,7 +23,7 @@ _SENTENCE_END = re.compile(r"(?<=[.!?]) ")
 _PARSED = "body string, passages array<struct<level: int, hash: bigint, size: int>>"
 
 
-def link_quotations(messages: DataFrame) -> DataFrame:
+def link_quotations(messages: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """Find what each message (conv_id, turn, role, text) answers, and take its quotes out.
 
     A quoted passage belongs to the first message of the conversation that wrote it, if that is an earlier one. At
@@ -34,18 +34,15 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     depth in the reply tree, and position: the depth-first order, in which replies follow what they answer.
 
     Equal rows count once, and a null text is empty. Null is a conversation id like any other. Null turns come
-    last, and messages that share a turn are ordered by a hash. Other columns are ignored.
+    last, and messages that share a turn are ordered by a hash. Other columns are ignored. Conversations are worked
+    on in blocks of `2**block_bits` turns, which never changes the result.
     """
-    numbered = _number(messages).withColumn("parsed", _parse(F.col("text")))
-    parsed = stage(numbered.select("conv", "seq", "turn", "role", "parsed.*"))
-    quoted = parsed.select("conv", "seq", "turn").join(_quoted_messages(parsed), ["conv", "seq"], "left")
-    tree = stage(quoted.withColumn("parent", F.coalesce(F.col("sources")[0]["seq"], F.col("seq") - 1)))
-    parents = tree.select("conv", F.col("seq").alias("parent"), F.col("turn").alias("parent_turn"))
-    placed = tree.drop("turn").join(parents, ["conv", "parent"], "left").join(_depth_first(tree), ["conv", "seq"])
-    return parsed.join(placed, ["conv", "seq"]).select(
-        *("conv.conv_id", "turn", "role", F.col("body").alias("text"), "parent_turn"),
-        F.coalesce("sources.turn", F.array()).alias("quoted_turns"),
-        *("depth", "position"),
+    numbered = _number(messages, block_bits).withColumn("parsed", _parse(F.col("text")))
+    parsed = stage(numbered.select("conv", "seq", "turn", "previous_turn", "role", "parsed.*"))
+    tree = stage(_reply_tree(parsed))
+    placed = parsed.join(tree, ["conv", "seq"]).join(_depth_first(tree, block_bits), ["conv", "seq"])
+    return placed.selectExpr(
+        "conv.conv_id", "turn", "role", "body AS text", "parent_turn", "quoted_turns", "depth", "position"
     )
 
 
@@ -106,51 +103,75 @@ def _parse(text: Column) -> Column:
     return parse_messages(F.make_valid_utf8(text))
 
 
-def _number(messages: DataFrame) -> DataFrame:
-    """The distinct messages with `seq`, which counts from 0 in each conversation."""
-    columns = F.struct("conv_id").alias("conv"), F.col("turn").cast("long"), "role", whole_text().alias("text")
+def _number(messages: DataFrame, block_bits: int) -> DataFrame:
+    """The distinct messages with `seq`, which counts from 0 in each conversation, and the `previous_turn`."""
     tie = F.xxhash64("role", "text")
-    slot = F.coalesce("turn", 2**48 + F.pmod(tie, 2**24))
-    distinct = messages.select(*columns).distinct().withColumns({"slot": slot, "tie": tie, "one": F.lit(1)})
-    return with_offsets(distinct, ["conv"], ["slot", "tie"], "one").withColumnRenamed("offset", "seq")
-
-
-def _quoted_messages(parsed: DataFrame) -> DataFrame:
-    """The `sources` of each quoting message. A passage has one original, so the join cannot multiply rows."""
-    passages = parsed.select("conv", "seq", F.inline("passages"))
-    originals = passages.where("level = 0").groupBy("conv", "hash").agg(F.min("seq").alias("source"))
-    matched = passages.where("level > 0").join(originals, ["conv", "hash"]).where("source < seq")
-    support = matched.groupBy("conv", "seq", "level", "source").agg(F.sum("size").alias("size"))
-    best = F.max(F.struct("size", "source"))["source"].alias("source")
-    turns = parsed.select("conv", F.col("seq").alias("source"), "turn")
-    winners = support.groupBy("conv", "seq", "level").agg(best).join(turns, ["conv", "source"])
-    source = F.struct("level", F.col("source").alias("seq"), "turn")
-    return winners.groupBy("conv", "seq").agg(F.sort_array(F.collect_list(source)).alias("sources"))
+    block = F.coalesce(F.shiftright("turn", block_bits), 2**62 + F.pmod(tie, 2**16))
+    rows = messages.select(F.struct("conv_id"), F.col("turn").cast("long"), "role", whole_text())
+    rows = rows.toDF("conv", "turn", "role", "text").withColumn("block", block).distinct()
+
+    across = Window.partitionBy("conv").orderBy("block")
+    sizes = rows.groupBy("conv", "block").agg(F.count("*"), F.max("turn"))
+    starts = sizes.toDF("conv", "block", "size", "last").select(
+        *("conv", "block"),
+        (F.sum("size").over(across) - F.col("size")).alias("start"),
+        F.lag("last").over(across).alias("turn_before"),
+    )
+    within = Window.partitionBy("conv", "block").orderBy("turn", tie)
+    placed = rows.join(starts, ["conv", "block"]).withColumn("seq", F.col("start") + F.row_number().over(within) - 1)
+    previous = F.when(F.col("seq") > F.col("start"), F.lag("turn").over(within)).otherwise(F.col("turn_before"))
+    return placed.withColumn("previous_turn", previous)
+
+
+def _reply_tree(parsed: DataFrame) -> DataFrame:
+    """Each message's `parent` and the turns it quotes. A passage has one original, so the join multiplies nothing."""
+    passages = parsed.select("conv", "seq", "turn", F.inline("passages"))
+    originals = passages.where("level = 0").groupBy("conv", "hash").min("seq", "turn")
+    quotes = passages.where("level > 0").drop("turn")
+    matched = quotes.join(originals.toDF("conv", "hash", "source", "turn"), ["conv", "hash"]).where("source < seq")
+    # The message before counts as quoted at a level deeper than any other.
+    unquoted = parsed.selectExpr("conv", "seq", f"{2**31 - 1} level", "seq - 1 source", "previous_turn turn", "0 size")
+    votes = matched.select(unquoted.columns).union(unquoted).repartition("conv", "seq")
+    support = votes.groupBy("conv", "seq", "level", "source", "turn").agg(F.sum("size").alias("size"))
+    winners = support.groupBy("conv", "seq", "level").agg(F.expr("max(struct(level, size, source, turn)) AS winner"))
+    levels = winners.groupBy("conv", "seq").agg(F.sort_array(F.collect_list("winner")).alias("winners"))
+    return levels.selectExpr(
+        *("conv", "seq", "winners[0].source AS parent", "winners[0].turn AS parent_turn"),
+        "slice(winners.turn, 1, size(winners) - 1) AS quoted_turns",
+    )
 
 
-def _depth_first(tree: DataFrame) -> DataFrame:
+def _depth_first(tree: DataFrame, block_bits: int) -> DataFrame:
     """The position and depth of each message, by ranking the Euler tour of its tree.
 
-    The tour enters message `n` at event `2n` and leaves it at `2n + 1`. Each event points to an earlier one and
-    doubles that distance in every pass, so a thread of any size takes a logarithmic number of joins.
+    The tour enters message `n` at event `2n` and leaves it at `2n + 1`. Each event has the one before it as its
+    `target`, and doubles that distance until it reaches event 0: first within its block, then by joins. So a
+    thread of any size takes a logarithmic number of passes.
     """
-    replies = tree.where("seq > 0")
-    steps = consecutive(replies, ["conv", "parent"], "seq", shifts=[14]).select(
-        "conv",
-        F.expr("coalesce(2 * after, 2 * parent + 1)").alias("event"),
-        F.expr("coalesce(2 * before + 1, 2 * parent)").alias("target"),
+    links = consecutive(tree.where("seq > 0"), ["conv", "parent"], "seq", [block_bits]).selectExpr(
+        "conv", "coalesce(2 * after, 2 * parent + 1) AS event", "coalesce(2 * before + 1, 2 * parent) AS target"
     )
-    leaves = tree.join(replies.select("conv", F.col("parent").alias("seq")), ["conv", "seq"], "anti")
-    tour = steps.union(leaves.selectExpr("conv", "2 * seq + 1", "2 * seq"))
-    moving = stage(tour.selectExpr("*", "1 - event % 2 AS entered", "1L AS steps"))
-    ranked = tree.where("seq = 0").selectExpr("conv", "0L AS event", "0L AS target", "0L AS entered", "0L AS steps")
+    # These hold for the root's entry and for leaving a message without replies. Elsewhere a link overrules them.
+    defaults = tree.selectExpr("conv", "stack(2, 2 * seq, 0L, 2 * seq + 1, 2 * seq)")
+    first = F.shiftleft(F.shiftright("event", block_bits + 1), block_bits + 1)
+    events = links.union(defaults).withColumn("first", first).repartition("conv", "first")
+    hop = "struct(max(target) AS target, if(event > 0, 1 - event % 2, 0) AS entered, least(event, 1) AS steps) AS hop"
+    hops = events.groupBy("conv", "first", "event").agg(F.expr(hop))
+    blocks = hops.groupBy("conv", "first").agg(F.expr("sort_array(collect_list(struct(event, hop))).hop AS hops"))
+    ahead = "known[hop.target - first]"
+    doubled = f"struct({ahead}.target, hop.entered + {ahead}.entered AS entered, hop.steps + {ahead}.steps AS steps)"
+    widen = f"transform(known, hop -> if(hop.target >= first AND hop.target < first + size(hops), {doubled}, hop))"
+    ranked = F.expr(f"posexplode(aggregate(sequence(0, int(log2(size(hops)))), hops, (known, pass) -> {widen}))")
+    moving = stage(blocks.select("conv", "first", ranked).selectExpr("conv", "first + pos AS event", "col.*"))
+
+    arrived = moving.limit(0)
     while not (pending := moving.where("target > 0")).isEmpty():
-        ahead = ranked.union(moving).toDF("conv", "target", "beyond", "more_entered", "more_steps")
-        ranked = ranked.union(moving.where("target = 0"))
+        onward = arrived.union(moving).toDF("conv", "target", "beyond", "more_entered", "more_steps")
+        arrived = arrived.union(moving.where("target = 0"))
         moving = stage(
-            pending.join(ahead, ["conv", "target"]).selectExpr(
+            pending.join(onward, ["conv", "target"]).selectExpr(
                 "conv", "event", "beyond AS target", "entered + more_entered AS entered", "steps + more_steps AS steps"
             )
         )
-    entries = ranked.union(moving).where("event % 2 = 0")
+    entries = arrived.union(moving).where("event % 2 = 0")
     return entries.selectExpr("conv", "event div 2 AS seq", "entered AS position", "2 * entered - steps AS depth")

@@ -3,6 +3,8 @@
 import random
 import textwrap
 
+import pytest
+
 from tapcast.llm.quotations import format_conversations, link_quotations, parse_quotes
 from tests.llm.corpora import prose, table
 
@@ -42,7 +44,8 @@ def test_replies_follow_what_they_quote(spark):
     assert len(chats) == 4 and chats[1, 1] == "<|user|>\nThat worked.<|end|>\n<|unknown|>\nGood.<|end|>"
 
 
-def test_a_large_tree_is_ordered_depth_first(spark):
+@pytest.mark.parametrize("block_bits", [4, 10])
+def test_a_large_tree_is_ordered_depth_first(spark, block_bits):
     rng = random.Random(0)
     parents = {turn: rng.choice([0, rng.randrange(turn), *[turn - 1] * 4]) for turn in range(1, 400)}
     texts = [f"Message {turn} is {prose(turn, 25)}" for turn in range(400)]
@@ -56,8 +59,9 @@ def test_a_large_tree_is_ordered_depth_first(spark):
         for child in (child for child, parent in parents.items() if parent == turn):
             yield from walk(child, depth + 1)
 
-    linked = link_quotations(table(spark, rows, SCHEMA)).select("position", "turn", "parent_turn", "depth", "text")
-    assert sorted(map(tuple, linked.collect())) == [(at, *message) for at, message in enumerate(walk(0, 0))]
+    linked = link_quotations(table(spark, rows, SCHEMA), block_bits)
+    found = linked.select("position", "turn", "parent_turn", "depth", "text").collect()
+    assert sorted(map(tuple, found)) == [(at, *message) for at, message in enumerate(walk(0, 0))]
 
 
 def test_odd_rows_each_have_one_place(spark):
@@ -76,6 +80,7 @@ def test_odd_rows_each_have_one_place(spark):
         *[(3, -7, 0), (3, 2**62, 1), (3, 2**62, 2)],
         *[(4, 0, 0), (4, 1, 1)],
     ]
+    assert [row.parent_turn for row in found] == [None, 0, None, -7, 2**62, None, 0]
     assert found[1].text == found[5].text == "" and found[2].text == prose(0, 30_000) and not found[5].quoted_turns
 
 
