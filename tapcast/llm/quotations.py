@@ -4,6 +4,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import xxhash
@@ -19,7 +20,6 @@ TURN_FORMAT = "<|%s|>\n%s<|end|>"
 
 _MARKERS = re.compile(r"(?:[ \t]*+>)*+")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b[^:]{0,80}:\s*$")
-_SENTENCE_END = re.compile(r"(?<=[.!?]) ")
 _PARSED = "body string, passages array<struct<level: int, hash: bigint, size: int>>"
 
 
@@ -35,12 +35,14 @@ def link_quotations(messages: DataFrame, block_bits: int = BLOCK_BITS) -> DataFr
 
     Equal rows count once, and a null text is empty. Null is a conversation id like any other. Null turns come
     last, and messages that share a turn are ordered by a hash. Other columns are ignored. Conversations are worked
-    on in blocks of `2**block_bits` turns, which never changes the result.
+    on in blocks of `2**block_bits` turns, which never changes the result. `messages` is read once, and quotes are
+    shuffled only as hashes.
     """
-    numbered = _number(messages, block_bits).withColumn("parsed", _parse(F.col("text")))
-    parsed = stage(numbered.select("conv", "seq", "turn", "previous_turn", "role", "parsed.*"))
-    tree = stage(_reply_tree(parsed))
-    placed = parsed.join(tree, ["conv", "seq"]).join(_depth_first(tree, block_bits), ["conv", "seq"])
+    parsed = stage(_parse_messages(messages))
+    numbered = stage(_number(parsed, block_bits))
+    tree = stage(_reply_tree(numbered, parsed.select("row", "passages")))
+    places = numbered.join(tree, ["conv", "seq"]).join(_depth_first(tree, block_bits), ["conv", "seq"])
+    placed = parsed.select("row", "role", "body").join(places, "row")
     return placed.selectExpr(
         "conv.conv_id", "turn", "role", "body AS text", "parent_turn", "quoted_turns", "depth", "position"
     )
@@ -80,35 +82,44 @@ def parse_quotes(text: str) -> tuple[str, set[tuple[int, str]]]:
     lines.reverse()
 
     passages = set()
-    for level, block in groupby(lines, key=lambda line: line[0]):
-        plain = [" ".join(unicodedata.normalize("NFKC", content).casefold().split()) for _, content in block]
-        for stretch in (*plain, " ".join(filter(None, plain))):
-            passages.update((level, sentence) for sentence in _SENTENCE_END.split(stretch) if sentence)
+    for level, block in groupby(lines, key=itemgetter(0)):
+        folded = unicodedata.normalize("NFKC", "\n".join(map(itemgetter(1), block))).casefold()
+        plain = [" ".join(words) for line in folded.split("\n") if (words := line.split())]
+        stretches = "\n".join([*plain, " ".join(plain)])
+        sentences = stretches.replace(". ", ".\n").replace("! ", "!\n").replace("? ", "?\n").split("\n")
+        passages.update([(level, sentence) for sentence in sentences if sentence])
     own = "\n".join(content for level, content in lines if not level)
     return own if own == text else own.strip(), passages
 
 
-def _parse(text: Column) -> Column:
+def _parse_messages(messages: DataFrame) -> DataFrame:
+    """Each message's `body` and hashed `passages`, its hash `tie`, and a `row` id that holds once it is staged."""
+
     def parse(message: str) -> tuple[str, list[tuple[int, int, int]]]:
         body, passages = parse_quotes(message)
         return body, [(level, xxhash.xxh3_64_intdigest(words) - 2**63, len(words)) for level, words in passages]
 
     @F.arrow_udf(_PARSED)
-    def parse_messages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def parse_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         passage = pa.struct({"level": pa.int32(), "hash": pa.int64(), "size": pa.int32()})
         message = pa.struct({"body": pa.string(), "passages": pa.list_(passage)})
         for texts in text_slices(batches):
             yield pa.array(map(parse, texts.to_pylist()), message)
 
-    return parse_messages(F.make_valid_utf8(text))
+    rows = messages.select(
+        F.struct("conv_id").alias("conv"),
+        F.col("turn").cast("long"),
+        "role",
+        F.xxhash64("role", whole_text()).alias("tie"),
+        parse_batches(F.make_valid_utf8(whole_text())).alias("parsed"),
+    )
+    return rows.select(F.monotonically_increasing_id().alias("row"), "conv", "turn", "role", "tie", "parsed.*")
 
 
-def _number(messages: DataFrame, block_bits: int) -> DataFrame:
-    """The distinct messages with `seq`, which counts from 0 in each conversation, and the `previous_turn`."""
-    tie = F.xxhash64("role", "text")
-    block = F.coalesce(F.shiftright("turn", block_bits), 2**62 + F.pmod(tie, 2**16))
-    rows = messages.select(F.struct("conv_id"), F.col("turn").cast("long"), "role", whole_text())
-    rows = rows.toDF("conv", "turn", "role", "text").withColumn("block", block).distinct()
+def _number(parsed: DataFrame, block_bits: int) -> DataFrame:
+    """A `row` of each distinct message with `seq`, which counts from 0 in its conversation, and the `previous_turn`."""
+    block = F.coalesce(F.shiftright("turn", block_bits), 2**62 + F.pmod("tie", 2**16))
+    rows = parsed.groupBy("conv", "turn", "tie").agg(F.min("row").alias("row")).withColumn("block", block)
 
     across = Window.partitionBy("conv").orderBy("block")
     sizes = rows.groupBy("conv", "block").agg(F.count("*"), F.max("turn"))
@@ -117,20 +128,22 @@ def _number(messages: DataFrame, block_bits: int) -> DataFrame:
         (F.sum("size").over(across) - F.col("size")).alias("start"),
         F.lag("last").over(across).alias("turn_before"),
     )
-    within = Window.partitionBy("conv", "block").orderBy("turn", tie)
+    within = Window.partitionBy("conv", "block").orderBy("turn", "tie")
     placed = rows.join(starts, ["conv", "block"]).withColumn("seq", F.col("start") + F.row_number().over(within) - 1)
     previous = F.when(F.col("seq") > F.col("start"), F.lag("turn").over(within)).otherwise(F.col("turn_before"))
-    return placed.withColumn("previous_turn", previous)
+    return placed.select("row", "conv", "seq", "turn", previous.alias("previous_turn"))
 
 
-def _reply_tree(parsed: DataFrame) -> DataFrame:
+def _reply_tree(numbered: DataFrame, hashed: DataFrame) -> DataFrame:
     """Each message's `parent` and the turns it quotes. A passage has one original, so the join multiplies nothing."""
-    passages = parsed.select("conv", "seq", "turn", F.inline("passages"))
+    passages = numbered.join(hashed, "row").select("conv", "seq", "turn", F.inline("passages"))
     originals = passages.where("level = 0").groupBy("conv", "hash").min("seq", "turn")
     quotes = passages.where("level > 0").drop("turn")
     matched = quotes.join(originals.toDF("conv", "hash", "source", "turn"), ["conv", "hash"]).where("source < seq")
     # The message before counts as quoted at a level deeper than any other.
-    unquoted = parsed.selectExpr("conv", "seq", f"{2**31 - 1} level", "seq - 1 source", "previous_turn turn", "0 size")
+    unquoted = numbered.selectExpr(
+        "conv", "seq", f"{2**31 - 1} AS level", "seq - 1 AS source", "previous_turn AS turn", "0 AS size"
+    )
     votes = matched.select(unquoted.columns).union(unquoted).repartition("conv", "seq")
     support = votes.groupBy("conv", "seq", "level", "source", "turn").agg(F.sum("size").alias("size"))
     winners = support.groupBy("conv", "seq", "level").agg(F.expr("max(struct(level, size, source, turn)) AS winner"))
