@@ -10,18 +10,29 @@ materials provided with the distribution."""
 _TEXTS = {
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
         in compliance with the License. You may obtain a copy of the License at""",
+    "Artistic-1.0": """The intent of this document is to state the conditions under which a Package may be copied,
+        such that the Copyright Holder maintains some semblance of artistic control over the development of the
+        package, while giving the users of the package the right to use and distribute the Package in a
+        more-or-less customary fashion, plus the right to make reasonable modifications.""",
     "BSD-2-Clause": _BSD_CONDITIONS,
     "BSD-3-Clause": f"""{_BSD_CONDITIONS} Neither the name of the copyright holder nor the names of its contributors
         may be used to endorse or promote products derived from this software without specific prior written
         permission.""",
+    "CC0-1.0": """To the greatest extent permitted by, but not in contravention of, applicable law, Affirmer hereby
+        overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders all of
+        Affirmer's Copyright and Related Rights and associated claims and causes of action""",
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "LGPL-3.0": """This version of the GNU Lesser General Public License incorporates the terms and conditions of
+        version 3 of the GNU General Public License, supplemented by the additional permissions listed below.""",
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including
         without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
         copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
         following conditions: The above copyright notice and this permission notice shall be included in all copies
         or substantial portions of the Software.""",
+    "MPL-1.1": """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License");
+        you may not use this file except in compliance with the License. You may obtain a copy of the License at""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
         the MPL was not distributed with this file, You can obtain one at""",
     "Unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy,
@@ -43,8 +54,10 @@ _NOTICES = {
 
 _GNU_LICENSES = {
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-1.0": ("GNU General Public License", "1"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
 }
@@ -53,6 +66,8 @@ _GNU_WORDINGS = (
     """is free software: you can redistribute it and/or modify it under the terms of the {} as published by the Free
     Software Foundation, either version {} of the License, or (at your option) any later version.""",
 )
+_GNU_MANUAL_NOTICE = """Permission is granted to copy, distribute and/or modify this document under the terms of the
+GNU Free Documentation License, Version {} or any later version published by the Free Software Foundation"""
 
 _COMMONS_LICENSES = {
     "BY": "Attribution",
@@ -63,10 +78,11 @@ _COMMONS_LICENSES = {
     "BY-SA": "Attribution-ShareAlike",
 }
 
-TEMPLATES = (
+_WORDINGS = (
     *_TEXTS.items(),
     *_NOTICES.items(),
     *((name, wording.format(*parts)) for name, parts in _GNU_LICENSES.items() for wording in _GNU_WORDINGS),
+    *((f"GFDL-{version}", _GNU_MANUAL_NOTICE.format(version)) for version in ("1.2", "1.3")),
     *(
         (f"CC-{code}-{version}", f"under {name} {version}")
         for code, words in _COMMONS_LICENSES.items()
@@ -74,6 +90,9 @@ TEMPLATES = (
         for version in ("3.0", "4.0")
     ),
 )
+_IDENTIFIERS = sorted({name for name, _ in _WORDINGS if not name.startswith("LicenseRef")})
+
+TEMPLATES = (*_WORDINGS, *((name, f"SPDX-License-Identifier: {name}") for name in _IDENTIFIERS))
 
 # A pattern that every template matches. Only text around its matches is compared with the templates.
 CUES = (
@@ -82,7 +101,9 @@ CUES = (
 )
 
 # Words that cannot be added, dropped or changed without changing which licence is meant. So is every number.
+# Without "under", a notice merely mentions its licence.
 DECISIVE_WORDS = frozenset(
-    """affero apache bsd commercial except gnu isc lesser mit mozilla nc nd neither never no noderivatives non
-    noncommercial nor not only prohibited sa sharealike without""".split()
+    """affero agpl apache artistic bsd cc commercial documentation except gfdl gnu gpl isc lesser lgpl library mit
+    mozilla mpl nc nd neither never no noderivatives non noncommercial nor not only prohibited sa sharealike under
+    without""".split()
 )

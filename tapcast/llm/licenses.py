@@ -23,7 +23,7 @@ from tapcast.llm.license_templates import CUES, DECISIVE_WORDS, TEMPLATES
 MIN_SIMILARITY = 0.8
 WINNERS = 10
 _WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
-_LIST_NUMBER = re.compile(r"(?m)^[^\w\n]{0,12}\d{1,2}[.)](?= )")
+_FILLER = re.compile(r"(?im)^[^\w\n]{0,12}\d{1,2}[.)](?= )|(?<=under)\W+the\W+terms\W+of\b")
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
 _CACHED_BLOCKS = 1024
 
@@ -159,8 +159,11 @@ def _merit(finding: Finding) -> tuple[float, bool]:
 
 
 def _words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
-    """The normalised words of a text, without punctuation or the numbers of list items, and where each stands."""
-    matches = list(_WORD.finditer(_LIST_NUMBER.sub(lambda number: " " * len(number[0]), text)))
+    """The normalised words of a text and where each stands.
+
+    Punctuation and the numbers of list items are left out, and "under the terms of" reads as "under".
+    """
+    matches = list(_WORD.finditer(_FILLER.sub(lambda filler: " " * len(filler[0]), text)))
     words = (match[0].lower().removesuffix(".0") for match in matches)
     return [_SPELLINGS.get(word, word) for word in words], [match.span() for match in matches]
 

@@ -47,6 +47,21 @@ def test_wording_differences_are_listed_and_decisive_ones_refute(scanner):
     assert not scanner.scan("She got her driving licence and, with permission, reserved all the rooms.")
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Distributed under the terms of the MIT License.", ["MIT"]),
+        ("# You may copy it under the terms\n# of the GNU General Public License, version 2.", ["GPL-2.0"]),
+        ("Shared under the GNU Library General Public License, version 2.", ["LGPL-2.0"]),
+        ("// SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1"]),
+        ("// SPDX-License-Identifier: EPL-2.0", []),
+        ("The talk compares the GNU General Public License, version 2, with its successor.", []),
+    ],
+)
+def test_a_grant_is_told_from_a_mention_and_from_a_related_licence(scanner, text, expected):
+    assert [finding.license for finding in scanner.scan(text) if not finding.modified] == expected
+
+
 def test_all_notices_of_a_crowded_text_are_found_in_order(scanner):
     notices = list(NOTICES) * 40
     text = " ".join(f"{notice} {prose(seed, seed % 9)}" for seed, notice in enumerate(notices))
