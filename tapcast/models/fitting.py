@@ -16,8 +16,9 @@ dealt anew) and `settings` (JSON). Its other columns are labels that pass throug
 """
 
 import json
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cache
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,9 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tapcast.domain import FOLDS, SEED
-from tapcast.functions.stats import fingerprint
+from tapcast.functions.stats import fingerprint, varies
 from tapcast.models.arrays import apply_in_shards, cogroup, extended, to_matrix
-from tapcast.models.learners import FORESTS, MODEL_TYPE, Model, Options, fit_learner
+from tapcast.models.learners import FORESTS, MODEL_TYPE, Model, Options, TrainingSet
 from tapcast.operators import splits
 from tapcast.operators.columns import with_sql
 from tapcast.operators.layout import join_in_place, spread, task_count
@@ -47,6 +48,16 @@ LANE_WORK = (5_000, 500_000)
 TREES_PER_GROVE = 25
 
 
+class _Fit(NamedTuple):
+    """A finished grove: its `share` of the fit, which samples were `hidden` from it, and what it predicts for them."""
+
+    share: float
+    model: Model
+    gains: np.ndarray
+    hidden: np.ndarray
+    predictions: np.ndarray
+
+
 def feature_vector(rows: DataFrame, features: Sequence[str]) -> Column:
     """The column `features`. A feature that `rows` lacks is null throughout, and the learners skip it."""
     values = ", ".join(f"`{name}`" if name in rows.columns else "NULL" for name in features)
@@ -93,21 +104,43 @@ def fit_models(
     Each plan row comes back with `unseen`, its predictions for the test rows and the left-out fold, with each
     feature's share of a forest's error reduction as `importance`, and with its `model` if `keep_models` is set.
     """
-    keys, lane, parts = list(keys), [*keys, "_lane"], _in_groves(plan, options.forest_trees)
-    labels = parts.columns
-    schema = extended(
-        parts.schema,
-        "unseen array<struct<obs_date date, is_test boolean, demand double, prediction double>>, gains array<double>",
+
+    def report(days: pa.RecordBatch, fit: _Fit) -> list:
+        unseen = days.select(["obs_date", "is_test", "demand"]).filter(fit.hidden)
+        rows = unseen.append_column("prediction", pa.array(fit.predictions)).to_struct_array()
+        stored = fit.model.to_row() if keep_models else pa.nulls(1, MODEL_TYPE)
+        return [pa.ListArray.from_arrays([0, len(rows)], rows), [fit.gains], stored]
+
+    reported = StructType.fromDDL(
+        "unseen array<struct<obs_date date, is_test boolean, demand double, prediction double>>, gains array<double>"
     ).add("fitted", from_arrow_type(MODEL_TYPE))
-    arrow_schema = to_arrow_schema(schema)
+    return _join_groves(_run_in_lanes(samples, plan, list(keys), options, report, reported), plan.columns)
 
-    def run_lane(lane_samples: pa.Table, fits: pa.Table) -> pa.Table:
-        results = _run_fits(lane_samples.sort_by("obs_date"), fits.to_pylist(), keep_models, options)
-        return pa.table([*fits.select(labels).columns, *results], schema=arrow_schema)
 
-    dealt = stage(_deal_into_lanes(parts, samples, keys))
-    copies = join_in_place(spread(samples, keys), dealt.select(*lane).distinct(), keys)
-    return _join_groves(cogroup(copies, dealt, lane, TASKS_PER_CORE).applyInArrow(run_lane, schema), plan.columns)
+def held_out_errors(samples: DataFrame, plan: DataFrame, options: Options = Options()) -> DataFrame:
+    """Run a plan without folds, and add each fit's `n_test`, `rmse`, `mae` and `r2` on its site's test samples.
+
+    A fit leaves its task as two sums. Only groves return their residuals, which Spark has to average first.
+    """
+
+    def report(days: pa.RecordBatch, fit: _Fit) -> list:
+        residuals = days["demand"].to_numpy()[fit.hidden] - fit.predictions
+        if fit.share < 1:
+            return [[0.0], [0.0], [fit.share * residuals]]
+        return [[np.square(residuals).sum()], [np.abs(residuals).sum()], [[]]]
+
+    reported = StructType.fromDDL("squared double, absolute double, residuals array<double>")
+    groves = _run_in_lanes(samples, plan, ["site_id"], options, report, reported)
+    parts = F.expr("sort_array(collect_list(struct(grove, residuals))).residuals AS parts")
+    fits = groves.groupBy(*plan.columns).agg(parts, *(F.sum(name).alias(name) for name in ("squared", "absolute")))
+    residuals = "aggregate(slice(parts, 2, size(parts)), parts[0], (sum, part) -> zip_with(sum, part, (a, b) -> a + b))"
+    mse = F.expr(f"aggregate({residuals}, squared, (sum, error) -> sum + error * error) / n_test")
+    mae = F.expr(f"aggregate({residuals}, absolute, (sum, error) -> sum + abs(error)) / n_test")
+
+    variance = F.when(varies("demand"), F.var_pop("demand")).alias("variance")
+    sites = samples.where(F.col("split") == "test").groupBy("site_id").agg(F.count("*").alias("n_test"), variance)
+    metrics = F.sqrt(mse).alias("rmse"), mae.alias("mae"), (1 - F.try_divide(mse, "variance")).alias("r2")
+    return fits.join(sites, "site_id").select(*plan.columns, "n_test", *metrics)
 
 
 def unseen_predictions(fits: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -179,29 +212,50 @@ def _deal_into_lanes(plan: DataFrame, samples: DataFrame, keys: list[str]) -> Da
     return sized.select(*plan.columns, lane.alias("_lane"))
 
 
-def _run_fits(samples: pa.Table, fits: list[dict], keep_models: bool, options: Options) -> list:
-    x, y = to_matrix(samples["features"]), samples["demand"].to_numpy()
-    is_test = samples["split"].to_numpy() == "test"
-    unseen, importances, models = [], [], []
-    for fit in fits:
-        learner, fold, hidden = fit["learner"], fit.get("fold"), is_test.copy()
+def _run_in_lanes(
+    samples: DataFrame,
+    plan: DataFrame,
+    keys: list[str],
+    options: Options,
+    report: Callable[[pa.RecordBatch, _Fit], list],
+    reported: StructType,
+) -> DataFrame:
+    """A row for each grove of the plan: its labels, then the `reported` columns that `report` makes of its fit."""
+    lane, parts = [*keys, "_lane"], _in_groves(plan, options.forest_trees)
+    labels, schema = parts.columns, StructType([*parts.schema.toNullable(), *reported])
+    arrow_schema, report_schema = to_arrow_schema(schema), to_arrow_schema(reported)
+
+    def run_lane(lane_samples: pa.Table, fits: pa.Table) -> pa.Table:
+        (days,) = lane_samples.sort_by("obs_date").combine_chunks().to_batches()
+        rows = [pa.table(report(days, fit), schema=report_schema) for fit in _run_fits(days, fits.to_pylist(), options)]
+        return pa.table([*fits.select(labels).columns, *pa.concat_tables(rows).combine_chunks()], schema=arrow_schema)
+
+    dealt = stage(_deal_into_lanes(parts, samples, keys))
+    marked = samples.withColumn("is_test", F.col("split") == "test")
+    copies = join_in_place(spread(marked, keys), dealt.select(*lane).distinct(), keys)
+    return cogroup(copies, dealt, lane, TASKS_PER_CORE).applyInArrow(run_lane, schema)
+
+
+def _run_fits(days: pa.RecordBatch, fits: list[dict], options: Options) -> Iterator[_Fit]:
+    x, y = to_matrix(days["features"]), days["demand"].to_numpy()
+    is_test = days["is_test"].to_numpy(zero_copy_only=False)
+
+    @cache
+    def leaving_out(fold: int | None, fold_round: int | None) -> tuple[np.ndarray, TrainingSet]:
+        hidden = is_test.copy()
         if fold is not None:
-            folds = samples["fold"].to_numpy()[~is_test]
-            if fold_round := fit.get("fold_round"):
+            folds = days["fold"].to_numpy(zero_copy_only=False)[~is_test]
+            if fold_round:
                 folds = np.random.default_rng([options.seed, fold_round]).permutation(folds)
             hidden[~is_test] = folds == fold
+        return hidden, TrainingSet(x[~hidden], y[~hidden])
+
+    for fit in fits:
+        learner, fold = fit["learner"], fit.get("fold")
+        hidden, training = leaving_out(fold, fit.get("fold_round"))
         rng = np.random.default_rng([options.seed, 0 if fold is None else fold + 1, fit["grove"]])
         settings = options.settings(learner) | json.loads(fit.get("settings") or "{}")
         if learner in FORESTS:
             settings["trees"] = round(fit["share"] * options.forest_trees)
-        model, importance = fit_learner(learner, x[~hidden], y[~hidden], rng, fit.get("columns"), settings)
-        fields = {
-            "obs_date": samples["obs_date"].filter(hidden).combine_chunks(),
-            "is_test": is_test[hidden],
-            "demand": y[hidden],
-            "prediction": model.predict(x[hidden]),
-        }
-        unseen.append(pa.ListArray.from_arrays([0, hidden.sum()], pa.record_batch(fields).to_struct_array()))
-        importances.append(importance)
-        models.append(model.to_row() if keep_models else pa.nulls(1, MODEL_TYPE))
-    return [pa.concat_arrays(unseen), importances, pa.concat_arrays(models)]
+        model, gains = training.fit(learner, rng, fit.get("columns"), settings)
+        yield _Fit(fit["share"], model, gains, hidden, model.predict(x[hidden]))

@@ -1,6 +1,7 @@
 """The seven kinds of learner, and a fitted model as plain arrays that are columns of a table."""
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 
 from tapcast.domain import SEED
 from tapcast.models.network import Network, Neural
-from tapcast.models.trees import Boosting, Forest, Trees
+from tapcast.models.trees import Boosting, Forest, Sample, Trees
 
 # Standardised directions weaker than this share of the strongest count as collinear. This default gives plain
 # least squares. Rain sums equal sums of rain lags on all but a few filled rows, and a slope fitted to one such
@@ -35,9 +36,10 @@ class LeastSquares(NamedTuple):
     weight_decay: float = 0.0
     collinearity: float = COLLINEARITY
 
-    def fit(self, x: np.ndarray, y: np.ndarray) -> Linear:
-        """Fit centred features to a centred target."""
-        penalty = np.sqrt(self.weight_decay * len(y)) * np.eye(x.shape[1])
+    def fit(self, factor: np.ndarray, n_rows: int) -> Linear:
+        """Fit from columns of the QR factor of `n_rows` centred rows: the features, then the target."""
+        x, y = factor[:, :-1], factor[:, -1]
+        penalty = np.sqrt(self.weight_decay * n_rows) * np.eye(x.shape[1])
         return Linear(np.linalg.lstsq(np.vstack([x, penalty]), np.pad(y, (0, x.shape[1])), self.collinearity)[0])
 
 
@@ -116,39 +118,58 @@ class Model(NamedTuple):
         return cls(inputs, core, arrays["target"])
 
 
-def fit_learner(
-    learner: str,
-    x: np.ndarray,
-    y: np.ndarray,
-    rng: np.random.Generator,
-    columns: Sequence[int] | None = None,
-    settings: Mapping[str, Any] | None = None,
-) -> tuple[Model, np.ndarray]:
-    """Fit on the given `columns` of `x`, skipping those that are constant or wholly missing.
-
-    Also returns what each column took off the squared error, which only forests measure.
-    """
-    method = METHODS[learner]._replace(**settings or {})
-    inputs = _usable_inputs(x, np.arange(x.shape[1]) if columns is None else np.array(columns, int))
-    importance = np.zeros(x.shape[1])
-    if y.min() == y.max() or not len(inputs.columns):
-        flat = Linear(np.zeros(len(inputs.columns)))
-        return Model(inputs, flat, np.array([y.mean(), 0.0, y.min(), y.max()])), importance
-
-    values, scaled = inputs.standardised(x), (y - y.mean()) / y.std()
-    compact, limits = values.astype(np.float32, order="C"), (-np.inf, np.inf)
-    if isinstance(method, LeastSquares):
-        core = method.fit(values, scaled)
-    elif isinstance(method, Forest):
-        core, gains = method.fit(compact, scaled, rng)
-        importance[inputs.columns], limits = gains, (y.min(), y.max())
-    else:
-        core = method.fit(compact, scaled, rng)
-    return Model(inputs, core, np.array([y.mean(), y.std(), *limits])), importance
-
-
-def _usable_inputs(x: np.ndarray, columns: np.ndarray) -> Inputs:
-    columns = columns[~np.isnan(x[:, columns]).all(axis=0)]
+class TrainingSet:
+    """Rows that many fits share. They are standardised, sorted and factored at most once, with all their columns."""
+
+    def __init__(self, x: np.ndarray, y: np.ndarray):
+        self._n_columns, self._y = x.shape[1], y
+        self._inputs = _usable_inputs(x)
+        self._values = self._inputs.standardised(x)
+
+    def fit(
+        self,
+        learner: str,
+        rng: np.random.Generator,
+        columns: Sequence[int] | None = None,
+        settings: Mapping[str, Any] | None = None,
+    ) -> tuple[Model, np.ndarray]:
+        """Fit on the given `columns`, by default all, skipping those that are constant or wholly missing.
+
+        Also returns what each column took off the squared error, which only forests measure.
+        """
+        method, y = METHODS[learner]._replace(**settings or {}), self._y
+        used = np.flatnonzero(np.isin(self._inputs.columns, range(self._n_columns) if columns is None else columns))
+        inputs, importance = Inputs(*(part[used] for part in self._inputs)), np.zeros(self._n_columns)
+        if y.min() == y.max() or not len(used):
+            return Model(inputs, Linear(np.zeros(len(used))), np.array([y.mean(), 0.0, y.min(), y.max()])), importance
+
+        compact, limits = self._values[:, used].astype(np.float32, order="C"), (-np.inf, np.inf)
+        if isinstance(method, LeastSquares):
+            core = method.fit(self._factor[:, [*used, -1]], len(y))
+        elif isinstance(method, Forest):
+            core, gains = method.fit(self._sorted.only(used), self._target, rng)
+            importance[inputs.columns], limits = gains, (y.min(), y.max())
+        elif isinstance(method, Boosting):
+            core = method.fit(compact, self._sorted.only(used), self._target, rng)
+        else:
+            core = method.fit(compact, self._target, rng)
+        return Model(inputs, core, np.array([y.mean(), y.std(), *limits])), importance
+
+    @cached_property
+    def _target(self) -> np.ndarray:
+        return (self._y - self._y.mean()) / self._y.std()
+
+    @cached_property
+    def _sorted(self) -> Sample:
+        return Sample.of(self._values.astype(np.float32))
+
+    @cached_property
+    def _factor(self) -> np.ndarray:
+        return np.linalg.qr(np.column_stack([self._values, self._target]), mode="r")
+
+
+def _usable_inputs(x: np.ndarray) -> Inputs:
+    columns = np.flatnonzero(~np.isnan(x).all(axis=0))
     centre, scale = np.nanmean(x[:, columns], axis=0), np.nanstd(x[:, columns], axis=0)
     varies = scale > _NOISE * np.abs(centre)
     return Inputs(columns[varies], centre[varies], scale[varies])

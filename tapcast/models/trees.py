@@ -49,10 +49,14 @@ class Sample(NamedTuple):
 
     @classmethod
     def of(cls, x: np.ndarray) -> "Sample":
-        """All rows. This is the only sort of a fit."""
+        """All rows. Nothing is sorted after this."""
         columns = np.ascontiguousarray(x.T)
         return cls(columns.argsort(kind="stable"), np.sort(columns))
 
+    def only(self, features: np.ndarray) -> "Sample":
+        """The same rows with some of the features."""
+        return Sample(self.rows[features], self.values[features])
+
     def drawn(self, counts: np.ndarray) -> "Sample":
         """Each row as many times as `counts` says."""
         places = np.arange(self.rows.size).repeat(counts.take(self.rows).ravel()).reshape(len(self.rows), -1)
@@ -97,7 +101,7 @@ def grow(
         classes = values
         if cut_rng:
             low, high = values.take(starts, axis=1), values.take(ends - 1, axis=1)
-            classes = values > (low + cut_rng.random(low.shape, np.float32) * (high - low)).take(node, axis=1)
+            classes = values > (low + cut_rng.random(low.shape, np.float32) * (high - low)).repeat(sizes, axis=1)
         excess.ravel()[:-1] *= classes.ravel()[1:] != classes.ravel()[:-1]
         left, right = place + 1 - starts.take(node), ends.take(node) - place - 1
         gain = excess.max(axis=0) ** 2 * (np.minimum(left, right) >= max(min_leaf, 1))
@@ -133,10 +137,10 @@ class Forest(NamedTuple):
     min_leaf: int = 1
     extra_random: bool = False
 
-    def fit(self, x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> tuple[Trees, np.ndarray]:
+    def fit(self, whole: Sample, y: np.ndarray, rng: np.random.Generator) -> tuple[Trees, np.ndarray]:
         """Fit the trees. Also returns what each feature's splits took off the squared error."""
-        whole, grown, gains = Sample.of(x), [], 0
-        together, cut_rng = 1 + _CELLS_PER_PASS // x.size, rng if self.extra_random else None
+        grown, gains = [], 0
+        together, cut_rng = 1 + _CELLS_PER_PASS // whole.rows.size, rng if self.extra_random else None
         for first in range(0, self.trees, together):
             draws = rng.integers(len(y), size=(min(together, self.trees - first), len(y)))
             samples = [whole if self.extra_random else whole.drawn(np.bincount(draw, None, len(y))) for draw in draws]
@@ -159,13 +163,13 @@ class Boosting(NamedTuple):
     row_share: float = 1.0
     feature_share: float = 1.0
 
-    def fit(self, x: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> Trees:
-        """Fit the trees to a centred target."""
-        whole, residual, grown = Sample.of(x), y.copy(), []
+    def fit(self, x: np.ndarray, whole: Sample, y: np.ndarray, rng: np.random.Generator) -> Trees:
+        """Fit the trees to a centred target. `whole` holds all of `x`, sorted."""
+        residual, grown = y.copy(), []
         limits = self.max_depth, self.min_leaf, self.min_gain, self.l1, self.l2
         for _ in range(self.trees):
             used = np.flatnonzero(rng.permutation(x.shape[1]) < self.feature_share * x.shape[1])
-            sample = Sample(whole.rows[used], whole.values[used])
+            sample = whole.only(used)
             if self.row_share < 1:
                 sample = sample.drawn(rng.permutation(len(y)) < self.row_share * len(y))
             levels, _ = grow([sample], residual, self.rate, *limits)

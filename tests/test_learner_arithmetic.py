@@ -6,8 +6,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tapcast.domain import LEARNERS
-from tapcast.models.learners import Model, fit_learner
-from tapcast.models.trees import Boosting, Forest
+from tapcast.models.learners import Model, TrainingSet
+from tapcast.models.trees import Boosting, Forest, Sample
+
+
+def fit_learner(learner, x, y, rng, columns=None, settings=None):
+    return TrainingSet(x, y).fit(learner, rng, columns, settings)
 
 
 def planted(n_rows: int, seed: int = 0):
@@ -34,10 +38,10 @@ def greedy_tree(x, y, depth, min_leaf):
 def test_trees_find_the_best_cuts(seed, n_rows, depth, min_leaf):
     rng = np.random.default_rng(seed)
     x, y = rng.integers(0, [2, 5, 200], (n_rows, 3)).astype(np.float32), rng.normal(size=n_rows)
-    boosted = Boosting(trees=1, max_depth=depth, rate=1.0, min_leaf=min_leaf).fit(x, y, rng)
+    boosted = Boosting(trees=1, max_depth=depth, rate=1.0, min_leaf=min_leaf).fit(x, Sample.of(x), y, rng)
     np.testing.assert_allclose(boosted.predict(x), greedy_tree(x, y, depth, min_leaf), atol=1e-5)
 
-    forest, _ = Forest(trees=1, max_depth=depth, min_leaf=min_leaf).fit(x, y, np.random.default_rng(seed))
+    forest, _ = Forest(trees=1, max_depth=depth, min_leaf=min_leaf).fit(Sample.of(x), y, np.random.default_rng(seed))
     drawn = np.random.default_rng(seed).integers(n_rows, size=n_rows)
     np.testing.assert_allclose(forest.predict(x[drawn]), greedy_tree(x[drawn], y[drawn], depth, min_leaf), atol=1e-5)
 
@@ -61,6 +65,16 @@ def test_with_nothing_to_learn_the_mean_is_predicted(learner):
         assert not importance.any()
 
 
+@pytest.mark.parametrize("learner", LEARNERS)
+def test_fits_that_share_their_rows_equal_fits_on_their_own_columns(learner):
+    x, y = planted(120)
+    shared = TrainingSet(x, y)
+    for columns in ([1], [0, 2, 3], [0, 1, 2, 4]):
+        model, _ = shared.fit(learner, np.random.default_rng(42), columns)
+        alone, _ = fit_learner(learner, x[:, columns], y, np.random.default_rng(42))
+        np.testing.assert_allclose(model.predict(x), alone.predict(x[:, columns]))
+
+
 def test_the_linear_learner_is_least_squares_and_a_tolerance_keeps_near_copies_from_exploding():
     x, y = planted(600)
     x[:, 2] = x[:, 0]

@@ -5,10 +5,11 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tapcast.domain import LEARNERS, NUMERIC_COLUMNS, PREDICTORS
+from tapcast.functions.stats import error_metrics
 from tapcast.models import fitting, linear
 from tapcast.models.blending import greedy_weights
 from tapcast.models.ensemble import bag
-from tapcast.models.learners import Options, fit_learner
+from tapcast.models.learners import Options, TrainingSet
 from tapcast.operators.splits import with_split
 from tapcast.sources.workspace import stage
 from tests import samples
@@ -96,13 +97,27 @@ def test_a_forest_is_the_weighted_mean_of_its_groves(spark):
     predictions = gains = 0
     for grove, trees in enumerate([25, 25, 10]):
         rng, settings = np.random.default_rng([7, 0, grove]), {"trees": trees, "max_depth": 3}
-        model, gained = fit_learner("forest", np.stack(train.features), train.demand.values, rng, settings=settings)
+        model, gained = TrainingSet(np.stack(train.features), train.demand.values).fit("forest", rng, settings=settings)
         predictions, gains = predictions + trees / 60 * model.predict(np.stack(test.features)), gains + gained
         assert fit.model[grove].fitted.feature == model.core.feature.tolist()
     np.testing.assert_allclose([day.prediction for day in fit.unseen], predictions)
     np.testing.assert_allclose(fit.importance, gains / gains.sum())
 
 
+def test_error_sums_give_the_errors_of_the_predictions(spark):
+    days = with_split(spark.createDataFrame(samples.table("training_days", samples.history(1, 120))), "time")
+    rows, options = stage(fitting.build_samples(days, PREDICTORS, with_gaps=())), Options(forest_trees=60)
+    plan = fitting.for_each_learner(rows.select("site_id").distinct(), ["forest", "linear"])
+    predictions = fitting.unseen_predictions(fitting.fit_models(rows, plan, options=options), ["learner"])
+    expected = predictions.groupBy("learner").agg(F.count("*").alias("n_test"), *error_metrics("demand"))
+    found, expected = (
+        errors.orderBy("learner").select("n_test", "rmse", "mae", "r2").collect()
+        for errors in (fitting.held_out_errors(rows, plan, options), expected)
+    )
+    assert len(found) == 2
+    np.testing.assert_allclose(found, expected)
+
+
 def test_a_blend_takes_members_only_while_they_help(spark):
     errors = {1: np.eye(3), 2: np.ones((3, 3)), 3: np.array([[9.0, 2, -1]] * 3)}
     rows = pd.concat(pd.DataFrame(e, columns=[*"abc"]).assign(site_id=site, demand=0.0) for site, e in errors.items())
