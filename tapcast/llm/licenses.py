@@ -1,7 +1,8 @@
 """Finding licence texts by conditional compression.
 
-A block of text that holds a licence compresses far better when that licence is the compressor's dictionary. The
-templates that save the most are then aligned with the block word by word, which confirms or refutes them.
+A block of text that holds a licence compresses far better when that licence is the compressor's dictionary. In
+the order of their savings, all templates that have enough of their words in the block are then aligned with it word
+by word, which confirms or refutes them.
 """
 
 import re
@@ -21,7 +22,6 @@ from tapcast.llm.corpus import text_slices, whole_text
 from tapcast.llm.license_templates import CUES, DECISIVE_WORDS, TEMPLATES
 
 MIN_SIMILARITY = 0.8
-WINNERS = 10
 _WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
 _FILLER = re.compile(r"(?im)^[^\w\n]{0,12}\d{1,2}[.)](?= )|(?<=under)\W+the\W+terms\W+of\b")
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
@@ -94,14 +94,14 @@ class Scanner:
         return kept
 
     def rank(self, words: Sequence[str]) -> list[tuple[int, int]]:
-        """The numbers of the most promising templates, with the bytes that each saves on the words.
+        """The numbers of all templates, the most promising first, with the bytes that each saves on the words.
 
         A saving is weighted by its share of the most that the template can save, or long ones would always win.
         """
         saved = self._savings(words)
         weighted = [size * abs(size) / most for size, most in zip(saved, self._most_saved)]
         order = sorted(range(len(saved)), key=weighted.__getitem__, reverse=True)
-        return [(number, saved[number]) for number in order[:WINNERS]]
+        return [(number, saved[number]) for number in order]
 
     def _savings(self, words: Sequence[str]) -> list[int]:
         data = " ".join(words).encode()
@@ -125,18 +125,24 @@ class Scanner:
             low, high = stretches.pop()
             if low == high or not self._cues.search(block, places[low][0], places[high - 1][1]):
                 continue
-            aligned = (self._confirm(words[low:high], *winner) for winner in self.rank(words[low:high]))
+            aligned = (self._confirm(words[low:high], *candidate) for candidate in self._candidates(words[low:high]))
             best = max(filter(None, aligned), key=_merit, default=None)
             if best:
                 found.append(best._replace(start=places[low + best.start][0], end=places[low + best.end - 1][1]))
                 stretches += [(low, low + best.start), (low + best.end, high)]
         return found
 
+    def _candidates(self, words: Sequence[str]) -> Iterator[tuple[int, int]]:
+        """The ranked templates, but for those that lack too many words for any alignment to confirm them."""
+        present = set(words)
+        for number, saved in self.rank(words):
+            wording = self._wordings[number]
+            if sum(map(present.__contains__, wording)) / len(wording) >= MIN_SIMILARITY:
+                yield number, saved
+
     def _confirm(self, words: Sequence[str], number: int, saved: int) -> Finding | None:
         """Align a template around its longest run of words in the block. The finding's positions count words."""
         wording = self._wordings[number]
-        if sum(map(set(words).__contains__, wording)) < MIN_SIMILARITY * len(wording):
-            return None
         anchor = SequenceMatcher(None, wording, words, autojunk=False).find_longest_match()
         slack = 1 + len(wording) // 4
         low = max(anchor.b - anchor.a - slack, 0)

@@ -62,6 +62,13 @@ def test_a_grant_is_told_from_a_mention_and_from_a_related_licence(scanner, text
     assert [finding.license for finding in scanner.scan(text) if not finding.modified] == expected
 
 
+@pytest.mark.parametrize("notice", ["Code under the MIT License.", *NOTICES])
+def test_a_mention_that_resembles_many_templates_hides_no_notice(scanner, notice):
+    # The text is made up for the test.
+    found = scanner.scan(f"Docs: Creative Commons Attribution-NonCommercial-ShareAlike. {notice}")
+    assert [finding.license for finding in found if not finding.modified] == [NOTICES.get(notice, "MIT")]
+
+
 def test_all_notices_of_a_crowded_text_are_found_in_order(scanner):
     notices = list(NOTICES) * 40
     text = " ".join(f"{notice} {prose(seed, seed % 9)}" for seed, notice in enumerate(notices))
