@@ -16,13 +16,15 @@ _NESTING = 16
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
-    """The terms whose `idf`, the logarithm of all rows over the rows that hold them, lies within `idf_band`.
+    """The terms whose `idf`, the logarithm of all texts over the texts that hold them, lies within `idf_band`.
 
-    Every row counts, also a repeated one or one without text. The band's upper end is a share of the corpus, so
-    the lexicon stops growing with it.
+    Each distinct text counts once, so copies cannot push their terms out of the band. A null text is empty. The
+    band's upper end is a share of the corpus, so the lexicon stops growing with it.
     """
-    uses = docs.select(F.explode(_terms()).alias("word")).groupBy(F.hash("word").alias("term")).count()
-    weighted = uses.select("term", F.log(F.lit(docs.count()) / F.col("count")).alias("idf"))
+    texts = docs.select(whole_text().alias("text"))
+    n_texts = texts.select(F.sha2("text", 256)).distinct().count()
+    uses = texts.distinct().select(F.explode(_terms()).alias("word")).groupBy(F.hash("word").alias("term")).count()
+    weighted = uses.select("term", F.log(F.lit(n_texts) / F.col("count")).alias("idf"))
     return stage(weighted.where(F.col("idf").between(*idf_band)))
 
 
@@ -35,17 +37,19 @@ def fingerprints(
     The first lexicon is the whole one. The further `lexicons` are random subsets, each `thinning` times the size
     of the one before, so that documents of any length have some that are small enough to miss an edit.
 
-    With fewer than `min_terms` terms the first signature hashes the whole text instead, so that short texts do
-    not all match. A null text is empty, a null id is an id, and other columns are ignored.
+    A text with fewer than `min_terms` terms in the lexicon is signed by all its terms, whatever their `idf`. If
+    even those are fewer, the first signature hashes the whole text instead, so that short texts do not all match.
+    A null text is empty, a null id is an id, and other columns are ignored.
     """
     words = docs.select(doc_key(), "text").select("doc.*", F.posexplode_outer(_terms()).alias("place", "word"))
     terms = words.select("doc_id", "content", "place", F.hash("word").alias("term"))
     listed = lexicon.select("term", F.lit(True).alias("listed"))
     marked = join_lookup(terms, listed, ["term"], "left", _BROADCAST_TERMS)
-    # The first row of each document stays, so that a document without listed terms is not lost.
-    rows = marked.where(F.col("listed") | (F.coalesce("place", F.lit(0)) == 0))
-    in_band = F.when(F.col("listed") & F.col("place").isNotNull(), F.col("term"))
-    subsets = rows.groupBy("doc_id", "content").agg(F.sort_array(F.collect_set(in_band)).alias("terms"))
+    # A document without terms has one row, with no place, so that it is not lost.
+    term = F.when(F.col("place").isNotNull(), F.col("term"))
+    in_band = F.collect_set(F.when(F.col("listed"), term))
+    chosen = F.when(F.size(in_band) >= min_terms, in_band).otherwise(F.array_distinct(F.collect_list(term)))
+    subsets = marked.groupBy("doc_id", "content").agg(F.sort_array(chosen).alias("terms"))
 
     # A small lexicon is drawn from a much larger one, which saves time and leaves the two nearly independent.
     names = ["terms", *(f"subset_{number}" for number in range(1, lexicons + 1))]

@@ -28,8 +28,9 @@ def rows():
 
 @pytest.fixture(scope="module")
 def band_terms(rows):
-    uses = Counter(term for _, text in rows for term in terms(text))
-    return {term for term, count in uses.items() if BAND[0] <= math.log(len(rows) / count) <= BAND[1]}
+    texts = {text or "" for _, text in rows}
+    uses = Counter(term for text in texts for term in terms(text))
+    return {term for term, count in uses.items() if BAND[0] <= math.log(len(texts) / count) <= BAND[1]}
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +71,21 @@ def test_random_lexicons_let_edited_texts_stay_alike(spark, lexicon):
     assert all(own > unrelated for own, unrelated in zip(likeness(200), likeness(1)))
 
 
+def test_copies_of_a_text_leave_the_lexicon_as_it_is(spark, rows, lexicon):
+    copies = [(1000 + key, prose(0, 60)) for key in range(len(rows))]
+    assert sorted(imatch.build_lexicon(table(spark, rows + copies), BAND).collect()) == sorted(lexicon.collect())
+
+
+def test_near_copies_stay_alike_when_their_terms_are_too_common_for_the_band(spark, rows):
+    near_copies = [(1000 + key, f"{prose(0, 60)} edition{key}") for key in range(len(rows))]
+    lexicon = imatch.build_lexicon(table(spark, rows + near_copies), BAND)
+    unrelated = (2000, " ".join(f"rare{number}" for number in range(60)))
+    prints = stage(imatch.fingerprints(table(spark, [*near_copies[:2], unrelated]), lexicon))
+    pairs = prints.crossJoin(prints.where("doc_id = 1000").selectExpr("signatures AS other"))
+    alike = dict(pairs.select("doc_id", imatch.likeness(F.col("signatures"), F.col("other"))).collect())
+    assert alike[1000] == 1 and alike[1001] > 0.5 and alike[2000] == 0
+
+
 def test_no_python_runs(documents):
     prints = imatch.fingerprints(documents, imatch.build_lexicon(documents))
     assert not re.search("Python|Arrow|Pandas", prints._jdf.queryExecution().executedPlan().toString())
