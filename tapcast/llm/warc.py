@@ -4,7 +4,8 @@ import hashlib
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from datetime import datetime
 from itertools import chain
 from urllib.parse import quote
@@ -24,9 +25,11 @@ RECORDS = "file string, offset long, length long, digest binary, target_uri stri
 
 _READ_BYTES = 1 << 20
 _HEAD_BYTES = 4096
+_INFLATE_BYTES = 1024
+_LINE_END_BYTES = 32
 _PLAIN_START = re.compile(rb"WARC/1\.[01]\r\n")
 _GZIP_START = re.compile(rb"\x1f\x8b\x08")
-_TARGET = re.compile(rb"\r\nWARC-Target-URI: ?([^\r\n]*)\r\n", re.IGNORECASE)
+_TARGET = re.compile(rb"WARC-Target-URI: ?", re.IGNORECASE)
 
 
 def write_warc(pages: DataFrame, folder: str, captured: datetime, file_bytes: int = FILE_BYTES) -> DataFrame:
@@ -116,7 +119,7 @@ def _split_records(source: pa.NativeFile, gzipped: bool, start: int, stop: int)
     size, opened, target, digest = source.size(), None, None, hashlib.sha256()
     for position in range(start, size, _READ_BYTES):
         data, done = source.read_at(min(_READ_BYTES + _HEAD_BYTES, size - position), position), 0
-        for at, next_target in _record_starts(data, gzipped, position == 0).items():
+        for at, next_target in _record_starts(source, gzipped, position, data).items():
             if opened is not None:
                 digest.update(data[done:at])
                 yield opened, position + at - opened, digest.digest(), target
@@ -130,19 +133,43 @@ def _split_records(source: pa.NativeFile, gzipped: bool, start: int, stop: int)
         yield opened, size - opened, digest.digest(), target
 
 
-def _record_starts(data: bytes, gzipped: bool, starts_file: bool) -> dict[int, str | None]:
-    """Where records start in one read, in order, with their target URIs."""
-    starts = {0: None} if starts_file else {}
+def _record_starts(source: pa.NativeFile, gzipped: bool, position: int, data: bytes) -> dict[int, str | None]:
+    """Where records start in the `data` read at `position`, in order, with their target URIs."""
+    starts = {0: None} if position == 0 else {}
     for mark in (_GZIP_START if gzipped else _PLAIN_START).finditer(data):
         head = data[mark.start() : mark.start() + _HEAD_BYTES]
-        if mark.start() < _READ_BYTES and (not gzipped or _PLAIN_START.match(_inflate(head, 16))):
-            target = _TARGET.search((_inflate(head, 1024) if gzipped else head).partition(b"\r\n\r\n")[0] + b"\r\n")
-            starts[mark.start()] = target and target[1].decode(errors="replace")
+        if mark.start() < _READ_BYTES and (not gzipped or _PLAIN_START.match(next(_inflate([head], 16), b""))):
+            rest = range(position + mark.start() + len(head), source.size(), _HEAD_BYTES)
+            stored = chain([head], (source.read_at(min(_HEAD_BYTES, rest.stop - at), at) for at in rest))
+            starts[mark.start()] = _target(_inflate(stored, _INFLATE_BYTES) if gzipped else stored)
     return starts
 
 
-def _inflate(member: bytes, length: int) -> bytes:
-    try:
-        return zlib.decompressobj(wbits=31).decompress(member, length)
-    except zlib.error:
-        return b""
+def _target(content: Iterable[bytes]) -> str | None:
+    """A record's whole target URI, or None if its header ends, breaks off or meets the next record before that."""
+    line, first = bytearray(), True
+    for part in (part for piece in content for part in piece.splitlines(keepends=True)):
+        line += part
+        field = _TARGET.match(line)
+        if line.endswith(b"\r\n"):
+            if field:
+                return line[field.end() : -2].decode(errors="replace")
+            if line == b"\r\n" or (not first and _PLAIN_START.search(line)):
+                break
+            line, first = bytearray(), False
+        elif not field:
+            # Only the two ends of any other line matter, and damage can make it as long as the file.
+            del line[_LINE_END_BYTES:-_LINE_END_BYTES]
+    return None
+
+
+def _inflate(stored: Iterable[bytes], step: int) -> Iterator[bytes]:
+    """The content of one gzip member, at most `step` bytes at a time, until it ends or proves damaged."""
+    inflater = zlib.decompressobj(wbits=31)
+    with suppress(zlib.error):
+        for data in stored:
+            while not inflater.eof and (piece := inflater.decompress(data, step)):
+                yield piece
+                data = inflater.unconsumed_tail
+            if inflater.eof:
+                return
