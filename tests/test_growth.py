@@ -46,3 +46,10 @@ def test_chain_vectors_are_built_after_the_last_shuffle(spark, tmp_path, plan_of
     vectors = Chains.fit(days, str(tmp_path)).apply(days, ["site_id", "id"], rows_per_shard=None)
     assert not re.search(r"Exchange .*chain#", plan_of(vectors))
     assert to_pandas(vectors).chain.value_counts().to_dict() == dict.fromkeys(CHAINS, 20)
+
+
+def test_scenario_features_are_stored_compactly(spark, copied_days, tmp_path):
+    assert all_jobs()["scenario_features"](spark, copied_days, str(tmp_path)).count() == 120
+    stored = pq.read_metadata(next(tmp_path.glob("scenario_features/scenario_folder=Final_a/site_id=7/*.parquet")))
+    dates = stored.row_group(0).column(stored.schema.names.index("date"))
+    assert dates.compression == "ZSTD" and {"DELTA_BINARY_PACKED", "RLE_DICTIONARY"} & set(dates.encodings)
