@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tapcast.domain import NUMERIC_COLUMNS
 from tapcast.models.projection import component, fit_components
 from tapcast.operators import preprocessing
+from tapcast.operators.layout import spread_by_size
 from tapcast.operators.preprocessing import FIT_SHARE, FREQUENT_COUNT, with_fitted
 from tapcast.operators.splits import is_early, of_large_sites
 from tapcast.sources.records import site_days
@@ -50,7 +51,7 @@ def ordinal_encoding(spark: SparkSession, data_dir: str, min_count: int = FREQUE
 
 def quantile_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each site's heavy-tailed features by their quantile ranks, and leave the others alone."""
-    days = _with_fit_flag(site_days(Tables(spark, data_dir)["training_days"]))
+    days = _with_fit_flag(site_days(spread_by_size(Tables(spark, data_dir)["training_days"], ["site_id"])))
     ranked = preprocessing.rank_extremes(days, NUMERIC_COLUMNS, among="is_fit")
     return ranked.select(*DAY_KEYS, *NUMERIC_COLUMNS, "ranked_columns")
 

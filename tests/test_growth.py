@@ -53,3 +53,8 @@ def test_scenario_features_are_stored_compactly(spark, copied_days, tmp_path):
     stored = pq.read_metadata(next(tmp_path.glob("scenario_features/scenario_folder=Final_a/site_id=7/*.parquet")))
     dates = stored.row_group(0).column(stored.schema.names.index("date"))
     assert dates.compression == "ZSTD" and {"DELTA_BINARY_PACKED", "RLE_DICTIONARY"} & set(dates.encodings)
+
+
+def test_quantile_ranks_take_bounded_tasks_and_no_sort_per_column(spark, copied_days, plan_of):
+    plan = plan_of(all_jobs()["quantile_extremes"](spark, copied_days))
+    assert tasks_after_scan(plan) == 12 and plan.count("- Sort ") == 1
