@@ -58,3 +58,9 @@ def test_scenario_features_are_stored_compactly(spark, copied_days, tmp_path):
 def test_quantile_ranks_take_bounded_tasks_and_no_sort_per_column(spark, copied_days, plan_of):
     plan = plan_of(all_jobs()["quantile_extremes"](spark, copied_days))
     assert tasks_after_scan(plan) == 12 and plan.count("- Sort ") == 1
+
+
+def test_linear_scoring_shuffles_the_scenario_days_once(spark, copied_days, tmp_path, plan_of, monkeypatch):
+    monkeypatch.setattr("tapcast.plans.forecasts.replace_table", lambda rows, *_: rows)
+    plan = plan_of(all_jobs()["scenario_linear_scoring"](spark, copied_days, str(tmp_path)))
+    assert plan[: plan.index("FileScan")].count("Exchange") == 1
