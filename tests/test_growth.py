@@ -64,3 +64,9 @@ def test_linear_scoring_shuffles_the_scenario_days_once(spark, copied_days, tmp_
     monkeypatch.setattr("tapcast.plans.forecasts.replace_table", lambda rows, *_: rows)
     plan = plan_of(all_jobs()["scenario_linear_scoring"](spark, copied_days, str(tmp_path)))
     assert plan[: plan.index("FileScan")].count("Exchange") == 1
+
+
+def test_lag_sums_need_no_interpreted_pass_over_the_values(spark, plan_of):
+    series = diagnostics.with_lag_sums(spark.range(1).selectExpr("array(1D, 2D, 6D) AS x"), 2)
+    assert "lambdafunction" not in plan_of(series)
+    assert series.first().lag_sums == [14, -1, -6]
