@@ -1,17 +1,21 @@
 """Profiles of each site's training days."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tapcast.domain import NUMERIC_COLUMNS, PREDICTORS, SEED
-from tapcast.functions.stats import correlation, percentage, varies
+from tapcast.functions.stats import percentage, varies
+from tapcast.models.arrays import extended
 from tapcast.models.isolation import anomaly_scores
 from tapcast.operators.correlation import pair_correlations
-from tapcast.operators.layout import spread
-from tapcast.operators.outliers import is_outlier, judged_cells, with_robust_spread
+from tapcast.operators.layout import join_in_place, spread
+from tapcast.operators.outliers import judged_cells, median_and_outliers
 from tapcast.operators.ranking import with_site_rank
 from tapcast.operators.splits import of_large_sites, shuffled
 
@@ -91,33 +95,36 @@ def correlations(days: DataFrame) -> DataFrame:
 
 def distributions(days: DataFrame, features: Sequence[str]) -> DataFrame:
     """For days with demand, each site's and feature's centre, range, outliers and correlation with demand."""
-    values = F.expr(f"cast(array({', '.join(features)}) AS array<double>)")
-    cells = days.select("site_id", "demand", F.posexplode(values).alias("at", "value"))
-    judged = with_robust_spread(cells, ["value"], within=["site_id", "at"]).selectExpr(
-        "*", "value_median AS median", f"{is_outlier('value')} AS is_outlier", "nvl2(value, demand, NULL) AS paired"
-    )
-    profiles = judged.groupBy("site_id", "at").agg(
-        F.count("value").alias("n_values"),
-        *_centre_and_range(),
-        _outlier_share(),
-        correlation("value", "paired").alias("correlation"),
-    )
-    return profiles.withColumn("at", F.lit(list(features))[F.col("at")]).withColumnRenamed("at", "feature")
+
+    def describe(site: pa.Table) -> Iterator[tuple]:
+        for name in features:
+            values = np.sort(site[name].drop_null().to_numpy()).astype(float)
+            if not len(values):
+                yield name, 0
+                continue
+            median, n_outliers = median_and_outliers(values)
+            figures = values.mean(), median, values[0], values[-1], 100.0 * n_outliers / len(values)
+            yield name, len(values), *figures, _paired(site, name, "demand")[1]
+
+    columns = ", ".join(f"{name} double" for name in ("mean", "median", "min", "max", "outlier_pct", "correlation"))
+    rows = days.select(*dict.fromkeys(["site_id", "demand", *features]))
+    return _per_site(rows, describe, f"feature string, n_values bigint, {columns}")
 
 
 def leading_correlations(days: DataFrame, features: Sequence[str], leaders: DataFrame) -> DataFrame:
     """The correlations among the few `features` that `leaders` (site_id, feature) lists for each site."""
-    pairs = "flatten(transform(names, (a, at) -> transform(slice(names, at + 2, size(names)), b -> struct(a, b))))"
-    own = leaders.groupBy("site_id").agg(F.sort_array(F.collect_list("feature")).alias("names"))
-    cells = ", ".join(f"'{name}', double({name})" for name in features)
-    rows = days.selectExpr("site_id", f"map({cells}) AS cells").join(own, "site_id")
-    paired = rows.selectExpr("site_id", "cells", f"inline({pairs}) AS (feature_a, feature_b)").selectExpr(
-        *("site_id", "feature_a", "feature_b"),
-        "nvl2(cells[feature_b], cells[feature_a], NULL) AS x",
-        "nvl2(cells[feature_a], cells[feature_b], NULL) AS y",
-    )
-    figures = F.count("x").alias("n_pairs"), correlation("x", "y").alias("correlation")
-    return paired.groupBy("site_id", "feature_a", "feature_b").agg(*figures)
+    names = sorted(features)
+
+    def correlate(site: pa.Table) -> Iterator[tuple]:
+        leading = [name for name, flag in zip(names, site["_leading"][0].as_py()) if flag == "1"]
+        for a, b in combinations(leading, 2):
+            yield a, b, *_paired(site, a, b)
+
+    # Every day carries its site's choice, so that is one character per feature and not a list of names.
+    flags = ", ".join(f"int(bool_or(feature = '{name}'))" for name in names)
+    own = leaders.groupBy("site_id").agg(F.expr(f"concat({flags}) AS _leading"))
+    rows = join_in_place(days.select("site_id", *features), own, ["site_id"])
+    return _per_site(rows, correlate, "feature_a string, feature_b string, n_pairs bigint, correlation double")
 
 
 def feature_power(days: DataFrame, features: Mapping[str, str] = MEASURED_FEATURES, seed: int = SEED) -> DataFrame:
@@ -129,34 +136,17 @@ def feature_power(days: DataFrame, features: Mapping[str, str] = MEASURED_FEATUR
     days = with_site_rank(of_large_sites(days.dropna(subset="demand")), "place", "demand", "obs_date")
     is_fit = f"(place - 1) % 5 != pmod(xxhash64({seed}, site_id, (place - 1) div 5), 5)"
 
-    def fitted(aggregate: str, value: str) -> str:
-        return f"{aggregate}(if(is_fit, {value}, NULL)) {_SITE}"
-
-    def bin_of(value: str) -> str:
-        width = f"3.49D * {fitted('stddev_pop', value)} / cbrt({fitted('count', 'demand')})"
-        return f"floor(try_divide({value} - {fitted('avg', value)}, {width}))"
+    def judge(site: pa.Table) -> Iterator[tuple]:
+        site = site.sort_by("place")
+        fitting, demand = site["is_fit"].to_numpy(), site["demand"].to_numpy()
+        y = demand - demand[fitting].mean()
+        for at, name in enumerate(features):
+            yield name, _binned_power(site[f"value_{at}"].to_numpy(), y, fitting)
 
-    binned = days.withColumn("is_fit", F.expr(is_fit)).selectExpr(
-        "site_id",
-        "is_fit",
-        f"demand - {fitted('avg', 'demand')} AS y",
-        f"array({', '.join(map(bin_of, features.values()))}) AS bins",
-    )
-    bins = (
-        binned.select("*", F.posexplode("bins").alias("at", "bin"))
-        .groupBy("site_id", "at", "bin")
-        .agg(
-            F.expr(f"sum(if(is_fit, y, 0)) / (count_if(is_fit) + {_PRIOR_DAYS}) AS guess"),
-            *[F.expr(f"{name}(y) FILTER (WHERE NOT is_fit) AS {name}_y") for name in ("count", "sum", "min", "max")],
-            F.expr("sum(y * y) FILTER (WHERE NOT is_fit) AS sum_yy"),
-        )
-    )
-    error = "sum(sum_yy - 2 * guess * sum_y + count_y * guess * guess)"
-    spread = "sum(sum_yy) - sum(sum_y) * sum(sum_y) / sum(count_y)"
-    power = f"if(min(min_y) < max(max_y) AND count(bin) > 0, greatest(0, 1 - try_divide({error}, {spread})), 0)"
-    powers = bins.groupBy("site_id", "at").agg(F.expr(f"least(1, {power}) AS power"))
-    named = powers.select("site_id", F.lit(list(features))[F.col("at")].alias("feature"), "power")
-    return with_site_rank(named, "power_rank", F.desc("power"), "feature")
+    values = [f"double({sql}) AS value_{at}" for at, sql in enumerate(features.values())]
+    rows = days.selectExpr("site_id", "place", "demand", f"{is_fit} AS is_fit", *values)
+    powers = _per_site(rows, judge, "feature string, power double")
+    return with_site_rank(powers, "power_rank", F.desc("power"), "feature")
 
 
 def anomalies(days: DataFrame, seed: int = SEED) -> DataFrame:
@@ -167,6 +157,45 @@ def anomalies(days: DataFrame, seed: int = SEED) -> DataFrame:
     return ranked.withColumn("anomaly_rank", F.col("anomaly_rank").cast("bigint"))
 
 
+def _per_site(days: DataFrame, profile: Callable[[pa.Table], Iterator[tuple]], columns: str) -> DataFrame:
+    """The rows of `columns` (DDL) that `profile` yields for each site's days. Short rows end in nulls.
+
+    A site has at most one row per day. Taking it as one group spares making a row of every day and feature.
+    """
+    schema = extended(days.select("site_id").schema, columns)
+    arrow_schema = to_arrow_schema(schema)
+
+    def profile_site(site: pa.Table) -> pa.Table:
+        site_id = site["site_id"][0].as_py()
+        rows = [dict(zip(schema.names, (site_id, *row))) for row in profile(site.combine_chunks())]
+        return pa.Table.from_pylist(rows, arrow_schema)
+
+    return days.groupBy("site_id").applyInArrow(profile_site, schema)
+
+
+def _paired(site: pa.Table, a: str, b: str) -> tuple[int, float | None]:
+    """The number of days that have both columns, and their correlation unless either is constant."""
+    x, y = (column.to_numpy() for column in site.select([a, b]).drop_null().columns)
+    if not len(x) or x.min() == x.max() or y.min() == y.max():
+        return len(x), None
+    x, y = x - x[0], y - y[0]
+    x, y = x - x.mean(), y - y.mean()
+    scale = np.sqrt(x @ x) * np.sqrt(y @ y)
+    return len(x), x @ y / scale if scale else None
+
+
+def _binned_power(values: np.ndarray, y: np.ndarray, is_fit: np.ndarray) -> float:
+    """The clipped R2, on the held-out days, of the bins' means of the centred demand `y`. Gaps share one bin."""
+    known, held_out = values[is_fit & ~np.isnan(values)], y[~is_fit]
+    width = 3.49 * np.std(known - known[0]) / np.cbrt(is_fit.sum()) if len(known) else 0
+    if not width or held_out.min() == held_out.max():
+        return 0.0
+    labels, bins = np.unique(np.floor((values - known.cumsum()[-1] / len(known)) / width), return_inverse=True)
+    sums, counts = (np.bincount(bins[is_fit], weights, len(labels)) for weights in (y[is_fit], None))
+    errors = held_out - (sums / (counts + _PRIOR_DAYS))[bins[~is_fit]]
+    return max(0.0, 1 - np.square(errors).mean() / held_out.var())
+
+
 def _centre_and_range() -> list[Column]:
     aggregates = {"mean": "avg(value)", "median": "max(median)", "min": "min(value)", "max": "max(value)"}
     return [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]

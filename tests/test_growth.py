@@ -70,3 +70,25 @@ def test_lag_sums_need_no_interpreted_pass_over_the_values(spark, plan_of):
     series = diagnostics.with_lag_sums(spark.range(1).selectExpr("array(1D, 2D, 6D) AS x"), 2)
     assert "lambdafunction" not in plan_of(series)
     assert series.first().lag_sums == [14, -1, -6]
+
+
+def test_feature_profiles_make_no_row_per_day_and_feature(spark, plan_of):
+    history = samples.history(1, 150, sun=None, pe=0.1)
+    history[3]["stat"], history[4]["stat"] = None, 9000.0
+    table, features = samples.table("training_days", history), ["tmax", "stat", "sun", "pe"]
+    days, known = spark.createDataFrame(table), table.to_pandas()
+    leaders = spark.sql("SELECT 1L AS site_id, explode(array('tmax', 'stat', 'pe')) AS feature")
+    profiles = (
+        site_profile.distributions(days, features),
+        site_profile.feature_power(days, {name: name for name in features}),
+        site_profile.leading_correlations(days, features, leaders.localCheckpoint()),
+    )
+    assert not any("Generate" in plan_of(profile) for profile in profiles)
+    described, powers, pairs = map(to_pandas, profiles)
+    described, powers = described.set_index("feature"), powers.set_index("feature").power
+    assert described.n_values.to_dict() == {"tmax": 150, "stat": 149, "sun": 0, "pe": 150}
+    expected = [known.stat.median(), 100 / 149, known.stat.corr(known.demand)]
+    assert list(described.loc["stat", ["median", "outlier_pct", "correlation"]]) == pytest.approx(expected)
+    assert powers.tmax > 0.8 and powers.sun == powers.pe == 0
+    assert pairs.iloc[:, 1:4].values.tolist() == [["pe", "stat", 149], ["pe", "tmax", 150], ["stat", "tmax", 149]]
+    np.testing.assert_allclose(pairs.correlation, [np.nan, np.nan, known.stat.corr(known.tmax)])
