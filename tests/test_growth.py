@@ -92,3 +92,9 @@ def test_feature_profiles_make_no_row_per_day_and_feature(spark, plan_of):
     assert powers.tmax > 0.8 and powers.sun == powers.pe == 0
     assert pairs.iloc[:, 1:4].values.tolist() == [["pe", "stat", 149], ["pe", "tmax", 150], ["stat", "tmax", 149]]
     np.testing.assert_allclose(pairs.correlation, [np.nan, np.nan, known.stat.corr(known.tmax)])
+
+
+@pytest.mark.parametrize("job", ["site_weather_response", "wetness_indices"])
+def test_scenario_copies_are_dropped_in_tasks_of_bounded_size(spark, copied_days, plan_of, job):
+    rows = all_jobs()[job](spark, copied_days)
+    assert tasks_after_scan(plan_of(rows)) == 12 and rows.count() == 120
