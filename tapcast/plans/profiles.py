@@ -11,7 +11,8 @@ from tapcast.functions.keys import TRAINING_FILE, key_part
 from tapcast.functions.stats import distinct_estimate
 from tapcast.functions.text import nan_to_null
 from tapcast.operators import file_profile, site_profile
-from tapcast.operators.layout import spread
+from tapcast.operators.features import BUNDLE_KEYS, REPLICATE_SERIES, with_bundle
+from tapcast.operators.layout import spread, spread_by_size
 from tapcast.operators.splits import of_large_sites
 from tapcast.plans.feature_tables import training_table
 from tapcast.sources.records import site_days, without_copies
@@ -120,7 +121,8 @@ def scenario_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A scenario has no size bound, so percentiles and distinct counts come from mergeable sketches.
     """
-    days = without_copies(Tables(spark, data_dir)["scenario_days"], ["scenario", "replicate", "year_no", "day_of_year"])
+    days = spread_by_size(with_bundle(Tables(spark, data_dir)["scenario_days"]), BUNDLE_KEYS)
+    days = without_copies(days, [*REPLICATE_SERIES.keys, "year_no", "day_of_year"])
     days = days.withColumns({name: nan_to_null(name) for name in MEASURES})
     profiles = [
         F.expr(

@@ -98,3 +98,8 @@ def test_feature_profiles_make_no_row_per_day_and_feature(spark, plan_of):
 def test_scenario_copies_are_dropped_in_tasks_of_bounded_size(spark, copied_days, plan_of, job):
     rows = all_jobs()[job](spark, copied_days)
     assert tasks_after_scan(plan_of(rows)) == 12 and rows.count() == 120
+
+
+def test_scenarios_are_profiled_in_tasks_of_bounded_size(spark, copied_days, plan_of):
+    rows = all_jobs()["scenario_profile_approx"](spark, copied_days)
+    assert tasks_after_scan(plan_of(rows)) == 12 and list(to_pandas(rows).n_values) == [120] * 6
