@@ -10,6 +10,7 @@ from tapcast.functions.dates import parse_date, period_name
 from tapcast.functions.keys import site_key, site_label
 from tapcast.operators.features import rescale_units
 from tapcast.operators.layout import spread
+from tapcast.operators.scenarios import in_bundles
 from tapcast.operators.uploads import check_uploads, latest_lines, newest_uploads
 from tapcast.sources import records, site_files
 from tapcast.sources.scenario_files import ScenarioFiles
@@ -55,7 +56,7 @@ def scenario_file_ingest(
     folder = output_folder(spark, output_dir)
     files = ScenarioFiles.find(Tables(spark, data_dir), files_dir).staged()
     replace_datasets(files.unusable_lines(), f"{folder}/unusable_lines", ["scenario"], files.files)
-    rows = files.per_label(files.days(), files.labels())
+    rows = in_bundles(files.per_label(files.days(), files.labels()))
     columns = ("object_key", "scenario", "replicate", "date", "site_label", "day_of_year", *MEASURES, "stat")
     return replace_table(rows.select(*columns), f"{folder}/scenario_rows", ["scenario"], files.files)
 

@@ -103,3 +103,12 @@ def test_scenario_copies_are_dropped_in_tasks_of_bounded_size(spark, copied_days
 def test_scenarios_are_profiled_in_tasks_of_bounded_size(spark, copied_days, plan_of):
     rows = all_jobs()["scenario_profile_approx"](spark, copied_days)
     assert tasks_after_scan(plan_of(rows)) == 12 and list(to_pandas(rows).n_values) == [120] * 6
+
+
+def test_an_ingested_scenario_is_not_split_into_a_file_per_task(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    body = samples.scenario_file([*MEASURE_NAMES.values(), "PCD_Mill"], [[1, day, 2030] for day in range(1, 61)])
+    data_dir = samples.write_tables(tmp_path / "data", bucket_objects=[samples.stored_object("scenarios/a.csv", body)])
+    assert all_jobs()["scenario_file_ingest"](session, data_dir, str(tmp_path)).count() == 60
+    assert len(list(tmp_path.glob("scenario_rows/*/*.parquet"))) == 1
