@@ -8,6 +8,7 @@ import numpy as np
 
 LEAF = -1
 _CELLS_PER_PASS = 100_000
+_SIDES = np.array([1, 2], np.int8)
 
 
 class Trees(NamedTuple):
@@ -57,6 +58,11 @@ class Sample(NamedTuple):
         """The same rows with some of the features."""
         return Sample(self.rows[features], self.values[features])
 
+    def among(self, is_kept: np.ndarray) -> "Sample":
+        """Some of the rows, with all the features."""
+        places = np.flatnonzero(is_kept.take(self.rows)).reshape(len(self.rows), -1)
+        return Sample(self.rows.take(places), self.values.take(places))
+
     def drawn(self, counts: np.ndarray) -> "Sample":
         """Each row as many times as `counts` says."""
         places = np.arange(self.rows.size).repeat(counts.take(self.rows).ravel()).reshape(len(self.rows), -1)
@@ -73,59 +79,69 @@ def grow(
     l1: float = 0.0,
     l2: float = 0.0,
     cut_rng: np.random.Generator | None = None,
+    fitted: np.ndarray | None = None,
 ) -> tuple[list[Trees], np.ndarray]:
     """Grow a tree on each sample. Returns their levels, and what each feature took off the squared error.
 
     A leaf predicts `rate` times its mean, shrunk by the penalties `l1` and `l2`.
     A node may be cut between any two different values or, given `cut_rng`, at one random threshold per feature.
     Every feature lists the rows node by node in its own order, so one running sum weighs all cuts of a level.
+    For a single sample, `fitted` receives what the tree predicts for each of its rows.
     """
-    rows = np.hstack([sample.rows + number * len(y) for number, sample in enumerate(samples)])
-    values, target = np.hstack([sample.values for sample in samples]), np.tile(y, len(samples))
+    (rows, values), target = samples[0], y
+    if len(samples) > 1:
+        rows = np.hstack([sample.rows + number * len(y) for number, sample in enumerate(samples)])
+        values, target = np.hstack([sample.values for sample in samples]), np.tile(y, len(samples))
     sizes, numbers = np.array([sample.rows.shape[1] for sample in samples]), np.arange(len(samples))
     centred, sides = np.empty(len(target)), np.empty(len(target), np.int8)
+    places, counts = np.arange(rows.shape[1]), np.arange(1.0, rows.shape[1] + 1)
     levels, gains = [], np.zeros(len(rows))
     for depth in count():
-        ends, node, place = sizes.cumsum(), np.arange(len(sizes)).repeat(sizes), np.arange(rows.shape[1])
-        starts, own = ends - sizes, target.take(rows[0])
+        ends, listed, place = sizes.cumsum(), rows[0], places[: rows.shape[1]]
+        starts, own = ends - sizes, target.take(listed)
         sums = np.add.reduceat(own, starts)
         level = Trees(np.full(len(sizes), LEAF, np.int16), np.empty(len(sizes), np.float32))
-        level.value[numbers] = rate * (sums - np.minimum(np.maximum(sums, -l1), l1)) / (sizes + l2)
+        level.value[numbers] = terms = rate * (sums - sums.clip(-l1, l1) if l1 else sums) / (sizes + l2)
         levels.append(level)
+        if fitted is not None:
+            fitted[listed] = terms.astype(np.float32).repeat(sizes)
         if depth == max_depth:
             break
 
-        centred[rows[0]] = own - (sums / sizes).take(node)
-        excess = centred.take(rows).cumsum(axis=1)
+        centred[listed] = own - (sums / sizes).repeat(sizes)
+        excess = centred.take(rows, mode="wrap").cumsum(axis=1)
         np.abs(excess, out=excess)
-        classes = values
+        classes, lasts = values, ends - 1
         if cut_rng:
-            low, high = values.take(starts, axis=1), values.take(ends - 1, axis=1)
+            low, high = values.take(starts, axis=1), values.take(lasts, axis=1)
             classes = values > (low + cut_rng.random(low.shape, np.float32) * (high - low)).repeat(sizes, axis=1)
-        excess.ravel()[:-1] *= classes.ravel()[1:] != classes.ravel()[:-1]
-        left, right = place + 1 - starts.take(node), ends.take(node) - place - 1
-        gain = excess.max(axis=0) ** 2 * (np.minimum(left, right) >= max(min_leaf, 1))
-        gain /= np.maximum(left * right / (left + right), 0.5) + l2
+        cells, classes = excess.ravel()[:-1], classes.ravel()
+        cells *= classes[1:] != classes[:-1]
+        left, both = counts[: len(place)] - starts.repeat(sizes), sizes.astype(float).repeat(sizes)
+        right, gain = both - left, np.square(np.maximum.reduce(excess))
+        gain[np.minimum(left, right) < min_leaf if min_leaf > 1 else lasts] = 0
+        gain /= np.maximum(left * right / both, 0.5) + l2
         best = np.maximum.reduceat(gain, starts)
-        cut = np.maximum.reduceat(place * (gain == best.take(node)), starts)
+        cut = np.maximum.reduceat(place * (gain == best.repeat(sizes)), starts)
         feature, splits = excess.take(cut, axis=1).argmax(axis=0), best > min_gain
-        if not splits.any():
+        parents, offset = numbers[splits], feature * len(place)
+        if not len(parents):
             break
 
-        parents, cell = numbers[splits], (feature * len(place) + cut)[splits]
+        cell = (offset + cut)[splits]
         below, above = values.take(cell), values.take(cell + 1)
         middle = (below + above) / 2
         level.feature[parents], level.value[parents] = feature[splits], np.where(middle < above, middle, below)
         gains += np.bincount(feature, best * splits, len(gains))
 
         # All left children move to the front and all right ones behind them, which keeps every node sorted.
-        sides[rows.take(feature.take(node) * len(place) + place)] = splits.take(node) * (1 + (place > cut.take(node)))
-        side = sides.take(rows[:1] if depth + 1 == max_depth else rows)
-        moved = np.hstack([np.flatnonzero(side == which).reshape(len(side), -1) for which in (1, 2)])
-        rows, values = rows.take(moved), values.take(moved)
+        children = np.array([cut + 1 - starts, lasts - cut])
+        sides[rows.take(offset.repeat(sizes) + place)] = (splits[:, None] * _SIDES).repeat(children.T.ravel())
+        side = sides.take(rows[:1] if depth + 1 == max_depth else rows, mode="wrap")
+        moved = np.concatenate([(side.ravel() == which).nonzero()[0].reshape(len(side), -1) for which in (1, 2)], 1)
+        rows, values = rows.take(moved, mode="wrap"), values.take(moved, mode="wrap")
         pairs = 2 * (level.feature != LEAF).cumsum().take(parents)
-        sizes = np.concatenate([(cut + 1 - starts)[splits], (ends - cut - 1)[splits]])
-        numbers = np.concatenate([pairs - 2, pairs - 1])
+        sizes, numbers = children.compress(splits, axis=1).ravel(), np.concatenate([pairs - 2, pairs - 1])
     return levels, gains
 
 
@@ -165,15 +181,20 @@ class Boosting(NamedTuple):
 
     def fit(self, x: np.ndarray, whole: Sample, y: np.ndarray, rng: np.random.Generator) -> Trees:
         """Fit the trees to a centred target. `whole` holds all of `x`, sorted."""
-        residual, grown = y.copy(), []
+        residual, fitted, grown = y.copy(), np.empty(len(y), np.float32), []
         limits = self.max_depth, self.min_leaf, self.min_gain, self.l1, self.l2
         for _ in range(self.trees):
             used = np.flatnonzero(rng.permutation(x.shape[1]) < self.feature_share * x.shape[1])
-            sample = whole.only(used)
+            sample = whole.only(used) if self.feature_share < 1 else whole
             if self.row_share < 1:
-                sample = sample.drawn(rng.permutation(len(y)) < self.row_share * len(y))
-            levels, _ = grow([sample], residual, self.rate, *limits)
-            names = np.append(used, LEAF).astype(np.int16)
-            grown.append([level._replace(feature=names[level.feature]) for level in levels])
-            residual -= Trees.joined(grown[-1]).predict(x)
+                is_drawn = rng.permutation(len(y)) < self.row_share * len(y)
+                sample = sample.among(is_drawn)
+            levels, _ = grow([sample], residual, self.rate, *limits, fitted=fitted)
+            if self.feature_share < 1:
+                names = np.append(used, LEAF).astype(np.int16)
+                levels = [level._replace(feature=names[level.feature]) for level in levels]
+            if self.row_share < 1:
+                fitted[~is_drawn] = Trees.joined(levels).predict(x[~is_drawn])
+            grown.append(levels)
+            residual -= fitted
         return Trees.joined(*grown)

@@ -112,3 +112,12 @@ def test_an_ingested_scenario_is_not_split_into_a_file_per_task(spark, tmp_path)
     data_dir = samples.write_tables(tmp_path / "data", bucket_objects=[samples.stored_object("scenarios/a.csv", body)])
     assert all_jobs()["scenario_file_ingest"](session, data_dir, str(tmp_path)).count() == 60
     assert len(list(tmp_path.glob("scenario_rows/*/*.parquet"))) == 1
+
+
+@pytest.mark.parametrize(("row_share", "left_out"), [(1.0, 0), (0.8, 20)])
+def test_boosting_walks_a_new_tree_only_for_the_rows_that_it_left_out(monkeypatch, row_share, left_out):
+    rng, walked, predict = np.random.default_rng(0), [], Trees.predict
+    x, y = rng.normal(size=(100, 3)).astype(np.float32), rng.normal(size=100)
+    monkeypatch.setattr(Trees, "predict", lambda trees, rows: walked.append(len(rows)) or predict(trees, rows))
+    trees = Boosting(trees=30, max_depth=6, rate=0.5, row_share=row_share).fit(x, Sample.of(x), y, rng)
+    assert sum(walked) == 30 * left_out and np.abs(predict(trees, x) - y).mean() < 0.05
