@@ -121,3 +121,9 @@ def test_boosting_walks_a_new_tree_only_for_the_rows_that_it_left_out(monkeypatc
     monkeypatch.setattr(Trees, "predict", lambda trees, rows: walked.append(len(rows)) or predict(trees, rows))
     trees = Boosting(trees=30, max_depth=6, rate=0.5, row_share=row_share).fit(x, Sample.of(x), y, rng)
     assert sum(walked) == 30 * left_out and np.abs(predict(trees, x) - y).mean() < 0.05
+
+
+def test_kpss_needs_no_interpreted_pass_over_the_values(spark, plan_of):
+    series = diagnostics.with_kpss(spark.range(1).selectExpr("array(1D, 2D, 6D) AS x"))
+    assert "lambdafunction" not in plan_of(series)
+    assert series.select("bandwidth", "statistic").first() == (0, pytest.approx(13 / 42))
