@@ -41,9 +41,9 @@ def written(folder: Path) -> pd.DataFrame:
         return pa.table(database.sql(f"FROM read_parquet('{folder}/**/*.parquet')")).to_pandas()
 
 
-def only_csv(folder: Path, **options) -> pd.DataFrame:
+def only_csv(folder: Path, ending: str = ".csv", **options) -> pd.DataFrame:
     """The one CSV file of a folder."""
-    (path,) = folder.glob("*.csv")
+    (path,) = folder.glob(f"*{ending}")
     return pd.read_csv(path, float_precision="round_trip", **options)
 
 

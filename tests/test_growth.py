@@ -1,5 +1,6 @@
 """What keeps time, disk and memory in proportion to the input. All rows are made up for the tests."""
 
+import gzip
 import re
 
 import numpy as np
@@ -11,6 +12,7 @@ from tapcast.jobs import all_jobs
 from tapcast.models.chains import CHAINS, Chains
 from tapcast.models.trees import Boosting, Sample, Trees
 from tapcast.operators import diagnostics, layout, site_profile
+from tapcast.sources import sinks
 from tapcast.sources.scenario_files import MEASURE_NAMES
 from tests import samples
 from tests.compare import to_pandas
@@ -127,3 +129,40 @@ def test_kpss_needs_no_interpreted_pass_over_the_values(spark, plan_of):
     series = diagnostics.with_kpss(spark.range(1).selectExpr("array(1D, 2D, 6D) AS x"))
     assert "lambdafunction" not in plan_of(series)
     assert series.select("bandwidth", "statistic").first() == (0, pytest.approx(13 / 42))
+
+
+def files_of(table, ending: str) -> list[tuple[str, bytes]]:
+    """The folder and the unpacked content of each file, in the order of their names."""
+    unpack = gzip.decompress if ending.endswith(".gz") else bytes
+    files = sorted(table.rglob(f"part-*{ending}"))
+    return [(str(file.parent.relative_to(table)), unpack(file.read_bytes())) for file in files]
+
+
+def test_chunks_are_gzipped_and_unpack_to_the_plain_ones(spark, copied_days, tmp_path):
+    export = all_jobs()["scoring_chunk_export"]
+    assert export(spark, copied_days, str(tmp_path / "packed"), 50).count() == 3
+    unpacked = files_of(tmp_path / "packed/chunks", ".csv.gz")
+    stored = sum(file.stat().st_size for file in tmp_path.glob("packed/chunks/**/part-*"))
+    assert 2 * stored < sum(len(text) for _, text in unpacked)
+    export(spark, copied_days, str(tmp_path / "plain"), 50, plain=True)
+    assert files_of(tmp_path / "plain/chunks", ".csv") == unpacked
+
+
+@pytest.mark.parametrize("ending", [".csv", ".csv.gz"])
+def test_a_new_table_of_lines_gets_the_same_files_as_an_existing_one(spark, tmp_path, ending):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    columns = "if(id % 2 = 0, 'a/é %', 'b') AS name", "nullif(id % 3, 0) AS key", "id", """concat(id, ',"é"') AS text"""
+    rows = session.range(100, numPartitions=2).selectExpr(*columns)
+    (tmp_path / "existing").mkdir()
+    for table in ("new", "existing"):
+        sinks.write_csv_lines(rows, str(tmp_path / table), ["name", "key"], ["id"], 5, ending == ".csv.gz")
+    files = files_of(tmp_path / "new", ending)
+    assert len(files) == 24 and files == files_of(tmp_path / "existing", ending)
+
+
+def test_a_failed_write_leaves_no_part_of_a_new_table(spark, tmp_path):
+    rows = spark.range(8, numPartitions=4).selectExpr("id", "if(id < 7, 'a', raise_error('broken line')) AS text")
+    with pytest.raises(Exception, match="broken line"):
+        sinks.write_csv_lines(rows, str(tmp_path / "table"), ["id"], ["text"])
+    assert not (tmp_path / "table").exists()

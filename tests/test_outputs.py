@@ -68,7 +68,7 @@ def test_exported_chunks_and_their_keys_give_back_the_features(spark, tmp_path):
     expected = run_sql(data, features_sql.SCENARIO_FEATURES).to_pandas().query("scenario == 'Final_a'")
     expected = expected.sort_values(["replicate", "date"])
     folder = tmp_path / "chunks/scenario_folder=Final_a/site_id=7"
-    chunks = pd.concat(only_csv(folder / f"chunk_no={number}", header=None) for number in range(12))
+    chunks = pd.concat(only_csv(folder / f"chunk_no={number}", ".csv.gz", header=None) for number in range(12))
     np.testing.assert_allclose(chunks, expected[list(SCORING_FEATURES)], 1e-12)
     keys = written(tmp_path / "chunk_keys").sort_values(["chunk_no", "position"])
     assert keys[["replicate", "date"]].values.tolist() == expected[["replicate", "date"]].values.tolist()
