@@ -12,6 +12,7 @@ from tapcast.jobs import all_jobs
 from tapcast.models.chains import CHAINS, Chains
 from tapcast.models.trees import Boosting, Sample, Trees
 from tapcast.operators import diagnostics, layout, site_profile
+from tapcast.plans import exchange
 from tapcast.sources import sinks
 from tapcast.sources.scenario_files import MEASURE_NAMES
 from tests import samples
@@ -166,3 +167,15 @@ def test_a_failed_write_leaves_no_part_of_a_new_table(spark, tmp_path):
     with pytest.raises(Exception, match="broken line"):
         sinks.write_csv_lines(rows, str(tmp_path / "table"), ["id"], ["text"])
     assert not (tmp_path / "table").exists()
+
+
+def test_answers_meet_their_keys_by_chunk_and_are_staged_once(spark, copied_days, tmp_path, plan_of, monkeypatch):
+    exchange.scoring_chunk_export(spark, copied_days, str(tmp_path))
+    answer = tmp_path / "answers/scenario_folder=Final_a/site_id=7/chunk_no=0"
+    answer.mkdir(parents=True)
+    (answer / "scores.gz").write_bytes(gzip.compress("\n".join(["nan", *map(str, range(1, 120))]).encode()))
+    plans, stage = [], exchange.stage
+    monkeypatch.setattr(exchange, "stage", lambda rows, **how: plans.append(plan_of(rows)) or stage(rows, **how))
+    rows = to_pandas(exchange.scoring_chunk_import(spark, copied_days, str(tmp_path)))
+    np.testing.assert_array_equal(rows.sort_values(["replicate", "date"]).prediction, [np.nan, *range(1, 120)])
+    assert len(plans) == 1 and not re.search(r"Exchange .*position#", plans[0])
