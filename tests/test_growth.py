@@ -7,13 +7,13 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tapcast.domain import SCORING_FEATURES
+from tapcast.domain import SCORING_FEATURES, SITE_COLUMNS
 from tapcast.jobs import all_jobs
 from tapcast.models.chains import CHAINS, Chains
 from tapcast.models.trees import Boosting, Sample, Trees
 from tapcast.operators import diagnostics, layout, site_profile
 from tapcast.plans import exchange
-from tapcast.sources import sinks
+from tapcast.sources import results, sinks
 from tapcast.sources.scenario_files import MEASURE_NAMES
 from tests import samples
 from tests.compare import to_pandas
@@ -179,3 +179,23 @@ def test_answers_meet_their_keys_by_chunk_and_are_staged_once(spark, copied_days
     rows = to_pandas(exchange.scoring_chunk_import(spark, copied_days, str(tmp_path)))
     np.testing.assert_array_equal(rows.sort_values(["replicate", "date"]).prediction, [np.nan, *range(1, 120)])
     assert len(plans) == 1 and not re.search(r"Exchange .*position#", plans[0])
+
+
+def test_scenario_results_become_text_after_their_last_shuffle(spark, tmp_path, plan_of, monkeypatch):
+    lines = []
+    monkeypatch.setattr(results, "write_csv_lines", lambda rows, *_, **__: lines.append(rows))
+    day = "'Final_a' AS scenario", "1L AS area_id", "id AS replicate", "date'2030-01-01' AS date"
+    wide = spark.range(2).selectExpr(*day, *[f"id + 0.5D AS {name}" for name in SITE_COLUMNS])
+    sites = spark.createDataFrame(samples.table("sites", [samples.site(7, 1, 10)]))
+    results.ScenarioResults(spark, str(tmp_path)).publish(wide, sites)
+    assert not re.search(r"cast\(site_\d+#\d+ as string", plan_of(lines[0]).partition("Exchange")[2])
+    texts = to_pandas(lines[0]).sort_values(["position", "at"]).text
+    assert list(texts) == ["replicate,Date,Mill", "0,2030-01-01,0.5", "1,2030-01-01,1.5"]
+
+
+def test_climate_features_take_four_passes_and_pad_each_source_once(spark, tmp_path, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    data_dir = samples.write_tables(tmp_path / "data", climate_days=samples.upload(5, 1, 8))
+    plan = plan_of(all_jobs()["climate_features"](session, data_dir))
+    assert plan.count("- Window ") == 4 and plan.count("first(pe#") == 1
