@@ -199,3 +199,12 @@ def test_climate_features_take_four_passes_and_pad_each_source_once(spark, tmp_p
     data_dir = samples.write_tables(tmp_path / "data", climate_days=samples.upload(5, 1, 8))
     plan = plan_of(all_jobs()["climate_features"](session, data_dir))
     assert plan.count("- Window ") == 4 and plan.count("first(pe#") == 1
+
+
+def test_scoring_tables_cost_one_file_each_and_read_as_sparks_csv(spark, tmp_path):
+    tables = {"sites": [samples.site(1, 1, 1), samples.site(2, 1, 2, "Weir")], "climate_days": samples.upload(5, 1, 8)}
+    data_dir = samples.write_tables(tmp_path / "data", **tables)
+    rows = all_jobs()["inference_feature_prep"](spark, data_dir, str(tmp_path))
+    sinks.write_csv(rows, str(tmp_path / "expected"), ["upload_id", "site_id"], ["date"], dateFormat="dd/MM/yyyy")
+    assert files_of(tmp_path / "scoring_tables", ".csv") == files_of(tmp_path / "expected", ".csv")
+    assert len(list(tmp_path.glob("scoring_tables/*/*/*"))) == 2
