@@ -12,11 +12,11 @@ from tapcast.jobs import all_jobs
 from tapcast.models.chains import CHAINS, Chains
 from tapcast.models.trees import Boosting, Sample, Trees
 from tapcast.operators import diagnostics, layout, site_profile
-from tapcast.plans import exchange
+from tapcast.plans import exchange, features_sql
 from tapcast.sources import results, sinks
 from tapcast.sources.scenario_files import MEASURE_NAMES
 from tests import samples
-from tests.compare import to_pandas
+from tests.compare import assert_same_rows, run_sql, to_pandas
 
 
 @pytest.fixture
@@ -208,3 +208,23 @@ def test_scoring_tables_cost_one_file_each_and_read_as_sparks_csv(spark, tmp_pat
     sinks.write_csv(rows, str(tmp_path / "expected"), ["upload_id", "site_id"], ["date"], dateFormat="dd/MM/yyyy")
     assert files_of(tmp_path / "scoring_tables", ".csv") == files_of(tmp_path / "expected", ".csv")
     assert len(list(tmp_path.glob("scoring_tables/*/*/*"))) == 2
+
+
+def test_a_training_table_costs_one_file(spark, copied_days, tmp_path):
+    rows = all_jobs()["training_features"](spark, copied_days, str(tmp_path))
+    assert_same_rows(rows, run_sql(copied_days, features_sql.TRAINING_FEATURES))
+    assert [file.suffix for file in tmp_path.glob("training_features/site_id=7/*")] == [".parquet"]
+
+
+def test_a_table_of_many_folders_is_not_listed_with_a_task_for_each(spark, tmp_path):
+    session, context = spark.newSession(), spark.sparkContext
+    for site_id in range(40 + 4 * context.defaultParallelism):
+        (tmp_path / f"site_id={site_id}").mkdir()
+    settings, tracker = session.conf.getAll, context.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    sinks.read_table(session, str(tmp_path), "site_id bigint, demand double")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    (job,) = tracker.getJobIdsForGroup("listing")
+    assert tracker.getStageInfo(tracker.getJobInfo(job).stageIds[0]).numTasks == 4 * context.defaultParallelism
+    assert session.conf.getAll == settings
