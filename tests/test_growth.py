@@ -228,3 +228,14 @@ def test_a_table_of_many_folders_is_not_listed_with_a_task_for_each(spark, tmp_p
     (job,) = tracker.getJobIdsForGroup("listing")
     assert tracker.getStageInfo(tracker.getJobInfo(job).stageIds[0]).numTasks == 4 * context.defaultParallelism
     assert session.conf.getAll == settings
+
+
+def test_an_upload_exchange_makes_one_file_per_folder(spark, tmp_path):
+    answer = samples.delivered(1, "TransformedOutputs/InferenceData/Mill/Mill_0.csv.out", "10\n20")
+    sites = [samples.site(1, 1, 1, "Mill"), samples.site(2, 1, 2, "Weir")]
+    tables = {"sites": sites, "climate_days": samples.upload(5, 1, 8), "delivered_files": [answer]}
+    data_dir, folder = samples.write_tables(tmp_path / "data", **tables), tmp_path / "out"
+    assert exchange.upload_scoring_exchange(spark, data_dir, str(folder)).count() == 3
+    n_files = {area.parent.name: sum(path.is_file() for path in area.rglob("*")) for area in folder.glob("*/area_id=1")}
+    single = ("upload_chunk_keys", "unscored_sites", "upload_count_mismatches", "upload_results")
+    assert n_files == {"upload_chunks": 2} | dict.fromkeys(single, 1)
