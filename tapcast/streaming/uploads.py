@@ -24,7 +24,7 @@ from tapcast.operators.uploads import check_uploads, latest_lines, newest_upload
 from tapcast.plans.feature_tables import UPLOAD_COLUMNS, upload_table
 from tapcast.plans.forecasts import saved_models, upload_predictions
 from tapcast.sources.sheets import CLIMATE, Sheets, climate_lines
-from tapcast.sources.sinks import read_keys, read_table, write_datasets
+from tapcast.sources.sinks import read_keys, read_table, write_small_datasets
 from tapcast.sources.tables import OBJECT_STORES, SCHEMAS, Tables
 from tapcast.sources.workspace import output_folder, stage
 from tapcast.streaming.running import run_batches
@@ -113,14 +113,15 @@ class AreaPublisher:
         self._process_lines(climate_lines(Sheets(objects, self.tables["sites"], CLIMATE)), batch_id)
 
     def _process_lines(self, batch: DataFrame, batch_id: int) -> None:
-        write_datasets(batch.withColumn("batch_id", F.lit(batch_id)), f"{self.folder}/lines", ["upload_id", "batch_id"])
+        lines = batch.withColumn("batch_id", F.lit(batch_id))
+        write_small_datasets(lines, f"{self.folder}/lines", ["upload_id", "batch_id"])
         verdicts = stage(check_uploads(self._days_of(batch)))
         earlier = read_keys(f"{self.folder}/checks", _CHECK_SCHEMA, verdicts.select("area_id"))
         checks = stage(earlier.join(verdicts, "upload_id", "anti").unionByName(verdicts))
         outdated = newest_uploads(checks).subtract(newest_uploads(earlier))
-        write_datasets(self.build(stage(self._days_of(outdated))), f"{self.folder}/published", ["area_id"])
+        write_small_datasets(self.build(stage(self._days_of(outdated))), f"{self.folder}/published", ["area_id"])
         # The verdicts come last, so that a batch which broke off finds the same areas outdated again.
-        write_datasets(spread(checks, ["area_id"]), f"{self.folder}/checks", ["area_id"])
+        write_small_datasets(spread(checks, ["area_id"]), f"{self.folder}/checks", ["area_id"])
 
     def _days_of(self, uploads: DataFrame) -> DataFrame:
         return latest_lines(read_keys(f"{self.folder}/lines", SCHEMAS["climate_days"], uploads.select("upload_id")))

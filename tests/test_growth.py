@@ -239,3 +239,11 @@ def test_an_upload_exchange_makes_one_file_per_folder(spark, tmp_path):
     n_files = {area.parent.name: sum(path.is_file() for path in area.rglob("*")) for area in folder.glob("*/area_id=1")}
     single = ("upload_chunk_keys", "unscored_sites", "upload_count_mismatches", "upload_results")
     assert n_files == {"upload_chunks": 2} | dict.fromkeys(single, 1)
+
+
+def test_a_streams_backlog_makes_one_file_per_folder(spark, tmp_path):
+    tables = {"sites": [samples.site(7, 1, 1)], "training_days": samples.history(7, 120)}
+    data_dir = samples.write_tables(tmp_path / "data", climate_days=samples.upload(5, 1, 8), **tables)
+    assert all_jobs()["upload_forecast_stream"](spark, data_dir, str(tmp_path)).count() == 3
+    for folder in ("lines/upload_id=5/batch_id=0", "published/area_id=1", "checks/area_id=1"):
+        assert [file.suffix for file in (tmp_path / "upload_forecasts" / folder).iterdir()] == [".parquet"]
