@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tapcast.domain import SCORING_FEATURES, SITE_COLUMNS
+from tapcast.domain import CLIMATE_LAGS, SCORING_FEATURES, SITE_COLUMNS
 from tapcast.jobs import all_jobs
 from tapcast.models.chains import CHAINS, Chains
 from tapcast.models.trees import Boosting, Sample, Trees
@@ -194,11 +194,12 @@ def test_scenario_results_become_text_after_their_last_shuffle(spark, tmp_path,
 
 
 def test_climate_features_take_four_passes_and_pad_each_source_once(spark, tmp_path, plan_of):
-    session = spark.newSession()
-    session.conf.set("spark.sql.debug.maxToStringFields", "1000")
     data_dir = samples.write_tables(tmp_path / "data", climate_days=samples.upload(5, 1, 8))
-    plan = plan_of(all_jobs()["climate_features"](session, data_dir))
-    assert plan.count("- Window ") == 4 and plan.count("first(pe#") == 1
+    rows = all_jobs()["climate_features"](spark, data_dir)
+    assert plan_of(rows).count("- Window ") == 4
+    # A printed plan shortens long lists of columns.
+    expressions = rows._jdf.queryExecution().optimizedPlan().toJSON()
+    assert expressions.count('aggregate.First"') == len({source for source, _ in CLIMATE_LAGS.values()})
 
 
 def test_scoring_tables_cost_one_file_each_and_read_as_sparks_csv(spark, tmp_path):
