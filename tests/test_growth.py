@@ -197,9 +197,9 @@ def test_climate_features_take_four_passes_and_pad_each_source_once(spark, tmp_p
     data_dir = samples.write_tables(tmp_path / "data", climate_days=samples.upload(5, 1, 8))
     rows = all_jobs()["climate_features"](spark, data_dir)
     assert plan_of(rows).count("- Window ") == 4
-    # A printed plan shortens long lists of columns.
+    # A printed plan shortens long lists of columns. The optimiser turns `first` into `nth_value`.
     expressions = rows._jdf.queryExecution().optimizedPlan().toJSON()
-    assert expressions.count('aggregate.First"') == len({source for source, _ in CLIMATE_LAGS.values()})
+    assert expressions.count('.NthValue"') == len({source for source, _ in CLIMATE_LAGS.values()})
 
 
 def test_scoring_tables_cost_one_file_each_and_read_as_sparks_csv(spark, tmp_path):
