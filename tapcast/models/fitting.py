@@ -3,7 +3,8 @@
 A study is a table, its *plan*, with one row per fit: a site, a learner and perhaps a feature subset, a fold to
 leave out and settings. The plan is dealt into lanes of about equal work, and each lane meets a copy of its
 site's *samples* in a cogroup. A site has at most one sample per day, so a lane is bounded. Long histories get
-more lanes, and the more sites there are to fill the cores, the fewer lanes and copies each one needs.
+more lanes, and the more sites there are to fill the cores, the fewer lanes and copies each one needs. Sites with
+little work share a lane, in which their boosted trees grow side by side.
 
 A forest is planned as several *groves* of trees, which grow in different lanes. Spark then averages their
 predictions and adds up their error reductions. Their nodes are stored as array columns.
@@ -16,12 +17,14 @@ dealt anew) and `settings` (JSON). Its other columns are labels that pass throug
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import cache
+from functools import cache, reduce
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
@@ -45,6 +48,9 @@ TASKS_PER_CORE = 6
 LANES_PER_TASK = 16
 LANE_WORK = (5_000, 500_000)
 
+# The sites that share a lane have on average at most this many samples between them.
+SHARED_LANE_ROWS = 30_000
+
 TREES_PER_GROVE = 25
 
 
@@ -201,14 +207,20 @@ def _predict(groves: pa.ListScalar, x: np.ndarray) -> np.ndarray:
 
 
 def _deal_into_lanes(plan: DataFrame, samples: DataFrame, keys: list[str]) -> DataFrame:
-    """Add `_lane`. Dealing in turn by learner gives every lane its share of the cheap and the costly fits."""
+    """Add `_lane`. Dealing in turn by learner gives every lane its share of the cheap and the costly fits.
+
+    Sites that do not fill a lane are hashed into as many shared ones as their work and their rows need.
+    """
     sized = plan.join(samples.groupBy(*keys).agg((F.count("*") + FIT_OVERHEAD_ROWS).alias("_work")), keys)
-    fair_share = F.sum("_work") / (task_count(plan.sparkSession, TASKS_PER_CORE) * LANES_PER_TASK)
+    sized = sized.withColumn("_all_work", sized.agg(F.sum("_work")).scalar())
+    fair_share = F.col("_all_work") / (task_count(plan.sparkSession, TASKS_PER_CORE) * LANES_PER_TASK)
     least, most = map(F.lit, LANE_WORK)
-    sized = sized.withColumn("_lane_work", sized.agg(F.least(F.greatest(fair_share, least), most)).scalar())
+    lane_work = F.least(F.greatest(fair_share, least), most)
     order = Window.partitionBy(*keys).orderBy("learner", *plan.columns)
     site_work = F.sum("_work").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    lane = F.row_number().over(order) % F.ceil(site_work / F.col("_lane_work"))
+    own = F.xxhash64(*keys, F.row_number().over(order) % F.ceil(site_work / lane_work))
+    n_shared = F.ceil(F.col("_all_work") / F.least(lane_work, site_work / F.col("_work") * SHARED_LANE_ROWS))
+    lane = F.when(site_work > lane_work, own).otherwise(F.pmod(F.xxhash64(*keys), n_shared))
     return sized.select(*plan.columns, lane.alias("_lane"))
 
 
@@ -221,41 +233,58 @@ def _run_in_lanes(
     reported: StructType,
 ) -> DataFrame:
     """A row for each grove of the plan: its labels, then the `reported` columns that `report` makes of its fit."""
-    lane, parts = [*keys, "_lane"], _in_groves(plan, options.forest_trees)
+    parts = _in_groves(plan, options.forest_trees)
     labels, schema = parts.columns, StructType([*parts.schema.toNullable(), *reported])
     arrow_schema, report_schema = to_arrow_schema(schema), to_arrow_schema(reported)
 
     def run_lane(lane_samples: pa.Table, fits: pa.Table) -> pa.Table:
-        (days,) = lane_samples.sort_by("obs_date").combine_chunks().to_batches()
-        rows = [pa.table(report(days, fit), schema=report_schema) for fit in _run_fits(days, fits.to_pylist(), options)]
+        finished = _run_fits(lane_samples, fits.to_pylist(), keys, options)
+        reports = {at: pa.table(report(days, fit), schema=report_schema) for at, days, fit in finished}
+        rows = [reports[at] for at in range(len(fits))]
         return pa.table([*fits.select(labels).columns, *pa.concat_tables(rows).combine_chunks()], schema=arrow_schema)
 
     dealt = stage(_deal_into_lanes(parts, samples, keys))
     marked = samples.withColumn("is_test", F.col("split") == "test")
-    copies = join_in_place(spread(marked, keys), dealt.select(*lane).distinct(), keys)
-    return cogroup(copies, dealt, lane, TASKS_PER_CORE).applyInArrow(run_lane, schema)
+    copies = join_in_place(spread(marked, keys), dealt.select(*keys, "_lane").distinct(), keys)
+    return cogroup(copies, dealt, ["_lane"], TASKS_PER_CORE).applyInArrow(run_lane, schema)
 
 
-def _run_fits(days: pa.RecordBatch, fits: list[dict], options: Options) -> Iterator[_Fit]:
-    x, y = to_matrix(days["features"]), days["demand"].to_numpy()
-    is_test = days["is_test"].to_numpy(zero_copy_only=False)
+def _run_fits(
+    samples: pa.Table, fits: list[dict], keys: list[str], options: Options
+) -> Iterator[tuple[int, pa.RecordBatch, _Fit]]:
+    """Each fit's position, its site's days and its result. Fits of the same learner and settings run together."""
 
     @cache
-    def leaving_out(fold: int | None, fold_round: int | None) -> tuple[np.ndarray, TrainingSet]:
+    def days_of(site: tuple) -> tuple[pa.RecordBatch, np.ndarray]:
+        is_own = reduce(pc.and_, [pc.equal(samples[key], value) for key, value in zip(keys, site)])
+        (days,) = samples.filter(is_own).sort_by("obs_date").combine_chunks().to_batches()
+        return days, to_matrix(days["features"])
+
+    @cache
+    def leaving_out(site: tuple, fold: int | None, fold_round: int | None) -> tuple[np.ndarray, TrainingSet]:
+        days, x = days_of(site)
+        is_test = days["is_test"].to_numpy(zero_copy_only=False)
         hidden = is_test.copy()
         if fold is not None:
             folds = days["fold"].to_numpy(zero_copy_only=False)[~is_test]
             if fold_round:
                 folds = np.random.default_rng([options.seed, fold_round]).permutation(folds)
             hidden[~is_test] = folds == fold
-        return hidden, TrainingSet(x[~hidden], y[~hidden])
+        return hidden, TrainingSet(x[~hidden], days["demand"].to_numpy()[~hidden])
 
-    for fit in fits:
-        learner, fold = fit["learner"], fit.get("fold")
-        hidden, training = leaving_out(fold, fit.get("fold_round"))
+    alike = defaultdict(list)
+    for at, fit in enumerate(fits):
+        site, fold = tuple(fit[key] for key in keys), fit.get("fold")
+        hidden, training = leaving_out(site, fold, fit.get("fold_round"))
         rng = np.random.default_rng([options.seed, 0 if fold is None else fold + 1, fit["grove"]])
-        settings = options.settings(learner) | json.loads(fit.get("settings") or "{}")
+        request = training, rng, fit.get("columns")
+        alike[fit["learner"], fit.get("settings"), fit["share"]].append((request, at, site, hidden))
+
+    for (learner, given, share), members in alike.items():
+        settings = options.settings(learner) | json.loads(given or "{}")
         if learner in FORESTS:
-            settings["trees"] = round(fit["share"] * options.forest_trees)
-        model, gains = training.fit(learner, rng, fit.get("columns"), settings)
-        yield _Fit(fit["share"], model, gains, hidden, model.predict(x[hidden]))
+            settings["trees"] = round(share * options.forest_trees)
+        models = TrainingSet.fit_alike(learner, [request for request, *_ in members], settings)
+        for (_, at, site, hidden), (model, gains) in zip(members, models):
+            days, x = days_of(site)
+            yield at, days, _Fit(share, model, gains, hidden, model.predict(x[hidden]))

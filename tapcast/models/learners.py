@@ -1,6 +1,6 @@
 """The seven kinds of learner, and a fitted model as plain arrays that are columns of a table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 from typing import Any, NamedTuple
 
@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from tapcast.domain import SEED
 from tapcast.models.network import Network, Neural
-from tapcast.models.trees import Boosting, Forest, Sample, Trees
+from tapcast.models.trees import Boosting, Forest, Problem, Sample, Trees
 
 # Standardised directions weaker than this share of the strongest count as collinear. This default gives plain
 # least squares. Rain sums equal sums of rain lags on all but a few filled rows, and a slope fitted to one such
@@ -140,22 +140,51 @@ class TrainingSet:
 
         Also returns what each column took off the squared error, which only forests measure.
         """
-        method, y = METHODS[learner]._replace(**settings or {}), self._y
-        used = np.flatnonzero(np.isin(self._inputs.columns, range(self._n_columns) if columns is None else columns))
+        return next(self.fit_alike(learner, [(self, rng, columns)], settings))
+
+    @staticmethod
+    def fit_alike(
+        learner: str,
+        requests: Sequence[tuple["TrainingSet", np.random.Generator, Sequence[int] | None]],
+        settings: Mapping[str, Any] | None = None,
+    ) -> Iterator[tuple[Model, np.ndarray]]:
+        """What `fit` returns for each training set, generator and columns. Boosted models are grown side by side."""
+        method, boosted = METHODS[learner]._replace(**settings or {}), {}
+        fits = [(rows, rows._used(columns), rng) for rows, rng, columns in requests]
+        if isinstance(method, Boosting):
+            problems = {at: rows._problem(used, rng) for at, (rows, used, rng) in enumerate(fits) if rows._varies(used)}
+            boosted = method.fit_each(problems)
+        return (rows._model(method, used, rng, boosted.get(at)) for at, (rows, used, rng) in enumerate(fits))
+
+    def _used(self, columns: Sequence[int] | None) -> np.ndarray:
+        return np.flatnonzero(np.isin(self._inputs.columns, range(self._n_columns) if columns is None else columns))
+
+    def _varies(self, used: np.ndarray) -> bool:
+        return len(used) > 0 and self._y.min() != self._y.max()
+
+    def _compact(self, used: np.ndarray) -> np.ndarray:
+        return self._values[:, used].astype(np.float32, order="C")
+
+    def _problem(self, used: np.ndarray, rng: np.random.Generator) -> Problem:
+        return Problem(self._compact(used), self._sorted.only(used), self._target, rng)
+
+    def _model(
+        self, method: tuple, used: np.ndarray, rng: np.random.Generator, boosted: Trees | None
+    ) -> tuple[Model, np.ndarray]:
+        y, limits = self._y, (-np.inf, np.inf)
         inputs, importance = Inputs(*(part[used] for part in self._inputs)), np.zeros(self._n_columns)
-        if y.min() == y.max() or not len(used):
+        if not self._varies(used):
             return Model(inputs, Linear(np.zeros(len(used))), np.array([y.mean(), 0.0, y.min(), y.max()])), importance
 
-        compact, limits = self._values[:, used].astype(np.float32, order="C"), (-np.inf, np.inf)
         if isinstance(method, LeastSquares):
             core = method.fit(self._factor[:, [*used, -1]], len(y))
         elif isinstance(method, Forest):
             core, gains = method.fit(self._sorted.only(used), self._target, rng)
             importance[inputs.columns], limits = gains, (y.min(), y.max())
         elif isinstance(method, Boosting):
-            core = method.fit(compact, self._sorted.only(used), self._target, rng)
+            core = boosted
         else:
-            core = method.fit(compact, self._target, rng)
+            core = method.fit(self._compact(used), self._target, rng)
         return Model(inputs, core, np.array([y.mean(), y.std(), *limits])), importance
 
     @cached_property

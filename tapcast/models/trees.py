@@ -1,7 +1,8 @@
 """Regression trees with exact splits: the one grower that the forests and the boosted learners share."""
 
-from collections.abc import Sequence
-from itertools import count, zip_longest
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from itertools import count, pairwise, zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,8 @@ _ROUNDING_GAIN = 1e-18
 
 LEAF = -1
 _CELLS_PER_PASS = 100_000
+_CELLS_IN_STEP = 80_000
+_WALKS_PER_PASS = 15_000
 _SIDES = np.array([1, 2], np.int8)
 
 
@@ -31,19 +34,42 @@ class Trees(NamedTuple):
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """The sum, for each row, of the leaves that it reaches."""
-        splits = self.feature != LEAF
-        n_trees = len(splits) - 2 * np.count_nonzero(splits)
-        child = np.where(splits, n_trees - 2 + 2 * splits.cumsum(), np.arange(len(splits)))
-        feature, threshold = self.feature.astype(int), np.where(splits, self.value, np.inf)
-        totals, step = np.zeros(len(x)), 1 + _CELLS_PER_PASS // n_trees
+        walk, roots = self.walker(), np.arange(self._level_ends()[0])[None, :]
+        totals, step = np.zeros(len(x)), 1 + _WALKS_PER_PASS // roots.size
         for first in range(0, len(x), step):
-            row_start = np.arange(first, min(first + step, len(x)))[:, None] * x.shape[1]
-            node = np.arange(n_trees)[None, :]
-            while splits.take(node).any():
-                node = child.take(node) + (x.take(feature.take(node) + row_start) > threshold.take(node))
-            totals[first : first + step] = self.value.take(node).sum(axis=1, dtype=float)
+            totals[first : first + step] = walk(x[first : first + step], roots).sum(axis=1, dtype=float)
         return totals
 
+    def walker(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """A function of rows and a row of roots for each, which returns the leaves that they reach from these."""
+        splits, ends = self.feature != LEAF, self._level_ends()
+        child = np.where(splits, ends[0] - 2 + 2 * splits.cumsum(), np.arange(len(splits)))
+        feature, threshold = self.feature.astype(int), np.where(splits, self.value, np.inf)
+
+        def walk(x: np.ndarray, node: np.ndarray) -> np.ndarray:
+            row_start = np.arange(len(x))[:, None] * x.shape[1]
+            for _ in ends[1:]:
+                cell = x.take(feature.take(node, mode="wrap") + row_start, mode="wrap")
+                node = child.take(node, mode="wrap") + (cell > threshold.take(node, mode="wrap"))
+            return self.value.take(node)
+
+        return walk
+
+    def roots(self) -> np.ndarray:
+        """The root that each node descends from."""
+        ends = self._level_ends()
+        levels = [np.arange(ends[0])]
+        for first, end in pairwise([0, *ends[:-1]]):
+            levels.append(levels[-1][self.feature[first:end] != LEAF].repeat(2))
+        return np.concatenate(levels)
+
+    def _level_ends(self) -> list[int]:
+        splits = self.feature != LEAF
+        ends = [0, len(splits) - 2 * np.count_nonzero(splits)]
+        while ends[-1] < len(splits):
+            ends.append(ends[-1] + 2 * np.count_nonzero(splits[ends[-2] : ends[-1]]))
+        return ends[1:]
+
 
 class Sample(NamedTuple):
     """For each feature, the `values` in ascending order and the `rows` that they come from."""
@@ -57,14 +83,20 @@ class Sample(NamedTuple):
         columns = np.ascontiguousarray(x.T)
         return cls(columns.argsort(kind="stable"), np.sort(columns))
 
+    @classmethod
+    def stacked(cls, samples: Sequence["Sample"], firsts: Sequence[int]) -> "Sample":
+        """One sample after the other, with its rows numbered from its entry in `firsts`."""
+        rows = np.concatenate([sample.rows + first for sample, first in zip(samples, firsts)], 1)
+        return cls(rows, np.concatenate([sample.values for sample in samples], 1))
+
     def only(self, features: np.ndarray) -> "Sample":
         """The same rows with some of the features."""
         return Sample(self.rows[features], self.values[features])
 
     def among(self, is_kept: np.ndarray) -> "Sample":
         """Some of the rows, with all the features."""
-        places = np.flatnonzero(is_kept.take(self.rows)).reshape(len(self.rows), -1)
-        return Sample(self.rows.take(places), self.values.take(places))
+        places = np.flatnonzero(is_kept.take(self.rows, mode="wrap")).reshape(len(self.rows), -1)
+        return Sample(self.rows.take(places, mode="wrap"), self.values.take(places, mode="wrap"))
 
     def drawn(self, counts: np.ndarray) -> "Sample":
         """Each row as many times as `counts` says."""
@@ -73,8 +105,9 @@ class Sample(NamedTuple):
 
 
 def grow(
-    samples: Sequence[Sample],
-    y: np.ndarray,
+    samples: Sample,
+    sizes: np.ndarray,
+    target: np.ndarray,
     rate: float,
     max_depth: int | None,
     min_leaf: float,
@@ -83,19 +116,18 @@ def grow(
     l2: float = 0.0,
     cut_rng: np.random.Generator | None = None,
     fitted: np.ndarray | None = None,
+    apart: bool = False,
 ) -> tuple[list[Trees], np.ndarray]:
-    """Grow a tree on each sample. Returns their levels, and what each feature took off the squared error.
+    """Grow a tree on each stacked sample. Returns their levels, and what each feature took off the squared error.
 
     A leaf predicts `rate` times its mean, shrunk by the penalties `l1` and `l2`.
     A node may be cut between any two different values or, given `cut_rng`, at one random threshold per feature.
     Every feature lists the rows node by node in its own order, so one running sum weighs all cuts of a level.
-    For a single sample, `fitted` receives what the tree predicts for each of its rows.
+    Samples that are kept `apart` get a sum each, so not even its rounding depends on the others.
+    `fitted` receives what each tree predicts for its own rows.
     """
-    (rows, values), target = samples[0], y
-    if len(samples) > 1:
-        rows = np.hstack([sample.rows + number * len(y) for number, sample in enumerate(samples)])
-        values, target = np.hstack([sample.values for sample in samples]), np.tile(y, len(samples))
-    sizes, numbers = np.array([sample.rows.shape[1] for sample in samples]), np.arange(len(samples))
+    (rows, values), numbers = samples, np.arange(len(sizes))
+    owners, bounds = (numbers, [0, *sizes.cumsum().tolist()]) if apart else (None, [0, rows.shape[1]])
     centred, sides = np.empty(len(target)), np.empty(len(target), np.int8)
     places, counts = np.arange(rows.shape[1]), np.arange(1.0, rows.shape[1] + 1)
     levels, gains = [], np.zeros(len(rows))
@@ -112,8 +144,7 @@ def grow(
             break
 
         centred[listed] = own - (sums / sizes).repeat(sizes)
-        excess = centred.take(rows, mode="wrap").cumsum(axis=1)
-        np.abs(excess, out=excess)
+        excess = _running_excess(centred, rows, bounds)
         classes, lasts = values, ends - 1
         if cut_rng:
             low, high = values.take(starts, axis=1), values.take(lasts, axis=1)
@@ -141,13 +172,29 @@ def grow(
         children = np.array([cut + 1 - starts, lasts - cut])
         sides[rows.take(offset.repeat(sizes) + place)] = (splits[:, None] * _SIDES).repeat(children.T.ravel())
         side = sides.take(rows[:1] if depth + 1 == max_depth else rows, mode="wrap")
-        moved = np.concatenate([(side.ravel() == which).nonzero()[0].reshape(len(side), -1) for which in (1, 2)], 1)
+        moves = [(side.ravel() == which).nonzero()[0].reshape(len(side), -1) for which in (1, 2)]
+        pairs, children = 2 * (level.feature != LEAF).cumsum().take(parents), children.compress(splits, axis=1)
+        sizes, numbers = children.ravel(), np.concatenate([pairs - 2, pairs - 1])
+        if apart:
+            owners = owners[splits]
+            edges = children.cumsum(axis=1)[:, np.append(owners[1:] != owners[:-1], True)].T.tolist()
+            moves = [part[:, a:b] for span in pairwise([(0, 0), *edges]) for part, a, b in zip(moves, *span)]
+            owners, bounds = np.concatenate([owners, owners]), [0, *map(sum, edges)]
+            order = owners.argsort(kind="stable")
+            owners, sizes, numbers = owners[order], sizes[order], numbers[order]
+        moved = np.concatenate(moves, 1)
         rows, values = rows.take(moved, mode="wrap"), values.take(moved, mode="wrap")
-        pairs = 2 * (level.feature != LEAF).cumsum().take(parents)
-        sizes, numbers = children.compress(splits, axis=1).ravel(), np.concatenate([pairs - 2, pairs - 1])
     return levels, gains
 
 
+def _running_excess(centred: np.ndarray, rows: np.ndarray, bounds: Sequence[int]) -> np.ndarray:
+    """The absolute running sums of `centred` in each feature's order, which start anew at each of the `bounds`."""
+    terms, excess = centred.take(rows, mode="wrap"), np.empty(rows.shape)
+    for first, end in pairwise(bounds):
+        np.add.accumulate(terms[:, first:end], 1, out=excess[:, first:end])
+    return np.abs(excess, out=excess)
+
+
 class Forest(NamedTuple):
     """The mean of trees on bootstrap samples or, if `extra_random`, on all rows with random cuts."""
 
@@ -163,12 +210,23 @@ class Forest(NamedTuple):
         for first in range(0, self.trees, together):
             draws = rng.integers(len(y), size=(min(together, self.trees - first), len(y)))
             samples = [whole if self.extra_random else whole.drawn(np.bincount(draw, None, len(y))) for draw in draws]
-            levels, gained = grow(samples, y, 1 / self.trees, self.max_depth, self.min_leaf, cut_rng=cut_rng)
+            sizes, target = np.full(len(draws), len(y)), np.tile(y, len(draws))
+            stack = Sample.stacked(samples, sizes.cumsum() - sizes)
+            levels, gained = grow(stack, sizes, target, 1 / self.trees, self.max_depth, self.min_leaf, cut_rng=cut_rng)
             grown.append(levels)
             gains += gained
         return Trees.joined(*grown), gains
 
 
+class Problem(NamedTuple):
+    """What one boosted model is fitted to. `whole` holds all of `x`, sorted, and the target `y` is centred."""
+
+    x: np.ndarray
+    whole: Sample
+    y: np.ndarray
+    rng: np.random.Generator
+
+
 class Boosting(NamedTuple):
     """Trees that each fit the error that the ones before have left, on a random `row_share` and `feature_share`."""
 
@@ -184,20 +242,47 @@ class Boosting(NamedTuple):
 
     def fit(self, x: np.ndarray, whole: Sample, y: np.ndarray, rng: np.random.Generator) -> Trees:
         """Fit the trees to a centred target. `whole` holds all of `x`, sorted."""
-        residual, fitted, grown = y.copy(), np.empty(len(y), np.float32), []
-        limits = self.max_depth, self.min_leaf, self.min_gain, self.l1, self.l2
+        return self._fit_in_step([Problem(x, whole, y, rng)])[0]
+
+    def fit_each(self, problems: Mapping[int, Problem]) -> dict[int, Trees]:
+        """The trees that `fit` gives for each numbered problem.
+
+        A small problem's time goes into calling NumPy, so those of equal width grow each level in the same calls.
+        """
+        batches, cells, fitted = defaultdict(list), Counter(), {}
+        for number, (x, *_) in problems.items():
+            batches[x.shape[1], cells[x.shape[1]] // _CELLS_IN_STEP].append(number)
+            cells[x.shape[1]] += x.size
+        for numbers in batches.values():
+            fitted.update(zip(numbers, self._fit_in_step([problems[number] for number in numbers])))
+        return fitted
+
+    def _fit_in_step(self, problems: Sequence[Problem]) -> list[Trees]:
+        xs, wholes, ys, rngs = zip(*problems)
+        x, residual, sizes = np.concatenate(xs), np.concatenate(ys), np.array([len(y) for y in ys])
+        firsts, owners, width = sizes.cumsum() - sizes, np.arange(len(ys)).repeat(sizes), x.shape[1]
+        whole, fitted, apart = Sample.stacked(wholes, firsts), np.empty(len(x), np.float32), len(ys) > 1
+        limits, grown, names = (self.max_depth, self.min_leaf, self.min_gain, self.l1, self.l2), [], []
         for _ in range(self.trees):
-            used = np.flatnonzero(rng.permutation(x.shape[1]) < self.feature_share * x.shape[1])
-            sample = whole.only(used) if self.feature_share < 1 else whole
-            if self.row_share < 1:
-                is_drawn = rng.permutation(len(y)) < self.row_share * len(y)
-                sample = sample.among(is_drawn)
-            levels, _ = grow([sample], residual, self.rate, *limits, fitted=fitted)
+            is_used = np.array([rng.permutation(width) for rng in rngs]) < self.feature_share * width
+            sample, used = whole, is_used.nonzero()[1].reshape(len(ys), -1)
             if self.feature_share < 1:
-                names = np.append(used, LEAF).astype(np.int16)
-                levels = [level._replace(feature=names[level.feature]) for level in levels]
+                sample = Sample.stacked(list(map(Sample.only, wholes, used)), firsts)
+            if self.row_share < 1:
+                draws = [rng.permutation(len(y)) < self.row_share * len(y) for y, rng in zip(ys, rngs)]
+                is_drawn = np.concatenate(draws)
+                sample, sizes = sample.among(is_drawn), np.add.reduceat(is_drawn, firsts)
+            levels, _ = grow(sample, sizes, residual, self.rate, *limits, fitted=fitted, apart=apart)
             if self.row_share < 1:
-                fitted[~is_drawn] = Trees.joined(levels).predict(x[~is_drawn])
+                new, left_out = Trees.joined(levels), np.flatnonzero(~is_drawn)
+                rest, own = x.take(left_out, axis=0), owners.take(left_out)
+                if self.feature_share < 1:
+                    rest = np.take_along_axis(rest, used[own], 1)
+                fitted[left_out] = new.walker()(rest, own[:, None])[:, 0] if apart else new.predict(rest)
             grown.append(levels)
+            names.append(used)
             residual -= fitted
-        return Trees.joined(*grown)
+        joined = Trees.joined(*grown)
+        roots = joined.roots()
+        feature = np.where(joined.feature == LEAF, LEAF, np.concatenate(names)[roots, joined.feature]).astype(np.int16)
+        return [Trees(feature[own], joined.value[own]) for own in np.arange(len(ys))[:, None] == roots % len(ys)]
