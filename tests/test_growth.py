@@ -12,9 +12,10 @@ from tapcast.jobs import all_jobs
 from tapcast.models.chains import CHAINS, Chains
 from tapcast.models.trees import Boosting, Sample, Trees
 from tapcast.operators import diagnostics, layout, site_profile
-from tapcast.plans import exchange, features_sql
+from tapcast.plans import exchange, features_sql, learners
 from tapcast.sources import results, sinks
 from tapcast.sources.scenario_files import MEASURE_NAMES
+from tapcast.sources.tables import Tables
 from tests import samples
 from tests.compare import assert_same_rows, run_sql, to_pandas
 
@@ -248,3 +249,10 @@ def test_a_streams_backlog_makes_one_file_per_folder(spark, tmp_path):
     assert all_jobs()["upload_forecast_stream"](spark, data_dir, str(tmp_path)).count() == 3
     for folder in ("lines/upload_id=5/batch_id=0", "published/area_id=1", "checks/area_id=1"):
         assert [file.suffix for file in (tmp_path / "upload_forecasts" / folder).iterdir()] == [".parquet"]
+
+
+def test_the_learners_shuffle_the_training_days_once_into_bounded_tasks(spark, copied_days, plan_of):
+    rows = learners._samples(Tables(spark, copied_days))
+    plan = plan_of(rows)
+    assert plan.count("Exchange") == 1 and tasks_after_scan(plan) == 12
+    assert to_pandas(rows).split.value_counts().to_dict() == {"train": 84, "test": 36}
