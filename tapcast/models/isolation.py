@@ -35,21 +35,48 @@ def _expected_path(n: np.ndarray | int) -> np.ndarray:
 
 
 def _grow(x: np.ndarray, trees: int, size: int, rng: np.random.Generator) -> Trees:
-    points = x[np.concatenate([rng.choice(len(x), size, replace=False) for _ in range(trees)])]
+    rows = np.concatenate([rng.choice(len(x), size, replace=False) for _ in range(trees)])
     node, max_depth = np.arange(trees).repeat(size), int(np.ceil(np.log2(size)))
     features, values = [], []
-    while len(points):
+    while len(rows):
         counts, depth = np.bincount(node), len(features)
-        lows, highs = (edge.reduceat(points, counts.cumsum() - counts) for edge in (np.minimum, np.maximum))
-        feature = (rng.random(lows.shape) * (lows < highs)).argmax(axis=1)
-        low, high = (edges[np.arange(len(counts)), feature] for edges in (lows, highs))
+        if depth == max_depth:
+            features.append(np.full(len(counts), LEAF))
+            values.append(depth + _expected_path(counts))
+            break
+        feature, low, high = _varying_features(x, rows, node, counts, rng.random((len(counts), x.shape[1])))
         threshold = np.minimum(rng.uniform(low, high).astype(np.float32), np.nextafter(high, low))
-        splits = (low < high) & (depth < max_depth)
+        splits = low < high
         features.append(np.where(splits, feature, LEAF))
         values.append(np.where(splits, threshold, depth + _expected_path(counts)))
 
-        points, node = points[splits[node]], node[splits[node]]
-        node = 2 * (splits.cumsum() - 1)[node] + (points[np.arange(len(node)), feature[node]] > threshold[node])
-        order = node.argsort(kind="stable")
-        points, node = points[order], node[order]
+        if not splits.all():
+            kept = np.flatnonzero(splits.take(node))
+            rows, node = rows.take(kept), node.take(kept)
+        is_right = x.take(rows * x.shape[1] + feature.take(node)) > threshold.take(node)
+        node = (2 * splits.cumsum() - 2).take(node) + is_right
     return Trees(np.concatenate(features), np.concatenate(values).astype(np.float32))
+
+
+def _varying_features(
+    x: np.ndarray, rows: np.ndarray, node: np.ndarray, counts: np.ndarray, draws: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node, the feature with the highest draw among those that vary in it, and its least and greatest value.
+
+    The highest draw of all mostly varies, so further features are measured only in the nodes where it does not.
+    """
+    feature, pending = draws.argmax(axis=1), np.arange(len(counts))
+    low, high = np.empty((2, len(counts)), x.dtype)
+    while True:
+        cells = x.take(rows * x.shape[1] + feature.take(node))
+        low[pending], high[pending] = np.inf, -np.inf
+        np.minimum.at(low, node, cells)
+        np.maximum.at(high, node, cells)
+        pending = pending[(low[pending] == high[pending]) & (counts[pending] > 1)]
+        draws[pending, feature[pending]] = 0
+        pending = pending[draws[pending].any(axis=1)]
+        if not len(pending):
+            return feature, low, high
+        feature[pending] = draws[pending].argmax(axis=1)
+        kept = np.flatnonzero(np.bincount(pending, minlength=len(counts)).astype(bool).take(node))
+        rows, node = rows.take(kept), node.take(kept)

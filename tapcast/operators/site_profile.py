@@ -14,7 +14,7 @@ from tapcast.functions.stats import percentage, varies
 from tapcast.models.arrays import extended
 from tapcast.models.isolation import anomaly_scores
 from tapcast.operators.correlation import pair_correlations
-from tapcast.operators.layout import join_in_place, spread
+from tapcast.operators.layout import join_in_place
 from tapcast.operators.outliers import judged_cells, median_and_outliers
 from tapcast.operators.ranking import with_site_rank
 from tapcast.operators.splits import of_large_sites, shuffled
@@ -25,20 +25,19 @@ MEASURED_FEATURES = {"doy": "dayofyear(obs_date)", "wday": "weekday(obs_date)"}
 # A bin's mean demand is pulled towards the site's mean as if the bin held this many average days more.
 _PRIOR_DAYS = 2
 _SITE = "OVER (PARTITION BY site_id)"
+_FIGURES = "mean double, median double, min double, max double, outlier_pct double"
 
 
 def feature_statistics(days: DataFrame) -> DataFrame:
     """Each numeric feature's share of present values, centre, range and share of outliers."""
-    return (
-        judged_cells(days, NUMERIC_COLUMNS)
-        .groupBy("site_id", "column_name")
-        .agg(
-            F.count("value").alias("n_values"),
-            percentage(F.count("value"), F.count("*")).alias("numeric_pct"),
-            *_centre_and_range(),
-            _outlier_share(),
-        )
-    )
+
+    def describe(site: pa.Table) -> Iterator[tuple]:
+        for name in NUMERIC_COLUMNS:
+            n_values = len(site) - site[name].null_count
+            yield name, n_values, 100.0 * n_values / len(site), *_figures(site[name])
+
+    columns = f"column_name string, n_values bigint, numeric_pct double, {_FIGURES}"
+    return _per_site(days.select("site_id", *NUMERIC_COLUMNS), describe, columns)
 
 
 def target_statistics(days: DataFrame) -> DataFrame:
@@ -98,17 +97,11 @@ def distributions(days: DataFrame, features: Sequence[str]) -> DataFrame:
 
     def describe(site: pa.Table) -> Iterator[tuple]:
         for name in features:
-            values = np.sort(site[name].drop_null().to_numpy()).astype(float)
-            if not len(values):
-                yield name, 0
-                continue
-            median, n_outliers = median_and_outliers(values)
-            figures = values.mean(), median, values[0], values[-1], 100.0 * n_outliers / len(values)
-            yield name, len(values), *figures, _paired(site, name, "demand")[1]
-
-    columns = ", ".join(f"{name} double" for name in ("mean", "median", "min", "max", "outlier_pct", "correlation"))
+            n_values = len(site) - site[name].null_count
+            yield (name, n_values, *_figures(site[name]), _paired(site, name, "demand")[1]) if n_values else (name, 0)
+
     rows = days.select(*dict.fromkeys(["site_id", "demand", *features]))
-    return _per_site(rows, describe, f"feature string, n_values bigint, {columns}")
+    return _per_site(rows, describe, f"feature string, n_values bigint, {_FIGURES}, correlation double")
 
 
 def leading_correlations(days: DataFrame, features: Sequence[str], leaders: DataFrame) -> DataFrame:
@@ -152,7 +145,7 @@ def feature_power(days: DataFrame, features: Mapping[str, str] = MEASURED_FEATUR
 def anomalies(days: DataFrame, seed: int = SEED) -> DataFrame:
     """Every gap-free day's isolation `score` within its site, and its rank from the most anomalous."""
     columns = ("demand", *NUMERIC_COLUMNS)
-    scores = anomaly_scores(of_large_sites(spread(days, ["site_id"]).dropna(subset=columns)), columns, seed=seed)
+    scores = anomaly_scores(of_large_sites(days.dropna(subset=columns)), columns, seed=seed)
     ranked = with_site_rank(scores.withColumn("is_anomaly", F.col("score") < 0), "anomaly_rank", "score", "obs_date")
     return ranked.withColumn("anomaly_rank", F.col("anomaly_rank").cast("bigint"))
 
@@ -173,6 +166,15 @@ def _per_site(days: DataFrame, profile: Callable[[pa.Table], Iterator[tuple]], c
     return days.groupBy("site_id").applyInArrow(profile_site, schema)
 
 
+def _figures(column: pa.ChunkedArray) -> tuple[float, ...]:
+    """The `_FIGURES` of a column's values, or nothing if it has none."""
+    values = np.sort(column.drop_null().to_numpy()).astype(float)
+    if not len(values):
+        return ()
+    median, n_outliers = median_and_outliers(values)
+    return values.mean(), median, values[0], values[-1], 100.0 * n_outliers / len(values)
+
+
 def _paired(site: pa.Table, a: str, b: str) -> tuple[int, float | None]:
     """The number of days that have both columns, and their correlation unless either is constant."""
     x, y = (column.to_numpy() for column in site.select([a, b]).drop_null().columns)

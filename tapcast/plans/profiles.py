@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,7 +114,7 @@ def derived_feature_profile(
 
 def anomalous_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every training day by how easily an isolation forest separates it from its site's other days."""
-    return site_profile.anomalies(_days(spark, data_dir))
+    return site_profile.anomalies(spread(_days(spark, data_dir), ["site_id"]))
 
 
 def scenario_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +146,19 @@ def data_exploration_report(spark: SparkSession, data_dir: str, output_dir: str
     A row gives one `metric` of one `subject`, such as a column, a bin or a day, in one `section` of the report
     on one `dataset`: a file's key, or `site <id>`. The anomaly section lists each site's ten oddest days.
     """
-    files = _files(spark, data_dir)
-    cells, days = stage(cell_counts(files)), spread(stage(_days(spark, data_dir)), ["site_id"])
+    days = site_days(spread_by_size(Tables(spark, data_dir)["training_days"], ["site_id"]))
+    # Unlike a staged table, a cached one keeps its partitioning and order, so no section shuffles the days again.
+    days = days.sortWithinPartitions("site_id", "obs_date").persist(StorageLevel.DISK_ONLY)
+    try:
+        days.count()
+        report = _exploration(_files(spark, data_dir), days)
+        return write_table(report, f"{output_folder(spark, output_dir)}/exploration", ["section"])
+    finally:
+        days.unpersist()
+
+
+def _exploration(files: DataFrame, days: DataFrame) -> DataFrame:
+    cells = stage(cell_counts(files))
     oddest = site_profile.anomalies(days).where(F.col("anomaly_rank") <= SAMPLE_ROWS)
     sections = (
         _section("summary", file_profile.summary(file_lines(files))),
@@ -161,8 +173,7 @@ def data_exploration_report(spark: SparkSession, data_dir: str, output_dir: str
         _section("anomalies", oddest, ["obs_date"]),
         _section("sample", site_profile.sample(days, SAMPLE_ROWS), ["obs_date"]),
     )
-    report = reduce(DataFrame.union, sections)
-    return write_table(report, f"{output_folder(spark, output_dir)}/exploration", ["section"])
+    return reduce(DataFrame.union, sections)
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:

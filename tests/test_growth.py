@@ -9,6 +9,7 @@ import pytest
 
 from tapcast.domain import CLIMATE_LAGS, SCORING_FEATURES, SITE_COLUMNS
 from tapcast.jobs import all_jobs
+from tapcast.models import isolation
 from tapcast.models.chains import CHAINS, Chains
 from tapcast.models.trees import Boosting, Sample, Trees
 from tapcast.operators import diagnostics, layout, site_profile
@@ -256,3 +257,27 @@ def test_the_learners_shuffle_the_training_days_once_into_bounded_tasks(spark, c
     plan = plan_of(rows)
     assert plan.count("Exchange") == 1 and tasks_after_scan(plan) == 12
     assert to_pandas(rows).split.value_counts().to_dict() == {"train": 84, "test": 36}
+
+
+def test_the_sections_of_the_exploration_report_share_one_shuffle_of_the_days(spark, copied_days, plan_of, monkeypatch):
+    monkeypatch.setattr("tapcast.plans.profiles.write_table", lambda rows, *_: plan_of(rows))
+    plan = all_jobs()["data_exploration_report"](spark, copied_days)
+    assert plan.count("InMemoryTableScan") == 7 and not re.search(r"Exchange.*\n.*InMemoryTableScan", plan)
+
+
+def test_feature_statistics_make_no_row_per_day_and_feature(spark, plan_of):
+    history = samples.history(1, 150, sun=None)
+    history[3]["stat"], history[4]["stat"] = None, 9000.0
+    table = samples.table("training_days", history)
+    profile, stat = site_profile.feature_statistics(spark.createDataFrame(table)), table.to_pandas().stat
+    assert "Generate" not in plan_of(profile)
+    found = to_pandas(profile).drop(columns="site_id").set_index("column_name")
+    expected = [149, 100 * 149 / 150, stat.mean(), stat.median(), stat.min(), 9000, 100 / 149]
+    np.testing.assert_allclose(found.loc[["stat", "sun"]], [expected, [0, 0, *[np.nan] * 5]])
+
+
+def test_an_isolation_tree_cuts_the_highest_drawn_feature_that_varies_in_the_node():
+    x = np.array([[5, 1, 0], [7, 7, 7], [5, 2, 9], [7, 7, 7], [3, 0, 0], [4, 8, 8]], np.float32)
+    node, draws = np.array([0, 1, 0, 1, 2, 2]), np.tile([0.9, 0.2, 0.5], (3, 1))
+    feature, low, high = isolation._varying_features(x, np.arange(6), node, np.bincount(node), draws)
+    assert (feature[0], feature[2], list(low), list(high)) == (2, 0, [0, 7, 3], [9, 7, 4])
