@@ -260,8 +260,12 @@ def test_the_learners_shuffle_the_training_days_once_into_bounded_tasks(spark, c
 
 
 def test_the_sections_of_the_exploration_report_share_one_shuffle_of_the_days(spark, copied_days, plan_of, monkeypatch):
-    monkeypatch.setattr("tapcast.plans.profiles.write_table", lambda rows, *_: plan_of(rows))
-    plan = all_jobs()["data_exploration_report"](spark, copied_days)
+    folder, write = f"{copied_days}_report", sinks.write_table
+    monkeypatch.setattr(
+        "tapcast.plans.profiles.write_table",
+        lambda rows, path, by: plan_of(rows) if path.startswith(folder) else write(rows, path, by),
+    )
+    plan = all_jobs()["data_exploration_report"](spark, copied_days, folder)
     assert plan.count("InMemoryTableScan") == 7 and not re.search(r"Exchange.*\n.*InMemoryTableScan", plan)
 
 

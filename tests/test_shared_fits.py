@@ -1,7 +1,5 @@
 """Fits that run side by side give what they give alone. All rows are made up for the tests."""
 
-from unittest.mock import Mock
-
 import numpy as np
 import pytest
 
@@ -22,9 +20,10 @@ def test_boosted_models_grow_in_the_same_calls_and_equal_those_grown_alone(monke
 
     method, lengths = Boosting(trees=10, max_depth=6, rate=0.3, **settings), (90, 1, 150, 4, 37)
     alone = {n_rows: method.fit(*problem(n_rows)) for n_rows in lengths}
-    monkeypatch.setattr(trees, "grow", Mock(wraps=trees.grow))
+    calls, grow = [], trees.grow
+    monkeypatch.setattr(trees, "grow", lambda *given, **named: calls.append(1) or grow(*given, **named))
     together = method.fit_each({n_rows: problem(n_rows) for n_rows in lengths})
-    assert trees.grow.call_count == 10
+    assert len(calls) == 10
     np.testing.assert_equal(together, alone)
 
 
