@@ -1,5 +1,7 @@
 """How fits are dealt into tasks, and what they send back. All rows are made up for the tests."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
@@ -29,3 +31,15 @@ def test_a_search_ranks_its_trials_without_passing_on_their_predictions(days, ca
     rows = to_pandas(ranked).sort_values("trial_rank")
     assert list(rows.trial) == ["a", "b"] and rows.validation_mse.nunique() == 1
     assert rows.validation_mse.iloc[0] == pytest.approx(np.square(errors).mean())
+
+
+def test_more_fits_make_more_tasks_instead_of_longer_ones(spark, days):
+    def tasks_per_core(fits_per_core: int) -> int:
+        fits = spark.range(fits_per_core * spark.sparkContext.defaultParallelism)
+        plan = fits.selectExpr("1L AS site_id", "id AS trial", "'linear' AS learner")
+        with patch.object(fitting, "cogroup", wraps=fitting.cogroup) as cogroup:
+            fitting.fit_models(days, plan)
+        return next(call.args[3] for call in cogroup.call_args_list if ("trial", "bigint") in call.args[1].dtypes)
+
+    small, large, larger = map(tasks_per_core, (10, 2_000, 8_000))
+    assert small == fitting.TASKS_PER_CORE < large and 3.5 * large < larger <= 4 * large
